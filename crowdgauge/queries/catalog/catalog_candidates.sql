@@ -1,0 +1,31 @@
+-- Every pairing of a parent's folder with a segment record, before duplicates are removed.
+WITH parents AS (
+    SELECT id AS ps_id, name AS ps_name, coalesce(population, 0) AS ps_population,
+        coalesce(root_folder_id, 0) AS root_folder, 0 AS v5_flag
+    FROM v4_parents
+    UNION ALL
+    SELECT coalesce(root_folder_id, 0), name || ' Root', coalesce(population, 0), id, 1
+    FROM v4_parents
+    WHERE id IN (SELECT id FROM v5_parents)
+), tree AS (
+    SELECT reached.root_folder, v5_entities.*
+    FROM (${folder_descendants}) reached
+    JOIN v5_entities ON id = entity_id AND v5_entities.type = reached.type
+), folders AS (
+    SELECT ps_id, 0 AS v5_flag, id AS folder_id, name AS folder_name FROM v4_folders
+    UNION ALL
+    SELECT root_folder, 1, id, attributes.name FROM tree WHERE NOT starts_with(type, 'segment-')
+), records AS (
+    SELECT segment_folder_id AS folder_id, id AS segment_id, name AS segment_name, population,
+        realtime, rule, 4 AS generation
+    FROM v4_segments
+    UNION ALL
+    SELECT parent_folder_id, id, attributes.name, attributes.population,
+        starts_with(type, 'segment-re'), attributes.rule, 5
+    FROM tree
+    WHERE starts_with(type, 'segment-')
+)
+SELECT ps_id, ps_name, ps_population, root_folder, v5_flag, folder_id, folder_name, segment_id,
+    segment_name, coalesce(population, 0) AS segment_population,
+    coalesce(realtime, false)::INTEGER AS realtime, rule, generation
+FROM parents JOIN folders USING (ps_id, v5_flag) JOIN records USING (folder_id)
