@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
@@ -19,16 +18,25 @@ def once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
-def compact_json(text: Column) -> Column:
-    """A JSON object or list without spacing, keys in order; null unless all of it is well formed.
+def parse_whole(text: Column, schema: str, end_mark: str) -> Column:
+    """JSON text read as `schema`; null unless all of the text is one well-formed value.
 
-    Spark stops reading after the first value. Parsing the text as the first of two list items
-    shows whether anything else follows it.
+    Spark stops reading after the first value. Parsing the text as a list item that is followed by
+    `end_mark`, some JSON value of the same schema, shows whether anything else comes after it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    items = F.from_json(wrapped, "array<string>", _STRICT)
-    whole = (F.slice(items, 2, 2) == F.array(F.lit(_END_MARK))) & text.rlike(r"\A\s*[\[{]")
-    return F.when(whole, F.get(items, 0))
+    mark = F.from_json(F.lit(f"[{end_mark}]"), f"array<{schema}>")
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{end_mark}]"))
+
+    def first_if_whole(items: Column) -> Column:
+        return F.when(F.to_json(F.slice(items, 2, 2)) == F.to_json(mark), F.get(items, 0))
+
+    # The lambda's argument is parsed once, however often it is used.
+    return F.transform(F.array(F.from_json(wrapped, f"array<{schema}>", _STRICT)), first_if_whole)[0]
+
+
+def compact_json(text: Column) -> Column:
+    """A well-formed JSON object or list without spacing, keys in order; null for other text."""
+    return F.when(text.rlike(r"\A\s*[\[{]"), parse_whole(text, "string", '"end"'))
 
 
 def json_string(value: Column) -> Column:

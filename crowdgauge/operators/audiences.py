@@ -11,13 +11,16 @@ from crowdgauge.columns import IDENTITY_KEYS
 from crowdgauge.errors import require_columns
 from crowdgauge.functions.rules import condition_forms, read_json_rules, satisfies
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.skew import join_dimension, salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.specs import RuleFields
 
 RuleReader = Callable[[DataFrame, RuleFields], DataFrame]
 
+# Roughly how many rules a large parent has; it only tunes how finely such a parent is salted.
+_RULES_PER_PARENT = 20
+
 
 def event_counts(tables: dict[str, DataFrame], key: str) -> DataFrame:
     """Per non-null key, its number of rows in each of the named tables, batch or streaming."""
@@ -65,9 +68,9 @@ class Audiences:
         self._rules = rules.select(
             "audience_id", "ps_id", "match_all", *(form.column for form in self._forms)
         )
-        self.segments = segments.join(
-            rules.select("ps_id", "rule", "audience_id"), ["ps_id", "rule"], "left"
-        ).select(*segments.columns, "audience_id")
+        ids = rules.select("ps_id", "rule", "audience_id")
+        numbered = segments.join(ids, ["ps_id", "rule"], "left")
+        self.segments = numbered.select(*segments.columns, "audience_id")
 
     def invalid(self) -> DataFrame:
         """The segments whose rule cannot be evaluated. Nobody is a member of them."""
@@ -97,7 +100,7 @@ class Audiences:
         if counting_only:
             operands = [form.column for form in self._forms if form.field in self._fields.counts]
             rules = rules.where(" OR ".join(f"{name} IS NOT NULL" for name in operands) or "false")
-        paired = join_dimension(records, rules, ["ps_id"])
+        paired = balanced_join(records, rules, ["ps_id"], fan_out=_RULES_PER_PARENT)
         return paired.select("audience_id", *id_cols, satisfies(self._forms).alias("is_member"))
 
     def members(
@@ -109,10 +112,10 @@ class Audiences:
         if counted:
             key = id_cols[0]
             counts = event_counts({name: sources[table] for name, table in counted.items()}, key)
-            records = salted_join(records, counts, [key], "left").fillna(0, list(counted))
+            records = balanced_join(records, counts, [key], "left").fillna(0, list(counted))
         return self.verdicts(records, id_cols).where("is_member").drop("is_member").distinct()
 
     def per_segment(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Repeat each row of an audience for all its segments, with the given columns of theirs."""
         labels = self.segments.where("audience_id IS NOT NULL").select("audience_id", *columns)
-        return join_dimension(rows, materialize(labels), ["audience_id"]).drop("audience_id")
+        return balanced_join(rows, materialize(labels), ["audience_id"]).drop("audience_id")

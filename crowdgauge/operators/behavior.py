@@ -60,14 +60,15 @@ def _counts_sql(events: DataFrame, metric: Metric, window: TimeWindow) -> str:
     return f"({in_window} AND ({metric.where}))" if metric.where else f"({in_window})"
 
 
-def _aggregate_sql(metric: Metric) -> tuple[str, str]:
-    """A profile's value and whether it is active, over the columns that `_measured` makes."""
+def _aggregates_sql(metric: Metric) -> list[str]:
+    """A profile's value and, if needed, its flag, over the columns that `_measured` makes."""
     value = quoted(metric.name)
     if metric.agg == "count" and metric.value == "1":
-        return f"nullif(count({value}), 0)", f"count({value}) > 0"
+        return [f"sum({value}) AS {value}"]
     active = f"count_if({metric.active_column}) > 0"
     call = "count(DISTINCT " if metric.agg == "count_distinct" else f"{metric.agg}("
-    return f"CASE WHEN {active} THEN {call}{value}) END", active
+    flag = [] if metric.is_count else [f"{active} AS {metric.active_column}"]
+    return [f"CASE WHEN {active} THEN {call}{value}) END AS {value}", *flag]
 
 
 def _measured(
@@ -97,17 +98,14 @@ def profile_metric(
     """Aggregate one table, batch or stream, for all of its metrics in a single pass.
 
     Gives one row per non-null key and `by` columns. Each metric has its value, exact and null for
-    a profile without a matching event, and its `active_column`. Partial aggregation shrinks even
-    the busiest profile to one row per task before the shuffle.
+    a profile without a matching event, and whatever its `active_sql` needs. Partial aggregation
+    shrinks even the busiest profile to one row per task before the shuffle.
     """
     keys = {metric.key for metric in metrics}
     if len(keys) != 1:
         raise SettingsError("metrics that are aggregated together must share one key")
     grouping = [*keys, *by]
-    aggregates = []
-    for metric in metrics:
-        value, active = _aggregate_sql(metric)
-        aggregates += [f"{value} AS {quoted(metric.name)}", f"{active} AS {metric.active_column}"]
+    aggregates = [sql for metric in metrics for sql in _aggregates_sql(metric)]
     with blame(f"metric {', '.join(metric.name for metric in metrics)}"):
         keyed = events.where(F.col(grouping[0]).isNotNull())
         measured = _measured(keyed, metrics, window, grouping)

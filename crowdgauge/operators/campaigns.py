@@ -12,7 +12,7 @@ from crowdgauge.functions.text import url_tag
 from crowdgauge.operators.behavior import event_seconds, filter_window
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.kpis import join_member_metrics, segment_metrics_by, without_metric_name
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.presets import kpi_ad_clicks
 from crowdgauge.windows import WEEK, TimeWindow
 
@@ -104,7 +104,7 @@ def email_funnel(membership: DataFrame, emails: DataFrame, window: TimeWindow) -
     )
     opens = events.where("event_type = 'open'").select(*recipient, "time")
     opened = (
-        salted_join(opens, reached, recipient)
+        balanced_join(opens, reached, recipient)
         .where("time >= first_send")
         .groupBy(*recipient)
         .agg(F.expr("count_if(last_click >= time) > 0 AS clicked"))

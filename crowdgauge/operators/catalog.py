@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,21 +113,31 @@ def dedupe_catalog(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, CATALOG_KEY, ["v5_record", *others]).select(*CATALOG_COLUMNS)
 
 
-def build_catalog(exports: Sources, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The catalog table from the five exports, following v5 folders `max_depth` levels down."""
+class CatalogParts(NamedTuple):
+    """The flat parents, folders and segment records of both generations, not yet joined."""
+
+    parents: DataFrame
+    folders: DataFrame
+    segments: DataFrame
+
+
+def flatten_exports(exports: Sources, max_depth: int = DEFAULT_DEPTH) -> CatalogParts:
+    """Flatten the five exports, following v5 folders `max_depth` levels down."""
     v4_parents = flatten_parents(exports["v4_parents"])
     v5_parents = rekey_v5_parents(parents_in_v5(v4_parents, exports["v5_parents"]))
     roots = v5_parents.selectExpr("ps_id AS root")
     v5_tree = materialize(folder_descendants(exports["v5_entities"], roots, max_depth))
-    segments = union_generations(
-        flatten_segments_v4(exports["v4_segments"]), flatten_segments_v5(v5_tree), "v5_record"
-    )
-    rows = join_catalog(
+    v4_segments = flatten_segments_v4(exports["v4_segments"])
+    return CatalogParts(
         union_generations(v4_parents, v5_parents),
         flatten_folders(exports["v4_folders"], v5_tree),
-        segments,
+        union_generations(v4_segments, flatten_segments_v5(v5_tree), "v5_record"),
     )
-    return dedupe_catalog(clean_catalog(rows))
+
+
+def build_catalog(exports: Sources, max_depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """The catalog table: one row per parent, folder and segment of either generation."""
+    return dedupe_catalog(clean_catalog(join_catalog(*flatten_exports(exports, max_depth))))
 
 
 def scanned_exports(responses: DataFrame) -> dict[str, DataFrame]:

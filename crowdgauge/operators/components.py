@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.skew import ROWS_PER_TASK, limit, salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the `label` with the lowest hash among itself and its neighbours."""
-    winner = f"least(struct(xxhash64({seed}, a) AS h, a AS n), struct(xxhash64({seed}, b) AS h, b AS n))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{winner} AS winner")
-    return ends.groupBy("node").agg(F.expr("min(winner).n AS label"))
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in "ab")
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower")
+    return ends.groupBy("node").agg(F.expr("min(lower).node AS label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, large: bool) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    lookup = labels.selectExpr(f"node AS {column}", "label AS _label")
-    joined = (
-        salted_join(rows, lookup, [column], "left") if large else rows.join(lookup, column, "left")
-    )
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    joined = balanced_join(rows, labels.toDF(column, "_label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,15 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        size = edges.count()
-        if not size:
+        if edges.isEmpty():
             break
-        large = size > limit(edges.sparkSession, ROWS_PER_TASK)
         labels = materialize(_choose_representatives(edges, seed=len(passes)))
-        passes.append((labels, large))
-        edges = _relabel(_relabel(edges, "a", labels, large), "b", labels, large)
+        passes.append(labels)
+        edges = _relabel(_relabel(edges, "a", labels), "b", labels)
 
-    result = edges.selectExpr("a AS node", "b AS label")
-    for labels, large in reversed(passes):
-        result = _relabel(labels, "label", result, large)
-    return result.select("node", "label")
+    result = passes.pop() if passes else edges.toDF("node", "label")
+    for labels in reversed(passes):
+        result = _relabel(labels, "label", result)
+    return result

@@ -12,7 +12,7 @@ from crowdgauge.functions.text import experiment_arm, experiment_name
 from crowdgauge.operators.behavior import profile_metric
 from crowdgauge.operators.frames import labelled_rows
 from crowdgauge.operators.history import daily_rows
-from crowdgauge.operators.skew import join_dimension
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.presets import kpi_spend
 from crowdgauge.sources.files import materialize
 from crowdgauge.windows import TimeWindow
@@ -46,7 +46,7 @@ def ab_test_spend(membership: DataFrame, purchases: DataFrame, window: TimeWindo
     arms = materialize(_arms(membership).select(*SEGMENT, "test", "arm").distinct())
     spend = F.coalesce(F.col("spend").cast("double"), F.when(F.col(PROFILE_ID).isNotNull(), 0.0))
     sides = (
-        join_dimension(membership.select(*SEGMENT, PROFILE_ID), arms, SEGMENT, "left_semi")
+        balanced_join(membership.select(*SEGMENT, PROFILE_ID), arms, SEGMENT, "left_semi")
         .distinct()
         .join(profile_metric(purchases, [kpi_spend()], window), PROFILE_ID, "left")
         .groupBy(*SEGMENT)

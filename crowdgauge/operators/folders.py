@@ -36,10 +36,6 @@ def _anchors() -> Column:
     return F.expr("stack(2, parent_folder_id, 1, id, 0) AS (anchor, step)")
 
 
-def _shortest(reached: DataFrame) -> DataFrame:
-    return reached.groupBy("root", "anchor").agg(F.min("depth").alias("depth"))
-
-
 def _folders_within(entities: DataFrame, roots: DataFrame, max_depth: int) -> DataFrame:
     """`root`, `anchor` and `depth` for each root and the folder ids up to `max_depth` below it.
 
@@ -47,21 +43,21 @@ def _folders_within(entities: DataFrame, roots: DataFrame, max_depth: int) -> Da
     deepest level. The walk is one chain of joins against the same links, not a job per level.
     """
     links = entities.where(~is_segment()).select("id", _anchors()).distinct()
-    start = roots.selectExpr("root", "root AS anchor", "0 AS depth")
-    reached = start
+    reached = start = roots.selectExpr("root", "root AS anchor", "0 AS depth").distinct()
     for level in range(max_depth):
         if level and level % _LEVELS_PER_MERGE == 0:
-            reached = _shortest(reached)
+            reached = reached.groupBy("root", "anchor").agg(F.min("depth").alias("depth"))
         if level and level % _LEVELS_PER_PLAN == 0:
             reached = materialize(reached)
             if reached.where(f"depth = {level}").isEmpty():
                 break
         reached = (
             reached.join(links, "anchor")
-            .where(f"step * depth = step * {level}")
+            .where(f"step = 0 OR depth = {level}")
             .selectExpr("root", "id AS anchor", "depth + step AS depth")
         )
-    return _shortest(start.unionByName(reached))
+    # A root that no entity bears has no link to itself.
+    return reached.union(start)
 
 
 def folder_descendants(
@@ -73,11 +69,9 @@ def folder_descendants(
     it, and nothing descends through a segment.
     """
     require_depth(max_depth)
-    folders = _folders_within(entities, roots.select("root").distinct(), max_depth - 1)
     return (
-        entities.distinct()
-        .select("*", _anchors())
-        .join(folders, "anchor")
+        entities.select("*", _anchors())
+        .join(_folders_within(entities, roots, max_depth - 1), "anchor")
         .where(f"(step = 1 OR depth = 0) AND depth + step <= {max_depth}")
         .groupBy("root", *entities.columns)
         .agg(F.expr("min(depth + step) AS depth"))

@@ -11,7 +11,7 @@ from crowdgauge.columns import IDENTITY_KEYS, PROFILE_ID, SEGMENT
 from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.kpis import distinct_members
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 
 
 def link_identities(
@@ -28,7 +28,7 @@ def link_identities(
     # Most second keys belong to one id and never enter the graph. The ids of a shared key are
     # tied to the smallest among them, which takes one edge each instead of one per pair.
     hubs = links.groupBy(other).agg(F.min(key).alias("b"), F.max(key).alias("last"))
-    edges = salted_join(links, hubs.where("b != last"), [other]).select(F.col(key).alias("a"), "b")
+    edges = balanced_join(links, hubs.where("b != last"), [other]).select(F.col(key).alias("a"), "b")
     return connected_components(edges).toDF(key, "person")
 
 

@@ -21,7 +21,7 @@ from crowdgauge.functions.documents import once, read_id
 from crowdgauge.functions.rules import known_forms_sql
 from crowdgauge.operators.audiences import Audiences, RuleReader
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.responses import SQL_KIND, latest_responses, usable_responses
@@ -213,7 +213,7 @@ def imported_sql_members(
     for (key,) in audiences.segments.select("shared_key").dropna().distinct().collect():
         values = matched.where(F.col("shared_key") == key).select("segment_id", "ps_id", key)
         records = profiles.select("ps_id", *identity_keys).dropna(subset=key)
-        parts.append(salted_join(records, values.distinct(), ["ps_id", key]).distinct())
+        parts.append(balanced_join(records, values.distinct(), ["ps_id", key]).distinct())
 
     others = audiences.invalid().select("segment_id", "ps_id", "sql", "reason")
     run, refused = _run_statements(others.where("reason IS NULL"), sources, identity_keys)

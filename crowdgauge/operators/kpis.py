@@ -69,7 +69,8 @@ def join_member_metrics(
 
 def segment_uniques(metric: Metric) -> Column:
     """The number of active members. Members are distinct, so a plain count is exact."""
-    return F.expr(f"nullif(count_if({metric.active_column}), 0) AS {metric.name}_uniques")
+    active = f"count(`{metric.name}`)" if metric.is_count else f"count_if({metric.active_sql})"
+    return F.expr(f"nullif({active}, 0) AS {metric.name}_uniques")
 
 
 def segment_total(metric: Metric) -> Column:

@@ -76,7 +76,7 @@ def book_entries(
                 raise SettingsError(f"metric {metric.name} is no count or sum over the lookback")
             figures += [
                 f"IF(sign > 0, `{metric.name}`, -`{metric.name}`) AS {metric.name}__sum",
-                f"IF({metric.active_column}, sign, 0) AS {metric.name}__parts",
+                f"IF({metric.active_sql}, sign, 0) AS {metric.name}__parts",
                 f"IF(`{metric.name}` IS NULL, 0, sign) AS {metric.name}__valued",
             ]
         dated = _with_runs(events, group[0].time_col, schedule, first_run, last_run)

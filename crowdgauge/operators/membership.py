@@ -13,7 +13,7 @@ from crowdgauge.errors import SettingsError, blame
 from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.behavior import profile_metrics
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.specs import Metric
 from crowdgauge.windows import ALL_TIME, TimeWindow
@@ -81,8 +81,8 @@ def behavior_segment_members(
     """
     key = features[0].key
     values = profile_metrics(sources, features, window).select(key, *(f.name for f in features))
-    counts = [feature.name for feature in features if feature.agg in ("count", "count_distinct")]
-    described = salted_join(profiles, values, [key], "left").fillna(0, counts)
+    counts = [feature.name for feature in features if feature.is_count]
+    described = balanced_join(profiles, values, [key], "left").fillna(0, counts)
     return segment_members(described, rules, id_cols, label)
 
 
@@ -90,17 +90,17 @@ def compare_membership(old: DataFrame, new: DataFrame, key: str = PROFILE_ID) ->
     """Per segment and key in either member list, its `change`.
 
     That is `joined`, `departed`, `updated` (a member of both whose rows differ) or `unchanged`.
-    Rows are compared by the sum of their hashes, which keeps the names out of the shuffle.
+    Rows are compared by their hashes, which keeps the names out of the shuffle.
     """
-    row_hash = F.xxhash64(F.to_json(F.struct(*new.columns))).cast("decimal(20,0)")
+    row_hash = F.xxhash64(*new.columns)
     sides = union_all(
         rows.select(*SEGMENT, key, row_hash.alias(side))
         for side, rows in (("old", old), ("new", new))
     )
     change = """
-        CASE WHEN sum(old) IS NULL THEN 'joined'
-             WHEN sum(new) IS NULL THEN 'departed'
-             WHEN sum(old) != sum(new) THEN 'updated'
+        CASE WHEN count(old) = 0 THEN 'joined'
+             WHEN count(new) = 0 THEN 'departed'
+             WHEN count(old) != count(new) OR bit_xor(old) != bit_xor(new) THEN 'updated'
              ELSE 'unchanged' END
     """
     return sides.groupBy(*SEGMENT, key).agg(F.expr(change).alias("change"))

@@ -12,7 +12,7 @@ from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.kpis import distinct_members
-from crowdgauge.operators.skew import join_dimension
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 
 # No row expands to more than the square of this many pairs.
@@ -101,7 +101,7 @@ def duplicate_segment_groups(
 
     segments = materialize(_fingerprinted(distinct_members(membership, key), key))
     originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("segment_id"))
-    members = join_dimension(membership.select(*SEGMENT, key), originals, SEGMENT)
+    members = balanced_join(membership.select(*SEGMENT, key), originals, SEGMENT)
     links = _count_shared(members, "content", key, lambda a, b: reaches(a["size"], b["size"])).where(
         reaches(F.col("shared"), F.expr("a.size + b.size - shared"))
     )
@@ -116,7 +116,7 @@ def duplicate_segment_groups(
     )
     groups = materialize(grouped.join(totals, ["ps_name", "group"]).drop("group"))
     reach = (
-        join_dimension(membership.select(*SEGMENT, key), groups, SEGMENT)
+        balanced_join(membership.select(*SEGMENT, key), groups, SEGMENT)
         .groupBy("ps_name", "group_id")
         .agg(F.count_distinct(key).alias("group_members"))
     )

@@ -96,7 +96,7 @@ def kpi_rollup(membership: DataFrame, sources: Sources, window: TimeWindow) -> D
         .groupBy(*group)
         .agg(
             F.count(PROFILE_ID).alias("members"),
-            F.count_if(views.active_column).alias("viewers"),
+            F.count(views.name).alias("viewers"),
             F.coalesce(F.sum(views.name), F.lit(0)).alias("views"),
             F.count_if(spend.active_column).alias("buyers"),
             F.round(F.sum(spend.name), 2).cast("double").alias("spend"),

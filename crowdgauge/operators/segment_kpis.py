@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crowdgauge.columns import IDENTITY_KEYS, SEGMENT
+from crowdgauge.columns import IDENTITY_KEYS
 from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.kpis import require_identity_keys, segment_metrics, widen_metrics
 from crowdgauge.operators.selection import segment_dimension
@@ -41,5 +41,5 @@ def segment_kpis(
         segment=["audience_id"],
         identity_keys=identity_keys,
     )
-    kpis = audiences.segments.select(*SEGMENT, "audience_id").join(per_audience, "audience_id")
-    return widen_metrics(segment_dimension(audiences.segments), [kpis.drop("audience_id")])
+    dimension = segment_dimension(audiences.segments, "audience_id")
+    return widen_metrics(dimension, [per_audience], ["audience_id"]).drop("audience_id")

@@ -35,6 +35,6 @@ def segments_in_folder(selected: DataFrame, folder_name: str) -> DataFrame:
     return selected.where(F.col("folder_name") == folder_name).select("ps_id", "segment_id", "rule")
 
 
-def segment_dimension(selected: DataFrame) -> DataFrame:
+def segment_dimension(selected: DataFrame, *also: str) -> DataFrame:
     """The columns that describe a segment in the KPI table, its rule being `segment_query`."""
-    return selected.select(*SEGMENT_ATTRIBUTES, F.col("rule").alias("segment_query"))
+    return selected.select(*SEGMENT_ATTRIBUTES, F.col("rule").alias("segment_query"), *also)

@@ -13,7 +13,7 @@ from crowdgauge.functions.dates import period_start, utc_day
 from crowdgauge.operators.behavior import event_seconds, profile_metric, profile_metrics
 from crowdgauge.operators.frames import labelled_rows
 from crowdgauge.operators.kpis import join_member_metrics
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.specs import Metric
@@ -44,9 +44,9 @@ def approx_uniques(
     key = metrics[0].key
     members = membership.select(*SEGMENT, key).dropna(subset=key)
     return (
-        salted_join(members, profile_metrics(sources, metrics, window), [key])
+        balanced_join(members, profile_metrics(sources, metrics, window), [key])
         .groupBy(*SEGMENT)
-        .agg(*(F.hll_sketch_estimate(_sketch(key, m.active_column)).alias(m.name) for m in metrics))
+        .agg(*(F.hll_sketch_estimate(_sketch(key, m.active_sql)).alias(m.name) for m in metrics))
         .unpivot(list(SEGMENT), None, "metric", "uniques")
         .where("uniques > 0")
         .select("metric", *SEGMENT, "uniques")
@@ -125,7 +125,7 @@ def _similar_pairs(originals: DataFrame, threshold: float) -> DataFrame:
         originals.selectExpr(f"original AS original_{side}", "explode(buckets) AS bucket")
         for side in "ab"
     )
-    pairs = salted_join(a, b, ["bucket"], fan_out=1_000).where("original_a <= original_b")
+    pairs = balanced_join(a, b, ["bucket"], fan_out=1_000).where("original_a <= original_b")
     pairs = pairs.drop("bucket").distinct()
     for side in "ab":
         samples = originals.selectExpr(f"original AS original_{side}", f"sample AS sample_{side}")
@@ -152,7 +152,7 @@ def approx_similar_segments(
     pairs = materialize(_similar_pairs(originals, threshold))
     for side in "ab":
         copies = sketches.selectExpr(f"original AS original_{side}", f"segment_id AS {side}")
-        pairs = salted_join(copies, pairs, [f"original_{side}"], fan_out=1_000)
+        pairs = balanced_join(copies, pairs, [f"original_{side}"], fan_out=1_000)
     return pairs.where("original_a != original_b OR a < b").selectExpr(
         "least(a, b) AS segment_a", "greatest(a, b) AS segment_b", "similarity"
     )

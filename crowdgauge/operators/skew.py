@@ -1,8 +1,8 @@
-"""Joins that stay parallel when one key holds a large share of the rows.
+"""A join that stays parallel when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
 freshly aggregated side does not, and it judges by input size, not by what a row fans out to.
-These helpers cover both cases. They decide where rows are joined, never which rows are.
+`balanced_join` covers both cases. It decides where rows are joined, never which rows are.
 """
 
 from __future__ import annotations
@@ -10,35 +10,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = "spark.crowdgauge.broadcastBytes"
+# The session setting for how many joined rows of one key a task should produce.
 ROWS_PER_TASK = "spark.crowdgauge.rowsPerTask"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 200_000}
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 # At most this many keys can each hold a hundredth of the rows.
 _MAX_HOT_KEYS = 100
 
 
-def limit(spark: SparkSession, setting: str) -> int:
-    """One of the two size limits above, from the session or else its default."""
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+def is_small(frame: DataFrame, factor: int = 1) -> bool:
+    """Whether `factor` times the frame, by the size of its files, is within the broadcast limit."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) * factor <= limit
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure `frame`, uncompressed, against the broadcast limit. It should be cheap to read."""
-    overhead = 16 * len(frame.columns)
-    size = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + overhead)).first()[0]
-    return (size or 0) <= limit(frame.sparkSession, BROADCAST_BYTES)
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int) -> dict[int, int]:
+def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
     """For each key with too many rows for one task, by its hash, the number of tasks it needs.
 
     One pass over the key columns with a sketch of fixed size; the rows are not shuffled.
     """
-    most_ways = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = frame.sparkSession.conf
+    rows_per_task = max(1, int(conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))) // fan_out)
+    most_ways = 4 * int(conf.get("spark.sql.shuffle.partitions"))
     hashed = frame.select(F.xxhash64(*keys).alias("key"))
     top = hashed.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})").first()[0]
     return {
@@ -48,16 +45,19 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int) -> dict[
     }
 
 
-def salted_join(
+def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the hot keys of `rows` out to many tasks.
+    """An inner, left, semi or anti join that no key of `rows` can overload.
 
-    Only the `lookup` rows of those keys are copied. Without a hot key this is a plain join, which
-    keeps the partitioning of both sides useful. `fan_out` is the number of matches that a row of a
-    busy key is expected to find; the larger it is, the sooner a key counts as hot.
+    A small `lookup` is broadcast. Otherwise the hot keys of `rows` are salted, and only their
+    `lookup` rows are copied. Without a hot key this is a plain join, which keeps the partitioning
+    of both sides useful. `fan_out` is the number of matches to expect for a row of a busy key; the
+    larger it is, the sooner a key counts as hot.
     """
-    hot = hot_keys(rows, keys, max(1, limit(rows.sparkSession, ROWS_PER_TASK) // fan_out))
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = {} if is_small(rows, fan_out) else hot_keys(rows, keys, fan_out)
     if not hot:
         return rows.join(lookup, list(keys), how)
     ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}L' for key, ways in hot.items())})")
@@ -66,12 +66,3 @@ def salted_join(
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Broadcast a stored or materialized `dimension` if it measures small; salt it otherwise."""
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(rows, dimension, keys, how)

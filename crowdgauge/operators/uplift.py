@@ -23,7 +23,7 @@ from crowdgauge.functions.numbers import read_amount
 from crowdgauge.operators.behavior import event_seconds, filter_window
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.kpis import distinct_members
-from crowdgauge.operators.skew import join_dimension
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.windows import TimeWindow
@@ -119,7 +119,7 @@ def campaign_uplift(
         distinct_members(membership).join(strata, PROFILE_ID, "left").fillna(0, ["stratum"])
     )
 
-    recipients = join_dimension(sends.drop("day"), periods, ["campaign"]).distinct()
+    recipients = balanced_join(sends.drop("day"), periods, ["campaign"]).distinct()
     sent = (
         members.join(_changes(recipients, daily, [PROFILE_ID]), PROFILE_ID)
         .groupBy(*_CELL, *_CAMPAIGN)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from crowdgauge.columns import CATALOG_COLUMNS, SEGMENT_ATTRIBUTES
 from crowdgauge.config import RunSettings
-from crowdgauge.errors import require_columns
+from crowdgauge.errors import SettingsError, require_columns
 from crowdgauge.functions.text import require_pattern
 from crowdgauge.operators.kpis import check_metrics, segment_metrics, widen_metrics
-from crowdgauge.operators.selection import segment_dimension
+from crowdgauge.operators.selection import filter_segments, segment_dimension
 from crowdgauge.plans.catalog import scan_catalog, store_catalog, store_selection
-from crowdgauge.plans.history import append_snapshot
+from crowdgauge.plans.history import append_snapshot, backfill_history
 from crowdgauge.plans.membership import (
     store_imported_membership,
     store_membership,
@@ -24,7 +25,7 @@ from crowdgauge.sources.files import Scratch
 from crowdgauge.sources.inputs import Sources, empty_frame, named_table
 from crowdgauge.sources.schemas import CATALOG_EXPORTS
 from crowdgauge.sources.tables import Warehouse
-from crowdgauge.windows import Moment, to_utc
+from crowdgauge.windows import Moment, Schedule, to_utc
 
 log = logging.getLogger(__name__)
 
@@ -106,3 +107,37 @@ def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> Data
     else:
         log.info("The working tables remain in %s", scratch.path)
     return snapshot
+
+
+def backfill_snapshots(
+    sources: Sources,
+    settings: RunSettings,
+    first_run: date,
+    last_run: date,
+    hour: int = Schedule.hour,
+    only_missing: bool = False,
+) -> DataFrame:
+    """Add past dates to the daily job's history, and return them as stored.
+
+    Past events are counted for the segments and members that the latest run found.
+    """
+    window = settings.window
+    if window.kind != "lookback" or window.anchor or window.align:
+        raise SettingsError("a backfill needs a plain lookback from the time of each run")
+    outputs = Warehouse(sources["profiles"].sparkSession, settings.output, settings.prefix)
+    if not outputs.table("membership").exists():
+        raise SettingsError(f"{settings.output} has no member list yet; run the daily job first")
+    selected = filter_segments(outputs.table("catalog").read(), settings.selection)
+    if settings.members_from == "sql":
+        selected = with_service_sql(selected, sources["api_responses"])
+    return backfill_history(
+        outputs.history,
+        outputs.table("membership").read(),
+        sources,
+        settings.metrics,
+        first_run,
+        last_run,
+        Schedule(window.lookback, hour),
+        segment_dimension(selected),
+        only_missing,
+    )

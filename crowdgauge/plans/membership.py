@@ -16,7 +16,7 @@ from crowdgauge.operators.membership import (
     compare_membership,
     membership_turnover,
 )
-from crowdgauge.operators.skew import join_dimension
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import Warehouse
@@ -55,7 +55,7 @@ def store_imported_membership(
     """`store_membership` by the `sql` that `with_service_sql` added, instead of by the rules."""
     statements = selected.select("segment_id", "sql").distinct()
     members, rejected = imported_sql_members(statements, sources, fields, identity_keys)
-    tagged = join_dimension(members, selected.select(*SEGMENT_ATTRIBUTES), ["segment_id"])
+    tagged = balanced_join(members, selected.select(*SEGMENT_ATTRIBUTES), ["segment_id"])
     tables = {
         "membership": tagged.select(*identity_keys, *SEGMENT_ATTRIBUTES),
         "invalid_rules": selected.join(rejected.drop("sql"), "segment_id"),

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdgauge.queries import behavior, catalog, estimates, history, kpis, members, streams
+from crowdgauge.queries import behavior, catalog, estimates, history, kpis, members, stages, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def available_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     return {
         name: function
-        for area in (catalog, members, kpis, behavior, history, streams, estimates)
+        for area in (catalog, members, kpis, behavior, history, streams, estimates, stages)
         for name, function in vars(area).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

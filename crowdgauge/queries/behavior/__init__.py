@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdgauge.operators import activity, campaigns, experiments, reach, sales
 from crowdgauge.operators.kpis import without_metric_name
-from crowdgauge.presets import kpi_pageviews
+from crowdgauge.presets import kpi_email_clicks, kpi_email_opens, kpi_email_sends, kpi_pageviews
 from crowdgauge.queries.defaults import FIRST_DAY, LAST_DAY, RUN_DATE, SCHEDULE, WINDOW
 from crowdgauge.sources.inputs import Inputs
 from crowdgauge.windows import TimeWindow
 
+EMAIL_METRICS = (kpi_email_sends(), kpi_email_opens(), kpi_email_clicks())
+
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and spend per folder, per parent and for the account, each person counting once."""
@@ -35,6 +37,12 @@ def daily_web_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_metric_name(daily, views)
 
 
+def daily_email_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email send, open and click KPIs per segment for each day on which the events happened."""
+    inputs, metrics = Inputs(spark, data_dir), EMAIL_METRICS
+    return activity.daily_activity(inputs["memberships"], inputs["email_activity"], metrics, WINDOW)
+
+
 def rolling_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, each segment's members who were active in the last 1, 7 and 30 days."""
     inputs = Inputs(spark, data_dir)

@@ -17,8 +17,8 @@ from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.membership import behavior_segment_members
 from crowdgauge.operators.segment_kpis import segment_kpis as wide_kpis
+from crowdgauge.plans import daily
 from crowdgauge.plans import history as history_jobs
-from crowdgauge.plans.daily import run_snapshot
 from crowdgauge.plans.incremental import update_kpis
 from crowdgauge.plans.metrics import store_metric_tables
 from crowdgauge.presets import DEFAULT_METRICS
@@ -80,7 +80,15 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's snapshot, from the whole daily job run on top of a copy of the existing history."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
     warehouse.history.replace_dates(inputs["kpi_history"])
-    return run_snapshot(inputs, RunSettings(warehouse.location, warehouse.prefix), AS_OF)
+    return daily.run_snapshot(inputs, RunSettings(warehouse.location, warehouse.prefix), AS_OF)
+
+
+def run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first snapshot, from a daily job that works from the service's raw answers and its SQL."""
+    settings = RunSettings(
+        fresh_warehouse(spark).location, catalog_from="responses", members_from="sql"
+    )
+    return daily.run_snapshot(Inputs(spark, data_dir), settings, AS_OF)
 
 
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,18 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise SettingsError("set spark.checkpoint.dir to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="crowdgauge-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crowdgauge-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 class Scratch:
     """A new folder under the shared one that belongs to this run alone."""
 
@@ -65,3 +58,19 @@ class Scratch:
         """Remove the folder and what this run wrote into it."""
         system, location = _open(self._spark, self._path)
         system.delete(location, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder, once it exists, removed when the application ends."""
+        system, location = _open(self._spark, self._path)
+        system.deleteOnExit(location)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a Parquet table tells the planner its true size, and can be read by column.
+    """
+    scratch = Scratch(frame.sparkSession)
+    frame.write.parquet(scratch.path)
+    scratch.discard_at_exit()
+    return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path)

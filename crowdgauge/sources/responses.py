@@ -11,6 +11,7 @@ from crowdgauge.functions.documents import (
     compact_json,
     json_string,
     once,
+    parse_whole,
     read_id,
     unescape_supplementary,
 )
@@ -80,22 +81,26 @@ def inspect_responses(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     Adds `items` (the JSON text of each list item) or `sql`, and `reason`, which is null for a
     usable answer and otherwise says what is wrong with it.
     """
-    kind, document = F.col("kind"), F.col("document")
-    items = F.when(
-        kind.startswith("v4_") & document.startswith("["), F.from_json(document, "array<string>")
-    ).when(kind.startswith("v5_"), F.from_json(document, "data array<string>")["data"])
-    sql = F.when(kind == SQL_KIND, json_string(F.from_json(document, "sql variant")["sql"]))
+    kind, body = F.col("kind"), F.col("body")
+    bare_list = parse_whole(body, "array<string>", '["end"]')
+    data = parse_whole(body, "struct<data: array<string>>", '{"data": ["end"]}')["data"]
+    statement = parse_whole(body, "struct<sql: variant>", '{"sql": "end"}')["sql"]
+    content = F.struct(
+        F.when(kind.startswith("v4_"), bare_list).when(kind.startswith("v5_"), data).alias("items"),
+        F.when(kind == SQL_KIND, statement).alias("sql"),
+    )
     reason = (
         F.when(~F.col("status").eqNullSafe(200), "failed_request")
-        .when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
-        .when(document.isNull(), "malformed_json")
-        .when(F.col("content.items").isNull() & F.col("content.sql").isNull(), "wrong_shape")
+        .when(F.expr("items IS NOT NULL OR sql IS NOT NULL"), None)
+        .when(F.expr("coalesce(trim(body), '') = ''"), "empty_body")
+        .when(compact_json(body).isNull(), "malformed_json")
+        .otherwise("wrong_shape")
     )
     return (
         responses.where(kind.isin(*kinds))
-        .withColumn("document", once(compact_json(F.col("body"))))
-        .withColumn("content", once(F.struct(items.alias("items"), sql.alias("sql"))))
-        .select(*responses.columns, "content.*", reason.alias("reason"))
+        .withColumn("content", once(content))
+        .select(*responses.columns, "content.items", json_string(F.col("content.sql")).alias("sql"))
+        .withColumn("reason", reason)
     )
 
 

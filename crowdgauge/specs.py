@@ -51,11 +51,20 @@ class Metric:
     def kpi_columns(self) -> list[str]:
         return [f"{self.name}_{part}" for part in KPI_PARTS]
 
+    @property
+    def is_count(self) -> bool:
+        return self.agg in ("count", "count_distinct")
+
     @property
     def active_column(self) -> str:
-        """The per-profile flag that tells an inactive profile from one whose value is null."""
+        """The flag that tells an inactive profile from an active one whose value is null."""
         return f"{self.name}__active"
 
+    @property
+    def active_sql(self) -> str:
+        """Whether a profile is active. A count needs no flag, being null only if it is not."""
+        return f"`{self.name}` IS NOT NULL" if self.is_count else self.active_column
+
     @property
     def additive(self) -> bool:
         """Whether the values of two stretches of time add up to the value of both."""

@@ -21,7 +21,6 @@ def stream_email_counters(
     An event that is delivered again is ignored however much later it comes, so every distinct event
     stays in the state store. Use the RocksDB store for this job, as `build_session` does.
     """
-    table = UpsertTable(warehouse.spark, warehouse.path(name), [PROFILE_ID])
     event_type = F.col("event_type")
     counters = (
         emails.select(PROFILE_ID, "time", "event_type", "campaign")
@@ -35,6 +34,7 @@ def stream_email_counters(
             F.max("time").alias("last_time"),
         )
     )
+    table = UpsertTable(warehouse.spark, warehouse.path(name), counters.schema.toDDL(), [PROFILE_ID])
 
     def store(changed: DataFrame, batch: int) -> None:
         table.upsert(changed, batch)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.operators.audiences import Audiences, event_counts
-from crowdgauge.operators.skew import salted_join
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import Warehouse
@@ -15,6 +15,8 @@ from crowdgauge.specs import RuleFields
 from crowdgauge.streaming.runner import run_available
 from crowdgauge.streaming.sinks import UpsertTable
 
+VERDICTS = "segment_id bigint, profile_id string, ps_id bigint, is_member boolean"
+
 _BEFORE_ANY_EVENT = -1
 
 
@@ -36,7 +38,7 @@ def stream_realtime_members(
     segments = v4_segments.where("realtime").selectExpr("id AS segment_id", "ps_id", "rule")
     audiences = Audiences(segments, fields)
     records = audiences.records(profiles.dropna(subset=PROFILE_ID), [PROFILE_ID])
-    table = UpsertTable(warehouse.spark, warehouse.path(name), ["segment_id", PROFILE_ID])
+    table = UpsertTable(warehouse.spark, warehouse.path(name), VERDICTS, ["segment_id", PROFILE_ID])
 
     def judged(counted: DataFrame, counting_only: bool) -> DataFrame:
         per_person = (
@@ -47,13 +49,13 @@ def stream_realtime_members(
         return audiences.per_segment(per_person, ["segment_id", "ps_id"])
 
     def update(changed: DataFrame, batch: int) -> None:
-        counted = salted_join(records, materialize(changed), [PROFILE_ID])
+        counted = balanced_join(records, materialize(changed), [PROFILE_ID])
         table.upsert(judged(counted, counting_only=True), batch)
         table.compact(keep="is_member")
 
-    if table.is_empty():
+    if table.is_new():
         idle = records.withColumns({count: F.lit(0) for count in fields.counts})
         table.upsert(judged(idle, counting_only=False).where("is_member"), _BEFORE_ANY_EVENT)
     counts = event_counts({count: streams[s] for count, s in fields.counts.items()}, PROFILE_ID)
     run_available(warehouse, {name: counts.writeStream.outputMode("update").foreachBatch(update)})
-    return table.read().where("is_member").select("segment_id", PROFILE_ID, "ps_id")
+    return table.read().where("is_member").drop("is_member")

@@ -12,6 +12,11 @@ from crowdgauge.sources.tables import Warehouse
 from crowdgauge.streaming.runner import run_available
 from crowdgauge.streaming.sinks import BatchLog, UpsertTable
 
+ALERTS = (
+    "response_id bigint, request_id string, fetched_at timestamp, old_query string, "
+    "new_query string"
+)
+
 
 def stream_rule_alerts(
     warehouse: Warehouse, responses: DataFrame, name: str = "rule_alerts"
@@ -22,12 +27,15 @@ def stream_rule_alerts(
     table `<name>_last_seen`, which a batch reads as it was before that batch, so a replay raises
     the same alerts in place of its first attempt's.
     """
-    alerts = BatchLog(warehouse.spark, warehouse.path(name))
-    last_seen = UpsertTable(warehouse.spark, warehouse.path(f"{name}_last_seen"), ["request_id"])
+    texts = rule_texts(responses).dropna(subset="segment_query")
+    alerts = BatchLog(warehouse.spark, warehouse.path(name), ALERTS)
+    last_seen = UpsertTable(
+        warehouse.spark, warehouse.path(f"{name}_last_seen"), texts.schema.toDDL(), ["request_id"]
+    )
 
     def compare(arrived: DataFrame, batch: int) -> None:
         sightings = arrived = materialize(arrived)
-        if not last_seen.is_empty(before=batch):
+        if not last_seen.is_new(before=batch):
             known = last_seen.read(before=batch).join(arrived, "request_id", "left_semi")
             sightings = known.unionByName(arrived)
         alerts.write(rule_alerts(sightings), batch)
@@ -35,6 +43,5 @@ def stream_rule_alerts(
         last_seen.upsert(first_per_key(sightings, ["request_id"], newest_first), batch)
         last_seen.compact()
 
-    texts = rule_texts(responses).dropna(subset="segment_query")
     run_available(warehouse, {name: texts.writeStream.foreachBatch(compare)})
     return alerts

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.frames import first_per_key, union_all
+from crowdgauge.operators.frames import first_per_key
 from crowdgauge.sources import files
+from crowdgauge.sources.inputs import empty_frame
 
 COMPACT_EVERY = 20
 
@@ -17,28 +18,32 @@ COMPACT_EVERY = 20
 class BatchLog:
     """One folder per batch. A replay overwrites its folder; an unfinished folder is not read."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        folder = f"{self.path}/batch={batch}"
+        folder = f"{self._path}/batch={batch}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
-    def batches(self) -> list[int]:
-        """The finished batches, in order."""
-        marks = files.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+    def batches(self, before: int | None = None) -> list[int]:
+        """The finished batches in order: all of them, or those before one."""
+        marks = files.glob(self._spark, f"{self._path}/batch=*/_SUCCESS")
+        found = (int(re.search(r"=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+        return sorted(batch for batch in found if before is None or batch < before)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some or all finished batches, each with its `batch`."""
-        folders = [f"{self.path}/batch={batch}" for batch in batches or self.batches()]
-        if not folders:
-            raise FileNotFoundError(f"no batch has been written to {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        batches = self.batches() if batches is None else batches
+        schema = f"{self._schema}, batch bigint"
+        if not batches:
+            return empty_frame(self._spark, schema)
+        reader = self._spark.read.option("basePath", self._path).schema(schema)
+        return reader.parquet(*(f"{self._path}/batch={batch}" for batch in batches))
 
 
 class UpsertTable:
@@ -48,42 +53,35 @@ class UpsertTable:
     so a reader merges a bounded number of folders. Nothing is ever rewritten in place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._changes = BatchLog(spark, f"{path}/changes")
-        self._bases = BatchLog(spark, f"{path}/bases")
+        self._changes = BatchLog(spark, f"{path}/changes", schema)
+        self._bases = BatchLog(spark, f"{path}/bases", schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the new rows of some keys, one per key, and return them as stored."""
         return self._changes.write(rows, batch)
 
-    def is_empty(self, before: int | None = None) -> bool:
+    def is_new(self, before: int | None = None) -> bool:
         """Whether no batch has been written, or none before the batch `before`."""
         return not any(self._pieces(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was when the batch `before` started."""
         base, changes = self._pieces(before)
-        logs = [(self._bases, base), (self._changes, changes)]
-        parts = [log.read(batches) for log, batches in logs if batches]
-        if not parts:
-            raise FileNotFoundError(f"no batch has been written to {self._changes.path}")
-        rows = union_all(parts)
+        rows = self._bases.read(base).unionByName(self._changes.read(changes))
         if len(base) + len(changes) > 1:
             rows = first_per_key(rows, self._keys, [F.desc("batch")])
         return rows.drop("batch")
 
-    def compact(self, keep: Column | str = "true", every: int = COMPACT_EVERY) -> None:
-        """Once `every` batches have piled up, write the rows that pass `keep` as a new base."""
+    def compact(self, keep: Column | str = "true") -> None:
+        """Once enough batches have piled up, write the rows that pass `keep` as a new base."""
         _, changes = self._pieces(None)
-        if len(changes) >= every:
+        if len(changes) >= COMPACT_EVERY:
             self._bases.write(self.read().where(keep), changes[-1])
 
     def _pieces(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest base, if there is one, and the batches after it."""
-
-        def visible(log: BatchLog) -> list[int]:
-            return [batch for batch in log.batches() if before is None or batch < before]
-
-        base = visible(self._bases)[-1:]
-        return base, [batch for batch in visible(self._changes) if not base or batch > base[0]]
+        base = self._bases.batches(before)[-1:]
+        changes = self._changes.batches(before)
+        return base, [batch for batch in changes if not base or batch > base[0]]

@@ -19,6 +19,11 @@ from crowdgauge.streaming.runner import run_available
 from crowdgauge.streaming.sinks import UpsertTable
 from crowdgauge.windows import DAY
 
+RESULTS = (
+    "window_start timestamp, ps_name string, segment_id bigint, metric string, uniques bigint, "
+    "total double, average double"
+)
+
 _FIRST_MONDAY = 4 * DAY
 
 
@@ -87,11 +92,17 @@ def stream_segment_kpis(
     windows are in the table too. Rows that are not on time go to `<name>_set_aside`.
     """
     spark, key, time_col = warehouse.spark, metrics[0].key, metrics[0].time_col
-    profiles = UpsertTable(spark, warehouse.path(f"{name}_profiles"), ["start", key])
-    results = UpsertTable(spark, warehouse.path(name), ["window_start", *SEGMENT, "metric"])
+    per_profile = (
+        profile_metric(windowing.assign(events, time_col), metrics, by=["window"])
+        .withColumn("start", F.unix_seconds("window.start"))
+        .drop("window")
+    )
+    profiles = UpsertTable(
+        spark, warehouse.path(f"{name}_profiles"), per_profile.schema.toDDL(), ["start", key]
+    )
+    results = UpsertTable(spark, warehouse.path(name), RESULTS, ["window_start", *SEGMENT, "metric"])
 
     def publish(changed: DataFrame, batch: int) -> None:
-        changed = changed.withColumn("start", F.unix_seconds("window.start")).drop("window")
         earliest = profiles.upsert(changed, batch).select(F.min("start")).first()[0]
         if earliest is None:
             return
@@ -106,7 +117,6 @@ def stream_segment_kpis(
         results.compact()
         profiles.compact(keep=F.col("start") >= earliest - windowing.length - windowing.delay)
 
-    per_profile = profile_metric(windowing.assign(events, time_col), metrics, by=["window"])
     set_aside = events.where(~windowing.on_time(events, time_col)).writeStream.format("parquet")
     queries = run_available(
         warehouse,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,8 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crowdgauge.operators.skew import ROWS_PER_TASK
 from crowdgauge.queries.plain_sql import plain_sql
 
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK: 5}
+
+PROFILES = (
+    "profile_id string, alt_id string, ps_id bigint, tier string, area string, score int, "
+    "age int, bucket int, interests array<string>"
+)
+MEMBERSHIPS = (
+    "profile_id string, alt_id string, ps_name string, ps_population bigint, v5_flag int, "
+    "folder_name string, segment_id bigint, segment_name string, segment_population bigint"
+)
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -31,6 +44,20 @@ def table(schema: str, *rows: tuple | dict) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, rows))
 
 
+def member_list(segments: Mapping[int, Iterable[str | None]], parent: str = "P") -> DataFrame:
+    """A member list of one parent, from the profile ids of each segment id."""
+    rows = [(parent, segment, member) for segment, ids in segments.items() for member in ids]
+    return table("ps_name string, segment_id bigint, profile_id string", *rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan, with scan details in full."""
+    with spark_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with redirect_stdout(StringIO()) as plan:
+            frame.explain("formatted")
+    return plan.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -38,8 +65,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = repr([value for value in row if not isinstance(value, float)])
-    return exact, [value for value in row if isinstance(value, float)]
+    exact = repr([float if isinstance(value, float) else value for value in row])
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in floats]
 
 
 def _tuples(rows: pa.Table) -> list[tuple]:
@@ -63,7 +91,7 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     found, wanted = rows_of(frame), sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} is not {right}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def open_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
