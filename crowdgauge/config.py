@@ -25,6 +25,14 @@ from crowdgauge.specs import (
 )
 from crowdgauge.windows import ALL_TIME, Lookback, Moment, TimeWindow
 
+# What a settings file must give for a field of each declared type.
+_FILE_TYPES = {
+    "Sequence": (list, "a list"),
+    "Mapping": (dict, "a mapping"),
+    "bool": (bool, "true or false"),
+    "int": (int, "a whole number"),
+}
+
 
 def _require_choice(value: str, choices: Sequence[str], what: str) -> None:
     if value not in choices:
@@ -126,13 +134,16 @@ def _build(kind: type, values: Any, **convert: Any) -> Any:
         raise SettingsError(f"unknown setting {', '.join(unknown)}; known are {', '.join(known)}")
     given = {name: value for name, value in values.items() if value is not None}
     for name, entry in known.items():
-        if name not in given and entry.default is MISSING and entry.default_factory is MISSING:
-            raise SettingsError(f"{kind.__name__} needs {name}")
-        if name in given and entry.type.startswith("Sequence") and not isinstance(given[name], list):
-            raise SettingsError(f"{name} must be a list")
-        if name in given and entry.type == "bool" and not isinstance(given[name], bool):
-            raise SettingsError(f"{name} must be true or false")
-    return kind(**given | {name: read(given[name]) for name, read in convert.items() if name in given})
+        if name not in given:
+            if entry.default is MISSING and entry.default_factory is MISSING:
+                raise SettingsError(f"{kind.__name__} needs {name}")
+            continue
+        expected, wording = _FILE_TYPES.get(entry.type.partition("[")[0], (object, ""))
+        if not isinstance(given[name], expected):
+            raise SettingsError(f"{name} must be {wording}")
+        if name in convert:
+            given[name] = convert[name](given[name])
+    return kind(**given)
 
 
 def _reporting_model(values: Any) -> ReportingModel:

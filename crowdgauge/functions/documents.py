@@ -31,7 +31,8 @@ def parse_whole(text: Column, schema: str, end_mark: str) -> Column:
         return F.when(F.to_json(F.slice(items, 2, 2)) == F.to_json(mark), F.get(items, 0))
 
     # The lambda's argument is parsed once, however often it is used.
-    return F.transform(F.array(F.from_json(wrapped, f"array<{schema}>", _STRICT)), first_if_whole)[0]
+    parsed = F.from_json(wrapped, f"array<{schema}>", _STRICT)
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
 def compact_json(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID, SEGMENT
@@ -13,7 +13,7 @@ from crowdgauge.errors import SettingsError
 from crowdgauge.functions.dates import date_series, utc_day
 from crowdgauge.operators.behavior import event_seconds, filter_window
 from crowdgauge.operators.frames import fill_calendar, union_all
-from crowdgauge.operators.kpis import join_member_metrics, segment_metrics_by
+from crowdgauge.operators.kpis import join_member_series, segment_metrics_by
 from crowdgauge.specs import Metric
 from crowdgauge.windows import DAY, Schedule, TimeWindow
 
@@ -35,40 +35,47 @@ def rolling_active_members(
 ) -> DataFrame:
     """For every segment and day, the exact members active in each span of days ending with it.
 
-    Distinct counts cannot be added up over days, but these can: each active day counts its member
-    from that day until the span has passed or the member is next active. The result is a running
-    sum of such starts and ends, so a longer span costs no more than a short one.
+    Distinct counts cannot be added up over days, but arrivals and departures can. A member arrives
+    when active after a pause longer than the span, and departs one span after the activity before
+    such a pause. The result is their running sum, so a long span costs no more than a short one.
     """
     if not spans or min(spans) < 1:
         raise SettingsError("each span must be at least one day")
-    longest = max(spans)
-    window = TimeWindow.between(first_day - timedelta(longest - 1), last_day + timedelta(1))
+    earliest = first_day - timedelta(max(spans) - 1)
+    window = TimeWindow.between(earliest, last_day + timedelta(1))
     active_days = union_all(
-        filter_window(events, window).select(PROFILE_ID, utc_day(event_seconds(events)).alias("day"))
-        for events in activity
+        filter_window(table, window).select(PROFILE_ID, utc_day(event_seconds(table)).alias("day"))
+        for table in activity
     ).distinct()
-    next_day = F.lead("day").over(Window.partitionBy(PROFILE_ID).orderBy("day"))
-    stretches = active_days.withColumn("gap", F.least(F.datediff(next_day, "day"), F.lit(longest)))
-
-    steps = ["day, NULL, members"]
-    steps += [f"date_add(day, least(gap, {span})), {span}, -members" for span in spans]
-    columns = {span: f"active_{span}d" for span in spans}
-    changes = (
-        join_member_metrics(membership, stretches)
-        .groupBy(*SEGMENT, "day", "gap")
-        .agg(F.count("*").alias("members"))
-        .selectExpr(*SEGMENT, f"stack({len(steps)}, {', '.join(steps)}) AS (day, span, change)")
-        .where(F.col("day") <= last_day)
-        .select(
-            *SEGMENT,
-            F.greatest("day", F.lit(first_day)).alias("day"),
-            *(F.expr(f"IF(span != {span}, 0, change) AS {name}") for span, name in columns.items()),
+    own_days = f"OVER (PARTITION BY {PROFILE_ID} ORDER BY day)"
+    pauses = active_days.selectExpr(
+        "*",
+        f"datediff(day, lag(day) {own_days}) AS before",
+        f"datediff(lead(day) {own_days}, day) AS after",
+    )
+    moves = (
+        join_member_series(membership, pauses)
+        .groupBy(*SEGMENT, "day")
+        .agg(
+            *(
+                F.expr(f"count_if({pause} IS NULL OR {pause} > {span}) AS {move}_{span}")
+                for span in spans
+                for move, pause in (("arrivals", "before"), ("departures", "after"))
+            )
         )
     )
     segments = membership.select(*SEGMENT).distinct()
-    daily = fill_calendar(changes, segments, "day", date_series(first_day, last_day))
-    so_far = Window.partitionBy(*SEGMENT).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumns({name: F.sum(name).over(so_far) for name in columns.values()})
+    until = f"PARTITION BY {', '.join(SEGMENT)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    active = (
+        f"sum(arrivals_{span}) OVER ({until} CURRENT ROW)"
+        f" - coalesce(sum(departures_{span}) OVER ({until} {span} PRECEDING), 0) AS active_{span}d"
+        for span in spans
+    )
+    return (
+        fill_calendar(moves, segments, "day", date_series(earliest, last_day))
+        .selectExpr(*SEGMENT, "day", *active)
+        .where(F.col("day") >= first_day)
+    )
 
 
 def late_row_restatement(
@@ -90,7 +97,7 @@ def late_row_restatement(
         )
     )
     return (
-        join_member_metrics(membership, per_profile)
+        join_member_series(membership, per_profile)
         .groupBy(*SEGMENT, "day")
         .agg(
             F.expr("count_if(in_time > 0) AS first_uniques"),

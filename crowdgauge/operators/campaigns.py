@@ -11,7 +11,7 @@ from crowdgauge.functions.numbers import read_amount, to_cents
 from crowdgauge.functions.text import url_tag
 from crowdgauge.operators.behavior import event_seconds, filter_window
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.kpis import join_member_metrics, segment_metrics_by, without_metric_name
+from crowdgauge.operators.kpis import join_member_series, segment_metrics_by, without_metric_name
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.presets import kpi_ad_clicks
 from crowdgauge.windows import WEEK, TimeWindow
@@ -41,7 +41,8 @@ def attribute_purchases(
     if max_age < 1:
         raise SettingsError("the attribution period must be at least one second")
     reach = TimeWindow(None if window.start is None else window.start - max_age, window.end)
-    clicks = filter_window(pageviews, reach).select(
+    tagged = filter_window(pageviews, reach).where(F.lower("url").contains("utm_campaign="))
+    clicks = tagged.select(
         PROFILE_ID,
         event_seconds(pageviews).alias("second"),
         url_tag("url", "utm_campaign").alias("campaign"),
@@ -64,7 +65,7 @@ def attribute_purchases(
     click = F.expr("IF(campaign IS NULL, NULL, struct(second, campaign))")
     credited = F.expr(f"IF(second - click.second <= {max_age}, click.campaign, NULL)")
     return (
-        union_all([clicks.dropna(subset="campaign"), orders])
+        union_all([clicks, orders])
         .dropna(subset=[PROFILE_ID, "second"])
         .groupBy(PROFILE_ID, "second")
         .agg(F.min("campaign").alias("campaign"), *sums)
@@ -79,7 +80,7 @@ def attribute_purchases(
 def campaign_revenue(membership: DataFrame, attributed: DataFrame) -> DataFrame:
     """Add the result of `attribute_purchases` up per segment and campaign."""
     return (
-        join_member_metrics(membership, attributed)
+        join_member_series(membership, attributed)
         .groupBy(*SEGMENT, "campaign")
         .agg(
             F.sum("orders").alias("orders"),
@@ -110,7 +111,7 @@ def email_funnel(membership: DataFrame, emails: DataFrame, window: TimeWindow) -
         .agg(F.expr("count_if(last_click >= time) > 0 AS clicked"))
     )
     return (
-        join_member_metrics(membership, reached.join(opened, recipient, "left"))
+        join_member_series(membership, reached.join(opened, recipient, "left"))
         .groupBy(*SEGMENT, "campaign")
         .agg(
             F.expr("count(*) AS reached"),

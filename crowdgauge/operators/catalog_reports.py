@@ -68,9 +68,9 @@ def catalog_changes(responses: DataFrame) -> DataFrame:
             F.expr(f"min({state}) FILTER (WHERE NOT is_new) AS old"),
             F.expr(f"min({state}) FILTER (WHERE is_new) AS new"),
         )
-        .selectExpr("request_id", "segment_id", "isnotnull(old) AND isnotnull(new) AS kept", changes)
+        .selectExpr("*", "old IS NOT NULL AND new IS NOT NULL AS kept", changes)
         .where("IF(kept, old_value IS DISTINCT FROM new_value, change IN ('added', 'removed'))")
-        .drop("kept")
+        .drop("old", "new", "kept")
     )
 
 

@@ -41,16 +41,19 @@ def labelled_rows(label: str, variants: Mapping[str, Mapping[str, Column | str]]
 def fill_calendar(sparse: DataFrame, groups: DataFrame, column: str, dates: Column) -> DataFrame:
     """Give each row of `groups` every date of the array `dates`, with 0 where `sparse` has none.
 
-    The other columns of `sparse` are added up per group and date. The result is partitioned by
-    group, so a running total over it needs no further shuffle.
+    The other columns of `sparse` are added up per group and date. Empty dates are made after the
+    shuffle, and the result is partitioned by group, so a running total needs no further one.
     """
     keys = groups.columns
     figures = [name for name in sparse.columns if name not in (*keys, column)]
+    own_dates = F.when(F.col(column).isNull(), dates).otherwise(F.array(column))
     return (
-        union_all([sparse, groups.withColumn(column, F.explode(dates))])
+        union_all([sparse, groups])
         .repartition(*keys)
+        .withColumn(column, F.explode(own_dates))
         .groupBy(*keys, column)
-        .agg(*(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in figures))
+        .agg({name: "sum" for name in figures})
+        .selectExpr(*keys, column, *(f"coalesce(`sum({name})`, 0) AS {name}" for name in figures))
     )
 
 

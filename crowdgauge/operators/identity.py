@@ -28,8 +28,8 @@ def link_identities(
     # Most second keys belong to one id and never enter the graph. The ids of a shared key are
     # tied to the smallest among them, which takes one edge each instead of one per pair.
     hubs = links.groupBy(other).agg(F.min(key).alias("b"), F.max(key).alias("last"))
-    edges = balanced_join(links, hubs.where("b != last"), [other]).select(F.col(key).alias("a"), "b")
-    return connected_components(edges).toDF(key, "person")
+    shared = balanced_join(links, hubs.where("b != last"), [other])
+    return connected_components(shared.select(F.col(key).alias("a"), "b")).toDF(key, "person")
 
 
 def linked_identity_counts(

@@ -34,7 +34,9 @@ STATEMENTS_PER_JOB = 20
 _TABLE = r'"audience_([0-9]+)"\."(\w+)"'
 _SELECT = rf'select\s[^()\']*?\sfrom\s+"audience_[0-9]+"\."{PROFILE_TABLE}"\s+a\b'
 _WHOLE_STATEMENT = rf"(?is)\A\s*{_SELECT}(?:\s+where\b(.+))?\s*\z"
-_SHARED_KEY = rf"(?is)\A\s*a\.(\w+)\s+in\s*\((?=select\s+a\.\1\s+from){_SELECT}\s+where\b(.+)\)\s*\z"
+_SHARED_KEY = (
+    rf"(?is)\A\s*a\.(\w+)\s+in\s*\((?=select\s+a\.\1\s+from){_SELECT}\s+where\b(.+)\)\s*\z"
+)
 
 _TEXT = r"(?:'[^']*+')++"
 _TEXTS = rf"\s*{_TEXT}(?:\s*,\s*{_TEXT})*+\s*"
@@ -206,9 +208,8 @@ def imported_sql_members(
         fields,
         _flat_condition_reader(identity_keys[0]),
     )
-    matched = audiences.per_segment(
-        audiences.members(profiles, sources, identity_keys), ["segment_id", "ps_id", "shared_key"]
-    )
+    members = materialize(audiences.members(profiles, sources, identity_keys))
+    matched = audiences.per_segment(members, ["segment_id", "ps_id", "shared_key"])
     parts = [matched.where("shared_key IS NULL")]
     for (key,) in audiences.segments.select("shared_key").dropna().distinct().collect():
         values = matched.where(F.col("shared_key") == key).select("segment_id", "ps_id", key)

@@ -19,10 +19,14 @@ from crowdgauge.errors import SettingsError
 from crowdgauge.functions.numbers import mean_to_cents, to_cents
 from crowdgauge.operators.behavior import by_source, profile_metric, profile_metrics
 from crowdgauge.operators.frames import labelled_rows
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.specs import Metric, require_distinct_names
 from crowdgauge.windows import ALL_TIME, TimeWindow
 
+# Roughly how many days or campaigns a busy profile has; it only tunes how soon an id is salted.
+ROWS_PER_SERIES = 100
+
 
 def require_identity_keys(metrics: Sequence[Metric], identity_keys: Sequence[str]) -> None:
     """Members can only be matched on a key that the member list carries."""
@@ -54,17 +58,25 @@ def distinct_members(
 
 
 def join_member_metrics(
-    membership: DataFrame,
-    per_profile: DataFrame,
-    key: str = PROFILE_ID,
-    segment: Sequence[str] = SEGMENT,
+    membership: DataFrame, per_profile: DataFrame, key: str = PROFILE_ID
 ) -> DataFrame:
-    """Each row of `per_profile` once for every segment that holds its profile.
+    """The one row of each profile in `per_profile`, once for every segment that holds it.
 
     Both sides are reduced before they meet, so neither a busy profile nor repeated member rows
     can load one task, and a large segment is spread over all of them.
     """
-    return distinct_members(membership, key, segment).join(per_profile, key)
+    return distinct_members(membership, key).join(per_profile, key)
+
+
+def join_member_series(
+    membership: DataFrame, series: DataFrame, key: str = PROFILE_ID
+) -> DataFrame:
+    """`join_member_metrics` for many rows per profile, such as one per day or campaign.
+
+    An id that is in very many segments would multiply them in one task, so such ids are salted.
+    """
+    members = membership.where(F.col(key).isNotNull()).select(*SEGMENT, key)
+    return balanced_join(members, series, [key], fan_out=ROWS_PER_SERIES, distinct=True)
 
 
 def segment_uniques(metric: Metric) -> Column:
@@ -143,7 +155,7 @@ def segment_metrics_by(
     Only combinations with an active member give a row.
     """
     per_profile = profile_metric(events.withColumns(dict(by)), metrics, window, list(by))
-    joined = join_member_metrics(membership, per_profile, metrics[0].key)
+    joined = join_member_series(membership, per_profile, metrics[0].key)
     return joined.groupBy(*SEGMENT, *by).agg(*kpi_aggregates(metrics))
 
 

@@ -21,6 +21,7 @@ from crowdgauge.operators.behavior import by_source, event_seconds, filter_windo
 from crowdgauge.operators.frames import fill_calendar, union_all
 from crowdgauge.operators.kpis import (
     join_member_metrics,
+    join_member_series,
     kpi_aggregates,
     segment_metrics_by,
     widen_metrics,
@@ -89,7 +90,9 @@ def book_entries(
     return union_all(booked)
 
 
-def balance_kpis(membership: DataFrame, balances: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+def balance_kpis(
+    membership: DataFrame, balances: DataFrame, metrics: Sequence[Metric]
+) -> DataFrame:
     """The KPIs of each segment with an active member, from one summed entry per profile."""
     columns = [metrics[0].key]
     for metric in metrics:
@@ -149,7 +152,7 @@ def backfill_kpis(
     for key in dict.fromkeys(metric.key for metric in additive):
         group = [metric for metric in additive if metric.key == key]
         entries = book_entries(sources, group, schedule, first_run, last_run)
-        joined = join_member_metrics(membership, _member_changes(entries, group), key)
+        joined = join_member_series(membership, _member_changes(entries, group), key)
         changes.append(add_up(joined, run, group))
     so_far = (
         Window.partitionBy(*SEGMENT).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)

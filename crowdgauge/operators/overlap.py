@@ -53,7 +53,7 @@ def _count_shared(
 
 
 def segment_overlap(membership: DataFrame, key: str = PROFILE_ID) -> DataFrame:
-    """Sizes, shared members and Jaccard similarity of every two overlapping segments of a parent."""
+    """Sizes, shared members and Jaccard similarity of a parent's overlapping segments."""
     counts = materialize(_count_shared(membership, "segment_id", key))
     sizes = counts.where("a = b")
     return (
@@ -102,9 +102,8 @@ def duplicate_segment_groups(
     segments = materialize(_fingerprinted(distinct_members(membership, key), key))
     originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("segment_id"))
     members = balanced_join(membership.select(*SEGMENT, key), originals, SEGMENT)
-    links = _count_shared(members, "content", key, lambda a, b: reaches(a["size"], b["size"])).where(
-        reaches(F.col("shared"), F.expr("a.size + b.size - shared"))
-    )
+    pairs = _count_shared(members, "content", key, lambda a, b: reaches(a["size"], b["size"]))
+    links = pairs.where(reaches(F.col("shared"), F.expr("a.size + b.size - shared")))
     labels = connected_components(links.select(node("a").alias("a"), node("b").alias("b")))
     grouped = materialize(
         segments.withColumn("node", node("content"))

@@ -65,9 +65,9 @@ def score_members(behavior: DataFrame, model: LogisticRegressionModel) -> DataFr
     known = behavior.select(
         PROFILE_ID, F.expr("orders_count_0 > 0 AS bought_last_quarter"), _features(0)
     )
-    return model.transform(known).select(
-        PROFILE_ID, "bought_last_quarter", vector_to_array("probability")[1].alias("probability")
-    )
+    # Further digits only reflect the order in which the training rows were summed.
+    probability = F.round(vector_to_array("probability")[1], 6).alias("probability")
+    return model.transform(known).select(PROFILE_ID, "bought_last_quarter", probability)
 
 
 def expected_buyers(membership: DataFrame, scores: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ The three detectors answer different questions:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,10 @@ from crowdgauge.columns import SEGMENT
 from crowdgauge.functions.text import rule_text
 from crowdgauge.operators.frames import union_all, with_previous
 from crowdgauge.operators.history import latest_snapshot
+from crowdgauge.operators.skew import balanced_join
+from crowdgauge.sources.files import materialize
 from crowdgauge.sources.responses import SQL_KIND, usable_responses
+from crowdgauge.windows import DAY
 
 SEGMENT_RULE = ("segment_id", "segment_query")
 
@@ -30,22 +31,12 @@ def previous_rules(history: DataFrame) -> DataFrame:
     return latest_snapshot(history.select("time", *SEGMENT_RULE))
 
 
-def _flag_absent(
-    runs: DataFrame, earlier: DataFrame | None, step: str, match: Sequence[str]
-) -> DataFrame:
-    """Add `query_change`: 1 if the `step` before has no row equal in `match`, 0 in the first."""
-    known = union_all(rows.select(step, *match) for rows in (runs, earlier) if rows is not None)
-    # One row per run, however many segments there are.
-    steps = (
-        known.select(step)
-        .distinct()
-        .selectExpr(step, f"lag({step}) OVER (ORDER BY {step}) AS _previous")
-    )
-    seen = known.distinct().selectExpr(f"{step} AS _previous", *match, "true AS _seen")
-    return (
-        runs.join(F.broadcast(steps), step)
-        .join(seen, ["_previous", *match], "left")
-        .selectExpr(*runs.columns, "int(_previous IS NOT NULL AND _seen IS NULL) AS query_change")
+def _flag_absent(rows: DataFrame, known: DataFrame, step: str) -> DataFrame:
+    """Add `query_change`: 1 if `known` has no equal row at a row's `_previous` value of `step`."""
+    seen = known.distinct().withColumnRenamed(step, "_previous")
+    own = [name for name in rows.columns if name != "_previous"]
+    return rows.join(seen.withColumn("_seen", F.lit(True)), seen.columns, "left").selectExpr(
+        *own, "int(_previous IS NOT NULL AND _seen IS NULL) AS query_change"
     )
 
 
@@ -55,14 +46,26 @@ def flag_rule_change(snapshots: DataFrame, earlier: DataFrame | None = None) ->
     The flag is 0 if the nearest earlier date, in `snapshots` or in `earlier`, has the same segment
     id with the same rule under any parent name, and also if there is no earlier date.
     """
-    flagged = _flag_absent(snapshots, earlier, "event_date", SEGMENT_RULE)
+    tables = [snapshots] if earlier is None else [snapshots, earlier]
+    known = union_all(table.select("event_date", *SEGMENT_RULE) for table in tables)
+    # One row per calendar day, however many segments there are.
+    dates = (
+        known.select("event_date")
+        .distinct()
+        .selectExpr("event_date", "lag(event_date) OVER (ORDER BY event_date) AS _previous")
+    )
+    dated = snapshots.join(F.broadcast(dates), "event_date").select(*snapshots.columns, "_previous")
+    flagged = _flag_absent(dated, known, "event_date")
     return flagged.withColumn("date_unixtime", F.col("time").cast("double"))
 
 
 def flag_unseen_rule(history: DataFrame) -> DataFrame:
     """In every run but the first, flag the rules that no segment had in the run before."""
-    rows = history.select("time", *SEGMENT, "event_date", "segment_query").distinct()
-    return _flag_absent(rows, None, "time", ["segment_query"])
+    times = history.select("time").distinct().selectExpr("time", f"time div {DAY} AS day")
+    runs = materialize(with_previous(times, "time", "_previous", [], ["day"], ["time"]).drop("day"))
+    rows = history.select("time", *SEGMENT, "event_date", "segment_query")
+    numbered = balanced_join(rows, runs, ["time"], distinct=True)
+    return _flag_absent(numbered, history.select("time", "segment_query"), "time")
 
 
 def rule_change_history(history: DataFrame, key: str = "segment_name") -> DataFrame:
@@ -145,9 +148,8 @@ def rule_texts(responses: DataFrame) -> DataFrame:
 def rule_alerts(sightings: DataFrame) -> DataFrame:
     """The non-null `rule_texts` that differ from the one before for the same request."""
     hourly = sightings.selectExpr("*", "unix_seconds(fetched_at) div 3600 AS hour")
-    compared = with_previous(
-        hourly, "segment_query", "old_query", ["request_id"], ["hour"], ["fetched_at", "response_id"]
-    )
+    order = ["fetched_at", "response_id"]
+    compared = with_previous(hourly, "segment_query", "old_query", ["request_id"], ["hour"], order)
     return compared.where("old_query != segment_query").selectExpr(
         "response_id", "request_id", "fetched_at", "old_query", "segment_query AS new_query"
     )

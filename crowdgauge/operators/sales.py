@@ -13,7 +13,7 @@ from crowdgauge.functions.dates import date_series, period_start, utc_day
 from crowdgauge.functions.numbers import mean_to_cents, read_amount, to_cents
 from crowdgauge.operators.behavior import event_seconds, filter_window, profile_metric
 from crowdgauge.operators.frames import fill_calendar, first_per_key
-from crowdgauge.operators.kpis import join_member_metrics
+from crowdgauge.operators.kpis import join_member_metrics, join_member_series
 from crowdgauge.presets import kpi_spend
 from crowdgauge.windows import TimeWindow
 
@@ -64,7 +64,7 @@ def weekly_revenue_growth(
         by=["week_start"],
     )
     weekly = (
-        join_member_metrics(membership, per_profile)
+        join_member_series(membership, per_profile)
         .groupBy(*SEGMENT, "week_start")
         .agg(F.count("*").alias("buyers"), F.sum("spend").alias("revenue"))
     )

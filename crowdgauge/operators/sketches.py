@@ -12,7 +12,7 @@ from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.functions.dates import period_start, utc_day
 from crowdgauge.operators.behavior import event_seconds, profile_metric, profile_metrics
 from crowdgauge.operators.frames import labelled_rows
-from crowdgauge.operators.kpis import join_member_metrics
+from crowdgauge.operators.kpis import join_member_metrics, join_member_series
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
@@ -60,7 +60,7 @@ def daily_summaries(
     dated = events.withColumn("day", utc_day(event_seconds(events, metric.time_col)))
     per_profile = profile_metric(dated, [metric], window, by=["day"])
     return (
-        join_member_metrics(membership, per_profile, metric.key)
+        join_member_series(membership, per_profile, metric.key)
         .groupBy(*SEGMENT, "day")
         .agg(F.sum(metric.name).alias("total"), _sketch(metric.key).alias("members"))
     )
@@ -98,7 +98,8 @@ def approx_percentiles(
         join_member_metrics(membership, values, metric.key)
         .groupBy(*SEGMENT)
         .agg(F.count("*").alias("members"), quantiles.alias("quantiles"))
-        .selectExpr(*SEGMENT, "members", *(f"quantiles[{i}] AS p{p}" for i, p in enumerate(percents)))
+        .withColumns({f"p{percent}": F.col("quantiles")[i] for i, percent in enumerate(percents)})
+        .drop("quantiles")
     )
 
 

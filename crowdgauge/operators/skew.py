@@ -1,7 +1,7 @@
 """A join that stays parallel when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-freshly aggregated side does not, and it judges by input size, not by what a row fans out to.
+freshly aggregated side does not, and it goes by input size, not by what a row fans out to.
 `balanced_join` covers both cases. It decides where rows are joined, never which rows are.
 """
 
@@ -46,23 +46,31 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[in
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fan_out: int = 1,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that no key of `rows` can overload.
 
     A small `lookup` is broadcast. Otherwise the hot keys of `rows` are salted, and only their
     `lookup` rows are copied. Without a hot key this is a plain join, which keeps the partitioning
     of both sides useful. `fan_out` is the number of matches to expect for a row of a busy key; the
-    larger it is, the sooner a key counts as hot.
+    larger it is, the sooner a key counts as hot. With `distinct`, repeated rows are joined once.
     """
+    left = rows.distinct() if distinct else rows
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return left.join(F.broadcast(lookup), list(keys), how)
     hot = {} if is_small(rows, fan_out) else hot_keys(rows, keys, fan_out)
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return left.join(lookup, list(keys), how)
     ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}L' for key, ways in hot.items())})")
     ways = F.coalesce(F.try_element_at(ways_by_key, F.xxhash64(*keys)), F.lit(1))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
+    joined = left.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")

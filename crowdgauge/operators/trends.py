@@ -113,7 +113,8 @@ def population_anomalies(
     """
     if days < 1 or days % 2 == 0:
         raise SettingsError("the baseline needs an odd number of days")
-    recent = f"collect_list(population) OVER ({_BY_DATE} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    days_before = f"{_BY_DATE} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
+    recent = f"collect_list(population) OVER ({days_before})"
     change = F.abs(F.col("population") - F.col("baseline"))
     return (
         _daily_versions(history)

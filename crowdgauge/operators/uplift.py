@@ -2,9 +2,9 @@
 
 A person's *change* is their activity while a campaign ran less their activity in an equally long
 period just before it. Within a segment, the change of the recipients is compared with that of the
-members who were not sent the campaign and have the same tier and score band. Using changes removes
-lasting differences between the two groups, and the comparison removes season and trend. What is
-left is the campaign's effect if both groups would otherwise have moved alike.
+members who were not sent the campaign but are alike in tier, score and earlier activity. Using
+changes removes lasting differences between the two groups, and the comparison removes season and
+trend. What is left is the campaign's effect if both groups would otherwise have moved alike.
 
 Non-recipients are never listed per campaign. Their figures are those of all similar members less
 those of the recipients, so the work grows with the events and not with members times campaigns.
@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.functions.dates import utc_day
 from crowdgauge.functions.numbers import read_amount
-from crowdgauge.operators.behavior import event_seconds, filter_window
+from crowdgauge.operators.behavior import event_seconds, filter_lookback, filter_window
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.kpis import distinct_members
+from crowdgauge.operators.kpis import ROWS_PER_SERIES, distinct_members
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.windows import TimeWindow
 
 OUTCOMES = ("views", "revenue")
-SIMILARITY = ("lower(trim(tier))", "least(score, 99) div 25")
+
+# People are similar if they agree in these attributes and in the magnitude of their page views
+# before the first campaign. The latter keeps a shared terminal from standing in for anybody.
+SIMILAR_ATTRIBUTES = ("lower(trim(tier))", "score div 26")
+ACTIVITY_LOOKBACK = "-6M"
 
 _CELL = [*SEGMENT, "stratum"]
 _CAMPAIGN = ["campaign", "first_day", "days"]
@@ -41,9 +45,9 @@ def _dated(events: DataFrame, window: TimeWindow) -> DataFrame:
 
 
 def _campaign_periods(sends: DataFrame, last_day: date, follow_up_days: int) -> DataFrame:
-    """When each campaign ran. The outer 2% of sends are ignored, as some clocks are wrong."""
+    """When each campaign ran, by the middle 90% of its sends, since some clocks are wrong."""
     ends = sends.groupBy("campaign").agg(
-        F.expr("CAST(percentile(unix_date(day), array(0.02, 0.98)) AS array<int>) AS ends")
+        F.expr("CAST(percentile(unix_date(day), array(0.05, 0.95)) AS array<int>) AS ends")
     )
     first = F.date_from_unix_date(F.col("ends")[0])
     last = F.least(F.date_from_unix_date(F.col("ends")[1] + follow_up_days), F.lit(last_day))
@@ -53,13 +57,27 @@ def _campaign_periods(sends: DataFrame, last_day: date, follow_up_days: int) ->
 
 
 def _daily_outcomes(sources: Sources, window: TimeWindow) -> DataFrame:
-    views = _dated(sources["pageviews"], window).select(PROFILE_ID, "day", F.lit(1.0).alias("views"))
+    views = _dated(sources["pageviews"], window).selectExpr(PROFILE_ID, "day", "1D AS views")
     revenue = _dated(sources["purchases"], window).select(
         PROFILE_ID, "day", read_amount("order_value").cast("double").alias("revenue")
     )
     return union_all([views, revenue]).groupBy(PROFILE_ID, "day").agg(*_sums())
 
 
+def _stratified_members(membership: DataFrame, sources: Sources, first_day: date) -> DataFrame:
+    """The distinct members, each with a `stratum` that similar people share."""
+    kind = F.min(F.xxhash64(*map(F.expr, SIMILAR_ATTRIBUTES))).alias("kind")
+    views = filter_lookback(sources["pageviews"], "time", ACTIVITY_LOOKBACK, first_day)
+    return (
+        distinct_members(membership)
+        .join(sources["profiles"].groupBy(PROFILE_ID).agg(kind), PROFILE_ID, "left")
+        .join(views.groupBy(PROFILE_ID).count(), PROFILE_ID, "left")
+        .selectExpr(
+            *SEGMENT, PROFILE_ID, "xxhash64(kind, floor(log(5, coalesce(count, 1)))) AS stratum"
+        )
+    )
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in OUTCOMES]
 
@@ -79,11 +97,12 @@ def _changes(units: DataFrame, daily: DataFrame, keys: list[str], prefix: str =
 def _estimates(name: str) -> list[Column]:
     """The total effect on the matched recipients of a segment, and its standard error.
 
-    Non-recipients are taken to vary as much as the recipients do.
+    Non-recipients are taken to vary as much as the recipients do. If those do not vary at all,
+    the error is unknown.
     """
     control_mean = f"try_divide(all_{name} - sent_{name}, controls)"
     spread = f"sum(squared_{name}) - pow(sum(sent_{name}), 2) / sum(recipients)"
-    variance = f"try_divide(greatest({spread}, 0), sum(recipients) - 1)"
+    variance = f"try_divide(IF({spread} > 1e-9, {spread}, NULL), sum(recipients) - 1)"
     weight = "sum(recipients + recipients * try_divide(recipients, controls))"
     return [
         F.expr(f"sum(sent_{name} - recipients * {control_mean}) AS extra_{name}"),
@@ -112,16 +131,14 @@ def campaign_uplift(
     periods = materialize(_campaign_periods(sends, last_day, follow_up_days))
     earliest = periods.selectExpr("min(date_sub(first_day, days))").first()[0]
     daily = materialize(_daily_outcomes(sources, TimeWindow.between(earliest or first_day, end)))
+    members = materialize(_stratified_members(membership, sources, first_day))
 
-    stratum = F.min(F.xxhash64(*map(F.expr, SIMILARITY))).alias("stratum")
-    strata = sources["profiles"].groupBy(PROFILE_ID).agg(stratum)
-    members = materialize(
-        distinct_members(membership).join(strata, PROFILE_ID, "left").fillna(0, ["stratum"])
-    )
+    def per_member(series: DataFrame) -> DataFrame:
+        return balanced_join(members, series, [PROFILE_ID], fan_out=ROWS_PER_SERIES)
 
     recipients = balanced_join(sends.drop("day"), periods, ["campaign"]).distinct()
     sent = (
-        members.join(_changes(recipients, daily, [PROFILE_ID]), PROFILE_ID)
+        per_member(_changes(recipients, daily, [PROFILE_ID]))
         .groupBy(*_CELL, *_CAMPAIGN)
         .agg(
             F.count("*").alias("recipients"),
@@ -129,7 +146,7 @@ def campaign_uplift(
             *(F.expr(f"sum({name} * {name}) AS squared_{name}") for name in OUTCOMES),
         )
     )
-    everybody = members.join(daily, PROFILE_ID).groupBy(*_CELL, "day").agg(*_sums())
+    everybody = per_member(daily).groupBy(*_CELL, "day").agg(*_sums())
     return (
         _changes(sent, everybody, _CELL, prefix="all_")
         .join(members.groupBy(*_CELL).count(), _CELL)

@@ -33,6 +33,8 @@ def scan_catalog(
     return store_catalog(warehouse, scanned_exports(responses), max_depth)
 
 
-def store_selection(warehouse: Warehouse, catalog: DataFrame, selection: SegmentFilter) -> DataFrame:
+def store_selection(
+    warehouse: Warehouse, catalog: DataFrame, selection: SegmentFilter
+) -> DataFrame:
     """Replace the table `selected_segments`."""
     return warehouse.table("selected_segments").replace(filter_segments(catalog, selection))

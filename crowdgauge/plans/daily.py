@@ -66,7 +66,7 @@ def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> Data
     """Run the whole job as of a moment, and return the rows stored in the history for its date.
 
     Every stage replaces its table whole, and the next stage reads that table. A stopped run is
-    therefore restarted by running it again, and the history changes only once the KPIs are complete.
+    restarted by running it again, and the history changes only once the KPIs are complete.
     """
     check_settings(sources, settings, as_of)
     spark = sources["profiles"].sparkSession

@@ -30,7 +30,7 @@ def store_membership(
     fields: RuleFields = RuleFields(),
     identity_keys: Sequence[str] = IDENTITY_KEYS,
 ) -> DataFrame:
-    """Replace the table `membership`, and `invalid_rules` by the segments that had to be skipped."""
+    """Replace the table `membership`, and `invalid_rules` by the segments that were skipped."""
     audiences = Audiences(selected, fields)
     tables = {
         "membership": build_membership(audiences, sources, identity_keys),
@@ -63,7 +63,9 @@ def store_imported_membership(
     return warehouse.replace_all(tables)["membership"]
 
 
-def refresh_membership(warehouse: Warehouse, current: DataFrame, key: str = PROFILE_ID) -> DataFrame:
+def refresh_membership(
+    warehouse: Warehouse, current: DataFrame, key: str = PROFILE_ID
+) -> DataFrame:
     """Make the table `membership` equal `current`, and return each segment's turnover.
 
     Who joined and departed goes to `membership_changes` before the list is touched, so a stop in

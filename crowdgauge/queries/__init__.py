@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables and gives a DataFrame.
 
-They bind the operators and jobs to the settings in `defaults`. Beside each exact query lies a `.sql`
-file of the same name that states its result in plain DuckDB SQL, which the tests compare it with.
+They bind the operators and jobs to the settings in `defaults`. Beside each exact query lies a
+`.sql` file of its name that states its result in plain DuckDB SQL, for the tests to compare.
 """
 
 from __future__ import annotations

@@ -25,9 +25,8 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much likelier each segment's members are to buy than the rest of its parent."""
     inputs = Inputs(spark, data_dir)
-    return reach.segment_lift(
-        inputs["memberships"], inputs["v4_segments"], inputs["profiles"], inputs["purchases"], WINDOW
-    )
+    tables = [inputs[name] for name in ("memberships", "v4_segments", "profiles", "purchases")]
+    return reach.segment_lift(*tables, WINDOW)
 
 
 def daily_web_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH clicks AS (
     WHERE campaign IS NOT NULL AND time IS NOT NULL
     GROUP BY ALL
 ), credited AS (
-    SELECT bought.profile_id, amount, CASE WHEN time - clicked <= 604800 THEN campaign END AS campaign
+    SELECT bought.profile_id, amount,
+        CASE WHEN time - clicked <= 604800 THEN campaign END AS campaign
     FROM (FROM (${priced_purchases}) WHERE ${in_lookback}) bought
     ASOF LEFT JOIN clicks ON bought.profile_id = clicks.profile_id AND time >= clicked
 )

@@ -1,5 +1,8 @@
 WITH emails AS (FROM email_activity WHERE campaign IS NOT NULL AND ${in_lookback}), sends AS (
-    SELECT profile_id, campaign, min(time) AS sent FROM emails WHERE event_type = 'send' GROUP BY ALL
+    SELECT profile_id, campaign, min(time) AS sent
+    FROM emails
+    WHERE event_type = 'send'
+    GROUP BY ALL
 ), opens AS (
     SELECT profile_id, campaign, min(time) AS first_open
     FROM emails JOIN sends USING (profile_id, campaign)

@@ -1,6 +1,6 @@
 WITH people AS (
     SELECT id AS segment_id, ps_id, profile_id,
-        EXISTS (FROM memberships m WHERE m.segment_id = id AND m.profile_id = p.profile_id) AS listed,
+        EXISTS (FROM memberships m WHERE segment_id = id AND m.profile_id = p.profile_id) AS listed,
         EXISTS (FROM purchases e WHERE e.profile_id = p.profile_id AND ${in_lookback}) AS bought
     FROM v4_segments LEFT JOIN (SELECT DISTINCT ps_id, profile_id FROM profiles) p USING (ps_id)
     WHERE id IN (SELECT segment_id FROM memberships)

@@ -1,8 +1,9 @@
 WITH catalog AS MATERIALIZED (${build_catalog}), grouped AS (
-    SELECT {level: 'generation', v5_flag: v5_flag, ps_id: NULL::BIGINT, folder_id: NULL::BIGINT} AS g, *
+    SELECT {level: 'generation', v5_flag: v5_flag, ps_id: NULL::BIGINT, folder_id: NULL::BIGINT}
+        AS g, *
     FROM catalog
     UNION ALL
-    SELECT {level: 'parent', v5_flag: v5_flag, ps_id: ps_id, folder_id: NULL::BIGINT}, * FROM catalog
+    SELECT {level: 'parent', v5_flag: v5_flag, ps_id: ps_id, folder_id: NULL}, * FROM catalog
     UNION ALL
     SELECT {level: 'folder', v5_flag: v5_flag, ps_id: ps_id, folder_id: folder_id}, * FROM catalog
 ), marked AS (

@@ -5,7 +5,8 @@ WITH compared AS (
             OR max(segment_query) OVER week_before != segment_query AS rule_changed
     FROM (${daily_rows})
     WINDOW week_before AS (
-        PARTITION BY ps_name, segment_id ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        PARTITION BY ps_name, segment_id ORDER BY event_date
+        ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
     )
     QUALIFY count(*) OVER week_before = 7
 )

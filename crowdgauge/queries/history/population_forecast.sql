@@ -9,7 +9,8 @@ WITH daily AS (${daily_rows}), training AS (
 SELECT ps_name, segment_id, horizon_days, count(*) AS points,
     max(event_date) + horizon_days AS forecast_date,
     greatest(0, avg(segment_population)
-        + covar_pop(segment_population, x) / var_pop(x) * (max(x) + horizon_days - avg(x))) AS forecast
+        + covar_pop(segment_population, x) / var_pop(x) * (max(x) + horizon_days - avg(x))
+    ) AS forecast
 FROM training, (VALUES (7), (28)) horizons(horizon_days)
 GROUP BY ps_name, segment_id, horizon_days
 HAVING count(*) >= 7

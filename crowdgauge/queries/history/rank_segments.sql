@@ -1,5 +1,5 @@
 SELECT kpi,
-    (row_number() OVER (PARTITION BY kpi ORDER BY value DESC, ps_name, segment_id))::INTEGER AS rank,
+    (row_number() OVER (PARTITION BY kpi ORDER BY value DESC, ps_name, segment_id))::INT AS rank,
     ps_name, segment_id, segment_name, event_date, value
 FROM (
     UNPIVOT (${latest_kpis})

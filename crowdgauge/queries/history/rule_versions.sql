@@ -1,6 +1,7 @@
 WITH islands AS (
     SELECT *, row_number() OVER (PARTITION BY ps_name, segment_id ORDER BY time)
-        - row_number() OVER (PARTITION BY ps_name, segment_id, segment_query ORDER BY time) AS island
+        - row_number() OVER (PARTITION BY ps_name, segment_id, segment_query ORDER BY time)
+        AS island
     FROM (SELECT DISTINCT * FROM kpi_history)
 ), versions AS (
     SELECT ps_name, segment_id, segment_query, island, min(time) AS start, count(*) AS runs,

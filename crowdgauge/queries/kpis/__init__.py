@@ -39,7 +39,9 @@ from crowdgauge.windows import ALL_TIME, TimeWindow, days_from
 CUSTOM_METRICS = (
     Metric("largest_order", "purchases", "max", "order_value"),
     Metric("priced_orders", "purchases", "count", "order_value"),
-    Metric("margin", "purchases", "sum", "read_amount(order_value) - 5L * quantity", "quantity > 0"),
+    Metric(
+        "margin", "purchases", "sum", "read_amount(order_value) - 5L * quantity", "quantity > 0"
+    ),
     Metric("product_seconds", "pageviews", "median", "seconds_on_page", "contains(url, '/p/')"),
 )
 
@@ -173,7 +175,9 @@ def kpis_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per segment over four lookbacks that end at the start of yesterday."""
     inputs, views = Inputs(spark, data_dir), presets.kpi_pageviews()
     windows = {text: TimeWindow.lookback(text, LAST_DAY) for text in ("-2w", "-30d", "-1M", "-20M")}
-    rows = kpis.segment_metrics_by_window(inputs["memberships"], inputs, [views], windows, "lookback")
+    rows = kpis.segment_metrics_by_window(
+        inputs["memberships"], inputs, [views], windows, "lookback"
+    )
     return kpis.without_metric_name(rows, views)
 
 

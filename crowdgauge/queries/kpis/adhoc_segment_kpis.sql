@@ -5,7 +5,8 @@ WITH members AS (
     UNION SELECT 104, c_custkey FROM customer WHERE c_mktsegment = 'BUILDING' AND c_acctbal < 2000
     UNION SELECT 105, c_custkey FROM customer
     WHERE (SELECT count(*) FROM orders WHERE o_custkey = c_custkey) >= 14
-    UNION SELECT 106, c_custkey FROM customer WHERE NOT EXISTS (FROM events WHERE user_id = c_custkey)
+    UNION SELECT 106, c_custkey FROM customer
+    WHERE NOT EXISTS (FROM events WHERE user_id = c_custkey)
 ), per_profile AS (
     SELECT 'pageviews' AS metric, user_id AS c_custkey, count(*) AS value
     FROM events

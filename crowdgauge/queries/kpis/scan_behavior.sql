@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE
         WHEN profile_id IS NULL THEN 'no_key'
         WHEN time IS NULL THEN 'no_time'
@@ -14,5 +14,5 @@ WITH judged AS (
 )
 SELECT source, status, count(*) AS row_count, count(DISTINCT profile_id) AS profile_count,
     min(time) AS first_time, max(time) AS last_time
-FROM judged
+FROM classified
 GROUP BY ALL

@@ -40,8 +40,8 @@ BEHAVIOR_RULES = {
 
 def build_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member list: each tracked segment's rule evaluated on its own parent's profiles."""
-    inputs = Inputs(spark, data_dir)
-    return membership_jobs.store_membership(fresh_warehouse(spark), tracked_segments(inputs), inputs)
+    inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
+    return membership_jobs.store_membership(warehouse, tracked_segments(inputs), inputs)
 
 
 def refresh_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH RECURSIVE members AS (${stored_members}), links AS MATERIALIZED (
-    SELECT ps_name, unnest([segment_a, segment_b]) AS reached, unnest([segment_b, segment_a]) AS other
+    SELECT ps_name, unnest([segment_a, segment_b]) AS reached,
+        unnest([segment_b, segment_a]) AS other
     FROM (${segment_overlap})
     WHERE 5 * shared >= 4 * (size_a + size_b - shared)
 ), connected AS (

@@ -1,6 +1,6 @@
 -- The elements of the usable catalog answers.
 WITH lists AS (
-    SELECT *, CASE WHEN kind LIKE 'v4%' THEN document -> '$[*]' ELSE document -> '$.data[*]' END AS items
+    SELECT *, if(kind LIKE 'v4%', document -> '$[*]', document -> '$.data[*]') AS items
     FROM (${usable_responses})
     WHERE kind != 'segment_query'
 ), elements AS (
@@ -12,7 +12,8 @@ WITH lists AS (
         item ->> '$.id' AS id_text,
         CASE kind WHEN 'v4_parents' THEN item ->> '$.rootFolderId'
             WHEN 'v4_segments' THEN item ->> '$.segmentFolderId'
-            WHEN 'v5_entities' THEN item ->> '$.relationships.parentFolder.data.id' END AS folder_text
+            WHEN 'v5_entities' THEN item ->> '$.relationships.parentFolder.data.id'
+        END AS folder_text
     FROM elements
     WHERE json_type(item) = 'OBJECT'
 )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import CATALOG_COLUMNS, PROFILE_ID, SEGMENT
-from crowdgauge.operators import behavior, catalog, kpis, reporting, rule_changes, selection
+from crowdgauge.operators import behavior, catalog, kpis, rule_changes, selection
 from crowdgauge.operators.history import last_run_per_date
 from crowdgauge.presets import DEFAULT_METRICS, kpi_ad_clicks
 from crowdgauge.queries.catalog import tracked_segments
 from crowdgauge.queries.defaults import AS_OF, OPEN_RANGE, SCHEDULE, WINDOW
-from crowdgauge.queries.history import DASHBOARD
 from crowdgauge.sources import responses
 from crowdgauge.sources.inputs import Inputs
 

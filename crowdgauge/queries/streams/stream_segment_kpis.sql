@@ -1,6 +1,7 @@
 WITH views AS (
     SELECT profile_id, ${event_day}::TIMESTAMP AS window_start,
-        unnest(if(contains(lower(url), 'utm_'), ['pageviews', 'ad_clicks'], ['pageviews'])) AS metric
+        unnest(if(contains(lower(url), 'utm_'), ['pageviews', 'ad_clicks'], ['pageviews']))
+            AS metric
     FROM pageviews
     WHERE ${loaded_on_time}
 )

@@ -18,6 +18,10 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job runs a few hundred small generated classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job ships classes of its own, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID
+from crowdgauge.sources.files import materialize
 from crowdgauge.sources.tables import Warehouse
 from crowdgauge.streaming.runner import run_available
 from crowdgauge.streaming.sinks import UpsertTable
@@ -13,6 +14,29 @@ from crowdgauge.streaming.sinks import UpsertTable
 COUNTERS = {"send": "email_sends", "open": "email_opens", "click": "email_clicks"}
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so one event that is
+    sent again and again does not all go to one task.
+    """
+    return (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def _per_profile(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(PROFILE_ID).agg(
+        *(F.sum(name).alias(name) for name in COUNTERS.values()),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+
+
 def stream_email_counters(
     warehouse: Warehouse, emails: DataFrame, name: str = "email_counters"
 ) -> UpsertTable:
@@ -21,24 +45,29 @@ def stream_email_counters(
     An event that is delivered again is ignored however much later it comes, so every distinct event
     stays in the state store. Use the RocksDB store for this job, as `build_session` does.
     """
-    event_type = F.col("event_type")
-    counters = (
+    events = (
         emails.select(PROFILE_ID, "time", "event_type", "campaign")
         .dropna(subset=[PROFILE_ID, "time"])
-        .where(event_type.isin(*COUNTERS))
-        .dropDuplicates()
-        .groupBy(PROFILE_ID)
-        .agg(
-            *(F.count_if(event_type == kind).alias(counter) for kind, counter in COUNTERS.items()),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
+        .where(F.col("event_type").isin(*COUNTERS))
+    )
+    increments = first_deliveries(events).selectExpr(
+        PROFILE_ID,
+        *(f"bigint(event_type = '{kind}') AS {counter}" for kind, counter in COUNTERS.items()),
+        "time AS first_time",
+        "time AS last_time",
     )
-    table = UpsertTable(warehouse.spark, warehouse.path(name), counters.schema.toDDL(), [PROFILE_ID])
+    schema = increments.schema.toDDL()
+    table = UpsertTable(warehouse.spark, warehouse.path(name), schema, [PROFILE_ID])
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
+        changed = _per_profile(arrived)
+        if not table.is_new(before=batch):
+            changed = materialize(changed)
+            earlier = table.read(before=batch).join(changed, PROFILE_ID, "left_semi")
+            changed = _per_profile(earlier.unionByName(changed))
         table.upsert(changed, batch)
         table.compact()
 
-    run_available(warehouse, {name: counters.writeStream.outputMode("update").foreachBatch(store)})
+    writer = increments.writeStream.outputMode("update").foreachBatch(store)
+    run_available(warehouse, {name: writer})
     return table

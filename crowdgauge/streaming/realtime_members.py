@@ -40,7 +40,7 @@ def stream_realtime_members(
     records = audiences.records(profiles.dropna(subset=PROFILE_ID), [PROFILE_ID])
     table = UpsertTable(warehouse.spark, warehouse.path(name), VERDICTS, ["segment_id", PROFILE_ID])
 
-    def judged(counted: DataFrame, counting_only: bool) -> DataFrame:
+    def verdicts(counted: DataFrame, counting_only: bool) -> DataFrame:
         per_person = (
             audiences.verdicts(counted, [PROFILE_ID], counting_only)
             .groupBy("audience_id", PROFILE_ID)
@@ -50,12 +50,12 @@ def stream_realtime_members(
 
     def update(changed: DataFrame, batch: int) -> None:
         counted = balanced_join(records, materialize(changed), [PROFILE_ID])
-        table.upsert(judged(counted, counting_only=True), batch)
+        table.upsert(verdicts(counted, counting_only=True), batch)
         table.compact(keep="is_member")
 
     if table.is_new():
         idle = records.withColumns({count: F.lit(0) for count in fields.counts})
-        table.upsert(judged(idle, counting_only=False).where("is_member"), _BEFORE_ANY_EVENT)
+        table.upsert(verdicts(idle, counting_only=False).where("is_member"), _BEFORE_ANY_EVENT)
     counts = event_counts({count: streams[s] for count, s in fields.counts.items()}, PROFILE_ID)
     run_available(warehouse, {name: counts.writeStream.outputMode("update").foreachBatch(update)})
     return table.read().where("is_member").drop("is_member")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdgauge.columns import SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.behavior import event_seconds, profile_metric
-from crowdgauge.operators.kpis import join_member_metrics, kpi_aggregates, metric_rows
+from crowdgauge.operators.kpis import join_member_series, kpi_aggregates, metric_rows
 from crowdgauge.sources.tables import Warehouse
 from crowdgauge.specs import Metric
 from crowdgauge.streaming.runner import run_available
@@ -35,7 +35,7 @@ class OutOfOrderError(RuntimeError):
 class Windowing:
     """Windows of `length` seconds that start every `slide`, counted from a Monday 00:00 UTC.
 
-    An event is *on time* if it was loaded at most `delay` seconds after it happened, and not before.
+    An event is *on time* if it was loaded from 0 to `delay` seconds after it happened.
     """
 
     length: int = DAY
@@ -44,7 +44,7 @@ class Windowing:
 
     def __post_init__(self) -> None:
         if not 0 < self.slide <= self.length or self.delay < 0:
-            raise SettingsError("windows need 0 < slide <= length, and the delay cannot be negative")
+            raise SettingsError("windows need 0 < slide <= length and a delay of at least 0")
 
     def on_time(self, events: DataFrame, time_col: str) -> Column:
         happened = event_seconds(events, time_col)
@@ -54,8 +54,8 @@ class Windowing:
     def assign(self, events: DataFrame, time_col: str) -> DataFrame:
         """Each event that is on time, once for every `window` that holds it.
 
-        Only such events move the watermark, so a wrong clock cannot close windows early, and as long
-        as files come in the order of loading the watermark never passes one of them.
+        Only such events move the watermark, so a wrong clock cannot close windows early. As long
+        as files come in the order of loading, the watermark never passes one of them.
         """
         on_time = self.on_time(events, time_col)
         happened = F.when(on_time, F.timestamp_seconds(event_seconds(events, time_col)))
@@ -100,7 +100,8 @@ def stream_segment_kpis(
     profiles = UpsertTable(
         spark, warehouse.path(f"{name}_profiles"), per_profile.schema.toDDL(), ["start", key]
     )
-    results = UpsertTable(spark, warehouse.path(name), RESULTS, ["window_start", *SEGMENT, "metric"])
+    result_key = ["window_start", *SEGMENT, "metric"]
+    results = UpsertTable(spark, warehouse.path(name), RESULTS, result_key)
 
     def publish(changed: DataFrame, batch: int) -> None:
         earliest = profiles.upsert(changed, batch).select(F.min("start")).first()[0]
@@ -108,7 +109,7 @@ def stream_segment_kpis(
             return
         touched = profiles.read().where(F.col("start") >= earliest)
         kpis = (
-            join_member_metrics(membership, touched, key)
+            join_member_series(membership, touched, key)
             .groupBy(F.timestamp_seconds("start").alias("window_start"), *SEGMENT)
             .agg(*kpi_aggregates(metrics))
             .select("window_start", *SEGMENT, metric_rows(metric.name for metric in metrics))

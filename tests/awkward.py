@@ -35,7 +35,7 @@ RECORDS = [None, "", "p1", *(f"c{n}" for n in range(400))]
 PARENTS = [1, 2, 3, 4, 5, 2**40]
 FOLDERS = list(range(0, 24))
 SEGMENTS = [*range(100, 140), 2**41]
-PARENT_NAMES = ["ML_One", "ML_One", "ML_One Root", "TEST É", "ml_😀", "ml_￿", "mlx", None]
+PARENT_NAMES = ["ML_One", "ML_One", "ML_One Root", "TEST É", "ml_😀", "ml_\uffff", "mlx", None]
 FOLDER_NAMES = ["RFM Segments", "RFM Segments", "RFM Segments ", "NBA Offers", "misc", None]
 SEGMENT_NAMES = ["Buyers A", "Buyers B", "buyers a", " A", " B", "A", "x A\n", "Readers", ""]
 TIERS = ["gold", "Gold", "gold ", "", "bronze", "platinum", "é😀"]
@@ -149,8 +149,9 @@ def _body(random: Random, kind: str, rules: list[dict | None]) -> str | None:
                 "relationships": {"parentFolder": {"data": {"id": str(own.choice(FOLDERS[:4]))}}},
             }
             return random.choice([fields] * 9 + [{"id": "7"}, 7])
+        ids = {"v4_folders": FOLDERS[:6], "v4_segments": SEGMENTS[:6]}.get(kind, [1, 2])
         fields = {
-            "id": digits({"v4_folders": FOLDERS[:6], "v4_segments": SEGMENTS[:6]}.get(kind, [1, 2])),
+            "id": digits(ids),
             "type": "parent",
             "rootFolderId": digits(FOLDERS[:3]),
             "segmentFolderId": digits(FOLDERS[:6]),
@@ -160,7 +161,7 @@ def _body(random: Random, kind: str, rules: list[dict | None]) -> str | None:
         return {name: value for name, value in fields.items() if random.random() < 0.9} or 7
 
     if kind == "segment_query":
-        gap = random.choice([" ", "\n\t", " ", "  "])
+        gap = random.choice([" ", "\n\t", "\u00a0", " \u2028"])
         words = ["select a.* from", random.choice(['"customers"'] * 5 + ['"x"']), "a"]
         words += some(random, ["where", "Where", "'nowhere'", '"customers" a'], 2)
         content = {"sql": random.choice([gap + gap.join(words) + gap] * 9 + [5, None])}
@@ -178,15 +179,18 @@ def _responses(random: Random) -> list[tuple]:
         kind = random.choice([*BATCH_SCHEMAS, "v4_segments", "segment_query", "segment_query"])
         fetched = datetime(2025, 3, 24, tzinfo=UTC) + timedelta(minutes=random.choice([0, 1, 600]))
         status = random.choice([200] * 9 + [503, None])
-        rows.append((number, fetched, kind, random.choice("123"), status, _body(random, kind, rules)))
+        request = random.choice("123")
+        rows.append((number, fetched, kind, request, status, _body(random, kind, rules)))
     return rows
 
 
 def _history(random: Random, rules: list[str]) -> list[tuple]:
     days = sorted(random.sample([date(2025, 2, 24) + timedelta(n) for n in range(39)], 24))
-    runs = [(day, to_epoch(day) + hour * 3600) for day in days for hour in {7, random.choice([7, 9])}]
+    runs = [
+        (day, to_epoch(day) + hour * 3600) for day in days for hour in {7, random.choice([7, 9])}
+    ]
     rows = []
-    for parent in ("ML_One", "ML_One Root", "ml_😀", "ml_￿"):
+    for parent in ("ML_One", "ML_One Root", "ml_😀", "ml_\uffff"):
         for segment in SEGMENTS[:5]:
             texts = random.sample(rules[:6], 3)
             rule = texts[0]
@@ -222,9 +226,10 @@ def _shop(random: Random) -> dict[str, list[tuple]]:
 
     balances, markets = [None, 0.0, 1999.0, 2000.0, 7500.0], ["BUILDING", "MACHINERY", None]
     prices, buyers = [None, math.nan, math.inf, 0.01, 2.5, -7.25], [None, 0, 0, 0, 1, 2, 3, 99]
+    kinds = ["view", "View"]
     return {
         "customer": [(key, random.choice(balances), random.choice(markets)) for key in range(12)],
-        "events": [(when(), random.choice(buyers), random.choice(["view", "View"])) for _ in range(60)],
+        "events": [(when(), random.choice(buyers), random.choice(kinds)) for _ in range(60)],
         "orders": [(random.choice(buyers), random.choice(prices), when()) for _ in range(60)],
     }
 

@@ -147,7 +147,7 @@ def test_elements_keep_their_position_and_rules_their_text():
 def test_rule_text_ignores_the_select_list_and_white_space():
     statements = [
         'select a.* from "customers" a where x',
-        ' select a.id\nfrom "customers"  a\r\n\twhere x ',
+        ' select a.id\nfrom "customers"\u00a0 a\r\n\twhere\u2003x ',
         'select a.* from "customers" a Where \'nowhere\' in (from "customers" a where y)',
         'select a.* from "customers" a ',
     ]

@@ -97,7 +97,7 @@ def test_reporting_types(spark):
         "day string, zoned string, seconds bigint, tags array<string>, id bigint, size string",
         ("2025-03-01", "2025-03-01T02:00:00+02:00", to_epoch("2025-03-01"), ["a"], 2**40, "n/a"),
     )
-    types = ColumnTypes(date=["day", "zoned", "seconds", "absent"], text=["id"], float=["id", "size"])
+    types = ColumnTypes(["day", "zoned", "seconds", "absent"], text=["id"], float=["id", "size"])
     midnight = datetime(2025, 3, 1)
     with spark_settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
         typed = cast_for_reporting(source, types)
@@ -113,7 +113,8 @@ def related():
 
 
 def test_published_relations_are_joined(warehouse, related):
-    model = ReportingModel(list(related), relations=[Relation("facts", "segment", "segments", "id")])
+    relation = Relation("facts", "segment", "segments", "id")
+    model = ReportingModel(list(related), relations=[relation])
     refresh_reporting(warehouse, related, model)
     assert warehouse.table("report_segments").read().count() == 2
     joined = warehouse.table("report_joined").read()

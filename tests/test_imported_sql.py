@@ -13,24 +13,25 @@ from crowdgauge.queries.plain_sql import plain_sql
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_rows, open_database, table
 
-FROM = 'select a.* from "audience_1"."customers" a'
+CUSTOMERS = 'from "audience_1"."customers" a'
+SELECT = f"select a.* {CUSTOMERS}"
 ORDERS = '(select count(*) from "audience_1"."purchases" b where b.profile_id = a.profile_id)'
 
 FLAT = [
-    FROM,
-    f"""{FROM} Where ( a."tier" not in ('gold', 'it''s', '') and a."score" >= 49.5 )""",
-    f"""{FROM}\nwhere a."tier" in ('gold ') or a."area" in ('a."age" < 9', 'é😀', '# and #')""",
-    f"""{FROM} where ( arrays_overlap(a."interests", array['pets']) or {ORDERS} < 1 )""",
-    f"""{FROM} where a.profile_id in (select a.profile_id {FROM[11:]} where a."age" < -1)""",
+    SELECT,
+    f"""{SELECT} Where ( a."tier" not in ('gold', 'it''s', '') and a."score" >= 49.5 )""",
+    f"""{SELECT}\nwhere a."tier" in ('gold ') or a."area" in ('a."age" < 9', 'é😀', '# and #')""",
+    f"""{SELECT} where ( arrays_overlap(a."interests", array['pets']) or {ORDERS} < 1 )""",
+    f"""{SELECT} where a.profile_id in (select a.profile_id {CUSTOMERS} where a."age" < -1)""",
     'select a.alt_id, a."tier" from "audience_1"."customers" a where a."bucket" >= 50',
 ]
 NESTED = [
-    f"""{FROM} where a."age" >= 25 and a."score" < 50 or a."tier" in ('gold')""",
-    f"""{FROM} where not (a."age" >= 25 and (a."score" < 50 or {ORDERS} >= 9))""",
-    f"""{FROM} where a."tier" like 'g%' or a."area" = 'it''s {{"?"}} \\'""",
-    f"""{FROM} where not arrays_overlap(a."interests", array['x']) and a."age" = 24 and false""",
-    f"""{FROM} where a.profile_id in (select b.profile_id from "audience_1"."pageviews" b)""",
-    f"""{FROM} where a.alt_id in (select a.alt_id {FROM[11:]} where a."age" < 0) or (a."age" >= 55)""",
+    f"""{SELECT} where a."age" >= 25 and a."score" < 50 or a."tier" in ('gold')""",
+    f"""{SELECT} where not (a."age" >= 25 and (a."score" < 50 or {ORDERS} >= 9))""",
+    f"""{SELECT} where a."tier" like 'g%' or a."area" = 'it''s {{"?"}} \\'""",
+    f"""{SELECT} where not arrays_overlap(a."interests", array['x']) and a."age" = 24 and false""",
+    f"""{SELECT} where a.profile_id in (select b.profile_id from "audience_1"."pageviews" b)""",
+    f'{SELECT} where a.alt_id in (select a.alt_id {CUSTOMERS} where a."age" < 0) or (a."age" > 9)',
 ]
 
 
@@ -88,9 +89,9 @@ def test_statements_that_cannot_run_are_rejected_with_a_reason(spark, awkward_di
     reasons = {
         'select a.* from "audience_1"."prospects" a': "unknown_table",
         "select 1": "unknown_parent",
-        f'{FROM} where a."shoe_size" >= 40': "not_runnable",
-        f"{FROM} where (": "not_runnable",
-        f"{FROM} where": "not_runnable",
+        f'{SELECT} where a."shoe_size" >= 40': "not_runnable",
+        f"{SELECT} where (": "not_runnable",
+        f"{SELECT} where": "not_runnable",
         'drop table "audience_1"."customers"': "not_runnable",
         None: "no_sql",
     }

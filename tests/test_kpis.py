@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from crowdgauge import Metric, SettingsError, TimeWindow, segment_members, segment_metrics
+from crowdgauge import Inputs, Metric, SettingsError, TimeWindow, segment_members, segment_metrics
 from crowdgauge.functions.numbers import read_amount
 from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.kpis import check_metrics, widen_metrics
@@ -14,7 +14,7 @@ from crowdgauge.presets import DEFAULT_METRICS, kpi_email_opens, kpi_orders_coun
 from crowdgauge.queries.catalog import tracked_segments
 from crowdgauge.queries.defaults import WINDOW
 from crowdgauge.windows import ALL_TIME, to_epoch
-from tests.support import assert_rows, member_list, physical_plan, rows_of, table
+from tests.support import assert_rows, member_list, physical_plan, rows_of, spark_settings, table
 
 PURCHASES = "profile_id string, time bigint, order_value string"
 
@@ -128,6 +128,16 @@ def test_nine_metrics_scan_each_source_once_for_the_needed_rows_and_columns(smal
     assert plan.count(f"GreaterThanOrEqual(time,{WINDOW.start})") == 3
 
 
+def test_kpis_straight_from_rules_do_not_shuffle_the_members(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    # Of these tables, only the rules are within this limit.
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 15_000}):
+        plan = physical_plan(segment_kpis(Audiences(tracked_segments(inputs)), inputs))
+    shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert set(shuffles) == {"profile_id", "audience_id"}
+    assert shuffles.count("profile_id") == 5, "profiles, event counts and three metric sources"
+
+
 def test_kpis_straight_from_rules_can_use_the_second_identity_key(small):
     audiences = Audiences(tracked_segments(small))
     metrics = [replace(kpi_spend(), key="alt_id")]

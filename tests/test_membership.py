@@ -41,6 +41,7 @@ def test_a_thousand_rules_select_what_testing_them_one_by_one_does(request, salt
     records = []
     for number in range(60):
         person = random.choice([None, *"abcde"])
+        interests = awkward.some(random, [*awkward.INTERESTS, None])
         records.append(
             {
                 "profile_id": person,
@@ -50,7 +51,7 @@ def test_a_thousand_rules_select_what_testing_them_one_by_one_does(request, salt
                 "area": random.choice([*awkward.TIERS, None]),
                 "score": random.choice([None, 49, 50, 80]),
                 "age": random.choice([None, -3, 25]),
-                "interests": random.choice([None, awkward.some(random, [*awkward.INTERESTS, None])]),
+                "interests": random.choice([None, interests]),
                 "orders": events["purchases"].count(person) if person else 0,
                 "views": events["pageviews"].count(person) if person else 0,
             }
@@ -125,7 +126,8 @@ def test_refresh_adds_updates_and_deletes_and_is_idle_the_second_time(warehouse)
         return table(MEMBERSHIPS, *((p, alt, "P", 1, 0, "F", s, "S", 1) for p, alt, s in members))
 
     stored, changes = warehouse.table("membership"), warehouse.table("membership_changes")
-    stored.replace(listed(("a", "1", 1), ("a", "1", 1), ("b", "2", 1), ("c", "3", 2), (None, "4", 3)))
+    old = [("a", "1", 1), ("a", "1", 1), ("b", "2", 1), ("c", "3", 2), (None, "4", 3)]
+    stored.replace(listed(*old))
     current = listed(("a", "1", 1), ("b", "9", 1), ("d", "5", 1))
 
     assert_rows(refresh_membership(warehouse, current), [("P", 1, 2, 1, 0), ("P", 2, 0, 0, 1)])

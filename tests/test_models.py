@@ -31,7 +31,10 @@ def test_propensity_beats_repeat_rates_on_the_next_quarter(spark, medium_dir):
 
     third, fourth = buyers("2024-07-01", "2024-10-01"), buyers("2024-10-01", CUTOFF)
     held_out = buyers(CUTOFF, "2025-04-01")
-    rate = {True: len(third & fourth) / len(third), False: len(fourth - third) / len(people - third)}
+    rate = {
+        True: len(third & fourth) / len(third),
+        False: len(fourth - third) / len(people - third),
+    }
 
     assert len(scores) == len(people) >= 1000
     assert all(bought == (person in fourth) and 0 <= p <= 1 for person, bought, p in scores)

@@ -70,8 +70,9 @@ def test_summaries_stay_small_are_extended_and_answer_any_range(spark, warehouse
     # Everybody comes on two days in a row, starting on one of 30 January to 1 February.
     views = people.selectExpr("profile_id", "explode(array(id % 3, id % 3 + 1)) AS day")
     views = views.selectExpr("profile_id", f"{to_epoch('2025-01-30')} + day * {DAY} AS time")
+    sources = {"pageviews": views}
     for span in (("2025-01-01", "2025-02-02"), ("2025-02-02", "2025-02-03")):
-        stored = store_daily_summaries(warehouse, members, {"pageviews": views}, kpi_pageviews(), *span)
+        stored = store_daily_summaries(warehouse, members, sources, kpi_pageviews(), *span)
     assert stored.count() == 4
     assert stored.select(F.max(F.length("members"))).first()[0] < 4_200
     found = sketches.range_uniques(stored, date(2025, 1, 31), date(2025, 2, 1))

@@ -93,4 +93,5 @@ def test_an_event_is_covered_from_its_first_run_until_its_last(spark, schedule):
     runs = hours.select(time, first_run_covering(time, schedule), first_run_past(time, schedule))
     for second, enters, leaves in runs.collect():
         assert schedule.window(enters - timedelta(1)).end <= second < schedule.window(enters).end
-        assert schedule.window(leaves - timedelta(1)).start <= second < schedule.window(leaves).start
+        assert schedule.window(leaves - timedelta(1)).start <= second
+        assert second < schedule.window(leaves).start
