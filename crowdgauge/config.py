@@ -23,7 +23,7 @@ from crowdgauge.specs import (
     require_distinct_names,
     require_identifier,
 )
-from crowdgauge.windows import ALL_TIME, Lookback, Moment, TimeWindow
+from crowdgauge.windows import ALL_TIME, Lookback, Moment, TimeWindow, to_epoch
 
 # What a settings file must give for a field of each declared type.
 _FILE_TYPES = {
@@ -83,6 +83,7 @@ class RunSettings:
     Attributes:
         output: Folder of the output tables.
         prefix: Start of every output table's name.
+        database: If set, an existing database in which each output table gets a view.
         data: Folder of the input tables, each as `<name>.parquet`.
         inputs: Inputs that live elsewhere or in another format.
         catalog_from: `exports` (five tables) or `responses` (the service's raw answers).
@@ -99,6 +100,7 @@ class RunSettings:
 
     output: str
     prefix: str = "audience"
+    database: str | None = None
     data: str | None = None
     inputs: Mapping[str, Location] = field(default_factory=dict)
     catalog_from: str = "exports"
@@ -156,7 +158,12 @@ def _reporting_model(values: Any) -> ReportingModel:
 
 
 def _metric(values: Any) -> Metric:
-    return _build(Metric, values, value=str, window=lambda bounds: TimeWindow.between(**bounds))
+    return _build(
+        Metric,
+        values,
+        value=str,
+        window=lambda bounds: _build(TimeWindow, bounds, start=to_epoch, end=to_epoch),
+    )
 
 
 def load_settings(path: str | Path) -> RunSettings:

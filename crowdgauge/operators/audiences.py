@@ -11,7 +11,7 @@ from crowdgauge.columns import IDENTITY_KEYS
 from crowdgauge.errors import require_columns
 from crowdgauge.functions.rules import condition_forms, read_json_rules, satisfies
 from crowdgauge.operators.frames import union_all
-from crowdgauge.operators.skew import balanced_join
+from crowdgauge.operators.skew import balanced_join, hot_keys, is_small, salted_join, spread
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.specs import RuleFields
@@ -40,7 +40,8 @@ class Audiences:
     with the large parents salted.
 
     Attributes:
-        segments: The given rows, each with its `audience_id`, which is null for an invalid rule.
+        segments: The given rows, each with its `audience_id`: a digest of its parent and rule,
+            or null if the rule is invalid.
     """
 
     def __init__(
@@ -50,72 +51,74 @@ class Audiences:
         read_rules: RuleReader = read_json_rules,
     ) -> None:
         """`segments` needs the columns `ps_id` and `rule`; any others are carried along."""
-        segments = materialize(segments)
         forms = condition_forms(fields)
-        parsed = read_rules(segments.select("ps_id", "rule").distinct(), fields)
-        rules = materialize(
-            parsed.selectExpr(
-                "monotonically_increasing_id() AS audience_id",
-                "ps_id",
-                "rule",
+        compiled = materialize(
+            read_rules(segments, fields).selectExpr(
+                *segments.columns,
+                "IF(parsed IS NULL, NULL, unhex(md5(concat(ps_id, ' ', rule)))) AS audience_id",
                 "parsed.match_all",
                 *(form.operand_sql for form in forms),
             )
-        ).where("match_all IS NOT NULL")
-        uses = rules.selectExpr(*(f"count({form.column})" for form in forms)).first()
-        self._fields = fields
+        )
+        uses = compiled.selectExpr(*(f"count({form.column})" for form in forms)).first()
         self._forms = [form for form, used in zip(forms, uses, strict=True) if used]
-        self._rules = rules.select(
-            "audience_id", "ps_id", "match_all", *(form.column for form in self._forms)
+        tested = dict.fromkeys(form.field for form in self._forms)
+        self._counted = {name: fields.counts[name] for name in tested if name in fields.counts}
+        self._attributes = [name for name in tested if name not in fields.counts]
+        self._rules = (
+            compiled.where("audience_id IS NOT NULL")
+            .select("audience_id", "ps_id", "match_all", *(form.column for form in self._forms))
+            .distinct()
         )
-        ids = rules.select("ps_id", "rule", "audience_id")
-        numbered = segments.join(ids, ["ps_id", "rule"], "left")
-        self.segments = numbered.select(*segments.columns, "audience_id")
+        self.segments = compiled.select(*segments.columns, "audience_id")
 
     def invalid(self) -> DataFrame:
         """The segments whose rule cannot be evaluated. Nobody is a member of them."""
         return self.segments.where("audience_id IS NULL").drop("audience_id")
 
-    @property
-    def counted_sources(self) -> dict[str, str]:
-        """The count fields that some rule tests, with their tables. No other table is read."""
-        used = {form.field for form in self._forms}
-        return {name: table for name, table in self._fields.counts.items() if name in used}
-
-    def records(self, profiles: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-        """The profile columns that identify a record or that some rule tests."""
-        attributes = [form.field for form in self._forms if form.field not in self._fields.counts]
-        needed = list(dict.fromkeys(["ps_id", *id_cols, *attributes]))
-        require_columns(profiles, needed, "the profile table")
-        return profiles.select(*needed)
-
     def verdicts(
-        self, records: DataFrame, id_cols: Sequence[str], counting_only: bool = False
+        self,
+        profiles: DataFrame,
+        counts: DataFrame | None,
+        id_cols: Sequence[str],
+        changes_only: bool = False,
     ) -> DataFrame:
-        """`is_member` for each record, counts included, and each audience of its parent.
+        """`is_member` for each profile record and each audience of its parent.
 
-        `counting_only` leaves out the audiences that no event can change.
+        `counts` are `event_counts` by the first of `id_cols`; without them nobody has any event.
+        `changes_only` tests just the profiles in `counts`, for the audiences that depend on them.
         """
-        rules = self._rules
-        if counting_only:
-            operands = [form.column for form in self._forms if form.field in self._fields.counts]
+        needed = dict.fromkeys(["ps_id", *id_cols, *self._attributes])
+        require_columns(profiles, needed, "the profile table")
+        profiles, rules, counted = profiles.select(*needed), self._rules, list(self._counted)
+
+        if counts is None:
+            records = profiles.withColumns({name: F.lit(0) for name in counted})
+        else:
+            how = "inner" if changes_only else "left"
+            records = balanced_join(profiles, counts, id_cols[:1], how).fillna(0, counted)
+        if changes_only:
+            operands = [form.column for form in self._forms if form.field in counted]
             rules = rules.where(" OR ".join(f"{name} IS NOT NULL" for name in operands) or "false")
-        paired = balanced_join(records, rules, ["ps_id"], fan_out=_RULES_PER_PARENT)
+
+        if is_small(rules):
+            has_hot_ids = bool(hot_keys(profiles, id_cols, _RULES_PER_PARENT))
+            paired = spread(records, id_cols, has_hot_ids).join(F.broadcast(rules), "ps_id")
+        else:
+            large_parents = hot_keys(profiles, ["ps_id"], _RULES_PER_PARENT)
+            paired = salted_join(records, rules, ["ps_id"], large_parents)
         return paired.select("audience_id", *id_cols, satisfies(self._forms).alias("is_member"))
 
     def members(
         self, profiles: DataFrame, sources: Sources, id_cols: Sequence[str] = IDENTITY_KEYS
     ) -> DataFrame:
-        """The distinct `id_cols` of each audience. Events are counted by the first of them."""
-        records = self.records(profiles, id_cols)
-        counted = self.counted_sources
-        if counted:
-            key = id_cols[0]
-            counts = event_counts({name: sources[table] for name, table in counted.items()}, key)
-            records = balanced_join(records, counts, [key], "left").fillna(0, list(counted))
-        return self.verdicts(records, id_cols).where("is_member").drop("is_member").distinct()
+        """The distinct `id_cols` of each audience. Only tables that some rule counts are read."""
+        tables = {name: sources[table] for name, table in self._counted.items()}
+        counts = event_counts(tables, id_cols[0]) if tables else None
+        verdicts = self.verdicts(profiles, counts, id_cols)
+        return verdicts.where("is_member").drop("is_member").distinct()
 
     def per_segment(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Repeat each row of an audience for all its segments, with the given columns of theirs."""
         labels = self.segments.where("audience_id IS NOT NULL").select("audience_id", *columns)
-        return balanced_join(rows, materialize(labels), ["audience_id"]).drop("audience_id")
+        return balanced_join(rows, labels, ["audience_id"]).drop("audience_id")

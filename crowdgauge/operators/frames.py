@@ -55,31 +55,3 @@ def fill_calendar(sparse: DataFrame, groups: DataFrame, column: str, dates: Colu
         .agg({name: "sum" for name in figures})
         .selectExpr(*keys, column, *(f"coalesce(`sum({name})`, 0) AS {name}" for name in figures))
     )
-
-
-def with_previous(
-    frame: DataFrame,
-    value: str,
-    output: str,
-    series: Sequence[str],
-    block: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """Add the `value` of the row before, in a series that may be too long for one task.
-
-    A series is ordered by its `block` columns and then by `order`, and `value` is never null. Each
-    block is ordered by itself. Only its last row is then put in line with the other blocks, to
-    find what precedes their first rows.
-    """
-    keys = [*series, *block]
-    inside = Window.partitionBy(*keys).orderBy(*order)
-    ordered = frame.withColumns(
-        {output: F.lag(value).over(inside), "_is_last": F.lead(value).over(inside).isNull()}
-    )
-    across = Window.partitionBy(*series).orderBy(*block)
-    carried = ordered.where("_is_last").select(*keys, F.lag(value).over(across).alias("_carried"))
-    return (
-        ordered.join(carried, keys)
-        .withColumn(output, F.coalesce(output, "_carried"))
-        .select(*frame.columns, output)
-    )

@@ -34,9 +34,18 @@ from crowdgauge.windows import ALL_TIME, DAY, Schedule, TimeWindow
 LAST_RUN = date(9000, 1, 1)
 
 
+def _figures(metric: Metric) -> tuple[str, str, str]:
+    """The columns of a metric's sum, and of how many of its parts had any event and any value.
+
+    A count has a value whenever it has an event, so its last two are the same column.
+    """
+    total, parts, valued = (f"{metric.name}__{figure}" for figure in ("sum", "parts", "valued"))
+    return total, valued if metric.is_count else parts, valued
+
+
 def figure_columns(metrics: Sequence[Metric]) -> list[str]:
-    """The additive figures: a value, and how many of its parts had any event and any value."""
-    return [f"{metric.name}__{part}" for metric in metrics for part in ("sum", "parts", "valued")]
+    """The columns of an entry that can be added up."""
+    return list(dict.fromkeys(name for metric in metrics for name in _figures(metric)))
 
 
 def add_up(entries: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
@@ -75,11 +84,11 @@ def book_entries(
         for metric in group:
             if not metric.additive or metric.window:
                 raise SettingsError(f"metric {metric.name} is no count or sum over the lookback")
-            figures += [
-                f"IF(sign > 0, `{metric.name}`, -`{metric.name}`) AS {metric.name}__sum",
-                f"IF({metric.active_sql}, sign, 0) AS {metric.name}__parts",
-                f"IF(`{metric.name}` IS NULL, 0, sign) AS {metric.name}__valued",
-            ]
+            total, parts, valued = _figures(metric)
+            figures.append(f"IF(sign > 0, `{metric.name}`, -`{metric.name}`) AS {total}")
+            figures.append(f"IF(`{metric.name}` IS NULL, 0, sign) AS {valued}")
+            if parts != valued:
+                figures.append(f"IF({metric.active_sql}, sign, 0) AS {parts}")
         dated = _with_runs(events, group[0].time_col, schedule, first_run, last_run)
         booked.append(
             profile_metric(dated, group, by=["enters", "leaves"])
@@ -96,9 +105,10 @@ def balance_kpis(
     """The KPIs of each segment with an active member, from one summed entry per profile."""
     columns = [metrics[0].key]
     for metric in metrics:
+        total, parts, valued = _figures(metric)
         columns += [
-            f"IF({metric.name}__valued > 0, {metric.name}__sum, NULL) AS `{metric.name}`",
-            f"{metric.name}__parts > 0 AS {metric.active_column}",
+            f"IF({valued} > 0, {total}, NULL) AS `{metric.name}`",
+            f"{parts} > 0 AS {metric.active_column}",
         ]
     joined = join_member_metrics(membership, balances.selectExpr(*columns), metrics[0].key)
     return joined.groupBy(*SEGMENT).agg(*kpi_aggregates(metrics))
@@ -116,7 +126,7 @@ def _member_changes(entries: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
 
 
 def _kpis_from_figures(metric: Metric) -> list[Column]:
-    total, active, valued = figure_columns([metric])
+    total, active, valued = _figures(metric)
     kpis = (
         F.expr(f"nullif({active}, 0)"),
         to_cents(f"IF({valued} > 0, {total}, NULL)"),

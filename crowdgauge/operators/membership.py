@@ -87,10 +87,10 @@ def behavior_segment_members(
 
 
 def compare_membership(old: DataFrame, new: DataFrame, key: str = PROFILE_ID) -> DataFrame:
-    """Per segment and key in either member list, its `change`.
+    """How two member lists differ, as segment, `change`, key and number of `members`.
 
-    That is `joined`, `departed`, `updated` (a member of both whose rows differ) or `unchanged`.
-    Rows are compared by their hashes, which keeps the names out of the shuffle.
+    Those who `joined` or `departed` have a row each. Those who are `unchanged`, or `updated` in
+    another column, are only counted. Rows are compared by hash, to keep names out of the shuffle.
     """
     row_hash = F.xxhash64(*new.columns)
     sides = union_all(
@@ -103,16 +103,22 @@ def compare_membership(old: DataFrame, new: DataFrame, key: str = PROFILE_ID) ->
              WHEN count(old) != count(new) OR bit_xor(old) != bit_xor(new) THEN 'updated'
              ELSE 'unchanged' END
     """
-    return sides.groupBy(*SEGMENT, key).agg(F.expr(change).alias("change"))
+    mover = F.when(F.col("change").isin("joined", "departed"), F.col(key))
+    return (
+        sides.groupBy(*SEGMENT, key)
+        .agg(F.expr(change).alias("change"))
+        .groupBy(*SEGMENT, mover.alias(key), "change")
+        .agg(F.count(key).alias("members"))
+    )
 
 
-def membership_turnover(changes: DataFrame, key: str = PROFILE_ID) -> DataFrame:
+def membership_turnover(changes: DataFrame) -> DataFrame:
     """From `compare_membership`, how many members stayed in, joined and left each segment."""
     return (
-        changes.where(F.col(key).isNotNull())
+        changes.where("members > 0")
         .groupBy(*SEGMENT)
         .agg(
-            F.expr("count_if(change IN ('unchanged', 'updated')) AS stayed"),
+            F.expr("sum(IF(change IN ('unchanged', 'updated'), members, 0)) AS stayed"),
             F.expr("count_if(change = 'joined') AS joined"),
             F.expr("count_if(change = 'departed') AS departed"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.components import connected_components
-from crowdgauge.operators.kpis import distinct_members
-from crowdgauge.operators.skew import balanced_join
+from crowdgauge.operators.skew import balanced_join, hot_keys
 from crowdgauge.sources.files import materialize
 
 # No row expands to more than the square of this many pairs.
 TILE = 32
 
+_MOST_HUBS = 16
+
 
 def _count_shared(
     members: DataFrame,
@@ -33,7 +35,7 @@ def _count_shared(
 
     Pairs that are not `comparable` are skipped; it must stay false as `a` falls or `b` rises.
     """
-    tiles = f"""transform(sequence(1, size(items), {TILE}), start -> slice(items, start, {TILE}))"""
+    tiles = f"transform(sequence(1, size(items), {TILE}), start -> slice(items, start, {TILE}))"
     return (
         members.where(F.col(key).isNotNull())
         .groupBy("ps_name", key)
@@ -72,14 +74,47 @@ def segment_overlap(membership: DataFrame, key: str = PROFILE_ID) -> DataFrame:
     )
 
 
+def _hub_bit(members: DataFrame, key: str, threshold: Fraction) -> Column:
+    """A bit of its own for each of the few most frequent ids, and 0 for all others.
+
+    Such hubs would pair up every segment they are in. Two different segments that reach the
+    threshold share more members than there are hubs, so they are found through the others.
+    """
+    least_shared = math.ceil(threshold / (1 - threshold)) if threshold < 1 else math.inf
+    hubs = list(hot_keys(members, [key]))[: min(least_shared - 1, _MOST_HUBS)]
+    bits = (F.when(F.xxhash64(key) == hub, 1 << place) for place, hub in enumerate(hubs))
+    return F.coalesce(*bits, F.lit(0))
+
+
 def _fingerprinted(members: DataFrame, key: str) -> DataFrame:
-    """Each segment with `content`: its size and 128 bits that stand for its exact members."""
+    """Each segment with `content`: its size, its hubs and 128 bits that stand for its members."""
     content = F.struct(
         F.count("*").alias("size"),
+        F.bit_or("hub").alias("hubs"),
         F.bit_xor(F.xxhash64(F.lit(1), key)).alias("high"),
         F.bit_xor(F.xxhash64(F.lit(2), key)).alias("low"),
     )
-    return members.groupBy(*SEGMENT).agg(content.alias("content"))
+    return members.distinct().groupBy(*SEGMENT).agg(content.alias("content"))
+
+
+def _node(content: str) -> Column:
+    return F.struct("ps_name", F.col(content).alias("content"))
+
+
+def _links(members: DataFrame, segments: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """The nodes `a` and `b` of every two contents of a parent that reach the threshold."""
+
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * threshold.denominator >= whole * threshold.numerator
+
+    originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("segment_id"))
+    ordinary = balanced_join(members.where("hub = 0"), originals, SEGMENT)
+    return (
+        _count_shared(ordinary, "content", key, lambda a, b: reaches(a["size"], b["size"]))
+        .withColumn("shared", F.expr("shared + bit_count(a.hubs & b.hubs)"))
+        .where(reaches(F.col("shared"), F.expr("a.size + b.size - shared")))
+        .select(_node("a").alias("a"), _node("b").alias("b"))
+    )
 
 
 def duplicate_segment_groups(
@@ -92,21 +127,12 @@ def duplicate_segment_groups(
     """
     if not 0 < threshold <= 1:
         raise SettingsError("the similarity threshold must be above 0 and at most 1")
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    def node(content: str) -> Column:
-        return F.struct("ps_name", F.col(content).alias("content"))
-
-    segments = materialize(_fingerprinted(distinct_members(membership, key), key))
-    originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("segment_id"))
-    members = balanced_join(membership.select(*SEGMENT, key), originals, SEGMENT)
-    pairs = _count_shared(members, "content", key, lambda a, b: reaches(a["size"], b["size"]))
-    links = pairs.where(reaches(F.col("shared"), F.expr("a.size + b.size - shared")))
-    labels = connected_components(links.select(node("a").alias("a"), node("b").alias("b")))
+    members = membership.select(*SEGMENT, key).dropna(subset=key)
+    members = members.withColumn("hub", _hub_bit(members, key, threshold))
+    segments = materialize(_fingerprinted(members, key))
+    labels = connected_components(_links(members, segments, key, threshold))
     grouped = materialize(
-        segments.withColumn("node", node("content"))
+        segments.withColumn("node", _node("content"))
         .join(labels, "node", "left")
         .select(*SEGMENT, F.coalesce("label.content", "content").alias("group"))
     )
@@ -115,7 +141,7 @@ def duplicate_segment_groups(
     )
     groups = materialize(grouped.join(totals, ["ps_name", "group"]).drop("group"))
     reach = (
-        balanced_join(membership.select(*SEGMENT, key), groups, SEGMENT)
+        balanced_join(members, groups, SEGMENT)
         .groupBy("ps_name", "group_id")
         .agg(F.count_distinct(key).alias("group_members"))
     )

@@ -9,6 +9,7 @@ from crowdgauge.columns import PROFILE_ID
 from crowdgauge.operators.behavior import filter_window, profile_metrics
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.kpis import distinct_members
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.presets import kpi_pageviews, kpi_spend
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.windows import TimeWindow
@@ -21,7 +22,8 @@ def _people(profiles: DataFrame) -> DataFrame:
 def _listed(membership: DataFrame, v4_segments: DataFrame) -> DataFrame:
     """The member list with real parent ids, both generations of a segment counting as one."""
     parents = v4_segments.selectExpr("id AS segment_id", "ps_id")
-    return membership.select("segment_id", PROFILE_ID).join(parents, "segment_id").distinct()
+    members = membership.select("segment_id", PROFILE_ID)
+    return balanced_join(members, parents, ["segment_id"]).distinct()
 
 
 def audience_coverage(
@@ -86,11 +88,16 @@ def kpi_rollup(membership: DataFrame, sources: Sources, window: TimeWindow) -> D
     group = ["level", "ps_name", "folder_name"]
     levels = """stack(3, 'folder', ps_name, folder_name, 'parent', ps_name, NULL,
                          'account', NULL, NULL) AS (level, ps_name, folder_name)"""
-    # The account has its row even when nobody is in any segment.
-    account = membership.sparkSession.range(0, 1, 1, 1).selectExpr("'account' AS level")
+    # A row of nulls gives the account its row even when nobody is in any segment.
+    nobody = membership.sparkSession.range(0, 1, 1, 1).select()
     views, spend = kpi_pageviews(), kpi_spend()
     return (
-        union_all([membership.selectExpr(levels, PROFILE_ID), account])
+        union_all([membership.select("ps_name", "folder_name", PROFILE_ID), nobody])
+        .distinct()
+        # With a person's folders in one task, the higher levels and the join need no shuffle.
+        .repartition(PROFILE_ID)
+        .selectExpr(levels, PROFILE_ID)
+        .where("ps_name IS NOT NULL OR level = 'account'")
         .distinct()
         .join(profile_metrics(sources, [views, spend], window), PROFILE_ID, "left")
         .groupBy(*group)

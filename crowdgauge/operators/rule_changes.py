@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import SEGMENT
 from crowdgauge.functions.text import rule_text
-from crowdgauge.operators.frames import union_all, with_previous
+from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.history import latest_snapshot
-from crowdgauge.operators.skew import balanced_join
+from crowdgauge.operators.skew import balanced_join, with_previous
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.responses import SQL_KIND, usable_responses
-from crowdgauge.windows import DAY
 
 SEGMENT_RULE = ("segment_id", "segment_query")
 
@@ -61,8 +60,8 @@ def flag_rule_change(snapshots: DataFrame, earlier: DataFrame | None = None) ->
 
 def flag_unseen_rule(history: DataFrame) -> DataFrame:
     """In every run but the first, flag the rules that no segment had in the run before."""
-    times = history.select("time").distinct().selectExpr("time", f"time div {DAY} AS day")
-    runs = materialize(with_previous(times, "time", "_previous", [], ["day"], ["time"]).drop("day"))
+    times = history.selectExpr("time", "0 AS series").distinct()
+    runs = materialize(with_previous(times, "time", "_previous", "series", ["time"]).drop("series"))
     rows = history.select("time", *SEGMENT, "event_date", "segment_query")
     numbered = balanced_join(rows, runs, ["time"], distinct=True)
     return _flag_absent(numbered, history.select("time", "segment_query"), "time")
@@ -71,10 +70,8 @@ def flag_unseen_rule(history: DataFrame) -> DataFrame:
 def rule_change_history(history: DataFrame, key: str = "segment_name") -> DataFrame:
     """Each row's rule beside the `last_query` seen under the same `key`, flagged if they differ."""
     rows = history.select("time", *SEGMENT, "event_date", "segment_name", "segment_query")
-    # Many segments may share a name, so a name's rows are put in order one run at a time.
-    compared = with_previous(
-        rows.distinct(), "segment_query", "last_query", [key], ["event_date", "time"], SEGMENT
-    )
+    order = ["event_date", "time", *SEGMENT]
+    compared = with_previous(rows, "segment_query", "last_query", key, order)
     return compared.selectExpr("*", "IF(last_query != segment_query, 1, 0) AS query_change")
 
 
@@ -147,9 +144,8 @@ def rule_texts(responses: DataFrame) -> DataFrame:
 
 def rule_alerts(sightings: DataFrame) -> DataFrame:
     """The non-null `rule_texts` that differ from the one before for the same request."""
-    hourly = sightings.selectExpr("*", "unix_seconds(fetched_at) div 3600 AS hour")
     order = ["fetched_at", "response_id"]
-    compared = with_previous(hourly, "segment_query", "old_query", ["request_id"], ["hour"], order)
+    compared = with_previous(sightings, "segment_query", "old_query", "request_id", order)
     return compared.where("old_query != segment_query").selectExpr(
         "response_id", "request_id", "fetched_at", "old_query", "segment_query AS new_query"
     )

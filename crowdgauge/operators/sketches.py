@@ -23,11 +23,14 @@ from crowdgauge.windows import TimeWindow
 HLL_BITS = 12
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
-# Segments 70% alike share one of 24 bands of three hashes with probability 99.996%.
+# Segments 70% alike share one of 24 bands of three hashes with probability above 99.99%.
 BANDS, HASHES_PER_BAND = 24, 3
 # A sample of 2**10 members gives a similarity to within about 0.03, and exactly below that size.
 SAMPLE_BITS = 10
 
+# Rows that pair up with their own group should be salted long before they would fill a task.
+_PAIR_FAN_OUT = 1_000
+
 
 def _sketch(key: str, where: str = "true") -> Column:
     """Keys are hashed first, because the sketch would skip an empty string."""
@@ -104,10 +107,13 @@ def approx_percentiles(
 
 
 def _member_sketches(membership: DataFrame, key: str) -> DataFrame:
-    """Per segment id a `sample` of its members and the `buckets` of its MinHash bands."""
-    bands = (
-        ", ".join(f"min(xxhash64({band}, {row}, member))" for row in range(HASHES_PER_BAND))
-        for band in range(BANDS)
+    """Per segment id a `sample` of its members and its MinHash `minima`.
+
+    The low 16 bits of each minimum tell which member it came from.
+    """
+    minima = (
+        f"min(xxhash64({number}, member) & ~65535 | member & 65535)"
+        for number in range(BANDS * HASHES_PER_BAND)
     )
     return (
         membership.dropna(subset=key)
@@ -115,19 +121,29 @@ def _member_sketches(membership: DataFrame, key: str) -> DataFrame:
         .groupBy("segment_id")
         .agg(
             F.theta_sketch_agg("member", SAMPLE_BITS).alias("sample"),
-            F.expr(f"array({', '.join(f'xxhash64({band})' for band in bands)}) AS buckets"),
+            F.expr(f"array({', '.join(minima)}) AS minima"),
         )
     )
 
 
+def _buckets(originals: DataFrame) -> DataFrame:
+    """Each `original` with the `bucket` of each of its bands, and one bucket all to itself.
+
+    A band whose minima all come from one member is left out. It says nothing about similarity, and
+    an id that is in every segment would gather all the small ones in its bucket.
+    """
+    starts = f"sequence(1, size(minima), {HASHES_PER_BAND})"
+    bands = f"transform({starts}, start -> slice(minima, start, {HASHES_PER_BAND}))"
+    mixed = f"filter({bands}, band -> exists(band, minimum -> ((minimum ^ band[0]) & 65535) != 0))"
+    buckets = f"array_append(transform({mixed}, band -> xxhash64(band)), original)"
+    return originals.selectExpr("original", f"explode({buckets}) AS bucket")
+
+
 def _similar_pairs(originals: DataFrame, threshold: float) -> DataFrame:
     """`original_a` <= `original_b` that share a bucket and whose samples are alike enough."""
-    a, b = (
-        originals.selectExpr(f"original AS original_{side}", "explode(buckets) AS bucket")
-        for side in "ab"
-    )
-    pairs = balanced_join(a, b, ["bucket"], fan_out=1_000).where("original_a <= original_b")
-    pairs = pairs.drop("bucket").distinct()
+    a, b = (_buckets(originals).toDF(f"original_{side}", "bucket") for side in "ab")
+    pairs = balanced_join(a, b, ["bucket"], fan_out=_PAIR_FAN_OUT)
+    pairs = pairs.where("original_a <= original_b").drop("bucket").distinct()
     for side in "ab":
         samples = originals.selectExpr(f"original AS original_{side}", f"sample AS sample_{side}")
         pairs = pairs.join(samples, f"original_{side}")
@@ -145,15 +161,14 @@ def approx_similar_segments(
     One scan reduces each segment to a sketch, and no member row is shuffled. Only segments that
     share a MinHash band are compared, and all those with the same sketch are compared as one.
     """
-    sketches = _member_sketches(membership, key).selectExpr(
-        "*", "xxhash64(sample, buckets) AS original"
+    sketches = materialize(
+        _member_sketches(membership, key).withColumn("original", F.xxhash64("sample", "minima"))
     )
-    sketches = materialize(sketches)
     originals = materialize(sketches.drop("segment_id").distinct())
     pairs = materialize(_similar_pairs(originals, threshold))
     for side in "ab":
         copies = sketches.selectExpr(f"original AS original_{side}", f"segment_id AS {side}")
-        pairs = balanced_join(copies, pairs, [f"original_{side}"], fan_out=1_000)
+        pairs = balanced_join(copies, pairs, [f"original_{side}"], fan_out=_PAIR_FAN_OUT)
     return pairs.where("original_a != original_b OR a < b").selectExpr(
         "least(a, b) AS segment_a", "greatest(a, b) AS segment_b", "similarity"
     )

@@ -1,8 +1,8 @@
-"""A join that stays parallel when one key holds a large share of the rows.
+"""Joins and windows that stay parallel when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-freshly aggregated side does not, and it goes by input size, not by what a row fans out to.
-`balanced_join` covers both cases. It decides where rows are joined, never which rows are.
+Adaptive execution never splits a window. It splits a skewed join only if both sides come straight
+from a shuffle, which a freshly aggregated side does not, and it goes by input size, not by what a
+row fans out to. These helpers cover the rest. They decide where rows go, never which rows count.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdgauge.operators.frames import first_per_key
+from crowdgauge.sources.files import materialize
+
 # The session setting for how many joined rows of one key a task should produce.
 ROWS_PER_TASK = "spark.crowdgauge.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
@@ -20,6 +23,12 @@ _DEFAULT_ROWS_PER_TASK = 250_000
 # At most this many keys can each hold a hundredth of the rows.
 _MAX_HOT_KEYS = 100
 
+# Parts land on tasks by hash, so they are made smaller than a task to even out.
+_PARTS_PER_TASK = 4
+
+# Rows that share a key compress well, so a small file can hold more of them than it seems to.
+_COMPRESSION_MARGIN = 8
+
 
 def is_small(frame: DataFrame, factor: int = 1) -> bool:
     """Whether `factor` times the frame, by the size of its files, is within the broadcast limit."""
@@ -28,21 +37,53 @@ def is_small(frame: DataFrame, factor: int = 1) -> bool:
     return int(str(size)) * factor <= limit
 
 
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
-    """For each key with too many rows for one task, by its hash, the number of tasks it needs.
+    """For each key with too many rows for one task, by its hash, the number of parts it needs.
+
+    A part is a fraction of an average task, unless that is too little to bother with. This
+    takes one pass over the key columns with a sketch of fixed size, and none for a small frame.
+    """
+    if is_small(frame, max(fan_out, _COMPRESSION_MARGIN)):
+        return {}
+    sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
+    top, total = frame.select(F.xxhash64(*keys).alias("key")).selectExpr(sketch, "count(*)").first()
+    rows_per_task = int(frame.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    part = max(1, rows_per_task // fan_out, total // (_PARTS_PER_TASK * _partitions(frame)))
+    return {key: math.ceil(rows / part) for key, rows in top if rows > part}
 
-    One pass over the key columns with a sketch of fixed size; the rows are not shuffled.
+
+def spread(rows: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> DataFrame:
+    """Deal rows out to all tasks before they fan out, however few bytes they take until then.
+
+    The rows of a key stay together, which spares a later shuffle by it. If some key is too hot for
+    that, copies are merged and the rest is dealt out row by row.
     """
-    conf = frame.sparkSession.conf
-    rows_per_task = max(1, int(conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))) // fan_out)
-    most_ways = 4 * int(conf.get("spark.sql.shuffle.partitions"))
-    hashed = frame.select(F.xxhash64(*keys).alias("key"))
-    top = hashed.selectExpr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})").first()[0]
-    return {
-        key: min(math.ceil(rows / rows_per_task), most_ways)
-        for key, rows in top
-        if rows > rows_per_task
-    }
+    if has_hot_keys:
+        return rows.distinct().repartition(_partitions(rows))
+    return rows.repartition(_partitions(rows), *keys)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str = "inner"
+) -> DataFrame:
+    """Join with the rows of the `hot_keys` cut into parts, each with a copy of their lookup rows.
+
+    Without a hot key this is a plain join, which keeps the partitioning of both sides useful.
+    """
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}L' for key, parts in hot.items())})")
+    parts = F.coalesce(F.try_element_at(parts_by_key, F.xxhash64(*keys)), F.lit(1))
+    # The partition id separates exact copies and, unlike a random number, survives a task retry.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
+    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def balanced_join(
@@ -55,22 +96,35 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no key of `rows` can overload.
 
-    A small `lookup` is broadcast. Otherwise the hot keys of `rows` are salted, and only their
-    `lookup` rows are copied. Without a hot key this is a plain join, which keeps the partitioning
-    of both sides useful. `fan_out` is the number of matches to expect for a row of a busy key; the
-    larger it is, the sooner a key counts as hot. With `distinct`, repeated rows are joined once.
+    A small `lookup` is broadcast; otherwise the hot keys of `rows` are salted. `fan_out` is the
+    number of matches to expect for a row of a busy key; the larger it is, the sooner a key counts
+    as hot. With `distinct`, repeated rows are joined once.
     """
     left = rows.distinct() if distinct else rows
     if is_small(lookup):
         return left.join(F.broadcast(lookup), list(keys), how)
-    hot = {} if is_small(rows, fan_out) else hot_keys(rows, keys, fan_out)
-    if not hot:
-        return left.join(lookup, list(keys), how)
-    ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}L' for key, ways in hot.items())})")
-    ways = F.coalesce(F.try_element_at(ways_by_key, F.xxhash64(*keys)), F.lit(1))
-    # The partition id separates exact copies and, unlike a random number, survives a task retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
-    joined = left.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return salted_join(left, lookup, keys, hot_keys(rows, keys, fan_out), how)
+
+
+def with_previous(
+    frame: DataFrame, value: str, output: str, series: str, order: Sequence[str]
+) -> DataFrame:
+    """The distinct rows, each with the non-null `value` of the one before it in its `series`.
+
+    If some series is too long for one task, the rows are cut into consecutive blocks of even size.
+    Each is ordered by itself, and its last row is handed to the block that follows.
+    """
+    rows, position = frame.distinct(), [series, *order]
+    if not hot_keys(frame, [series]):
+        whole = Window.partitionBy(series).orderBy(*order)
+        return rows.withColumn(output, F.lag(value).over(whole))
+    ranges = rows.repartitionByRange(_PARTS_PER_TASK * _partitions(rows), *position)
+    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    # One row per block, however many rows there are.
+    handed_on = first_per_key(blocks, ["_block"], [F.desc(name) for name in position]).selectExpr(
+        series, "lead(_block) OVER (ORDER BY _block) AS _block", f"{value} AS _handed_on"
+    )
+    inside = Window.partitionBy(series, "_block").orderBy(*order)
+    return blocks.join(F.broadcast(handed_on), [series, "_block"], "left").select(
+        *frame.columns, F.coalesce(F.lag(value).over(inside), "_handed_on").alias(output)
+    )

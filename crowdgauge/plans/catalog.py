@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from crowdgauge.operators.catalog import build_catalog, scanned_exports
 from crowdgauge.operators.folders import DEFAULT_DEPTH
 from crowdgauge.operators.selection import filter_segments
+from crowdgauge.parallel import side_by_side
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.responses import unusable_responses
 from crowdgauge.sources.tables import Warehouse
@@ -29,8 +30,12 @@ def scan_catalog(
     warehouse: Warehouse, responses: DataFrame, max_depth: int = DEFAULT_DEPTH
 ) -> DataFrame:
     """Replace the table `catalog` from the service's raw answers, setting the bad ones aside."""
-    quarantine_responses(warehouse, responses)
-    return store_catalog(warehouse, scanned_exports(responses), max_depth)
+    _, exports = side_by_side(
+        warehouse.spark,
+        lambda: quarantine_responses(warehouse, responses),
+        lambda: scanned_exports(responses),
+    )
+    return store_catalog(warehouse, exports, max_depth)
 
 
 def store_selection(

@@ -20,11 +20,11 @@ from crowdgauge.plans.membership import (
     store_membership,
     with_service_sql,
 )
-from crowdgauge.plans.reporting import refresh_reporting, reporting_tables
+from crowdgauge.plans.reporting import refresh_reporting, report_name, reporting_tables
 from crowdgauge.sources.files import Scratch
 from crowdgauge.sources.inputs import Sources, empty_frame, named_table
 from crowdgauge.sources.schemas import CATALOG_EXPORTS
-from crowdgauge.sources.tables import Warehouse
+from crowdgauge.sources.tables import DAILY_TABLES, Warehouse
 from crowdgauge.windows import Moment, Schedule, to_utc
 
 log = logging.getLogger(__name__)
@@ -40,16 +40,25 @@ def _output_columns(settings: RunSettings) -> dict[str, list[str]]:
     }
 
 
+def _check_inputs(sources: Sources, settings: RunSettings) -> None:
+    fields, keys = settings.rule_fields, settings.identity_keys
+    attributes = [*fields.texts, *fields.lists, *fields.numbers]
+    require_columns(named_table(sources, "profiles"), ["ps_id", *keys, *attributes], "profiles")
+    for name in fields.counts.values():
+        require_columns(named_table(sources, name), keys[:1], name)
+    if settings.catalog_from == "exports":
+        for name in CATALOG_EXPORTS:
+            require_columns(named_table(sources, name), ["id"], name)
+    if settings.catalog_from == "responses" or settings.members_from == "sql":
+        require_columns(named_table(sources, "api_responses"), ["kind", "body"], "api_responses")
+
+
 def check_settings(sources: Sources, settings: RunSettings, as_of: Moment) -> None:
     """Raise `SettingsError` for whatever would stop the run. Only schemas are read."""
-    profiles = named_table(sources, "profiles")
-    spark = profiles.sparkSession
-    require_columns(profiles, ["ps_id", *settings.identity_keys], "the profile table")
-    needed = [*settings.rule_fields.counts.values()]
-    needed += CATALOG_EXPORTS if settings.catalog_from == "exports" else ["api_responses"]
-    needed += ["api_responses"] if settings.members_from == "sql" else []
-    for name in needed:
-        named_table(sources, name)
+    _check_inputs(sources, settings)
+    spark = sources["profiles"].sparkSession
+    if settings.database and not spark.catalog.databaseExists(settings.database):
+        raise SettingsError(f"there is no database named {settings.database}")
     for pattern in settings.selection.patterns.values():
         require_pattern(spark, pattern)
     window = settings.window.at(to_utc(as_of))
@@ -98,10 +107,13 @@ def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> Data
     log.info("Storing the snapshot in %s", outputs.history.path)
     snapshot = append_snapshot(outputs.history, wide, as_of)
 
+    published = list(DAILY_TABLES)
     if settings.reporting:
         log.info("Refreshing the reporting tables")
         tables = {"catalog": catalog, "membership": membership, "history": outputs.history.read()}
-        refresh_reporting(outputs, tables, settings.reporting)
+        published += map(report_name, refresh_reporting(outputs, tables, settings.reporting))
+    if settings.database:
+        outputs.register(settings.database, published)
     if settings.drop_intermediate:
         scratch.discard()
     else:

@@ -63,8 +63,8 @@ def update_kpis(
 
     summed = add_up(entries, ["run_date", key, "due"], metrics)
     open_entries = summed.where(" OR ".join(f"{name} != 0" for name in figure_columns(metrics)))
-    # Files that each hold few due dates let later runs skip all the others.
-    arranged = open_entries.repartitionByRange("due", key).sortWithinPartitions("due")
+    # In sorted files, later runs skip the pages of all entries that are not due.
+    arranged = open_entries.sortWithinPartitions("due")
     balances = ledger.replace_date(run_date, arranged).where(due == run_date)
     kpis = balance_kpis(membership, balances, metrics)
     return warehouse.dated("running_kpis").replace_date(run_date, kpis)

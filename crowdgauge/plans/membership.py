@@ -75,8 +75,7 @@ def refresh_membership(
     current = materialize(current)
     before = stored.read() if stored.exists() else current.limit(0)
     changes = materialize(compare_membership(before, current, key))
-    moves = changes.where("change IN ('joined', 'departed')").dropna(subset=key)
-    warehouse.table("membership_changes").replace(moves)
+    warehouse.table("membership_changes").replace(changes.dropna(subset=key).drop("members"))
     if not stored.exists() or not changes.where("change != 'unchanged'").isEmpty():
         stored.replace(current)
-    return membership_turnover(changes, key)
+    return membership_turnover(changes)

@@ -10,6 +10,11 @@ from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.sources.tables import Warehouse
 
 
+def report_name(name: str) -> str:
+    """The name under which the reporting copy of a table is stored."""
+    return f"report_{name}"
+
+
 def reporting_tables(tables: Sources, model: ReportingModel) -> dict[str, DataFrame]:
     """The model's tables with reporting types and, if it has relations, their join as `joined`."""
     typed = {
@@ -25,5 +30,5 @@ def refresh_reporting(
 ) -> dict[str, DataFrame]:
     """Replace each table `report_<name>` in full, and return them as stored, by `name`."""
     typed = reporting_tables(tables, model)
-    stored = warehouse.replace_all({f"report_{name}": rows for name, rows in typed.items()})
-    return {name: stored[f"report_{name}"] for name in typed}
+    stored = warehouse.replace_all({report_name(name): rows for name, rows in typed.items()})
+    return {name: stored[report_name(name)] for name in typed}

@@ -44,7 +44,10 @@ class Location:
 
 
 class Inputs:
-    """Reads `<folder>/<name>.parquet`, unless `locations` says where the name is found."""
+    """Reads `<folder>/<name>.parquet`, unless `locations` says where the name is found.
+
+    A name of the form `database.table` is looked up in the session catalog.
+    """
 
     def __init__(
         self,
@@ -86,6 +89,8 @@ class Inputs:
     def _locate(self, name: str) -> Location:
         if name in self._locations:
             return self._locations[name]
+        if "." in name:
+            return Location(table=name)
         if self._folder is None:
             raise SettingsError(f"no location is set for input {name}")
         return Location(path=f"{self._folder}/{name}.parquet")

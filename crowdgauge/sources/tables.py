@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.errors import SettingsError
+from crowdgauge.functions.text import quoted
+from crowdgauge.parallel import side_by_side
 from crowdgauge.sources import files
 from crowdgauge.specs import require_identifier
 
-CONCURRENT_WRITES = 8
-
 # The tables of the daily job, which a table named by the user must not overwrite.
 DAILY_TABLES = ("catalog", "membership", "history")
 
@@ -150,11 +149,13 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return them as stored."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self.table(name).replace), rows
-                )
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+
+    def register(self, database: str, names: Iterable[str]) -> None:
+        """Make stored tables available to SQL users, as the views `<database>.<prefix>_<name>`."""
+        for name in names:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted(database)}.{self.prefix}_{name} AS "
+                f"SELECT * FROM parquet.{quoted(self.path(name))} WITH (mergeSchema = 'true')"
+            )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.operators.audiences import Audiences, event_counts
-from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import Warehouse
@@ -37,25 +36,23 @@ def stream_realtime_members(
     """
     segments = v4_segments.where("realtime").selectExpr("id AS segment_id", "ps_id", "rule")
     audiences = Audiences(segments, fields)
-    records = audiences.records(profiles.dropna(subset=PROFILE_ID), [PROFILE_ID])
+    people = profiles.dropna(subset=PROFILE_ID)
     table = UpsertTable(warehouse.spark, warehouse.path(name), VERDICTS, ["segment_id", PROFILE_ID])
 
-    def verdicts(counted: DataFrame, counting_only: bool) -> DataFrame:
+    def verdicts(changed: DataFrame | None) -> DataFrame:
         per_person = (
-            audiences.verdicts(counted, [PROFILE_ID], counting_only)
+            audiences.verdicts(people, changed, [PROFILE_ID], changes_only=changed is not None)
             .groupBy("audience_id", PROFILE_ID)
             .agg(F.bool_or("is_member").alias("is_member"))
         )
         return audiences.per_segment(per_person, ["segment_id", "ps_id"])
 
     def update(changed: DataFrame, batch: int) -> None:
-        counted = balanced_join(records, materialize(changed), [PROFILE_ID])
-        table.upsert(verdicts(counted, counting_only=True), batch)
+        table.upsert(verdicts(materialize(changed)), batch)
         table.compact(keep="is_member")
 
     if table.is_new():
-        idle = records.withColumns({count: F.lit(0) for count in fields.counts})
-        table.upsert(verdicts(idle, counting_only=False).where("is_member"), _BEFORE_ANY_EVENT)
+        table.upsert(verdicts(None).where("is_member"), _BEFORE_ANY_EVENT)
     counts = event_counts({count: streams[s] for count, s in fields.counts.items()}, PROFILE_ID)
     run_available(warehouse, {name: counts.writeStream.outputMode("update").foreachBatch(update)})
     return table.read().where("is_member").drop("is_member")

@@ -11,6 +11,7 @@ from crowdgauge import (
     Metric,
     Relation,
     ReportingModel,
+    RuleFields,
     RunSettings,
     SegmentFilter,
     SettingsError,
@@ -41,6 +42,8 @@ def settings(warehouse):
     [
         ({"selection": SegmentFilter(folders="(rfm")}, "regular expression"),
         ({"identity_keys": ["profile_id", "email"]}, "no column email"),
+        ({"rule_fields": RuleFields(numbers=["height"])}, "no column height"),
+        ({"database": "nowhere"}, "no database"),
         ({"metrics": [Metric("m", "missing")]}, "input missing"),
         ({"metrics": [Metric("m", "purchases", "sum", "price")]}, "price"),
         ({"window": WindowSetting("range", start="2025-02-01", end="2025-01-01")}, "start before"),
@@ -95,9 +98,11 @@ def test_a_run_from_raw_answers_uses_the_members_and_text_of_the_sql(spark, smal
     assert not snapshot.where(F.col("segment_query").startswith("WHERE")).isEmpty()
 
 
-def test_the_example_settings_run_from_the_command_line(small_dir, warehouse, tmp_path, capsys):
+def test_the_example_settings_run_from_the_command_line(
+    small, small_dir, warehouse, tmp_path, capsys
+):
     path = tmp_path / "daily.yml"
-    places = {"data": small_dir, "output": warehouse.location}
+    places = {"data": small_dir, "output": warehouse.location, "database": "default"}
     path.write_text(yaml.safe_dump(yaml.safe_load(EXAMPLE.read_text()) | places))
     job = ["--settings", str(path)]
     past = ["backfill", *job, "--first", "2025-03-30", "--last", "2025-04-01"]
@@ -110,10 +115,10 @@ def test_the_example_settings_run_from_the_command_line(small_dir, warehouse, tm
     today = warehouse.history.read()
     columns, stored = today.columns, rows_of(today)
     assert dict(warehouse.table("report_history").read().dtypes)["event_date"] == "timestamp"
-    assert dict(warehouse.table("report_catalog").read().dtypes)["segment_id"] == "string"
+    assert dict(small["default.audience_report_catalog"].dtypes)["segment_id"] == "string"
 
     assert main(past) == 0
-    assert len(warehouse.history.dates()) == 3
+    assert small["default.audience_history"].count() == 3 * len(stored)
     assert rows_of(warehouse.history.read([date(2025, 4, 1)]), *columns) == stored
 
 

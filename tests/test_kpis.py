@@ -134,7 +134,8 @@ def test_kpis_straight_from_rules_do_not_shuffle_the_members(spark, medium_dir):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 15_000}):
         plan = physical_plan(segment_kpis(Audiences(tracked_segments(inputs)), inputs))
     shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert set(shuffles) == {"profile_id", "audience_id"}
+    (distinct_rules,) = set(shuffles) - {"profile_id", "audience_id"}
+    assert "match_all" in distinct_rules and "profile_id" not in distinct_rules
     assert shuffles.count("profile_id") == 5, "profiles, event counts and three metric sources"
 
 

@@ -111,7 +111,7 @@ def test_similar_sample_segments(spark, medium_dir):
 def test_similar_segments_larger_than_their_samples_and_many_copies(at_scale):
     spans = [(0, 9000), (0, 9000), (0, 6400), (1000, 10_000), (6000, 15_000), (0, 1500), (0, 1500)]
     members = {n: {str(member) for member in range(*span)} for n, span in enumerate(spans)}
-    members |= {n: {"", "x"} for n in range(100, 140)}
+    members |= {n: {""} for n in range(100, 120)} | {n: {"", f"x{n}"} for n in range(120, 140)}
     # Equal segments must come out equal however differently their rows are laid out.
     scattered = member_list({n: ids for n, ids in members.items() if n % 2}).repartition(7)
     in_one_piece = member_list({n: ids for n, ids in members.items() if not n % 2}).repartition(1)

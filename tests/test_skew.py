@@ -11,7 +11,7 @@ from crowdgauge.operators.campaigns import attribute_purchases
 from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.identity import link_identities, linked_identity_counts
 from crowdgauge.operators.overlap import TILE, duplicate_segment_groups, segment_overlap
-from crowdgauge.operators.skew import ROWS_PER_TASK, balanced_join
+from crowdgauge.operators.skew import ROWS_PER_TASK, balanced_join, with_previous
 from crowdgauge.windows import ALL_TIME
 from tests.support import (
     AT_SCALE,
@@ -96,6 +96,22 @@ def test_many_copies_and_a_chain_of_near_copies_form_groups():
     assert_rows(groups, [*expected, ("P", 50, 50, 1, 2)])
 
 
+def test_ids_in_every_segment_count_towards_similarity_without_making_pairs(at_scale):
+    hubs = ["kiosk", "till", "office", "lobby"] * 3
+    others = {1: "a", 2: "ab", 3: "cd", 4: "ce", 5: "f", 6: ""}
+    groups = duplicate_segment_groups(member_list({n: [*hubs, *ids] for n, ids in others.items()}))
+    assert dict(rows_of(groups, "segment_id", "group_id")) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 1, 6: 1}
+
+
+def test_a_long_series_is_ordered_in_blocks(at_scale):
+    series = {"a": range(3), "hot": range(0, 1500, 3), "z": range(40)}
+    rows = table("name string, n int", *((name, n) for name in series for n in series[name]))
+    found = with_previous(rows.union(rows), "n", "before", "name", ["n"])
+    assert "_block" in physical_plan(found)
+    expected = [(name, *pair) for name, ns in series.items() for pair in zip(ns, [None, *ns])]
+    assert_rows(found, expected)
+
+
 def test_attribution_across_the_blocks_of_a_busy_profile():
     random, max_age = Random(3), 10
     clicks = [(random.randrange(-300, 300), random.choice("abc")) for _ in range(60)]
