@@ -102,8 +102,8 @@ class Audiences:
             rules = rules.where(" OR ".join(f"{name} IS NOT NULL" for name in operands) or "false")
 
         if is_small(rules):
-            has_hot_ids = bool(hot_keys(profiles, id_cols, _RULES_PER_PARENT))
-            paired = spread(records, id_cols, has_hot_ids).join(F.broadcast(rules), "ps_id")
+            records = spread(records, id_cols, profiles, _RULES_PER_PARENT)
+            paired = records.join(F.broadcast(rules), "ps_id")
         else:
             large_parents = hot_keys(profiles, ["ps_id"], _RULES_PER_PARENT)
             paired = salted_join(records, rules, ["ps_id"], large_parents)
@@ -121,4 +121,7 @@ class Audiences:
     def per_segment(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Repeat each row of an audience for all its segments, with the given columns of theirs."""
         labels = self.segments.where("audience_id IS NOT NULL").select("audience_id", *columns)
+        if not is_small(labels):
+            # Looking for large audiences would otherwise evaluate the rules a second time.
+            rows = materialize(rows)
         return balanced_join(rows, labels, ["audience_id"]).drop("audience_id")

@@ -56,30 +56,39 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[in
     return {key: math.ceil(rows / part) for key, rows in top if rows > part}
 
 
-def spread(rows: DataFrame, keys: Sequence[str], has_hot_keys: bool) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], origin: DataFrame, fan_out: int) -> DataFrame:
     """Deal rows out to all tasks before they fan out, however few bytes they take until then.
 
-    The rows of a key stay together, which spares a later shuffle by it. If some key is too hot for
-    that, copies are merged and the rest is dealt out row by row.
+    The rows of a key stay together, which spares a later shuffle by it. If `origin`, the table they
+    come from, has a key too hot for that, copies are merged and the rest is dealt out row by row.
     """
-    if has_hot_keys:
-        return rows.distinct().repartition(_partitions(rows))
-    return rows.repartition(_partitions(rows), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores if is_small(origin) else _partitions(rows)
+    if hot_keys(origin, keys, fan_out):
+        return rows.distinct().repartition(tasks)
+    return rows.repartition(tasks, *keys)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: dict[int, int],
+    how: str = "inner",
+    row_by_row: bool = True,
 ) -> DataFrame:
     """Join with the rows of the `hot_keys` cut into parts, each with a copy of their lookup rows.
 
     Without a hot key this is a plain join, which keeps the partitioning of both sides useful.
+    Unless `row_by_row`, parts follow the input partitions, so no column is read just for the salt.
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
     parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}L' for key, parts in hot.items())})")
     parts = F.coalesce(F.try_element_at(parts_by_key, F.xxhash64(*keys)), F.lit(1))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    content = rows.columns if row_by_row else []
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), parts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
     joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
@@ -103,7 +112,7 @@ def balanced_join(
     left = rows.distinct() if distinct else rows
     if is_small(lookup):
         return left.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(left, lookup, keys, hot_keys(rows, keys, fan_out), how)
+    return salted_join(left, lookup, keys, hot_keys(rows, keys, fan_out), how, fan_out > 1)
 
 
 def with_previous(

@@ -46,9 +46,9 @@ def _dated(events: DataFrame, window: TimeWindow) -> DataFrame:
 
 def _campaign_periods(sends: DataFrame, last_day: date, follow_up_days: int) -> DataFrame:
     """When each campaign ran, by the middle 90% of its sends, since some clocks are wrong."""
-    ends = sends.groupBy("campaign").agg(
-        F.expr("CAST(percentile(unix_date(day), array(0.05, 0.95)) AS array<int>) AS ends")
-    )
+    middle = F.percentile(F.unix_date("day"), [0.05, 0.95])
+    whole_days = F.transform(middle, lambda day: F.round(day, 3).cast("int"))
+    ends = sends.groupBy("campaign").agg(whole_days.alias("ends"))
     first = F.date_from_unix_date(F.col("ends")[0])
     last = F.least(F.date_from_unix_date(F.col("ends")[1] + follow_up_days), F.lit(last_day))
     return ends.select(
@@ -66,15 +66,14 @@ def _daily_outcomes(sources: Sources, window: TimeWindow) -> DataFrame:
 
 def _stratified_members(membership: DataFrame, sources: Sources, first_day: date) -> DataFrame:
     """The distinct members, each with a `stratum` that similar people share."""
-    kind = F.min(F.xxhash64(*map(F.expr, SIMILAR_ATTRIBUTES))).alias("kind")
+    kind = F.min(F.struct(*map(F.expr, SIMILAR_ATTRIBUTES))).alias("kind")
     views = filter_lookback(sources["pageviews"], "time", ACTIVITY_LOOKBACK, first_day)
+    magnitude = F.expr("floor(log(5, coalesce(count, 1) + 0.5))")
     return (
         distinct_members(membership)
         .join(sources["profiles"].groupBy(PROFILE_ID).agg(kind), PROFILE_ID, "left")
         .join(views.groupBy(PROFILE_ID).count(), PROFILE_ID, "left")
-        .selectExpr(
-            *SEGMENT, PROFILE_ID, "xxhash64(kind, floor(log(5, coalesce(count, 1)))) AS stratum"
-        )
+        .select(*SEGMENT, PROFILE_ID, F.xxhash64(F.to_json("kind"), magnitude).alias("stratum"))
     )
 
 

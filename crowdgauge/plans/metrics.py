@@ -1,4 +1,4 @@
-"""Store KPI tables and daily summaries from the member list."""
+"""Store KPI tables and daily summaries."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import IDENTITY_KEYS, SEGMENT
+from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.kpis import segment_metrics
+from crowdgauge.operators.segment_kpis import segment_kpis
 from crowdgauge.operators.sketches import daily_summaries
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
@@ -17,6 +19,19 @@ from crowdgauge.specs import Metric
 from crowdgauge.windows import Moment, TimeWindow, to_utc
 
 
+def store_segment_kpis(
+    warehouse: Warehouse,
+    audiences: Audiences,
+    sources: Sources,
+    metrics: Sequence[Metric],
+    window: TimeWindow,
+    identity_keys: Sequence[str] = IDENTITY_KEYS,
+) -> DataFrame:
+    """Replace the wide table `segment_kpis`, straight from the rules and without a member list."""
+    wide = segment_kpis(audiences, sources, metrics, window, identity_keys)
+    return warehouse.table("segment_kpis").replace(wide)
+
+
 def store_metric_tables(
     warehouse: Warehouse,
     membership: DataFrame,

@@ -5,7 +5,7 @@ WITH clicks AS (
     GROUP BY ALL
 ), credited AS (
     SELECT bought.profile_id, amount,
-        CASE WHEN time - clicked <= 604800 THEN campaign END AS campaign
+        CASE WHEN clicked >= time - 604800 THEN campaign END AS campaign
     FROM (FROM (${priced_purchases}) WHERE ${in_lookback}) bought
     ASOF LEFT JOIN clicks ON bought.profile_id = clicks.profile_id AND time >= clicked
 )

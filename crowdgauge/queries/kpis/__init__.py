@@ -16,11 +16,10 @@ from crowdgauge.operators import behavior, kpis
 from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.membership import behavior_segment_members
-from crowdgauge.operators.segment_kpis import segment_kpis as wide_kpis
 from crowdgauge.plans import daily
 from crowdgauge.plans import history as history_jobs
 from crowdgauge.plans.incremental import update_kpis
-from crowdgauge.plans.metrics import store_metric_tables
+from crowdgauge.plans.metrics import store_metric_tables, store_segment_kpis
 from crowdgauge.presets import DEFAULT_METRICS
 from crowdgauge.queries.catalog import tracked_segments
 from crowdgauge.queries.defaults import (
@@ -96,8 +95,8 @@ def run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of nine metrics per tracked segment, from catalog, profiles and behaviour."""
     inputs = Inputs(spark, data_dir)
-    wide = wide_kpis(Audiences(tracked_segments(inputs)), inputs, DEFAULT_METRICS, WINDOW)
-    return fresh_warehouse(spark).table("segment_kpis").replace(wide)
+    audiences = Audiences(tracked_segments(inputs))
+    return store_segment_kpis(fresh_warehouse(spark), audiences, inputs, DEFAULT_METRICS, WINDOW)
 
 
 def metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 -- An expression: the UTC date of `time`.
-(DATE '1970-01-01' + floor(time / 86400)::INTEGER)
+(DATE '1970-01-01' + TRY_CAST(floor(time / 86400) AS INTEGER))

@@ -45,22 +45,22 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._current = f"{path}/edition=current"
+        self.current = f"{path}/edition=current"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._current)
+        return files.exists(self.spark, self.current)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._current)
+        return self.spark.read.parquet(self.current)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, which may derive from this very table, and return them as stored."""
         _swap_partition(rows, self.path, "edition", "current")
-        return self.spark.read.schema(rows.schema).parquet(self._current)
+        return self.spark.read.schema(rows.schema).parquet(self.current)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` and return the whole table."""
-        rows.write.mode("append").parquet(self._current)
+        rows.write.mode("append").parquet(self.current)
         return self.read()
 
 
@@ -155,7 +155,9 @@ class Warehouse:
     def register(self, database: str, names: Iterable[str]) -> None:
         """Make stored tables available to SQL users, as the views `<database>.<prefix>_<name>`."""
         for name in names:
+            table = self.table(name)
+            folder = table.current if table.exists() else table.path
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {quoted(database)}.{self.prefix}_{name} AS "
-                f"SELECT * FROM parquet.{quoted(self.path(name))} WITH (mergeSchema = 'true')"
+                f"SELECT * FROM parquet.{quoted(folder)} WITH (mergeSchema = 'true')"
             )

@@ -30,6 +30,7 @@ SCHEMAS = {
     "orders": "o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
 }
 
+# Every id, name, amount, URL and broken rule below is made up for the tests.
 PEOPLE = [None, "", " p1", "P1", "c1", *(f"p{n}" for n in range(24))]
 RECORDS = [None, "", "p1", *(f"c{n}" for n in range(400))]
 PARENTS = [1, 2, 3, 4, 5, 2**40]
@@ -109,7 +110,7 @@ def _events(random: Random, count: int, **choices: list) -> list[dict]:
         row = {name: random.choice(values) for name, values in choices.items()}
         row["profile_id"] = random.choice(PEOPLE[: random.choice([8, 20, 26])])
         row["loaded_at"] = datetime.fromtimestamp(time, UTC) + wait
-        row["time"] = random.choice([time] * 20 + [None, 0, -5, time * 1000])
+        row["time"] = random.choice([time] * 25 + [None, 0, -5, time * 1000, 2**63 - 1, -(2**63)])
         rows += [row] * random.choice([1, 1, 1, 2])
     return rows
 
@@ -169,6 +170,7 @@ def _body(random: Random, kind: str, rules: list[dict | None]) -> str | None:
         items = [element() for _ in range(random.choice([0, 3, 6, 6]))]
         content = random.choice([items if kind[1] == "4" else {"data": items}] * 9 + [{"data": 1}])
     text = json.dumps(content, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1]))
+    # Some bodies are corrupted on purpose.
     return random.choice([text] * 20 + [text[:-1], text + "]", text + ",1", "", "<html>", None])
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crowdgauge import Inputs, Warehouse, build_session
+from tests.awkward import awkward_tables, write_tables
 from tests.support import AT_SCALE, spark_settings
 
 
@@ -41,6 +42,17 @@ def medium_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small(spark: SparkSession, small_dir: str) -> Inputs:
     return Inputs(spark, small_dir)

@@ -103,6 +103,12 @@ def open_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(name: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of the plain SQL statement `name`."""
+    with open_database(data_dir) as database:
+        return database.sql(plain_sql(name)).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str | Path) -> None:
     """The frame has the columns, types and rows of the plain SQL statement `name`."""
     with open_database(data_dir) as database:

@@ -1,3 +1,4 @@
+import json
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -27,7 +28,9 @@ from crowdgauge.presets import DEFAULT_METRICS, kpi_spend
 from crowdgauge.queries import kpis, members
 from crowdgauge.queries.defaults import AS_OF, WINDOW
 from crowdgauge.sources.files import Scratch, exists
-from tests.support import rows_of
+from crowdgauge.sources.schemas import API_RESPONSES, STREAM_SCHEMAS
+from crowdgauge.windows import DAY
+from tests.support import PROFILES, rows_of, table
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "daily.yml"
 
@@ -98,6 +101,39 @@ def test_a_run_from_raw_answers_uses_the_members_and_text_of_the_sql(spark, smal
     assert not snapshot.where(F.col("segment_query").startswith("WHERE")).isEmpty()
 
 
+def test_a_run_by_sql_flags_another_condition_but_not_other_spacing(settings, warehouse):
+    listing = [
+        {"id": number, "name": "S", "segmentFolderId": "2", "population": 1, "rule": {"opaque": 1}}
+        for number in "345"
+    ]
+    answers = [
+        ("v4_parents", "1", [{"id": "1", "name": "Test"}]),
+        ("v4_folders", "1", [{"id": "2", "name": "RFM"}]),
+        ("v4_segments", "1", listing),
+    ]
+    sources = {
+        "profiles": table(PROFILES, ("a", "x", 1, "gold"), ("a", "x", 1, "gold"), (None, None, 1)),
+        "purchases": table(STREAM_SCHEMAS["purchases"], (1, "a", None, WINDOW.end - DAY * 9, "5")),
+        "pageviews": table(STREAM_SCHEMAS["pageviews"]),
+    }
+
+    def run(day, conditions):
+        for segment, condition in conditions.items():
+            sql = f'select a.* from "audience_1"."customers" a where a."tier" {condition}'
+            answers.append(("segment_query", segment, {"sql": sql}))
+        rows = [(n, AS_OF, *ask, 200, json.dumps(body)) for n, (*ask, body) in enumerate(answers)]
+        by_sql = replace(settings, catalog_from="responses", members_from="sql")
+        stored = run_snapshot(sources | {"api_responses": table(API_RESPONSES, *rows)}, by_sql, day)
+        return rows_of(stored, "segment_id", "spend_total", "query_change")
+
+    first = run("2025-03-31", {"3": "in ('gold')", "4": "in ('gold')"})
+    assert first == [(3, 5.0, 0), (4, 5.0, 0), (5, None, 0)]
+    second = run("2025-04-01", {"3": "in\n  ('gold')", "4": "not in ('gold')"})
+    assert second == [(3, 5.0, 0), (4, None, 1), (5, None, 0)]
+    skipped = warehouse.table("invalid_rules").read()
+    assert rows_of(skipped, "segment_id", "reason") == [(5, "no_sql")]
+
+
 def test_the_example_settings_run_from_the_command_line(
     small, small_dir, warehouse, tmp_path, capsys
 ):

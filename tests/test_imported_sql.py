@@ -3,15 +3,12 @@
 import re
 
 import duckdb
-import pytest
 
 from crowdgauge import Inputs
 from crowdgauge.operators import imported_sql
 from crowdgauge.operators.imported_sql import imported_sql_members
 from crowdgauge.queries import members
-from crowdgauge.queries.plain_sql import plain_sql
-from tests.awkward import awkward_tables, write_tables
-from tests.support import assert_rows, open_database, table
+from tests.support import assert_rows, open_database, sql_rows, table
 
 CUSTOMERS = 'from "audience_1"."customers" a'
 SELECT = f"select a.* {CUSTOMERS}"
@@ -55,17 +52,8 @@ def run(inputs, statements):
     return imported_sql_members(table("segment_id bigint, sql string", *statements), inputs)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=3))
-
-
 def test_the_latest_statement_of_every_sample_segment(spark, small_dir):
-    with open_database(small_dir) as database:
-        statements = database.sql(
-            "SELECT request_id::BIGINT, last(document ->> 'sql' ORDER BY fetched_at, response_id)"
-            f" FROM ({plain_sql('usable_responses')}) WHERE kind = 'segment_query' GROUP BY ALL"
-        ).fetchall()
+    statements = sql_rows("latest_statements", small_dir)
     assert_rows(members.imported_sql_members(spark, small_dir), one_by_one(small_dir, statements))
 
 

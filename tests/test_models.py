@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdgauge import Inputs
+from crowdgauge.columns import SEGMENT
 from crowdgauge.operators.behavior import filter_time_range
 from crowdgauge.operators.uplift import campaign_uplift
 from crowdgauge.plans.propensity import predict_buyers
 from crowdgauge.queries import estimates
 from crowdgauge.sources.schemas import STREAM_SCHEMAS
 from crowdgauge.windows import DAY, to_epoch
-from tests.support import PROFILES, member_list, rows_of, table
+from tests.support import PROFILES, assert_matches_sql, member_list, rows_of, sql_rows, table
 
 CUTOFF = date(2025, 1, 1)
 BEHAVIOR = ("pageviews", "purchases", "email_activity")
@@ -61,6 +62,13 @@ def test_later_events_change_nothing_and_the_saved_model_scores_alike(small, war
     assert segment.expected_buyers == pytest.approx(sum(fitted[person] for person in ids))
 
 
+def test_every_awkward_member_gets_one_probability(spark, awkward_dir):
+    scores = rows_of(estimates.purchase_propensity(spark, awkward_dir))
+    people = {person for _, _, person in sql_rows("stored_members", awkward_dir)}
+    assert sorted(person for person, _, _ in scores) == sorted(people)
+    assert all(0 <= probability <= 1 for _, _, probability in scores)
+
+
 def test_without_any_buyer_nobody_is_expected_to_buy(warehouse):
     sources = {name: table(STREAM_SCHEMAS[name]) for name in BEHAVIOR}
     scores = predict_buyers(warehouse, member_list({1: "ab"}), sources, CUTOFF)
@@ -99,13 +107,8 @@ def test_uplift_recovers_a_planted_effect_despite_targeting_and_season():
     assert (all_mailed.matched_recipients, all_mailed.extra_views) == (0, None)
 
 
-def test_uplift_covers_every_segment_and_campaign_that_was_sent(spark, small, small_dir):
-    sends = filter_time_range(small["email_activity"], "time", "2023-08-01", "2025-04-01")
-    expected = (
-        small["memberships"]
-        .join(sends.where("event_type = 'send' AND campaign IS NOT NULL"), "profile_id")
-        .groupBy("ps_name", "segment_id", "campaign")
-        .agg(F.count_distinct("profile_id").alias("recipients"))
+def test_uplift_by_subtraction_equals_listing_every_member(spark, data_dir):
+    found = estimates.campaign_uplift(spark, data_dir).select(
+        *SEGMENT, "campaign", "recipients", "matched_recipients", "extra_views", "extra_revenue"
     )
-    found = estimates.campaign_uplift(spark, small_dir)
-    assert rows_of(found, *expected.columns) == rows_of(expected)
+    assert_matches_sql(found, "uplift_person_by_person", data_dir)

@@ -4,18 +4,12 @@ import pytest
 
 from crowdgauge.queries import available_queries
 from crowdgauge.queries.plain_sql import has_plain_sql
-from tests.awkward import awkward_tables, write_tables
 from tests.support import AT_SCALE, assert_matches_sql, physical_plan, spark_settings
 
 QUERIES = available_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
-
-
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_sample_tables(spark, small_dir, name):
     result = QUERIES[name](spark, small_dir)

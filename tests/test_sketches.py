@@ -10,14 +10,8 @@ from crowdgauge.operators import sketches
 from crowdgauge.plans.metrics import store_daily_summaries
 from crowdgauge.presets import kpi_pageviews
 from crowdgauge.queries import estimates
-from crowdgauge.queries.plain_sql import plain_sql
 from crowdgauge.windows import ALL_TIME, DAY, to_epoch
-from tests.support import member_list, open_database, rows_of, table
-
-
-def exact(data_dir, sql):
-    with open_database(data_dir) as database:
-        return database.sql(sql).fetchall()
+from tests.support import member_list, rows_of, sql_rows, table
 
 
 def assert_close_counts(estimated, counted):
@@ -39,9 +33,9 @@ def assert_similar_pairs(found, members):
             assert abs(found[a, b] - true) <= (0 if true == 1 else 0.1)
 
 
-def test_uniques_of_the_sample_segments(spark, medium_dir):
-    counted = [row[:4] for row in exact(medium_dir, plain_sql("metric_tables"))]
-    assert_close_counts(rows_of(estimates.approx_uniques(spark, medium_dir)), counted)
+def test_uniques_are_close(spark, data_dir):
+    counted = [row[:4] for row in sql_rows("metric_tables", data_dir)]
+    assert_close_counts(rows_of(estimates.approx_uniques(spark, data_dir)), counted)
 
 
 def test_the_empty_id_is_a_member(at_scale):
@@ -51,17 +45,9 @@ def test_the_empty_id_is_a_member(at_scale):
     assert rows_of(found) == [("pageviews", "P", 1, 1)]
 
 
-def test_period_uniques_of_the_sample_segments(spark, medium_dir):
-    counted = exact(
-        medium_dir,
-        f"""SELECT grain, date_trunc(grain, {plain_sql("event_day")})::DATE, ps_name, segment_id,
-                count(*), count(DISTINCT profile_id)
-            FROM ({plain_sql("stored_members")}) JOIN pageviews USING (profile_id),
-                (VALUES ('month'), ('quarter')) grains(grain)
-            WHERE {plain_sql("in_lookback")}
-            GROUP BY ALL""",
-    )
-    assert_close_counts(rows_of(estimates.approx_period_uniques(spark, medium_dir)), counted)
+def test_period_uniques_are_close(spark, data_dir):
+    counted = sql_rows("exact_period_uniques", data_dir)
+    assert_close_counts(rows_of(estimates.approx_period_uniques(spark, data_dir)), counted)
 
 
 def test_summaries_stay_small_are_extended_and_answer_any_range(spark, warehouse):
@@ -79,16 +65,9 @@ def test_summaries_stay_small_are_extended_and_answer_any_range(spark, warehouse
     assert_close_counts(rows_of(found), [("P", 1, 80_000, 60_000)])
 
 
-def test_percentiles_of_the_sample_segments(spark, medium_dir):
-    spends = exact(
-        medium_dir,
-        f"""SELECT ps_name, segment_id, list(value::DOUBLE ORDER BY value)
-            FROM ({plain_sql("stored_members")})
-            JOIN ({plain_sql("profile_values")}) USING (profile_id)
-            WHERE metric = 'spend' AND value IS NOT NULL
-            GROUP BY ALL""",
-    )
-    found = {r[:2]: r[2:] for r in rows_of(estimates.approx_spend_percentiles(spark, medium_dir))}
+def test_percentiles_are_close(spark, data_dir):
+    spends = sql_rows("spend_per_buyer", data_dir)
+    found = {r[:2]: r[2:] for r in rows_of(estimates.approx_spend_percentiles(spark, data_dir))}
     assert len(found) == len(spends)
     for parent, segment, ordered in spends:
         buyers, *percentiles = found[parent, segment]
@@ -99,13 +78,10 @@ def test_percentiles_of_the_sample_segments(spark, medium_dir):
             assert any(abs(value - spend) < 0.005 for spend in allowed)
 
 
-def test_similar_sample_segments(spark, medium_dir):
-    lists = exact(
-        medium_dir,
-        f"SELECT segment_id, list(profile_id) FROM ({plain_sql('stored_members')}) GROUP BY ALL",
-    )
+def test_similar_segments_are_found(spark, data_dir):
+    lists = sql_rows("members_by_segment_id", data_dir)
     members = {segment: set(ids) for segment, ids in lists}
-    assert_similar_pairs(estimates.approx_similar_segments(spark, medium_dir), members)
+    assert_similar_pairs(estimates.approx_similar_segments(spark, data_dir), members)
 
 
 def test_similar_segments_larger_than_their_samples_and_many_copies(at_scale):
