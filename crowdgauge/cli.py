@@ -50,8 +50,7 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(_args: argparse.Namespace) -> None:
-    for name, query in available_queries().items():
-        print(f"{name:26}{query.__doc__}")
+    print("\n".join(f"{name:26}{query.__doc__}" for name, query in available_queries().items()))
 
 
 def _spark_setting(text: str) -> tuple[str, str]:

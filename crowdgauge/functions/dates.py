@@ -12,6 +12,8 @@ from crowdgauge.errors import SettingsError
 from crowdgauge.functions.text import quoted
 from crowdgauge.windows import DAY, Lookback, Schedule, TimeWindow
 
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def epoch_seconds(moment: Column, data_type: T.DataType) -> Column:
     """A time column of any supported type as epoch seconds. Values without a zone are UTC."""

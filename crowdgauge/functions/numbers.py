@@ -6,12 +6,14 @@ a cent always goes away from zero. Doubles appear only in final results.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdgauge.errors import SettingsError
-from crowdgauge.functions.dates import epoch_seconds
+from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds
 from crowdgauge.functions.text import quoted
 
 # Eighteen digits before the point and twelve after it; sums get eight more before it.
@@ -38,6 +40,17 @@ def register_read_amount(spark: SparkSession) -> None:
     )
 
 
+def null_on_error(expression: str, data_type: T.DataType) -> str:
+    """A SQL expression that gives null where it would fail: on bad text, zero or overflow.
+
+    Spark SQL has no general `try`, but `try_to_binary` catches any error of its argument.
+    """
+    if re.fullmatch(r"\w+", expression) or not isinstance(data_type, T.NumericType | T.StringType):
+        return expression
+    text = f"string(try_to_binary(string({expression}), 'utf-8'))"
+    return f"CAST({text} AS {data_type.simpleString()})"
+
+
 def as_number(expression: str, data_type: T.DataType) -> Column:
     """A SQL expression of the given type as a bigint or a decimal, null where it is neither."""
     if isinstance(data_type, T.IntegralType | T.BooleanType):
@@ -46,7 +59,7 @@ def as_number(expression: str, data_type: T.DataType) -> Column:
         return F.expr(f"try_cast(({expression}) AS {AMOUNT_TYPE})")
     if isinstance(data_type, T.StringType):
         return F.expr(_amount_sql(f"({expression})"))
-    if isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType):
+    if isinstance(data_type, TIME_TYPES):
         return epoch_seconds(F.expr(expression), data_type)
     raise SettingsError(f"{expression} is {data_type.simpleString()}, which is not a number")
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.errors import SettingsError, blame, require_columns
 from crowdgauge.functions.dates import epoch_seconds, window_sql
-from crowdgauge.functions.numbers import SUM_TYPE, as_number, register_read_amount
+from crowdgauge.functions.numbers import SUM_TYPE, as_number, null_on_error, register_read_amount
 from crowdgauge.functions.text import quoted
 from crowdgauge.operators.frames import union_all
 from crowdgauge.sources.inputs import Sources, named_table
@@ -81,11 +81,11 @@ def _measured(
     inputs = events.selectExpr(*(metric.value for metric in metrics)).schema
     columns = []
     for metric, test, field in zip(metrics, tests, inputs, strict=True):
-        counts = F.expr(test)
-        columns += [
-            F.when(counts, as_number(metric.value, field.dataType)).alias(metric.name),
-            counts.alias(metric.active_column),
-        ]
+        # Testing the key keeps the condition from being constant. Without a condition around it,
+        # Spark would evaluate what two values have in common outside of `null_on_error`.
+        counts = F.expr(f"{quoted(metric.key)} IS NOT NULL AND {test}")
+        value = as_number(null_on_error(metric.value, field.dataType), field.dataType)
+        columns += [F.when(counts, value).alias(metric.name), counts.alias(metric.active_column)]
     return filter_behavior(events, " OR ".join(dict.fromkeys(tests))).select(*keep, *columns)
 
 

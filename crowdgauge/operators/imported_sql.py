@@ -32,7 +32,7 @@ PROFILE_TABLE = "customers"
 STATEMENTS_PER_JOB = 20
 
 _TABLE = r'"audience_([0-9]+)"\."(\w+)"'
-_SELECT = rf'select\s[^()\']*?\sfrom\s+"audience_[0-9]+"\."{PROFILE_TABLE}"\s+a\b'
+_SELECT = rf'(?>select\s[^()\']*?\sfrom\s+)"audience_[0-9]+"\."{PROFILE_TABLE}"\s+a\b'
 _WHOLE_STATEMENT = rf"(?is)\A\s*{_SELECT}(?:\s+where\b(.+))?\s*\z"
 _SHARED_KEY = (
     rf"(?is)\A\s*a\.(\w+)\s+in\s*\((?=select\s+a\.\1\s+from){_SELECT}\s+where\b(.+)\)\s*\z"

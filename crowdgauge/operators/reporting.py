@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdgauge.errors import SettingsError, require_columns
-from crowdgauge.functions.dates import utc_timestamp
+from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds, utc_timestamp
 from crowdgauge.functions.text import quoted
 from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.specs import ColumnTypes, Relation
@@ -21,6 +21,8 @@ def _reporting_column(field: T.StructField, target: str | None) -> Column:
         column, data_type = F.to_json(column), T.StringType()
     if target == "timestamp":
         column = utc_timestamp(column, data_type)
+    elif target in ("double", "bigint") and isinstance(data_type, TIME_TYPES):
+        column = epoch_seconds(column, data_type).cast(target)
     elif target:
         column = column.try_cast(target)
     return column.alias(field.name)
@@ -29,7 +31,8 @@ def _reporting_column(field: T.StructField, target: str | None) -> Column:
 def cast_for_reporting(table: DataFrame, types: ColumnTypes = ColumnTypes()) -> DataFrame:
     """Give columns the types named for them, and turn nested values into JSON text.
 
-    Dates become their midnight in UTC. A value that does not fit its new type becomes null.
+    A date becomes its midnight in UTC, or as a number its epoch seconds. A value that does not fit
+    its new type becomes null.
     """
     return table.select(
         *(_reporting_column(field, types.spark_type(field.name)) for field in table.schema)

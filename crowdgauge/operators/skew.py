@@ -85,7 +85,9 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}L' for key, parts in hot.items())})")
-    parts = F.coalesce(F.try_element_at(parts_by_key, F.xxhash64(*keys)), F.lit(1))
+    # Equal keys of different types have different hashes.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    parts = F.coalesce(F.try_element_at(parts_by_key, key_hash), F.lit(1))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
     content = rows.columns if row_by_row else []
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), parts)
@@ -118,10 +120,10 @@ def balanced_join(
 def with_previous(
     frame: DataFrame, value: str, output: str, series: str, order: Sequence[str]
 ) -> DataFrame:
-    """The distinct rows, each with the non-null `value` of the one before it in its `series`.
+    """The distinct rows, each with the `value` of the one before it in its `series`.
 
-    If some series is too long for one task, the rows are cut into consecutive blocks of even size.
-    Each is ordered by itself, and its last row is handed to the block that follows.
+    Neither column may hold nulls. If some series is too long for one task, the rows are cut into
+    consecutive blocks of even size. Each is ordered by itself, and hands its last row to the next.
     """
     rows, position = frame.distinct(), [series, *order]
     if not hot_keys(frame, [series]):

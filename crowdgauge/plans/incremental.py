@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +29,16 @@ def update_kpis(
 ) -> DataFrame:
     """Store and return the KPIs of one scheduled run, as a full recomputation would give them.
 
-    The state is the table `ledger`, with one partition per run. That holds each profile's balance
+    The state is a ledger table with one partition per run, which holds each profile's balance
     at the run and, for the rows the run was first to see, the entries that fall due later. A run
     adds up the last balance, the entries due since and the rows loaded since. It reads only earlier
     partitions and replaces its own, so it can be repeated, and runs may be skipped.
 
-    The metrics must be counts or sums, and they and the schedule must stay the same for a ledger.
+    The metrics must be counts or sums. The ledger is named after a digest of the settings, so a run
+    with other settings starts a new one from all rows loaded so far.
     """
-    ledger = warehouse.dated("ledger", "run_date")
+    digest = sha256(repr((list(metrics), schedule, loaded_col)).encode()).hexdigest()
+    ledger = warehouse.dated(f"ledger_{digest[:12]}", "run_date")
     runs = ledger.dates()
     if runs and run_date < runs[-1] and run_date not in runs:
         raise SettingsError(f"{run_date} was skipped, and the ledger has moved on to {runs[-1]}")

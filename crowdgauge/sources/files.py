@@ -25,6 +25,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def first_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of some file in the folder, the same each time; None if there is none."""
+    system, location = _open(spark, folder)
+    listing = system.listFiles(location, False) if system.exists(location) else None
+    return listing.next().getPath().getName() if listing and listing.hasNext() else None
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, location = _open(spark, pattern)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -28,10 +29,10 @@ def _swap_partitions(rows: DataFrame, path: str, column: str) -> None:
 def _swap_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
     """Replace the one partition to which all of `rows` belong, even if there are no rows."""
     folder = f"{path}/{column}={value}"
-    before = files.glob(rows.sparkSession, f"{folder}/*.parquet")
+    before = files.first_file(rows.sparkSession, folder)
     _swap_partitions(rows.withColumn(column, F.lit(value)), path, column)
-    if files.glob(rows.sparkSession, f"{folder}/*.parquet") == before:
-        # Without rows there was nothing for Spark to exchange.
+    if files.first_file(rows.sparkSession, folder) == before:
+        # Every write gives its files new names, so there were no rows for Spark to exchange.
         rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
 
 
@@ -120,6 +121,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, prefix: str = "audience") -> None:
         if not location:
             raise SettingsError("an output location is needed")
+        if re.search(r"[*?\[\]{}\\]", str(location)):
+            raise SettingsError(f"Spark would read the output location {location} as a pattern")
         require_identifier(prefix, "table prefix")
         self.spark = spark
         self.location = str(location).rstrip("/")

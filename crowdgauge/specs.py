@@ -26,8 +26,8 @@ class Metric:
         name: Stem of the three KPI columns.
         source: Name of the behaviour table.
         agg: Any one-argument Spark aggregate, or `count_distinct`.
-        value: Spark SQL expression. Text is read as an amount, and is null if unreadable;
-            `read_amount(text)` does the same inside a longer expression.
+        value: Spark SQL expression; null for a row on which it fails. Text is read as an amount,
+            which `read_amount(text)` also does inside a longer expression.
         where: Spark SQL predicate. A profile with a row that passes it is *active*.
         key: The identity key on which the source is matched to members.
         time_col: Epoch seconds, a timestamp or a date.

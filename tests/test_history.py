@@ -102,6 +102,8 @@ def test_reporting_types(spark):
     with spark_settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
         typed = cast_for_reporting(source, types)
         assert_rows(typed, [(midnight, midnight, midnight, '["a"]', str(2**40), None)])
+        days = table("day date", (midnight.date(),))
+        assert_rows(cast_for_reporting(days, ColumnTypes(bigint=["day"])), [(to_epoch(midnight),)])
 
 
 @pytest.fixture

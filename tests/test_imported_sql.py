@@ -80,6 +80,7 @@ def test_statements_that_cannot_run_are_rejected_with_a_reason(spark, awkward_di
         f'{SELECT} where a."shoe_size" >= 40': "not_runnable",
         f"{SELECT} where (": "not_runnable",
         f"{SELECT} where": "not_runnable",
+        f'{SELECT} except {SELECT} where a."age" < 9': "not_runnable",
         'drop table "audience_1"."customers"': "not_runnable",
         None: "no_sql",
     }

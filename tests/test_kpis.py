@@ -13,6 +13,7 @@ from crowdgauge.plans.metrics import store_metric_tables
 from crowdgauge.presets import DEFAULT_METRICS, kpi_email_opens, kpi_orders_count, kpi_spend
 from crowdgauge.queries.catalog import tracked_segments
 from crowdgauge.queries.defaults import WINDOW
+from crowdgauge.sources.files import materialize
 from crowdgauge.windows import ALL_TIME, to_epoch
 from tests.support import assert_rows, member_list, physical_plan, rows_of, spark_settings, table
 
@@ -109,6 +110,21 @@ def test_any_aggregate_can_be_a_metric(agg, total):
     assert_rows(kpis, [("P", 1, 1, total, total)])
 
 
+@pytest.mark.parametrize("window", [ALL_TIME, TimeWindow(0, 1)])
+def test_a_value_that_fails_on_a_row_is_null_there(window):
+    rows = [("a", 0, "6", 2), ("a", 0, "n/a", 1), ("a", 0, "1", 0), ("a", 0, None, 2**31 - 1)]
+    purchases = materialize(table(f"{PURCHASES}, quantity int", *rows))
+    totals = {
+        "double(order_value) / quantity": 3.0,
+        "double(order_value) / quantity + 1": 4.0,
+        "2 * quantity": 6.0,
+        "read_amount(order_value) - 2 * quantity": 3.0,
+    }
+    metrics = [Metric(f"m{n}", "purchases", "sum", value) for n, value in enumerate(totals)]
+    kpis = segment_metrics(member_list({1: "a"}), {"purchases": purchases}, metrics, window)
+    assert rows_of(kpis, *(f"{m.name}_total" for m in metrics)) == [tuple(totals.values())]
+
+
 def test_metrics_computed_together_equal_those_computed_alone(small):
     metrics = [*DEFAULT_METRICS, replace(kpi_spend(), name="by_record", key="alt_id")]
     members = small["memberships"]

@@ -64,6 +64,15 @@ def test_incremental_runs_need_only_new_rows_and_can_be_skipped_or_repeated(smal
         update_kpis(warehouse, members, small, metrics, date(2025, 3, 5), schedule)
 
 
+def test_other_settings_start_another_ledger(small, warehouse):
+    members, day, schedule = small["memberships"], date(2025, 3, 2), Schedule("-6M")
+    update_kpis(warehouse, members, small, [kpi_spend()], date(2025, 3, 1), Schedule("-2w"))
+    found = update_kpis(warehouse, members, small, [kpi_spend()], day, schedule)
+    loaded = filter_time_range(small["purchases"], "loaded_at", None, schedule.instant(day))
+    expected = segment_metrics(members, {"purchases": loaded}, [kpi_spend()], schedule.window(day))
+    assert rows_of(found, *expected.columns) == rows_of(expected.dropna(subset="spend_uniques"))
+
+
 def test_only_counts_and_sums_can_be_kept_incrementally(small, warehouse):
     with pytest.raises(SettingsError, match="no count or sum"):
         update_kpis(warehouse, small["memberships"], small, [LONGEST_VIEW], date(2025, 3, 1))

@@ -33,6 +33,12 @@ def test_salting_does_not_change_a_join(at_scale, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_salting_matches_keys_of_different_integer_types(at_scale):
+    rows = table("key int", *[(1,)] * 40).repartition(8)
+    lookup = table("key bigint", (1,), (2**40,))
+    assert balanced_join(rows, lookup, ["key"]).count() == 40
+
+
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     rows = spark.range(0, 90_000, 1, 30).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(90_000).toDF("key")
