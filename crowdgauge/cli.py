@@ -10,14 +10,19 @@ from datetime import date
 
 from crowdgauge.config import RunSettings, load_settings
 from crowdgauge.errors import SettingsError, blame
-from crowdgauge.plans.daily import backfill_snapshots, check_settings, run_snapshot
+from crowdgauge.plans.daily import check_settings, run_snapshot
+from crowdgauge.plans.follow_up import backfill_snapshots, update_running_kpis, update_window_kpis
 from crowdgauge.queries import available_queries
 from crowdgauge.session import build_session
 from crowdgauge.sources.inputs import Inputs
+from crowdgauge.streaming.window_kpis import Windowing
+from crowdgauge.windows import DAY, Schedule
 
 
-def _open(args: argparse.Namespace) -> tuple[Inputs, RunSettings]:
+def _open(args: argparse.Namespace, metrics: Sequence[str] = ()) -> tuple[Inputs, RunSettings]:
     settings = load_settings(args.settings)
+    if metrics:
+        settings = settings.only_metrics(metrics)
     return Inputs(build_session(conf=dict(args.conf)), settings.data, settings.inputs), settings
 
 
@@ -37,6 +42,17 @@ def _backfill(args: argparse.Namespace) -> None:
     print(f"The history has {stored.count()} rows from {args.first} through {args.last}.")
 
 
+def _update(args: argparse.Namespace) -> None:
+    stored = update_running_kpis(*_open(args, args.metrics), args.date, args.hour)
+    print(f"Stored the running KPIs of {stored.count()} segments.")
+
+
+def _stream(args: argparse.Namespace) -> None:
+    windowing = Windowing(args.days * DAY, (args.slide or args.days) * DAY, args.delay * 3600)
+    stored = update_window_kpis(*_open(args, args.metrics), windowing, args.table, args.batch_files)
+    print(f"{args.table} has {stored.count()} rows.")
+
+
 def _query(args: argparse.Namespace) -> None:
     query = available_queries().get(args.name)
     if query is None:
@@ -69,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--settings", required=True, help="a YAML or JSON settings file")
     run = argparse.ArgumentParser(add_help=False, parents=[job])
     run.add_argument("--as-of", required=True, help="time of the run, such as 2025-04-01T07:00")
+    scheduled = argparse.ArgumentParser(add_help=False, parents=[job])
+    scheduled.add_argument("--hour", type=int, default=Schedule.hour, help="UTC hour of the runs")
+    subset = argparse.ArgumentParser(add_help=False)
+    subset.add_argument("--metrics", nargs="+", default=(), help="only these of the metrics")
 
     parser = argparse.ArgumentParser("crowdgauge", description="Audience KPIs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -79,13 +99,26 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", parents=[run], help="test settings without running")
     check.set_defaults(action=_check)
 
-    backfill = commands.add_parser("backfill", parents=[job], help="add past dates to the history")
+    backfill = commands.add_parser("backfill", parents=[scheduled], help="compute past snapshots")
     backfill.add_argument("--first", required=True, type=date.fromisoformat)
     backfill.add_argument("--last", required=True, type=date.fromisoformat)
-    backfill.add_argument("--hour", type=int, default=7, help="UTC hour of the runs (default 7)")
     backfill.add_argument("--only-missing", action="store_true", help="keep the stored dates")
     backfill.set_defaults(action=_backfill)
 
+    update = commands.add_parser(
+        "update", parents=[scheduled, subset], help="advance counts and sums from new rows"
+    )
+    update.add_argument("--date", required=True, type=date.fromisoformat)
+    update.set_defaults(action=_update)
+
+    stream = commands.add_parser("stream", parents=[job, subset], help="update window KPIs")
+    stream.add_argument("--table", required=True, help="one name per choice of metrics and windows")
+    stream.add_argument("--days", type=int, default=1, help="length of a window")
+    stream.add_argument("--slide", type=int, help="days between windows; by default their length")
+    stream.add_argument("--delay", type=int, default=72, help="hours by which a row may be late")
+    stream.add_argument("--batch-files", type=int, help="most files to take in one batch")
+    stream.set_defaults(action=_stream)
+
     query = commands.add_parser("query", parents=[spark], help="run a ready-made query")
     query.add_argument("name")
     query.add_argument("--data", required=True, help="folder of the input tables")

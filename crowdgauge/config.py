@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import MISSING, dataclass, field, fields
+from dataclasses import MISSING, dataclass, field, fields, replace
 from pathlib import Path
 from typing import Any
 
@@ -23,7 +23,7 @@ from crowdgauge.specs import (
     require_distinct_names,
     require_identifier,
 )
-from crowdgauge.windows import ALL_TIME, Lookback, Moment, TimeWindow, to_epoch
+from crowdgauge.windows import ALL_TIME, Lookback, Moment, Schedule, TimeWindow, to_epoch
 
 # What a settings file must give for a field of each declared type.
 _FILE_TYPES = {
@@ -66,6 +66,12 @@ class WindowSetting:
             return TimeWindow.lookback(self.lookback, self.anchor or as_of, self.align)
         return TimeWindow.between(self.start, self.end) if self.kind == "range" else ALL_TIME
 
+    def schedule(self, hour: int) -> Schedule:
+        """Daily runs at `hour` with this window."""
+        if self.kind != "lookback" or self.anchor or self.align:
+            raise SettingsError("this job needs a plain lookback from the time of each run")
+        return Schedule(self.lookback, hour)
+
 
 @dataclass(frozen=True)
 class ReportingModel:
@@ -125,6 +131,14 @@ class RunSettings:
             require_identifier(key, "identity key")
         require_distinct_names(self.metrics)
 
+    def only_metrics(self, names: Sequence[str]) -> RunSettings:
+        """The same settings with just the named metrics."""
+        known = {metric.name: metric for metric in self.metrics}
+        unknown = [name for name in names if name not in known]
+        if unknown:
+            raise SettingsError(f"no metric {', '.join(unknown)}; there are {', '.join(known)}")
+        return replace(self, metrics=[known[name] for name in names])
+
 
 def _build(kind: type, values: Any, **convert: Any) -> Any:
     """A settings dataclass from a mapping, with `convert` applied to the nested entries."""

@@ -31,8 +31,8 @@ def _swap_partition(rows: DataFrame, path: str, column: str, value: object) -> N
     folder = f"{path}/{column}={value}"
     before = files.first_file(rows.sparkSession, folder)
     _swap_partitions(rows.withColumn(column, F.lit(value)), path, column)
-    if files.first_file(rows.sparkSession, folder) == before:
-        # Every write gives its files new names, so there were no rows for Spark to exchange.
+    # Without rows Spark exchanges nothing. Looking at the files first spares evaluating them again.
+    if files.first_file(rows.sparkSession, folder) == before and rows.isEmpty():
         rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
 
 

@@ -25,7 +25,8 @@ class Metric:
     Attributes:
         name: Stem of the three KPI columns.
         source: Name of the behaviour table.
-        agg: Any one-argument Spark aggregate, or `count_distinct`.
+        agg: Any one-argument Spark aggregate, or `count_distinct`. It always works on numbers,
+            so count distinct texts by their `xxhash64`.
         value: Spark SQL expression; null for a row on which it fails. Text is read as an amount,
             which `read_amount(text)` also does inside a longer expression.
         where: Spark SQL predicate. A profile with a row that passes it is *active*.

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crowdgauge.errors import blame
 from crowdgauge.sources.tables import Warehouse
 
 
@@ -17,7 +18,8 @@ def run_available(
     try:
         for name, writer in writers.items():
             writer = writer.option("checkpointLocation", warehouse.path(f"{name}_checkpoint"))
-            queries.append(writer.trigger(availableNow=True).start())
+            with blame(f"stream {name}"):
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

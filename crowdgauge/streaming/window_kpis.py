@@ -68,6 +68,12 @@ class Windowing:
         )
 
 
+def window_table(warehouse: Warehouse, name: str) -> UpsertTable:
+    """The table that `stream_segment_kpis` keeps under `name`."""
+    key = ["window_start", *SEGMENT, "metric"]
+    return UpsertTable(warehouse.spark, warehouse.path(name), RESULTS, key)
+
+
 def _dropped_rows(queries: Sequence[StreamingQuery]) -> int:
     return sum(
         operator.numRowsDroppedByWatermark
@@ -91,6 +97,7 @@ def stream_segment_kpis(
     Each batch stores the values that changed and adds the windows they lie in up again, so open
     windows are in the table too. Rows that are not on time go to `<name>_set_aside`.
     """
+    warehouse.require_unreserved([name])
     spark, key, time_col = warehouse.spark, metrics[0].key, metrics[0].time_col
     per_profile = (
         profile_metric(windowing.assign(events, time_col), metrics, by=["window"])
@@ -100,8 +107,7 @@ def stream_segment_kpis(
     profiles = UpsertTable(
         spark, warehouse.path(f"{name}_profiles"), per_profile.schema.toDDL(), ["start", key]
     )
-    result_key = ["window_start", *SEGMENT, "metric"]
-    results = UpsertTable(spark, warehouse.path(name), RESULTS, result_key)
+    results = window_table(warehouse, name)
 
     def publish(changed: DataFrame, batch: int) -> None:
         earliest = profiles.upsert(changed, batch).select(F.min("start")).first()[0]

@@ -29,8 +29,9 @@ from crowdgauge.queries import kpis, members
 from crowdgauge.queries.defaults import AS_OF, WINDOW
 from crowdgauge.sources.files import Scratch, exists
 from crowdgauge.sources.schemas import API_RESPONSES, STREAM_SCHEMAS
+from crowdgauge.streaming.window_kpis import window_table
 from crowdgauge.windows import DAY
-from tests.support import PROFILES, rows_of, table
+from tests.support import PROFILES, assert_matches_sql, rows_of, table
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "daily.yml"
 
@@ -157,6 +158,17 @@ def test_the_example_settings_run_from_the_command_line(
     assert small["default.audience_history"].count() == 3 * len(stored)
     assert rows_of(warehouse.history.read([date(2025, 4, 1)]), *columns) == stored
 
+    assert main(["update", *job, "--date", "2025-04-01", "--metrics", "margin", "pageviews"]) == 0
+    assert not warehouse.dated("running_kpis").read().dropna(subset="margin_total").isEmpty()
+
+    stream = ["stream", *job, "--table", "weekly", "--days", "28", "--slide", "7"]
+    assert main(stream) == main([*stream, "--metrics", "sales"]) == 2
+    assert main([*stream, "--metrics", "spend"]) == 0
+    (tmp_path / "purchases.parquet").symlink_to(f"{small_dir}/purchases.parquet")
+    (tmp_path / "memberships.parquet").symlink_to(warehouse.table("membership").current)
+    weekly = window_table(warehouse, "weekly").read().drop("metric")
+    assert_matches_sql(weekly, "stream_sliding_kpis", tmp_path)
+
 
 def test_queries_are_listed_and_run_from_the_command_line(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
