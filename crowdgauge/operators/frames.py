@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in `repartition` stops adaptive execution from merging partitions that are small in
+    bytes but about to fan out.
+    """
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name; a column that one frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -49,7 +58,7 @@ def fill_calendar(sparse: DataFrame, groups: DataFrame, column: str, dates: Colu
     own_dates = F.when(F.col(column).isNull(), dates).otherwise(F.array(column))
     return (
         union_all([sparse, groups])
-        .repartition(*keys)
+        .repartition(shuffle_partitions(sparse), *keys)
         .withColumn(column, F.explode(own_dates))
         .groupBy(*keys, column)
         .agg({name: "sum" for name in figures})

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdgauge.operators.frames import first_per_key
+from crowdgauge.operators.frames import first_per_key, shuffle_partitions
 from crowdgauge.sources.files import materialize
 
 # The session setting for how many joined rows of one key a task should produce.
@@ -37,10 +37,6 @@ def is_small(frame: DataFrame, factor: int = 1) -> bool:
     return int(str(size)) * factor <= limit
 
 
-def _partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
     """For each key with too many rows for one task, by its hash, the number of parts it needs.
 
@@ -52,7 +48,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[in
     sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
     top, total = frame.select(F.xxhash64(*keys).alias("key")).selectExpr(sketch, "count(*)").first()
     rows_per_task = int(frame.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-    part = max(1, rows_per_task // fan_out, total // (_PARTS_PER_TASK * _partitions(frame)))
+    part = max(1, rows_per_task // fan_out, total // (_PARTS_PER_TASK * shuffle_partitions(frame)))
     return {key: math.ceil(rows / part) for key, rows in top if rows > part}
 
 
@@ -63,7 +59,7 @@ def spread(rows: DataFrame, keys: Sequence[str], origin: DataFrame, fan_out: int
     come from, has a key too hot for that, copies are merged and the rest is dealt out row by row.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores if is_small(origin) else _partitions(rows)
+    tasks = cores if is_small(origin) else shuffle_partitions(rows)
     if hot_keys(origin, keys, fan_out):
         return rows.distinct().repartition(tasks)
     return rows.repartition(tasks, *keys)
@@ -129,7 +125,7 @@ def with_previous(
     if not hot_keys(frame, [series]):
         whole = Window.partitionBy(series).orderBy(*order)
         return rows.withColumn(output, F.lag(value).over(whole))
-    ranges = rows.repartitionByRange(_PARTS_PER_TASK * _partitions(rows), *position)
+    ranges = rows.repartitionByRange(_PARTS_PER_TASK * shuffle_partitions(rows), *position)
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
     # One row per block, however many rows there are.
     handed_on = first_per_key(blocks, ["_block"], [F.desc(name) for name in position]).selectExpr(
