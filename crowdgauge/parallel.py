@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, in order. All have ended before the first failure is raised."""
     in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(in_same_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
     return [action.result() for action in running]

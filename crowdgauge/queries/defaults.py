@@ -24,5 +24,5 @@ OPEN_RANGE = TimeWindow.between("2020-11-01", "2222-02-02")
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty output folder in the cluster's shared space."""
-    return Warehouse(spark, Scratch(spark).path)
+    """An empty output folder in the cluster's shared space, which goes with the application."""
+    return Warehouse(spark, Scratch(spark).discard_at_exit().path)

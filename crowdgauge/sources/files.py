@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,33 +52,60 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder under the shared one that belongs to this run alone."""
+    """A new folder under the shared one that belongs to this run alone.
+
+    As a context manager it owns every table that `materialize` stores inside the block, and
+    removes them all when the block ends, whether or not it succeeded.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._path = f"{shared_folder(spark)}/crowdgauge-{uuid.uuid4().hex}"
+        self._outer = _OPEN_SCRATCH.get()
+
+    def __enter__(self) -> Scratch:
+        _OPEN_SCRATCH.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _OPEN_SCRATCH.set(self._outer)
+        self.discard()
 
     @property
     def path(self) -> str:
         return self._path
 
+    def hand_out(self, frame: DataFrame) -> DataFrame:
+        """Store `frame` outside this folder, so that it can be read after the block has ended."""
+        return _store(frame, self._outer)
+
     def discard(self) -> None:
         """Remove the folder and what this run wrote into it."""
         system, location = _open(self._spark, self._path)
         system.delete(location, True)
 
-    def discard_at_exit(self) -> None:
-        """Have the folder, once it exists, removed when the application ends."""
+    def discard_at_exit(self) -> Scratch:
+        """Create the folder, and have it removed when the application ends."""
         system, location = _open(self._spark, self._path)
+        system.mkdirs(location)
         system.deleteOnExit(location)
+        return self
+
+
+_OPEN_SCRATCH: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
+
+
+def _store(frame: DataFrame, owner: Scratch | None) -> DataFrame:
+    owner = owner or Scratch(frame.sparkSession).discard_at_exit()
+    path = f"{owner.path}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a Parquet table tells the planner its true size, and can be read by column.
+    It lasts until the enclosing `Scratch` block ends, or without one until the application does.
     """
-    scratch = Scratch(frame.sparkSession)
-    frame.write.parquet(scratch.path)
-    scratch.discard_at_exit()
-    return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path)
+    return _store(frame, _OPEN_SCRATCH.get())

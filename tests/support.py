@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from crowdgauge.operators.skew import ROWS_PER_TASK
 from crowdgauge.queries.plain_sql import plain_sql
+from crowdgauge.session import spark_settings
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK: 5}
 
@@ -116,19 +117,3 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str | Path) -> Non
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types))
         assert_rows(frame, expected.fetchall())
-
-
-@contextmanager
-def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
