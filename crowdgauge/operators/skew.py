@@ -7,10 +7,12 @@ row fans out to. These helpers cover the rest. They decide where rows go, never
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.operators.frames import first_per_key, shuffle_partitions
@@ -20,36 +22,55 @@ from crowdgauge.sources.files import materialize
 ROWS_PER_TASK = "spark.crowdgauge.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
-# At most this many keys can each hold a hundredth of the rows.
-_MAX_HOT_KEYS = 100
-
 # Parts land on tasks by hash, so they are made smaller than a task to even out.
 _PARTS_PER_TASK = 4
 
 # Rows that share a key compress well, so a small file can hold more of them than it seems to.
 _COMPRESSION_MARGIN = 8
 
+# Plan steps that can make any number of rows, while Spark's size estimate assumes they make none.
+_UNSIZED_STEP = re.compile(r"^[ :+-]*(Generate|\w*Map\w+|\w*UDTF)\b", re.MULTILINE)
 
-def is_small(frame: DataFrame, factor: int = 1) -> bool:
-    """Whether `factor` times the frame, by the size of its files, is within the broadcast limit."""
+
+def _seems_small(frame: DataFrame, factor: int = 1) -> bool:
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(size)) * factor <= limit
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
+def is_small(frame: DataFrame, factor: int = 1) -> bool:
+    """Whether the size of its files proves `factor` times the frame within the broadcast limit."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return _seems_small(frame, factor) and not _UNSIZED_STEP.search(plan.toString())
+
+
+def hot_keys(
+    frame: DataFrame, keys: Sequence[str], fan_out: int = 1, weight: str | None = None
+) -> dict[int, int]:
     """For each key with too many rows for one task, by its hash, the number of parts it needs.
 
-    A part is a fraction of an average task, unless that is too little to bother with. This
-    takes one pass over the key columns with a sketch of fixed size, and none for a small frame.
+    A part is a fraction of an average task, unless that is too little to bother with. So there
+    are at most a few hot keys per shuffle partition, however many rows there are, and a grouped
+    count finds them all. A row counts as often as its column `weight` says, if one is named.
     """
-    if is_small(frame, max(fan_out, _COMPRESSION_MARGIN)):
+    if weight is None and is_small(frame, max(fan_out, _COMPRESSION_MARGIN)):
         return {}
-    sketch = f"approx_top_k(key, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
-    top, total = frame.select(F.xxhash64(*keys).alias("key")).selectExpr(sketch, "count(*)").first()
     rows_per_task = int(frame.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-    part = max(1, rows_per_task // fan_out, total // (_PARTS_PER_TASK * shuffle_partitions(frame)))
-    return {key: math.ceil(rows / part) for key, rows in top if rows > part}
+    least, parts = max(1, rows_per_task // fan_out), _PARTS_PER_TASK * shuffle_partitions(frame)
+    size = (F.sum(weight) if weight else F.count("*")).alias("rows")
+    counts = frame.groupBy(F.xxhash64(*keys)).agg(size).where(F.col("rows") > least)
+    largest = counts.orderBy(F.desc("rows")).take(parts)
+    part = max(least, frame.agg(size).first()[0] // parts) if largest else least
+    return {key: math.ceil(rows / part) for key, rows in largest if rows > part}
+
+
+def with_parts(frame: DataFrame, key_hash: Column, hot: dict[int, int]) -> DataFrame:
+    """Add `_parts`: what `hot_keys` gave for the row's key, or else 1."""
+    pairs = F.from_json(F.lit(json.dumps(list(hot.items()))), "array<array<bigint>>")
+    table = frame.sparkSession.range(1).select(F.explode(pairs).alias("pair"))
+    table = table.selectExpr("pair[0] AS _hot_key", "pair[1] AS _parts")
+    joined = frame.join(F.broadcast(table), key_hash == F.col("_hot_key"), "left")
+    return joined.drop("_hot_key").fillna(1, ["_parts"])
 
 
 def spread(rows: DataFrame, keys: Sequence[str], origin: DataFrame, fan_out: int) -> DataFrame:
@@ -80,17 +101,16 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    parts_by_key = F.expr(f"map({', '.join(f'{key}L, {parts}L' for key, parts in hot.items())})")
     # Equal keys of different types have different hashes.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    parts = F.coalesce(F.try_element_at(parts_by_key, key_hash), F.lit(1))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
     content = rows.columns if row_by_row else []
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), parts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_parts")
+    every_salt = F.expr("explode(sequence(0, _parts - 1))")
+    salted = with_parts(rows, key_hash, hot).withColumn("_salt", one_salt).drop("_parts")
+    copies = with_parts(lookup, key_hash, hot).withColumn("_salt", every_salt).drop("_parts")
     # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
-    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def balanced_join(
@@ -103,13 +123,16 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no key of `rows` can overload.
 
-    A small `lookup` is broadcast; otherwise the hot keys of `rows` are salted. `fan_out` is the
-    number of matches to expect for a row of a busy key; the larger it is, the sooner a key counts
-    as hot. With `distinct`, repeated rows are joined once.
+    Spark broadcasts a small `lookup` by itself; otherwise the hot keys of `rows` are salted.
+    `fan_out` is the number of matches to expect for a row of a busy key; the larger it is, the
+    sooner a key counts as hot. With `distinct`, repeated rows are joined once.
     """
     left = rows.distinct() if distinct else rows
+    if _seems_small(lookup) and not is_small(lookup):
+        # Spark would broadcast it on a guess. Once stored, it has a measured size.
+        lookup = materialize(lookup)
     if is_small(lookup):
-        return left.join(F.broadcast(lookup), list(keys), how)
+        return left.join(lookup, list(keys), how)
     return salted_join(left, lookup, keys, hot_keys(rows, keys, fan_out), how, fan_out > 1)
 
 

@@ -11,7 +11,7 @@ from crowdgauge.operators.campaigns import attribute_purchases
 from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.identity import link_identities, linked_identity_counts
 from crowdgauge.operators.overlap import TILE, duplicate_segment_groups, segment_overlap
-from crowdgauge.operators.skew import ROWS_PER_TASK, balanced_join, with_previous
+from crowdgauge.operators.skew import ROWS_PER_TASK, balanced_join, hot_keys, with_previous
 from crowdgauge.windows import ALL_TIME
 from tests.support import (
     AT_SCALE,
@@ -62,6 +62,19 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
             assert ("Broadcast" in physical_plan(joined)) == expected
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(40_000).selectExpr("IF(id < 30000, id % 300, id) AS key")
+    with spark_settings(spark, {**AT_SCALE, "spark.sql.shuffle.partitions": 250}):
+        assert list(hot_keys(rows, ["key"]).values()) == [3] * 300
+
+
+def test_an_exploded_lookup_is_measured_before_it_is_broadcast(spark):
+    rows = spark.range(10**6).toDF("key")
+    lookup = spark.range(1).selectExpr("explode(sequence(id, 50000)) AS key")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        assert "Broadcast" not in physical_plan(balanced_join(rows, lookup, ["key"]))
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle():
     nodes = Random(1).sample(range(10_000), 900)
     chain, star, cycle = nodes[:300], nodes[300:897], nodes[897:]
