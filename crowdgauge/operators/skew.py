@@ -93,14 +93,16 @@ def salted_join(
     hot: dict[int, int],
     how: str = "inner",
     row_by_row: bool = True,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join with the rows of the `hot_keys` cut into parts, each with a copy of their lookup rows.
 
     Without a hot key this is a plain join, which keeps the partitioning of both sides useful.
     Unless `row_by_row`, parts follow the input partitions, so no column is read just for the salt.
+    `strategy` is a hint that asks for one of Spark's shuffle joins.
     """
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint(strategy) if strategy else lookup, list(keys), how)
     # Equal keys of different types have different hashes.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
@@ -110,7 +112,7 @@ def salted_join(
     salted = with_parts(rows, key_hash, hot).withColumn("_salt", one_salt).drop("_parts")
     copies = with_parts(lookup, key_hash, hot).withColumn("_salt", every_salt).drop("_parts")
     # Broadcasting `rows` instead would leave all copies of a key in the task that made them.
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint(strategy or "merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def balanced_join(
