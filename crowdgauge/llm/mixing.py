@@ -43,14 +43,13 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     Sources reach their caps in the order of size by weight. Supposing that all before one of them
     have done so gives a level that is never too high, and is right for the first uncapped one.
     """
-    order = Window.orderBy(F.expr("try_divide(source_size, weight)").asc_nulls_last(), "source_key")
-    size = F.sum("source_size")
-    budget = share * size.over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    capped = max_epochs * (size.over(order) - F.col("source_size"))
-    reverse = Window.orderBy(
-        F.expr("try_divide(source_size, weight)").desc_nulls_first(), F.desc("source_key")
-    )
-    levels = sources.withColumn("level", F.try_divide(budget - capped, F.sum("weight").over(reverse)))
+    ranked = sources.withColumn("fullness", F.expr("try_divide(source_size, weight)"))
+    so_far = Window.orderBy(F.asc_nulls_last("fullness"), "source_key")
+    from_here = Window.orderBy(F.desc_nulls_first("fullness"), F.desc("source_key"))
+    budget = share * F.sum("source_size").over(Window.partitionBy())
+    capped = max_epochs * (F.sum("source_size").over(so_far) - F.col("source_size"))
+    level = F.try_divide(budget - capped, F.sum("weight").over(from_here))
+    levels = ranked.withColumn("level", level)
     wanted = F.col("weight") * F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
     target = F.least(wanted, F.col("source_size") * float(max_epochs))
     return levels.select("source_key", "source_size", target.alias("target"))
@@ -76,7 +75,8 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         boundary = materialize(boundary)
         threshold = "IF(2 * wanted >= size, most + 1, most) AS threshold"
         found.append(boundary.where("least = most").selectExpr("source_key", threshold))
-        searching = boundary.where("least < most").selectExpr("source_key", "bucket prefix", "wanted")
+        unsettled = boundary.where("least < most")
+        searching = unsettled.selectExpr("source_key", "bucket AS prefix", "wanted")
         if searching.isEmpty():
             break
         rows = rows.drop("wanted")
@@ -100,7 +100,7 @@ class Mix:
         return balanced_join(rows, self.sources, ["source_key"]).withColumn("copies", copies)
 
     def report(self, id_col: str = "doc_id") -> DataFrame:
-        """Per input row: id, `size`, `source_size`, `target`, size `taken`, `copies` and `source`."""
+        """Per input row: id, `size`, `source_size`, `target`, size `taken`, `copies`, `source`."""
         return self._with_copies(self._sized).select(
             F.col("id").alias(id_col),
             *("size", "source_size", "target"),

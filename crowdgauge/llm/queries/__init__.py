@@ -8,15 +8,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.errors import SettingsError
+from crowdgauge.llm.decontamination import flag_contaminated
+from crowdgauge.llm.html.extraction import main_text
 from crowdgauge.llm.jaccard_join import near_duplicate_groups
 from crowdgauge.llm.line_dedup import dedup_lines
 from crowdgauge.llm.mixing import Mix, cycle_weights, plan_mix
 from crowdgauge.llm.repeats import remove_repeats
 from crowdgauge.llm.token_files import read_tokens, write_tokens
+from crowdgauge.llm.toxicity import ToxicityModel, train_from_labels
+from crowdgauge.llm.vector_dedup import near_duplicate_vectors
 from crowdgauge.sources.files import Scratch
 from crowdgauge.sources.inputs import Inputs
 
@@ -30,6 +34,16 @@ def plain_sql(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _held_out() -> Column:
+    """The fifth of the documents whose labels are kept for measuring a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(tables: Inputs) -> ToxicityModel:
+    """A model learnt from the `documents` and those of their `labels` that are not held out."""
+    return train_from_labels(tables["documents"], tables["labels"].where(~_held_out()))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus by `SOURCE_WEIGHTS`, with no document more than twice."""
     return plan_mix(docs, cycle_weights(docs, SOURCE_WEIGHTS), share=1.5, max_epochs=2)
@@ -53,11 +67,36 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_tokens(Inputs(spark, data_dir)["documents"])
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies within its label, at a cosine of 0.93."""
+    return near_duplicate_vectors(Inputs(spark, data_dir)["embeddings"], threshold=0.93)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether and where it quotes the benchmark."""
+    tables = Inputs(spark, data_dir)
+    return flag_contaminated(tables["documents"], tables["benchmark"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = Inputs(spark, data_dir)["pages"].select("page_id", "url", main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, Jaccard similarity 0.8 or more."""
     return near_duplicate_groups(Inputs(spark, data_dir)["documents"], width=5, percent=80)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the model."""
+    tables = Inputs(spark, data_dir)
+    score = toxicity_model(tables).score().alias("score")
+    scores = tables["documents"].select("doc_id", _held_out().alias("held_out"), score)
+    return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, and its source's target."""
     return training_mix(Inputs(spark, data_dir)["documents"]).report()

@@ -175,7 +175,8 @@ def _shared_cores(texts: DataFrame, min_bytes: int) -> DataFrame:
     for doublings in count():
         covered = 1 << doublings
         core = f"rank * 64 + {doublings} AS core"
-        finished.append(ranks.where(f"core_phrases <= {covered}").selectExpr("node", "anchor", core))
+        complete = ranks.where(f"core_phrases <= {covered}")
+        finished.append(complete.selectExpr("node", "anchor", core))
         growing = ranks.where(f"core_phrases > {covered}")
         if growing.isEmpty():
             return union_all(finished)
@@ -250,7 +251,7 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _repeated_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per `node`, runs from `first` to `last` of the positions at which a repeated window starts."""
+    """Per `node`, runs from `first` to `last` of the places where a repeated window starts."""
     cores = F.expr("collect_list(struct(anchor, core)) AS cores")
     listed = texts.join(_shared_cores(texts, min_bytes).groupBy("node").agg(cores), "node")
     schema = "core long, node long, start int, n_windows int, before int, flanks binary"
@@ -288,7 +289,7 @@ def _spans_by_text(docs: DataFrame, min_bytes: int, id_col: str, text_col: str)
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = unpack(texts)
     row = owners(spans.value_lengths().to_numpy())
-    start, stop = (offsets[row] + spans.flatten().field(end).to_numpy() for end in ("start", "stop"))
+    start, stop = (offsets[row] + bound.to_numpy() for bound in spans.flatten().flatten())
     pieces = [data[lower:upper] for lower, upper in zip([0, *stop], [*start, len(data)])]
     removed = np.bincount(row, stop - start, len(texts)).astype(np.int64)
     return pack(np.concatenate(pieces), offsets - offsets_of(removed))

@@ -66,7 +66,8 @@ def test_the_threshold_chains_case_and_white_space():
     rows = list(enumerate([*texts, "É a", "é a", "a b a b a b a b", "b a b a b a"]))
     found = near_duplicate_groups(documents(rows))
     assert_rows(found, brute_force(rows))
-    assert [group for _, _, group in sorted(rows_of(found))] == [0, 0, 2, 3, 0, 5, 5, 7, 8, 9, 10, 10]
+    groups = [group for _, _, group in sorted(rows_of(found))]
+    assert groups == [0, 0, 2, 3, 0, 5, 5, 7, 8, 9, 10, 10]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 60)])
