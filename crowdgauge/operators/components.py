@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,17 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame] = _choose_representatives
+) -> DataFrame:
     """A `label` for each `node` of the edges (`a`, `b`), equal for exactly the connected nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each pass merges every
     node into the one with the lowest hash in its neighbourhood. That shrinks even a long chain by
     a constant factor, so the number of passes is logarithmic and all of them together cost a small
     multiple of the first. No step gathers a component or the neighbours of a node in one task.
+
+    `choose` makes a pass's labels. It may give a node any label from its component.
     """
     passes = []
     while True:
@@ -37,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             break
-        labels = materialize(_choose_representatives(edges, seed=len(passes)))
+        labels = materialize(choose(edges, len(passes)))
         passes.append(labels)
         edges = _relabel(_relabel(edges, "a", labels), "b", labels)
 
