@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from crowdgauge.errors import SettingsError
 from crowdgauge.llm.arrays import offsets_of, owners, pack, unpack
 from crowdgauge.llm.copies import join_copies, with_component_ids
+from crowdgauge.llm.linking import link_components, local_roots
 from crowdgauge.llm.workspace import working_space
-from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.frames import shuffle_partitions
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
@@ -169,16 +169,6 @@ def _retrieve(index: PivotIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield members.add_column(0, "tile", tile).filter(wanted)
 
 
-def _roots(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row that it is connected to."""
-    roots = np.arange(len(links), dtype=np.int32)
-    while True:
-        lowered = roots[np.where(links, roots, roots[:, None]).min(axis=1)]
-        if np.array_equal(lowered, roots):
-            return roots
-        roots = lowered
-
-
 def _verify(
     index: PivotIndex, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -190,8 +180,8 @@ def _verify(
         for tile, pairs in _candidates(batch, index):
             units = _unit_rows(members.field("vector")[tile])
             links = np.triu(pairs & (units @ units.T >= threshold))
-            links = links | links.T
-            n_links[tile], root[tile] = links @ copies[tile], node[tile][_roots(links)]
+            n_links[tile] = (links | links.T) @ copies[tile]
+            root[tile] = node[tile][local_roots(*links.nonzero(), len(links))]
         yield pa.record_batch({"node": node, "root": root, "n": n_links}).filter(n_links > 0)
 
 
@@ -248,7 +238,7 @@ def near_duplicate_vectors(
         vectors = rows.where("digest IS NOT NULL").groupBy("digest").agg(*map(F.expr, summary))
         vectors = materialize(vectors.withColumn("node", F.monotonically_increasing_id()))
         links = _links(vectors, threshold, index)
-        labels = connected_components(links.selectExpr("node AS a", "root AS b"))
+        labels = link_components(links.selectExpr("node AS a", "root AS b"))
         degrees = links.groupBy("node").agg(F.sum("n").alias("n_others"))
         nodes = vectors.drop("vector", "scope").join(degrees, "node", "left")
         groups = scratch.hand_out(with_component_ids(nodes, labels))
