@@ -94,17 +94,20 @@ def salted_join(
     how: str = "inner",
     row_by_row: bool = True,
     strategy: str | None = None,
+    hot_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join with the rows of the `hot_keys` cut into parts, each with a copy of their lookup rows.
 
     Without a hot key this is a plain join, which keeps the partitioning of both sides useful.
     Unless `row_by_row`, parts follow the input partitions, so no column is read just for the salt.
-    `strategy` is a hint that asks for one of Spark's shuffle joins.
+    `strategy` is a hint that asks for one of Spark's shuffle joins. `hot_on` names the columns
+    that `hot` is about, if these are only some of the keys.
     """
     if not hot:
         return rows.join(lookup.hint(strategy) if strategy else lookup, list(keys), how)
     # Equal keys of different types have different hashes.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    typed = (F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in hot_on or keys)
+    key_hash = F.xxhash64(*typed)
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
     content = rows.columns if row_by_row else []
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_parts")
