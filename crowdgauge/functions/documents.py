@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 
 def once(expensive: Column) -> Column:
@@ -60,3 +62,17 @@ def unescape_supplementary(document: Column) -> Column:
     pieces = F.regexp_extract_all(document, F.lit(rf"{_SURROGATE_PAIR}|\\.?|[^\\]+"), 0)
     decoded = F.array_join(F.transform(pieces, decode), "")
     return F.when(document.contains("\\uD"), decoded).otherwise(document)
+
+
+def protect_scalars(document: Column) -> Column:
+    """Turn each JSON string `"x"` into `"|x"`, and each number `1.50` into the string `"1.50|"`.
+
+    Read as text, a part of such a document keeps the spelling of its numbers, which Spark would
+    otherwise change, and no string can be taken for an object.
+    """
+    return F.regexp_replace(document, rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)', '"$2|$1"')
+
+
+def restore_scalars(document: Column) -> Column:
+    """Undo `protect_scalars`."""
+    return F.regexp_replace(document, rf'"(?:\|({_STRING_BODY})(")|([^"|]++)\|")', "$2$1$2$3")

@@ -12,7 +12,9 @@ from crowdgauge.functions.documents import (
     json_string,
     once,
     parse_whole,
+    protect_scalars,
     read_id,
+    restore_scalars,
     unescape_supplementary,
 )
 
@@ -78,12 +80,13 @@ def read_exported_responses(spark: SparkSession, folder: str) -> DataFrame:
 def inspect_responses(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Open the answers of the given kinds.
 
-    Adds `items` (the JSON text of each list item) or `sql`, and `reason`, which is null for a
-    usable answer and otherwise says what is wrong with it.
+    Adds `items` (the text of each list item after `protect_scalars`) or `sql`, and `reason`, which
+    is null for a usable answer and otherwise says what is wrong with it.
     """
     kind, body = F.col("kind"), F.col("body")
-    bare_list = parse_whole(body, "array<string>", '["end"]')
-    data = parse_whole(body, "struct<data: array<string>>", '{"data": ["end"]}')["data"]
+    protected = protect_scalars(body)
+    bare_list = parse_whole(protected, "array<string>", '["end"]')
+    data = parse_whole(protected, "struct<`|data`: array<string>>", '{"|data": ["end"]}')["|data"]
     statement = parse_whole(body, "struct<sql: variant>", '{"sql": "end"}')["sql"]
     content = F.struct(
         F.when(kind.startswith("v4_"), bare_list).when(kind.startswith("v5_"), data).alias("items"),
@@ -126,7 +129,16 @@ def latest_responses(usable: DataFrame) -> DataFrame:
 
 
 def _parsed_if(kind: str) -> Column:
-    return F.when(F.col("kind") == kind, F.from_json("item", ELEMENT_SCHEMAS[kind])).alias(kind)
+    element = F.from_json(restore_scalars(F.col("item")), ELEMENT_SCHEMAS[kind])
+    return F.when(F.col("kind") == kind, element).alias(kind)
+
+
+def _rule_as_written() -> Column:
+    """The text of an element's rule, taken from the protected item so that numbers stay as is."""
+    own, nested = (F.get_json_object("item", f"${path}.|rule") for path in ("", ".|attributes"))
+    written = restore_scalars(F.when(F.col("kind") == "v4_segments", own).otherwise(nested))
+    is_object = F.col("rule").startswith("{") & written.startswith("{")
+    return unescape_supplementary(F.when(is_object, written).otherwise(F.col("rule")))
 
 
 def read_elements(usable: DataFrame) -> DataFrame:
@@ -140,15 +152,16 @@ def read_elements(usable: DataFrame) -> DataFrame:
         usable.select(*carried, F.posexplode("items").alias("position", "item"))
         .where(F.col("item").startswith("{"))
         .withColumn("element", once(F.struct(*map(_parsed_if, CATALOG_KINDS))))
-        .select(*carried, "position", "element.*")
-        .select(*carried, "position", *fields)
+        .select(*carried, "position", "item", "element.*")
+        .select(*carried, "position", "item", *fields)
         .withColumns(
             {
                 "id": read_id(json_string(F.col("id"))),
                 "folder_id": read_id(json_string(F.col("folder_id"))),
-                "rule": unescape_supplementary(F.col("rule")),
+                "rule": _rule_as_written(),
             }
         )
+        .drop("item")
     )
 
 
