@@ -106,8 +106,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup.hint(strategy) if strategy else lookup, list(keys), how)
     # Equal keys of different types have different hashes.
-    typed = (F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in hot_on or keys)
-    key_hash = F.xxhash64(*typed)
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in hot_on or keys))
     # The partition id separates exact copies and, unlike a random number, survives a task retry.
     content = rows.columns if row_by_row else []
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_parts")
