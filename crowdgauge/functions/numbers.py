@@ -1,43 +1,114 @@
 """Exact arithmetic for KPIs.
 
 Money is summed as decimals, so a total does not depend on how the rows were partitioned and half
-a cent always goes away from zero. Doubles appear only in final results.
+a cent always goes away from zero. What a decimal cannot hold is carried beside it as a double, so
+no number is too large or too fine to count. Beyond the range of a double, a result is infinite.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crowdgauge.errors import SettingsError
-from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds
 from crowdgauge.functions.text import quoted
 
 # Eighteen digits before the point and twelve after it; sums get eight more before it.
-AMOUNT_TYPE = "decimal(30,12)"
-SUM_TYPE = "decimal(38,12)"
+_EXACT_TYPE = "decimal(30,12)"
+_SUM_TYPE = "decimal(38,12)"
 
-_DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})? *\z"
+_DECIMAL_NUMBER = r"r'\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
+_SURELY_EXACT = r"r'\A-?[0-9]{1,18}+(\.[0-9]{1,12})?\z'"
 
+# A column, or a function that never fails called on columns and numbers.
+_CANNOT_FAIL = re.compile(r"\w+|(read_amount|exact_amount|length|size|xxhash64)\([\w, ]*\)")
 
-def _amount_sql(text: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN try_cast({text} AS {AMOUNT_TYPE}) END"
+
+def _double_sql(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN try_cast({text} AS double) END"
+
+
+class Amount(NamedTuple):
+    """A number as two SQL expressions that add up to it.
+
+    `exact` is a decimal or an integer, and is null just if the number is. `rest` is a double, and
+    is null unless some of the number is left over.
+    """
+
+    exact: str
+    rest: str | None = None
+
+    @classmethod
+    def of_text(cls, text: str) -> Amount:
+        """What `read_amount` reads."""
+        double = f"try_cast({text} AS double)"
+        # The range test keeps a wild exponent away from the decimal parser.
+        decimal = f"IF(abs({double}) BETWEEN 1e-13 AND 1e18, try_cast({text} AS {_EXACT_TYPE}), 0)"
+        exact = f"coalesce({decimal}, 0)"
+        usual, other = (f"WHEN {text} RLIKE {form}" for form in (_SURELY_EXACT, _DECIMAL_NUMBER))
+        return cls(
+            f"CASE {usual} THEN try_cast({text} AS {_EXACT_TYPE}) {other} THEN {exact} END",
+            f"CASE {usual} THEN NULL {other} THEN {double} - double({exact}) END",
+        )
+
+    @classmethod
+    def of_number(cls, number: str) -> Amount:
+        """A decimal or a double. What is merely a double's rounding noise is no rest."""
+        exact = f"IF({number} IS NULL, NULL, coalesce(try_cast({number} AS {_EXACT_TYPE}), 0))"
+        rest = f"double({number}) - double({exact})"
+        return cls(exact, f"IF(abs({rest}) >= 1e-15 * abs({number}), {rest}, NULL)")
+
+    @classmethod
+    def named(cls, name: str) -> Amount:
+        """The amount that `columns` has stored under `name`."""
+        return cls(f"{name}__exact", f"{name}__rest")
+
+    def columns(self, name: str) -> list[Column]:
+        parts = self.exact, self.rest or "double(NULL)"
+        return [F.expr(sql).alias(column) for sql, column in zip(parts, Amount.named(name))]
+
+    def apply(self, template: str) -> Amount:
+        """Both parts put through a linear SQL function, such as `sum({})`."""
+        return Amount(*(part and template.replace("{}", part) for part in self))
+
+    def as_double(self) -> Column:
+        return F.expr(f"double({self.exact}) + coalesce({self.rest or '0D'}, 0D)")
+
+    def to_cents(self) -> Column:
+        """Rounded to two places, halves away from zero, as a double."""
+        rounded = f"round({self.exact}, 2)"
+        if self.rest is None:
+            return F.expr(f"double({rounded})")
+        correction = f"round(double({self.exact} - {rounded}) + {self.rest}, 2)"
+        corrected = f"round(double({rounded}) + {correction}, 2)"
+        return F.expr(f"IF({self.rest} != 0, {corrected}, double({rounded}))")
+
+    def mean_to_cents(self, count: str) -> Column:
+        """Divided by `count` and then rounded like `to_cents`; null for a count of 0."""
+        wide = self._replace(exact=f"CAST({self.exact} AS {_SUM_TYPE})")
+        return wide.apply(f"try_divide({{}}, {count})").to_cents()
 
 
 def read_amount(column: str) -> Column:
-    """Text such as ` 12.50 `, `+7` or `1250e-2` as a decimal; `n/a`, `12,50` or `NaN` as null."""
-    return F.expr(_amount_sql(quoted(column)))
+    """Text such as ` 12.50 `, `+7` or `1250e-2` as a double; `n/a`, `12,50` or `NaN` as null."""
+    return F.expr(_double_sql(quoted(column)))
 
 
 def register_read_amount(spark: SparkSession) -> None:
-    """Make `read_amount(text)` available to SQL expressions. Spark inlines the definition."""
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION read_amount(text STRING) "
-        f"RETURNS {AMOUNT_TYPE} RETURN {_amount_sql('text')}"
-    )
+    """Make `read_amount(text)` available to SQL expressions. Spark inlines the definition.
+
+    `exact_amount(text)` is the same as a decimal, and null where that would lose anything.
+    """
+    exact, rest = Amount.of_text("text")
+    for name, result, body in (
+        ("read_amount", "double", _double_sql("text")),
+        ("exact_amount", _EXACT_TYPE, f"IF({rest} != 0, NULL, {exact})"),
+    ):
+        signature = f"{name}(text STRING) RETURNS {result}"
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def null_on_error(expression: str, data_type: T.DataType) -> str:
@@ -45,30 +116,8 @@ def null_on_error(expression: str, data_type: T.DataType) -> str:
 
     Spark SQL has no general `try`, but `try_to_binary` catches any error of its argument.
     """
-    if re.fullmatch(r"\w+", expression) or not isinstance(data_type, T.NumericType | T.StringType):
+    can_be_wrapped = isinstance(data_type, T.NumericType | T.StringType)
+    if _CANNOT_FAIL.fullmatch(expression) or not can_be_wrapped:
         return expression
     text = f"string(try_to_binary(string({expression}), 'utf-8'))"
     return f"CAST({text} AS {data_type.simpleString()})"
-
-
-def as_number(expression: str, data_type: T.DataType) -> Column:
-    """A SQL expression of the given type as a bigint or a decimal, null where it is neither."""
-    if isinstance(data_type, T.IntegralType | T.BooleanType):
-        return F.expr(f"CAST(({expression}) AS bigint)")
-    if isinstance(data_type, T.NumericType):
-        return F.expr(f"try_cast(({expression}) AS {AMOUNT_TYPE})")
-    if isinstance(data_type, T.StringType):
-        return F.expr(_amount_sql(f"({expression})"))
-    if isinstance(data_type, TIME_TYPES):
-        return epoch_seconds(F.expr(expression), data_type)
-    raise SettingsError(f"{expression} is {data_type.simpleString()}, which is not a number")
-
-
-def to_cents(expression: str) -> Column:
-    """An exact SQL expression to two places, halves away from zero, as a double."""
-    return F.expr(f"CAST(round({expression}, 2) AS double)")
-
-
-def mean_to_cents(total: str, count: str) -> Column:
-    """`total / count`, divided as decimals and then taken to two places; null for no count."""
-    return to_cents(f"try_divide(CAST({total} AS {SUM_TYPE}), {count})")

@@ -10,14 +10,17 @@ from pyspark.sql import types as T
 
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.errors import SettingsError, blame, require_columns
-from crowdgauge.functions.dates import epoch_seconds, window_sql
-from crowdgauge.functions.numbers import SUM_TYPE, as_number, null_on_error, register_read_amount
+from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds, window_sql
+from crowdgauge.functions.numbers import Amount, null_on_error, register_read_amount
 from crowdgauge.functions.text import quoted
 from crowdgauge.operators.frames import union_all
 from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.specs import Metric, require_distinct_names
 from crowdgauge.windows import ALL_TIME, Moment, TimeWindow
 
+# Aggregates that can be taken of the two parts of an amount separately.
+_LINEAR = ("sum", "avg", "mean")
+
 
 def scan_behavior(
     sources: Sources, name: str, key: str = PROFILE_ID, time_col: str = "time"
@@ -60,35 +63,80 @@ def _counts_sql(events: DataFrame, metric: Metric, window: TimeWindow) -> str:
     return f"({in_window} AND ({metric.where}))" if metric.where else f"({in_window})"
 
 
-def _aggregates_sql(metric: Metric) -> list[str]:
-    """A profile's value and, if needed, its flag, over the columns that `_measured` makes."""
-    value = quoted(metric.name)
-    if metric.agg == "count" and metric.value == "1":
-        return [f"sum({value}) AS {value}"]
-    active = f"count_if({metric.active_column}) > 0"
-    call = "count(DISTINCT " if metric.agg == "count_distinct" else f"{metric.agg}("
-    flag = [] if metric.is_count else [f"{active} AS {metric.active_column}"]
-    return [f"CASE WHEN {active} THEN {call}{value}) END AS {value}", *flag]
+def _evaluate(events: DataFrame, expression: str) -> Column:
+    """A metric's value as text, a bigint or another number; null on a row where it fails."""
+    data_type = events.selectExpr(expression).schema[0].dataType
+    value = F.expr(null_on_error(expression, data_type))
+    if isinstance(data_type, T.IntegralType | T.BooleanType):
+        return value.cast("bigint")
+    if isinstance(data_type, TIME_TYPES):
+        return epoch_seconds(value, data_type)
+    if isinstance(data_type, T.NumericType | T.StringType):
+        return value
+    raise SettingsError(f"{expression} is {data_type.simpleString()}, which is not a number")
 
 
 def _measured(
     events: DataFrame, metrics: Sequence[Metric], window: TimeWindow, keep: Sequence[str]
 ) -> DataFrame:
-    """The rows that count for some metric, with each metric's flag and numeric input."""
+    """The rows that count for some metric, with each metric's flag and input.
+
+    An input that reads amounts is worked out in doubles, and as `<metric>__decimal` in decimals.
+    """
     tests = [_counts_sql(events, metric, window) for metric in metrics]
     if any("read_amount(" in f"{metric.value} {metric.where}" for metric in metrics):
         register_read_amount(events.sparkSession)
-    inputs = events.selectExpr(*(metric.value for metric in metrics)).schema
     columns = []
-    for metric, test, field in zip(metrics, tests, inputs, strict=True):
+    for metric, test in zip(metrics, tests, strict=True):
         # Testing the key keeps the condition from being constant. Without a condition around it,
         # Spark would evaluate what two values have in common outside of `null_on_error`.
         counts = F.expr(f"{quoted(metric.key)} IS NOT NULL AND {test}")
-        value = as_number(null_on_error(metric.value, field.dataType), field.dataType)
-        columns += [F.when(counts, value).alias(metric.name), counts.alias(metric.active_column)]
+        inputs = {metric.name: metric.value}
+        if "read_amount(" in metric.value:
+            in_decimals = metric.value.replace("read_amount(", "exact_amount(")
+            inputs[f"{metric.name}__decimal"] = in_decimals
+        columns.append(counts.alias(metric.active_column))
+        for name, expression in inputs.items():
+            columns.append(F.when(counts, _evaluate(events, expression)).alias(name))
     return filter_behavior(events, " OR ".join(dict.fromkeys(tests))).select(*keep, *columns)
 
 
+def _input_amount(name: str, types: dict[str, str]) -> Amount:
+    """The input that `_measured` made for the metric `name`, given the types of its columns."""
+    value, decimal = quoted(name), f"{name}__decimal"
+    if types[name] == "bigint":
+        return Amount(value)
+    if types[name] == "string":
+        return Amount.of_text(value)
+    if decimal in types:
+        agree = f"abs({decimal} - {value}) <= 1e-6 * (1 + abs({decimal}))"
+        value = f"IF({agree}, double({decimal}), {value})"
+    return Amount.of_number(value)
+
+
+def _aggregates(metric: Metric, types: dict[str, str]) -> list[Column]:
+    """A profile's value and, unless that is a count, its `amount` and its flag."""
+    value, amount = quoted(metric.name), _input_amount(metric.name, types)
+    if metric.agg == "count" and metric.value == "1":
+        return [F.sum(value).alias(metric.name)]
+    active = F.count_if(metric.active_column) > 0
+    if amount.rest:
+        value = f"double({amount.exact}) + coalesce({amount.rest}, 0D)"
+    opening = "count(DISTINCT " if metric.agg == "count_distinct" else f"{metric.agg}("
+    call = f"{opening}{value})"
+    if metric.is_count:
+        return [F.when(active, F.expr(call)).alias(metric.name)]
+    if metric.agg in _LINEAR and amount.rest:
+        result = amount.apply(f"{metric.agg}({{}})")
+    elif metric.agg in ("sum", "min", "max") and not amount.rest:
+        result = Amount(call)
+    else:
+        result = Amount.of_number(f"IF(count_if({metric.active_column}) > 0, {call}, NULL)")
+    whole = result.as_double() if result.rest else F.expr(result.exact)
+    flag = active.alias(metric.active_column)
+    return [whole.alias(metric.name), *result.columns(metric.name), flag]
+
+
 def profile_metric(
     events: DataFrame,
     metrics: Sequence[Metric],
@@ -97,25 +145,20 @@ def profile_metric(
 ) -> DataFrame:
     """Aggregate one table, batch or stream, for all of its metrics in a single pass.
 
-    Gives one row per non-null key and `by` columns. Each metric has its value, exact and null for
-    a profile without a matching event, and whatever its `active_sql` needs. Partial aggregation
+    Gives one row per non-null key and `by` columns. Each metric has its value, null for a profile
+    without a matching event, and whatever its `amount` and `active_sql` need. Partial aggregation
     shrinks even the busiest profile to one row per task before the shuffle.
     """
     keys = {metric.key for metric in metrics}
     if len(keys) != 1:
         raise SettingsError("metrics that are aggregated together must share one key")
     grouping = [*keys, *by]
-    aggregates = [sql for metric in metrics for sql in _aggregates_sql(metric)]
     with blame(f"metric {', '.join(metric.name for metric in metrics)}"):
         keyed = events.where(F.col(grouping[0]).isNotNull())
         measured = _measured(keyed, metrics, window, grouping)
-        values = measured.groupBy(*grouping).agg(*map(F.expr, aggregates))
-        inexact = {
-            metric.name: F.col(metric.name).try_cast(SUM_TYPE)
-            for metric in metrics
-            if not isinstance(values.schema[metric.name].dataType, T.LongType | T.DecimalType)
-        }
-        return values.withColumns(inexact) if inexact else values
+        types = dict(measured.dtypes)
+        aggregates = [column for metric in metrics for column in _aggregates(metric, types)]
+        return measured.groupBy(*grouping).agg(*aggregates)
 
 
 def by_source(sources: Sources, metrics: Sequence[Metric]) -> list[tuple[DataFrame, list[Metric]]]:

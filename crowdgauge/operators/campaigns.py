@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
-from crowdgauge.functions.numbers import read_amount, to_cents
+from crowdgauge.functions.numbers import Amount
 from crowdgauge.functions.text import url_tag
 from crowdgauge.operators.behavior import event_seconds, filter_window
 from crowdgauge.operators.frames import union_all
@@ -19,6 +19,8 @@ from crowdgauge.windows import WEEK, TimeWindow
 # A stretch of a profile's timeline that is sorted at once spans this many attribution periods.
 _PERIODS_PER_BLOCK = 4
 
+_REVENUE = Amount.named("revenue").apply("sum({})")
+
 
 def campaign_kpis(membership: DataFrame, pageviews: DataFrame, window: TimeWindow) -> DataFrame:
     """Ad click KPIs per segment and the `campaign` and `medium` tagged in the URL."""
@@ -31,7 +33,7 @@ def campaign_kpis(membership: DataFrame, pageviews: DataFrame, window: TimeWindo
 def attribute_purchases(
     purchases: DataFrame, pageviews: DataFrame, window: TimeWindow, max_age: int = WEEK
 ) -> DataFrame:
-    """Per profile and `campaign`, the `orders` and `revenue` that followed a click on it.
+    """Per profile and `campaign`, the `orders` and the `Amount` `revenue` after a click on it.
 
     A purchase goes to the profile's last tagged view at most `max_age` seconds before it, or to a
     null campaign. Views are not joined to purchases. Both are merged into a timeline of one row
@@ -51,9 +53,9 @@ def attribute_purchases(
         PROFILE_ID,
         event_seconds(purchases).alias("second"),
         F.lit(1).alias("orders"),
-        read_amount("order_value").alias("revenue"),
+        *Amount.of_text("order_value").columns("revenue"),
     )
-    sums = [F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")]
+    sums = [F.sum("orders").alias("orders"), *_REVENUE.columns("revenue")]
     length = _PERIODS_PER_BLOCK * max_age
     blocks = f"""sequence(floor(second / {length}),
                           floor((second + IF(campaign IS NULL, 0, {max_age})) / {length}))"""
@@ -85,7 +87,7 @@ def campaign_revenue(membership: DataFrame, attributed: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.count("*").alias("buyers"),
-            to_cents("sum(revenue)").alias("revenue"),
+            _REVENUE.to_cents().alias("revenue"),
         )
     )
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import IDENTITY_KEYS, KPI_PARTS, PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
-from crowdgauge.functions.numbers import mean_to_cents, to_cents
 from crowdgauge.operators.behavior import by_source, profile_metric, profile_metrics
 from crowdgauge.operators.frames import labelled_rows
 from crowdgauge.operators.skew import balanced_join
@@ -87,12 +86,12 @@ def segment_uniques(metric: Metric) -> Column:
 
 def segment_total(metric: Metric) -> Column:
     """The sum of the members' values, to two places."""
-    return to_cents(f"sum(`{metric.name}`)").alias(f"{metric.name}_total")
+    return metric.amount.apply("sum({})").to_cents().alias(f"{metric.name}_total")
 
 
 def segment_average(metric: Metric) -> Column:
     """The mean of the members' non-null values, to two places."""
-    mean = mean_to_cents(f"sum(`{metric.name}`)", f"count(`{metric.name}`)")
+    mean = metric.amount.apply("sum({})").mean_to_cents(f"count({metric.amount.exact})")
     return mean.alias(f"{metric.name}_average")
 
 

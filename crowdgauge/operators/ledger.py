@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crowdgauge.columns import SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.functions.dates import date_series, first_run_covering, first_run_past
-from crowdgauge.functions.numbers import mean_to_cents, to_cents
+from crowdgauge.functions.numbers import Amount
 from crowdgauge.operators.behavior import by_source, event_seconds, filter_window, profile_metric
 from crowdgauge.operators.frames import fill_calendar, union_all
 from crowdgauge.operators.kpis import (
@@ -34,18 +34,45 @@ from crowdgauge.windows import ALL_TIME, DAY, Schedule, TimeWindow
 LAST_RUN = date(9000, 1, 1)
 
 
-def _figures(metric: Metric) -> tuple[str, str, str]:
-    """The columns of a metric's sum, and of how many of its parts had any event and any value.
+def _counters(metric: Metric) -> tuple[str, str, str]:
+    """The columns that count how many parts of a sum had any event, any value, and any rest.
 
-    A count has a value whenever it has an event, so its last two are the same column.
+    A count has a value whenever it has an event, so its first two are the same column.
     """
-    total, parts, valued = (f"{metric.name}__{figure}" for figure in ("sum", "parts", "valued"))
-    return total, valued if metric.is_count else parts, valued
+    parts, valued, rests = (f"{metric.name}__{figure}" for figure in ("parts", "valued", "rests"))
+    return valued if metric.is_count else parts, valued, rests
+
+
+def _figures(metric: Metric) -> dict[str, str]:
+    """The columns of a metric's entry, as SQL over a row of `profile_metric` and a `sign`."""
+    (exact, rest), stored = metric.amount, Amount.named(metric.name)
+    parts, valued, rests = _counters(metric)
+    figures = {
+        stored.exact: f"IF(sign > 0, {exact}, -{exact})",
+        valued: f"IF({exact} IS NULL, 0, sign)",
+    }
+    if rest:
+        figures[stored.rest] = f"sign * {rest}"
+        figures[rests] = f"IF({rest} != 0, sign, 0)"
+        figures[parts] = f"IF({metric.active_sql}, sign, 0)"
+    return figures
+
+
+def signed_figures(metrics: Sequence[Metric]) -> list[str]:
+    """The select list that turns a row of `profile_metric` and a `sign` into an entry."""
+    return [f"{sql} AS {name}" for metric in metrics for name, sql in _figures(metric).items()]
 
 
 def figure_columns(metrics: Sequence[Metric]) -> list[str]:
     """The columns of an entry that can be added up."""
-    return list(dict.fromkeys(name for metric in metrics for name in _figures(metric)))
+    return [name for metric in metrics for name in _figures(metric)]
+
+
+def _balance(metric: Metric) -> Amount:
+    """The amount in summed entries. Rests that have all been taken back leave no rounding error."""
+    (exact, rest), (_, valued, rests) = Amount.named(metric.name), _counters(metric)
+    rest = None if metric.is_count else f"IF({rests} > 0, {rest}, NULL)"
+    return Amount(f"IF({valued} > 0, {exact}, NULL)", rest)
 
 
 def add_up(entries: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
@@ -80,21 +107,15 @@ def book_entries(
         raise SettingsError("metrics that are booked together must share one key")
     booked = []
     for events, group in by_source(sources, metrics):
-        figures = []
         for metric in group:
             if not metric.additive or metric.window:
                 raise SettingsError(f"metric {metric.name} is no count or sum over the lookback")
-            total, parts, valued = _figures(metric)
-            figures.append(f"IF(sign > 0, `{metric.name}`, -`{metric.name}`) AS {total}")
-            figures.append(f"IF(`{metric.name}` IS NULL, 0, sign) AS {valued}")
-            if parts != valued:
-                figures.append(f"IF({metric.active_sql}, sign, 0) AS {parts}")
         dated = _with_runs(events, group[0].time_col, schedule, first_run, last_run)
         booked.append(
             profile_metric(dated, group, by=["enters", "leaves"])
             .selectExpr("*", "stack(2, enters, 1L, leaves, -1L) AS (due, sign)")
             .where(F.col("due") <= last_run)
-            .selectExpr(group[0].key, "due", *figures)
+            .selectExpr(group[0].key, "due", *signed_figures(group))
         )
     return union_all(booked)
 
@@ -105,12 +126,12 @@ def balance_kpis(
     """The KPIs of each segment with an active member, from one summed entry per profile."""
     columns = [metrics[0].key]
     for metric in metrics:
-        total, parts, valued = _figures(metric)
-        columns += [
-            f"IF({valued} > 0, {total}, NULL) AS `{metric.name}`",
-            f"{parts} > 0 AS {metric.active_column}",
-        ]
-    joined = join_member_metrics(membership, balances.selectExpr(*columns), metrics[0].key)
+        active = F.expr(f"{_counters(metric)[0]} > 0 AS {metric.active_column}")
+        if metric.is_count:
+            columns.append(F.expr(_balance(metric).exact).alias(metric.name))
+        else:
+            columns += [*_balance(metric).columns(metric.name), active]
+    joined = join_member_metrics(membership, balances.select(*columns), metrics[0].key)
     return joined.groupBy(*SEGMENT).agg(*kpi_aggregates(metrics))
 
 
@@ -121,17 +142,14 @@ def _member_changes(entries: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     for name in figure_columns(metrics):
         balance = f"sum({name}) OVER (PARTITION BY {key} ORDER BY due ROWS UNBOUNDED PRECEDING)"
         turned = f"int({balance} > 0) - int({balance} > {name})"
-        changes.append(name if name.endswith("__sum") else f"{turned} AS {name}")
+        changes.append(name if name.endswith(Amount.named("")) else f"{turned} AS {name}")
     return add_up(entries.repartition(key), [key, "due"], metrics).selectExpr(*changes)
 
 
-def _kpis_from_figures(metric: Metric) -> list[Column]:
-    total, active, valued = _figures(metric)
-    kpis = (
-        F.expr(f"nullif({active}, 0)"),
-        to_cents(f"IF({valued} > 0, {total}, NULL)"),
-        mean_to_cents(total, valued),
-    )
+def kpis_from_figures(metric: Metric) -> list[Column]:
+    """The three KPIs from figures in which the parts are a segment's members."""
+    total, (active, valued, _) = _balance(metric), _counters(metric)
+    kpis = F.expr(f"nullif({active}, 0)"), total.to_cents(), total.mean_to_cents(valued)
     return [kpi.alias(name) for kpi, name in zip(kpis, metric.kpi_columns, strict=True)]
 
 
@@ -170,7 +188,7 @@ def backfill_kpis(
     summed = (
         fill_calendar(union_all(changes), segments, "event_date", dates)
         .withColumns({name: F.sum(name).over(so_far) for name in figure_columns(additive)})
-        .select(*run, *(kpi for metric in additive for kpi in _kpis_from_figures(metric)))
+        .select(*run, *(kpi for metric in additive for kpi in kpis_from_figures(metric)))
     )
 
     others = [metric for metric in metrics if not metric.additive]

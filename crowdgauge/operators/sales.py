@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.functions.dates import date_series, period_start, utc_day
-from crowdgauge.functions.numbers import mean_to_cents, read_amount, to_cents
+from crowdgauge.functions.numbers import Amount, read_amount
 from crowdgauge.operators.behavior import event_seconds, filter_window, profile_metric
 from crowdgauge.operators.frames import fill_calendar, first_per_key
 from crowdgauge.operators.kpis import join_member_metrics, join_member_series
@@ -21,7 +21,8 @@ from crowdgauge.windows import TimeWindow
 def latest_orders(purchases: DataFrame) -> DataFrame:
     """The last delivery of each order, with its `amount`."""
     recency = ["loaded_at", "time", "amount", PROFILE_ID]
-    priced = purchases.withColumn("amount", read_amount("order_value")).select("order_id", *recency)
+    priced = purchases.withColumn("amount", read_amount("order_value"))
+    priced = priced.select("order_id", "order_value", *recency)
     return first_per_key(priced, ["order_id"], [F.desc_nulls_last(name) for name in recency])
 
 
@@ -36,16 +37,17 @@ def order_value_summary(
             F.expr("count(*) AS orders"),
             F.expr("count(amount) AS priced_orders"),
             F.expr("count_if(amount < 0) AS refunds"),
-            F.expr("sum(amount) AS amount"),
+            *Amount.of_text("order_value").apply("sum({})").columns("amount"),
         )
     )
+    total = Amount.named("amount").apply("sum({})")
     return (
         join_member_metrics(membership, per_profile)
         .groupBy(*SEGMENT)
         .agg(
             *(F.sum(name).alias(name) for name in ("orders", "priced_orders", "refunds")),
-            to_cents("sum(amount)").alias("order_value_total"),
-            mean_to_cents("sum(amount)", "sum(priced_orders)").alias("order_value_average"),
+            total.to_cents().alias("order_value_total"),
+            total.mean_to_cents("sum(priced_orders)").alias("order_value_average"),
         )
     )
 
@@ -63,21 +65,24 @@ def weekly_revenue_growth(
         TimeWindow.between(first_week, last_week + timedelta(7)),
         by=["week_start"],
     )
+    spend = kpi_spend().amount.apply("sum({})")
     weekly = (
         join_member_series(membership, per_profile)
         .groupBy(*SEGMENT, "week_start")
-        .agg(F.count("*").alias("buyers"), F.sum("spend").alias("revenue"))
+        .agg(F.count("*").alias("buyers"), *spend.columns("revenue"))
     )
     segments = membership.select(*SEGMENT).distinct()
-    in_order = Window.partitionBy(*SEGMENT).orderBy("week_start")
-    revenue, before = F.col("revenue"), F.lag("revenue").over(in_order)
-    growth = F.try_divide((revenue - before).cast("double"), F.abs(before).cast("double"))
+    in_order = f"OVER (PARTITION BY {', '.join(SEGMENT)} ORDER BY week_start)"
+    revenue, running, before, gain = (
+        Amount.named("revenue").apply(template.replace("OVER", in_order)).as_double()
+        for template in ("{}", "sum({}) OVER", "lag({}) OVER", "{} - lag({}) OVER")
+    )
     weeks = date_series(first_week, last_week, 7)
     return fill_calendar(weekly, segments, "week_start", weeks).select(
         *SEGMENT,
         "week_start",
         "buyers",
-        revenue.cast("double"),
-        F.sum(revenue).over(in_order).cast("double").alias("running_revenue"),
-        growth.alias("growth"),
+        revenue.alias("revenue"),
+        running.alias("running_revenue"),
+        F.try_divide(gain, F.abs(before)).alias("growth"),
     )

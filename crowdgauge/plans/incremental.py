@@ -37,7 +37,8 @@ def update_kpis(
     The metrics must be counts or sums. The ledger is named after a digest of the settings, so a run
     with other settings starts a new one from all rows loaded so far.
     """
-    digest = sha256(repr((list(metrics), schedule, loaded_col)).encode()).hexdigest()
+    layout = list(metrics), figure_columns(metrics), schedule, loaded_col
+    digest = sha256(repr(layout).encode()).hexdigest()
     ledger = warehouse.dated(f"ledger_{digest[:12]}", "run_date")
     runs = ledger.dates()
     if runs and run_date < runs[-1] and run_date not in runs:

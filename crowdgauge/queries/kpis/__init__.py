@@ -63,7 +63,7 @@ SHOP_METRICS = (
         "spend",
         "orders",
         "sum",
-        "try_cast(o_totalprice AS decimal(20, 2))",
+        "IF(abs(o_totalprice) < double('inf'), round(o_totalprice, 2), NULL)",
         key="c_custkey",
         time_col="o_orderdate",
     ),
@@ -150,7 +150,7 @@ def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     values = behavior.profile_metrics(
         Inputs(spark, data_dir), [*DEFAULT_METRICS, every_email], WINDOW
     )
-    values = values.withColumn("spend", F.round("spend", 2).cast("double"))
+    values = values.withColumn("spend", presets.kpi_spend().amount.to_cents())
     return values.select(PROFILE_ID, *(metric.name for metric in DEFAULT_METRICS))
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from crowdgauge.columns import KPI_PARTS, PROFILE_ID
 from crowdgauge.errors import SettingsError
+from crowdgauge.functions.numbers import Amount
 from crowdgauge.windows import TimeWindow
 
 
@@ -56,6 +57,11 @@ class Metric:
     def is_count(self) -> bool:
         return self.agg in ("count", "count_distinct")
 
+    @property
+    def amount(self) -> Amount:
+        """The columns that hold a profile's value without loss. A count needs no extra ones."""
+        return Amount(f"`{self.name}`") if self.is_count else Amount.named(self.name)
+
     @property
     def active_column(self) -> str:
         """The flag that tells an inactive profile from an active one whose value is null."""

@@ -1,6 +1,5 @@
 import re
 from dataclasses import replace
-from decimal import Decimal
 
 import pytest
 
@@ -13,6 +12,7 @@ from crowdgauge.plans.metrics import store_metric_tables
 from crowdgauge.presets import DEFAULT_METRICS, kpi_email_opens, kpi_orders_count, kpi_spend
 from crowdgauge.queries.catalog import tracked_segments
 from crowdgauge.queries.defaults import WINDOW
+from crowdgauge.queries.kpis import CUSTOM_METRICS
 from crowdgauge.sources.files import materialize
 from crowdgauge.windows import ALL_TIME, to_epoch
 from tests.support import assert_rows, member_list, physical_plan, rows_of, spark_settings, table
@@ -22,10 +22,11 @@ PURCHASES = "profile_id string, time bigint, order_value string"
 
 def test_amounts_are_plain_decimal_numbers():
     readable = {"12.50": "12.5", " -3 ": "-3", "+7": "7", ".5": "0.5", "5.": "5", "1250e-2": "12.5"}
+    readable |= {"1e18": "1e18", "1e00002": "100", "0e99": "0", "1e-99999999999": "0"}
     unreadable = ["", "n/a", "12,50", "€5", "NaN", "Infinity", "12d", "٣", "3\n", "1e", ".", None]
     texts = table("text string", *((text,) for text in [*readable, *unreadable]))
     amounts = dict(texts.select("text", read_amount("text")).collect())
-    assert amounts == dict.fromkeys(unreadable) | {k: Decimal(v) for k, v in readable.items()}
+    assert amounts == dict.fromkeys(unreadable) | {k: float(v) for k, v in readable.items()}
 
 
 def test_kpis_of_overlapping_segments():
@@ -84,6 +85,38 @@ def test_half_a_cent_goes_away_from_zero():
     assert_rows(kpis, [("P", 1, 1, 1.01, 1.01), ("P", 2, 1, -1.01, -1.01), ("P", 3, 2, 2.01, 1.01)])
 
 
+def test_no_amount_is_too_large_or_too_fine_to_count():
+    amounts = {
+        "a": ["1e18", "1024"],
+        "b": ["1e00002", "0e99", "1e-999999999"],
+        "c": ["0.0049999999999996", "100"],
+        "d": ["-5e30", "5e30", "5.005"],
+    }
+    rows = [(person, 0, text, 1) for person, texts in amounts.items() for text in texts]
+    sources = {"purchases": table(f"{PURCHASES}, quantity int", *rows)}
+    members = member_list(dict(enumerate(amounts)))
+    kpis = segment_metrics(members, sources, [kpi_spend(), *CUSTOM_METRICS[:3]])
+    totals = [name for name in kpis.columns if name.endswith("_total")]
+    assert rows_of(kpis, "segment_id", "spend_average", *totals) == [
+        (0, 1e18 + 1024, 1e18 + 1024, 1e18, 2.0, 1e18 + 1014),
+        (1, 100.0, 100.0, 100.0, 3.0, 85.0),
+        (2, 100.0, 100.0, 100.0, 2.0, pytest.approx(90.0, abs=0.011)),
+        (3, 5.01, 5.01, 5e30, 3.0, pytest.approx(-9.995, abs=5e30 * 1e-15)),
+    ]
+
+
+def test_doubles_of_any_size_count_and_margins_round_exactly():
+    rows = [("a", 0, "5.005", 2e18), ("a", 0, None, 1024.0)]
+    metrics = [
+        Metric("all", "purchases", "sum", "price"),
+        Metric("priced", "purchases", "count", "price"),
+        Metric("margin", "purchases", "sum", "read_amount(order_value) - 5"),
+    ]
+    sources = {"purchases": table(f"{PURCHASES}, price double", *rows)}
+    kpis = segment_metrics(member_list({1: "a"}), sources, metrics)
+    assert rows_of(kpis, "all_total", "priced_total", "margin_total") == [(2e18 + 1024, 2.0, 0.01)]
+
+
 def test_repeated_members_count_once_and_repeated_events_again():
     purchases = table(PURCHASES, ("a", 0, "2"), ("a", 0, "2"), (None, 0, "9"))
     members = member_list({1: ["a", "a", None], 2: [None]})
