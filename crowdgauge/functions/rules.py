@@ -57,13 +57,20 @@ _SEMANTICS = {
 }
 _OPERATOR_NAMES = {">=": "from", "<": "below", "in": "in", "not_in": "not_in"}
 
+# Up to this many conditions on one list are spelt out, as a lambda stops code generation.
+_MOST_SPELT_OUT = 16
+
 
 class Form(NamedTuple):
-    """One form that a condition may take: an operator on a field of some kind."""
+    """One form that a condition may take: an operator on a field of some kind.
+
+    Conditions on a list do not fold. If known, `most` is how many of them any one rule has.
+    """
 
     field: str
     kind: str
     op: str
+    most: int | None = None
 
     @property
     def column(self) -> str:
@@ -86,8 +93,19 @@ class Form(NamedTuple):
         folded = f"IF(parsed.match_all, {if_all}, {if_any})".format(given=given)
         return f"CASE WHEN size({given}) > 0 THEN {folded} END AS {self.column}"
 
+    @property
+    def most_sql(self) -> str:
+        """The aggregate over rules that gives `most`; null if no rule uses the form."""
+        count = f"size({self.column})" if self.kind == "list" else "1"
+        return f"max({count}) FILTER (WHERE {self.column} IS NOT NULL)"
+
     @property
     def test_sql(self) -> str:
+        if self.kind == "list" and self.most and self.most <= _MOST_SPELT_OUT:
+            # A rule with fewer conditions repeats its last one.
+            places = [f"least({place}, size({self.column}) - 1)" for place in range(1, self.most)]
+            wanted = (f"get({self.column}, {place})" for place in ["0", *places])
+            return f"({' AND '.join(f'arrays_overlap({one}, `{self.field}`)' for one in wanted)})"
         test = _SEMANTICS[self.kind, self.op][2]
         return test.format(field=f"`{self.field}`", operand=self.column)
 

@@ -60,8 +60,8 @@ class Audiences:
                 *(form.operand_sql for form in forms),
             )
         )
-        uses = compiled.selectExpr(*(f"count({form.column})" for form in forms)).first()
-        self._forms = [form for form, used in zip(forms, uses, strict=True) if used]
+        uses = compiled.selectExpr(*(form.most_sql for form in forms)).first()
+        self._forms = [form._replace(most=most) for form, most in zip(forms, uses) if most]
         tested = dict.fromkeys(form.field for form in self._forms)
         self._counted = {name: fields.counts[name] for name in tested if name in fields.counts}
         self._attributes = [name for name in tested if name not in fields.counts]
@@ -118,10 +118,20 @@ class Audiences:
         verdicts = self.verdicts(profiles, counts, id_cols)
         return verdicts.where("is_member").drop("is_member").distinct()
 
-    def per_segment(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Repeat each row of an audience for all its segments, with the given columns of theirs."""
-        labels = self.segments.where("audience_id IS NOT NULL").select("audience_id", *columns)
-        if not is_small(labels):
-            # Looking for large audiences would otherwise evaluate the rules a second time.
-            rows = materialize(rows)
-        return balanced_join(rows, labels, ["audience_id"]).drop("audience_id")
+    def per_segment(
+        self, rows: DataFrame, columns: Sequence[str], profiles: DataFrame | None = None
+    ) -> DataFrame:
+        """Repeat each row of an audience for all its segments, with the given columns of theirs.
+
+        Looking for large audiences in `rows` evaluates them a second time. If they have a `ps_id`,
+        pass the `profiles` they come from instead: only a large parent can have large audiences.
+        """
+        valid = self.segments.where("audience_id IS NOT NULL")
+        if profiles is None:
+            labels = valid.select("audience_id", *columns)
+            return balanced_join(rows, labels, ["audience_id"]).drop("audience_id")
+        keys = ["ps_id", "audience_id"]
+        labels = valid.select(*dict.fromkeys([*keys, *columns]))
+        large_parents = {} if is_small(labels) else hot_keys(profiles, ["ps_id"])
+        joined = salted_join(rows, labels, keys, large_parents, hot_on=["ps_id"])
+        return joined.select(*rows.drop(*keys).columns, *columns)

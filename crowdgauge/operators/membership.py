@@ -24,19 +24,20 @@ RULES_PER_SCAN = 200
 NamedRules = Mapping[str | int, Column | str]
 
 
-def tag_members(members: DataFrame, audiences: Audiences) -> DataFrame:
+def tag_members(members: DataFrame, audiences: Audiences, profiles: DataFrame) -> DataFrame:
     """List each audience's members under all of its segments, with their descriptive columns.
 
     The names are attached last, so that only ids pass through the shuffles before.
     """
-    return audiences.per_segment(members, SEGMENT_ATTRIBUTES)
+    return audiences.per_segment(members, SEGMENT_ATTRIBUTES, profiles)
 
 
 def build_membership(
     audiences: Audiences, sources: Sources, identity_keys: Sequence[str] = IDENTITY_KEYS
 ) -> DataFrame:
     """The member list: one row per selected segment and distinct pair of identity keys."""
-    return tag_members(audiences.members(sources["profiles"], sources, identity_keys), audiences)
+    members = audiences.members(sources["profiles"], sources, [*identity_keys, "ps_id"])
+    return tag_members(members, audiences, sources["profiles"])
 
 
 def segment_members(

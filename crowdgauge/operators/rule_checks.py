@@ -69,9 +69,9 @@ def rule_change_impact(
     carried = [name for name in edits.columns if name not in ("ps_id", "rule")]
     both = "stack(2, true, rule, false, former_rule) AS (is_current, rule)"
     audiences = Audiences(edits.selectExpr(*carried, "ps_id", both), fields)
-    members = audiences.members(sources["profiles"].dropna(subset=key), sources, [key])
+    members = audiences.members(sources["profiles"].dropna(subset=key), sources, [key, "ps_id"])
     impact = (
-        audiences.per_segment(members, ["segment_id", "is_current"])
+        audiences.per_segment(members, ["segment_id", "is_current"], sources["profiles"])
         .groupBy("segment_id", key)
         .agg(F.expr("bool_or(is_current) AS now"), F.expr("bool_or(NOT is_current) AS before"))
         .groupBy("segment_id")
