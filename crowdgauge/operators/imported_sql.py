@@ -2,44 +2,38 @@
 
 Running every statement by itself would scan the profiles once per segment. Nearly all statements
 are a flat list of a few kinds of condition, so those are recognised by pattern and evaluated
-together, like catalog rules. Whatever else the service writes is handed to Spark SQL as it is.
+together, like catalog rules. Whatever else the service writes goes to Spark SQL, in `sql_scans`.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import batched
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import IDENTITY_KEYS
+from crowdgauge.errors import SettingsError
 from crowdgauge.functions.documents import once, read_id
 from crowdgauge.functions.rules import known_forms_sql
 from crowdgauge.operators.audiences import Audiences, RuleReader
 from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.skew import balanced_join
+from crowdgauge.operators.sql_scans import PARENT_TABLES, TABLE, TEXT, run_statements
 from crowdgauge.sources.files import materialize
-from crowdgauge.sources.inputs import Sources
+from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.sources.responses import SQL_KIND, latest_responses, usable_responses
 from crowdgauge.specs import RuleFields
 
-# The service calls a parent's profiles "audience_<parent id>"."customers" and aliases them `a`.
-PROFILE_TABLE = "customers"
-STATEMENTS_PER_JOB = 20
-
-_TABLE = r'"audience_([0-9]+)"\."(\w+)"'
-_SELECT = rf'(?>select\s[^()\']*?\sfrom\s+)"audience_[0-9]+"\."{PROFILE_TABLE}"\s+a\b'
-_WHOLE_STATEMENT = rf"(?is)\A\s*{_SELECT}(?:\s+where\b(.+))?\s*\z"
+# The service aliases the table whose records a statement selects as `a`.
+_FROM = r"(?>select\s[^()']*?\sfrom\s+)"
+_FILTER = rf"(?is)\A\s*{_FROM}({TABLE})\s+a\b(?:\s+where\b(.+))?\s*\z"
 _SHARED_KEY = (
-    rf"(?is)\A\s*a\.(\w+)\s+in\s*\((?=select\s+a\.\1\s+from){_SELECT}\s+where\b(.+)\)\s*\z"
+    rf"(?is)\A\s*a\.(\w+)\s+in\s*\(select\s+a\.\1\s+from\s+({TABLE})\s+a\s+where\b(.+)\)\s*\z"
 )
 
-_TEXT = r"(?:'[^']*+')++"
-_TEXTS = rf"\s*{_TEXT}(?:\s*,\s*{_TEXT})*+\s*"
+_TEXTS = rf"\s*{TEXT}(?:\s*,\s*{TEXT})*+\s*"
 _BOUND = r"\s*(?:>=|<)\s*-?[0-9]+(?:\.[0-9]+)?"
 
 
@@ -58,7 +52,7 @@ def latest_statements(responses: DataFrame) -> DataFrame:
 
 def _condition_pattern(key: str) -> str:
     event_count = (
-        rf"\(select\s+count\(\*\)\s+from\s+{_TABLE}\s+b\s+where\s+b\.{key}\s*=\s*a\.{key}\)"
+        rf"\(select\s+count\(\*\)\s+from\s+{TABLE}\s+b\s+where\s+b\.{key}\s*=\s*a\.{key}\)"
     )
     return (
         rf'(?i)a\."\w+"{_BOUND}|{event_count}{_BOUND}|a\."\w+"\s+(?:not\s+)?in\s*\({_TEXTS}\)'
@@ -68,11 +62,11 @@ def _condition_pattern(key: str) -> str:
 
 def _read_condition(text: Column, fields: RuleFields) -> Column:
     """One condition that matched `_condition_pattern`, in the shape of a catalog rule's."""
-    bare = F.regexp_replace(text, _TEXT, "")
+    bare = F.regexp_replace(text, TEXT, "")
     field = F.regexp_extract(bare, r'a\."(\w+)"', 1)
     field = F.when(~field.isin(*fields.counts), field)
     for name, table in fields.counts.items():
-        field = F.when(F.regexp_extract(bare, _TABLE, 2) == table, name).otherwise(field)
+        field = F.when(F.regexp_extract(bare, TABLE, 2) == table, name).otherwise(field)
     op = (
         F.when(bare.contains(">="), ">=")
         .when(bare.contains("<"), "<")
@@ -80,7 +74,7 @@ def _read_condition(text: Column, fields: RuleFields) -> Column:
         .otherwise("in")
     )
     values = F.transform(
-        F.regexp_extract_all(text, F.lit(_TEXT), 0),
+        F.regexp_extract_all(text, F.lit(TEXT), 0),
         lambda literal: F.regexp_replace(literal, r"\A'|'\z|'(')", "$1"),
     )
     value = F.regexp_extract(bare, r"-?[0-9.]+\z", 0).try_cast("double")
@@ -113,82 +107,45 @@ def _flat_condition_reader(key: str) -> RuleReader:
     return read
 
 
-def _describe(statements: DataFrame, fields: RuleFields, identity_keys: Sequence[str]) -> DataFrame:
-    """Add `ps_id`, the `rule` after `where`, its `shared_key`, and a `reason` not to run it.
+def _describe(statements: DataFrame, identity_keys: Sequence[str]) -> DataFrame:
+    """Add `ps_id`, and a `reason` not to run the statement.
 
-    A statement with a shared key selects every record that has the same value of that identity key
-    as a record that meets the rule.
+    One that filters a `table` of its parent also gets that, the `condition` after `where`, and the
+    same as a `rule` and its `shared_key`. A statement with a shared key selects every record that
+    has the same value of that identity key as a record that meets the rule.
     """
-    bare = F.regexp_replace("sql", _TEXT, "''")
-    parents = F.array_distinct(F.regexp_extract_all(bare, F.lit(_TABLE), 1))
-    tables = F.regexp_extract_all(bare, F.lit(_TABLE), 2)
-    unknown = F.array_except(tables, F.lit([PROFILE_TABLE, *fields.counts.values()]))
-    ps_id = F.when(F.size(parents) == 1, read_id(F.get(parents, 0)))
-    reason = (
-        F.when(F.col("sql").isNull(), "no_sql")
-        .when(F.size(unknown) > 0, "unknown_table")
-        .when(ps_id.isNull(), "unknown_parent")
-    )
-    where = F.when(
-        reason.isNull() & F.col("sql").rlike(_WHOLE_STATEMENT),
-        F.regexp_extract("sql", _WHOLE_STATEMENT, 1),
-    )
-    key = F.regexp_extract("rule", _SHARED_KEY, 1)
-    is_shared = key.isin(*identity_keys)
-    return statements.withColumns({"ps_id": ps_id, "reason": reason, "rule": where}).withColumns(
+    parents = (F.regexp_extract("sql", pattern, 1) for pattern in (rf"{TABLE}\s+a\b", TABLE))
+    ps_id = F.coalesce(*map(read_id, parents))
+    source, table, where = (F.regexp_extract("sql", _FILTER, group) for group in (1, 3, 4))
+    key, inner, inner_where = (F.regexp_extract("rule", _SHARED_KEY, group) for group in (1, 2, 5))
+    is_shared = key.isin(*identity_keys) & (inner == source)
+    return statements.withColumns(
+        {
+            "ps_id": ps_id,
+            "reason": F.when(F.isnull("sql"), "no_sql").when(ps_id.isNull(), "unknown_parent"),
+            "table": table,
+            "rule": F.when(ps_id.isNotNull() & table.isin(*PARENT_TABLES), where),
+        }
+    ).withColumns(
         {
+            "condition": F.expr("IF(rule = '', 'true', rule)"),
             "shared_key": F.when(is_shared, key),
-            "rule": F.when(is_shared, F.regexp_extract("rule", _SHARED_KEY, 2)).otherwise(
-                F.col("rule")
-            ),
+            "rule": F.when(is_shared, inner_where).otherwise(F.col("rule")),
         }
     )
 
 
-def _run_statement(statement: Row, sources: Sources, identity_keys: Sequence[str]) -> DataFrame:
-    """Plan one statement with Spark SQL, selecting the identity keys of its own parent."""
-    tables: dict[str, DataFrame] = {}
-    literals: list[str] = []
-
-    def respell(token: re.Match[str]) -> str:
-        text, table = token[0], token[2]
-        if text.startswith("'"):
-            literals.append(text[1:-1].replace("''", "'"))
-            return "?"
-        if table == PROFILE_TABLE:
-            tables[table] = sources["profiles"].where(F.col("ps_id") == statement.ps_id)
-        elif table:
-            tables[table] = sources[table]
-        else:
-            return {'"': "`", "{": "{{", "}": "}}"}[text]
-        return f"{{{table}}}"
-
-    sql = re.sub(rf'{_TEXT}|{_TABLE}|["{{}}]', respell, statement.sql)
-    sql = re.sub(r"(?i)\barray\s*\[([^\[\]]*)\]", r"array(\1)", sql)
-    keys = ", ".join(f"a.{key}" for key in identity_keys)
-    sql = re.sub(r"(?is)\A\s*select\s.*?\sfrom(?=\s+\{\w+\}\s+a\b)", f"SELECT {keys} FROM", sql)
-    # As a subquery, nothing but a query can be run.
-    members = sources["profiles"].sparkSession.sql(f"SELECT * FROM ({sql}\n)", literals, **tables)
-    return members.selectExpr(
-        f"{statement.segment_id}L AS segment_id", f"{statement.ps_id}L AS ps_id", *identity_keys
-    )
-
-
-def _run_statements(
-    statements: DataFrame, sources: Sources, identity_keys: Sequence[str]
-) -> tuple[list[DataFrame], list[int]]:
-    """Run statements a few per job. Gives their members and the segments that Spark refused."""
-    members, refused = [], []
-    for chunk in batched(statements.toLocalIterator(), STATEMENTS_PER_JOB):
-        planned = []
-        for statement in chunk:
-            try:
-                planned.append(_run_statement(statement, sources, identity_keys))
-            except AnalysisException:
-                refused.append(statement.segment_id)
-        if planned:
-            members.append(materialize(union_all(planned).distinct()))
-    return members, refused
+def _flat_members(
+    audiences: Audiences, records: DataFrame, sources: Sources, identity_keys: Sequence[str]
+) -> list[DataFrame]:
+    members = materialize(audiences.members(records, sources, identity_keys))
+    matched = audiences.per_segment(members, ["segment_id", "ps_id", "shared_key"])
+    parts = [matched.where("shared_key IS NULL")]
+    for (key,) in audiences.segments.select("shared_key").dropna().distinct().collect():
+        values = matched.where(F.col("shared_key") == key).select("segment_id", "ps_id", key)
+        holders = records.select("ps_id", *identity_keys).dropna(subset=key)
+        parts.append(balanced_join(holders, values.distinct(), ["ps_id", key]).distinct())
+    return parts
 
 
 def imported_sql_members(
@@ -199,27 +156,25 @@ def imported_sql_members(
 ) -> ImportedMembers:
     """The distinct identity keys that each segment's `sql` selects, whatever its select list.
 
-    `statements` has one row per `segment_id` and must come from a trusted service. A statement
-    that reads an unknown table or that Spark cannot resolve is rejected with a reason.
+    `statements` has one row per `segment_id` and must come from a trusted service. They may read
+    any table of `sources`. One that names another table, that Spark cannot resolve or that fails
+    on some row is rejected with a reason, and does not affect the others.
     """
-    profiles = sources["profiles"]
-    audiences = Audiences(
-        _describe(statements, fields, identity_keys),
-        fields,
-        _flat_condition_reader(identity_keys[0]),
-    )
-    members = materialize(audiences.members(profiles, sources, identity_keys))
-    matched = audiences.per_segment(members, ["segment_id", "ps_id", "shared_key"])
-    parts = [matched.where("shared_key IS NULL")]
-    for (key,) in audiences.segments.select("shared_key").dropna().distinct().collect():
-        values = matched.where(F.col("shared_key") == key).select("segment_id", "ps_id", key)
-        records = profiles.select("ps_id", *identity_keys).dropna(subset=key)
-        parts.append(balanced_join(records, values.distinct(), ["ps_id", key]).distinct())
-
-    others = audiences.invalid().select("segment_id", "ps_id", "sql", "reason")
-    run, refused = _run_statements(others.where("reason IS NULL"), sources, identity_keys)
-    reason = F.coalesce("reason", F.when(F.col("segment_id").isin(refused), "not_runnable"))
+    described, parts = _describe(statements, identity_keys), []
+    others = described
+    for table, name in PARENT_TABLES.items():
+        try:
+            records = named_table(sources, name)
+        except SettingsError:
+            continue
+        own = described.where(F.col("table") == table)
+        audiences = Audiences(own, fields, _flat_condition_reader(identity_keys[0]))
+        parts += _flat_members(audiences, records, sources, identity_keys)
+        others = union_all([others.where(~F.col("table").eqNullSafe(table)), audiences.invalid()])
+    others = materialize(others)
+    members, refused = run_statements(others.where("reason IS NULL"), sources, identity_keys)
+    reasons = others.select("segment_id", "reason").dropna().unionByName(refused)
     return ImportedMembers(
-        union_all(part.select("segment_id", "ps_id", *identity_keys) for part in [*parts, *run]),
-        others.select("segment_id", "sql", reason.alias("reason")).dropna(subset="reason"),
+        union_all(part.select("segment_id", "ps_id", *identity_keys) for part in [*parts, members]),
+        others.select("segment_id", "sql").join(reasons, "segment_id"),
     )

@@ -2,13 +2,11 @@
 
 import re
 
-import duckdb
-
 from crowdgauge import Inputs
-from crowdgauge.operators import imported_sql
+from crowdgauge.operators import sql_scans
 from crowdgauge.operators.imported_sql import imported_sql_members
 from crowdgauge.queries import members
-from tests.support import assert_rows, open_database, sql_rows, table
+from tests.support import assert_rows, open_database, physical_plan, sql_rows, table
 
 CUSTOMERS = 'from "audience_1"."customers" a'
 SELECT = f"select a.* {CUSTOMERS}"
@@ -29,6 +27,10 @@ NESTED = [
     f"""{SELECT} where not arrays_overlap(a."interests", array['x']) and a."age" = 24 and false""",
     f"""{SELECT} where a.profile_id in (select b.profile_id from "audience_1"."pageviews" b)""",
     f'{SELECT} where a.alt_id in (select a.alt_id {CUSTOMERS} where a."age" < 0) or (a."age" > 9)',
+    f"""{SELECT} where exists (select 1 from "audience_1"."email_activity" e
+        where e.profile_id = a.profile_id and e.event_type = 'open') -- opened an email""",
+    f'{SELECT} where a."age" > 30 order by 1',
+    f'{SELECT} join "audience_1"."purchases" b on b.alt_id = a.alt_id where b.quantity > 1',
 ]
 
 
@@ -38,13 +40,11 @@ def one_by_one(data_dir, statements):
         database.execute("CREATE MACRO arrays_overlap(a, b) AS list_has_any(a, b)")
         for segment, sql in statements:
             parent = int(re.search(r"audience_(\d+)", sql)[1])
-            own_profiles = f"(FROM profiles WHERE ps_id = {parent})"
-            sql = sql.replace(f'"audience_{parent}".', "").replace('"customers"', own_profiles)
+            sql = sql.replace(f'"audience_{parent}".', "")
+            for name, source in {"customers": "profiles", "prospects": "prospects"}.items():
+                sql = sql.replace(f'"{name}"', f"(FROM {source} WHERE ps_id = {parent})")
             sql = "SELECT DISTINCT a.profile_id, a.alt_id " + sql[sql.index("from") :]
-            try:
-                expected += [(segment, parent, *keys) for keys in database.sql(sql).fetchall()]
-            except duckdb.CatalogException:
-                assert "prospects" in sql
+            expected += [(segment, parent, *keys) for keys in database.sql(sql).fetchall()]
     return expected
 
 
@@ -58,7 +58,7 @@ def test_the_latest_statement_of_every_sample_segment(spark, small_dir):
 
 
 def test_flat_statements_are_never_planned_singly(spark, awkward_dir, at_scale, monkeypatch):
-    monkeypatch.delattr(imported_sql, "_run_statement")
+    monkeypatch.delattr(sql_scans, "_plan")
     statements = list(enumerate(FLAT))
     found, rejected = run(Inputs(spark, awkward_dir), statements)
     assert_rows(found, one_by_one(awkward_dir, statements))
@@ -75,7 +75,7 @@ def test_other_statements_are_run_by_spark_sql(spark, awkward_dir):
 def test_statements_that_cannot_run_are_rejected_with_a_reason(spark, awkward_dir):
     # These statements are made up, and wrong on purpose.
     reasons = {
-        'select a.* from "audience_1"."prospects" a': "unknown_table",
+        'select a.* from "audience_1"."leads" a': "unknown_table",
         "select 1": "unknown_parent",
         f'{SELECT} where a."shoe_size" >= 40': "not_runnable",
         f"{SELECT} where (": "not_runnable",
@@ -87,3 +87,23 @@ def test_statements_that_cannot_run_are_rejected_with_a_reason(spark, awkward_di
     found, rejected = run(Inputs(spark, awkward_dir), enumerate(reasons))
     assert found.isEmpty()
     assert_rows(rejected.select("sql", "reason"), reasons.items())
+
+
+def test_two_hundred_statements_share_one_scan(spark, awkward_dir, monkeypatch):
+    forms = ['a."age" > {}', 'a."score" = {}', 'not (a."age" <= {} and (a."score" > 9 or false))']
+    statements = [(n, f"{SELECT} where {forms[n % 3].format(n // 3)}") for n in range(200)]
+    plans, store = [], sql_scans.materialize
+    monkeypatch.setattr(
+        sql_scans, "materialize", lambda rows: plans.append(physical_plan(rows)) or store(rows)
+    )
+    found, _ = run(Inputs(spark, awkward_dir), statements)
+    assert_rows(found, one_by_one(awkward_dir, statements))
+    assert [plan.count("ReadSchema") for plan in plans] == [1]
+
+
+def test_a_statement_that_fails_on_a_row_is_set_aside_alone(spark, awkward_dir):
+    sound = list(enumerate(NESTED[:1] * 2))
+    failing = (9, f'{SELECT} where cast(a."tier" as integer) > 3')
+    found, rejected = run(Inputs(spark, awkward_dir), [*sound, failing])
+    assert_rows(found, one_by_one(awkward_dir, sound))
+    assert_rows(rejected, [(*failing, "failed_on_data")])
