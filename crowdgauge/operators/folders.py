@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.errors import SettingsError
+from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 
 DEFAULT_DEPTH = 10
@@ -17,6 +19,8 @@ REALTIME_TYPE = "segment-re"
 _LEVELS_PER_PLAN = 10
 _LEVELS_PER_MERGE = 5
 
+_COUNTERS = ("folders", "segments", "realtime_segments", "segment_population")
+
 
 def is_segment() -> Column:
     return F.col("type").startswith(SEGMENT_TYPE)
@@ -78,15 +82,37 @@ def folder_descendants(
     )
 
 
-def _folders_below(folders: DataFrame) -> DataFrame:
-    """Every pair of a folder id, `top`, and a folder id at or below it, `bottom`.
+def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """From links with one parent per `node`: its ancestors 1, 2, 4, ... levels `above`, and cycles.
+
+    A jump also names the node just `below` its end. Once a doubling neither ends a jump nor merges
+    two ends, the remaining jumps go round cycles, and their ends are the nodes on those.
+    """
+    levels, extent = [], None
+    jumps = links.withColumn("below", F.col("node"))
+    while True:
+        jumps = materialize(jumps)
+        before, extent = extent, jumps.selectExpr("count(*)", "count(DISTINCT above)").first()
+        if extent == before or not extent[0]:
+            return levels, jumps.selectExpr("above AS node")
+        levels.append(jumps)
+        onward = jumps.withColumnRenamed("node", "middle")
+        doubled = balanced_join(jumps.selectExpr("node", "above AS middle"), onward, ["middle"])
+        jumps = doubled.drop("middle")
+
+
+def _add_counters(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTERS)
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def _closure(steps: DataFrame) -> DataFrame:
+    """Every pair (`top`, `bottom`) that some `steps` of `length` 0 or 1 connect.
 
     Each pass doubles the depth that is covered, by appending all known paths to the longest ones.
     Keeping only the shortest path of a pair makes cycles end by themselves.
     """
-    steps = folders.select("id", _anchors()).where("anchor IS NOT NULL")
-    paths = steps.selectExpr("anchor AS top", "id AS bottom", "step AS length")
-    covered = 1
+    paths, covered = steps, 1
     while True:
         paths = materialize(paths.groupBy("top", "bottom").agg(F.min("length").alias("length")))
         longest = paths.where(f"length = {covered}").selectExpr("top AS origin", "bottom AS top")
@@ -99,30 +125,62 @@ def _folders_below(folders: DataFrame) -> DataFrame:
         covered *= 2
 
 
+def _roots(knots: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each `node` in the tree of a knot, with that knot as `bottom`."""
+    found = knots.selectExpr("node", "node AS bottom")
+    for jumps in levels:
+        down = jumps.selectExpr("above AS node", "node AS lower")
+        both = found.join(down, "node", "left")
+        found = both.selectExpr("explode(array(node, lower)) AS node", "bottom").dropna().distinct()
+    return found
+
+
+def _own_counters(entities: DataFrame) -> DataFrame:
+    """What each entity adds to a `node`: a folder to itself, and a segment to its folder."""
+    folders = entities.where(~is_segment()).selectExpr("id AS node", "1L AS folders")
+    segments = entities.where(is_segment()).select(
+        *("id", "type"),
+        F.col("parent_folder_id").alias("node"),
+        F.lit(1).alias("segments"),
+        is_realtime().cast("int").alias("realtime_segments"),
+        F.col("attributes.population").alias("segment_population"),
+    )
+    return union_all([folders, segments]).distinct().drop("id", "type")
+
+
 def folder_rollup(entities: DataFrame) -> DataFrame:
-    """Per folder id, the folders, segments and reported population below it at any depth."""
+    """Per folder id, the folders, segments and reported population below it at any depth.
+
+    A *knot* is a folder on a cycle or with several parents. Without the links above knots, the
+    folders form trees, in which counters are handed up over doubling distances; no pair of folder
+    and descendant is ever listed. Only knots are followed singly, so that each counts once.
+    """
     folders = entities.where(~is_segment())
-    # Segments are added up per folder first, so only folders take part in the walk.
-    held = (
-        entities.where(is_segment())
-        .select("id", "type", "parent_folder_id", "attributes.population")
-        .distinct()
-        .groupBy(F.col("parent_folder_id").alias("bottom"))
-        .agg(
-            F.count("*").alias("segments"),
-            F.count_if(is_realtime()).alias("realtime_segments"),
-            F.sum("population").alias("segment_population"),
-        )
-    )
+    links = folders.selectExpr("id AS node", "parent_folder_id AS above").dropna().distinct()
+    links = materialize(links.selectExpr("*", "count(*) OVER (PARTITION BY node) > 1 AS forks"))
+    levels, on_cycles = _jumps(links.where("NOT forks").drop("forks"))
+    knots = materialize(links.where("forks").select("node").union(on_cycles).distinct())
+    levels = [jumps.join(knots.toDF("below"), "below", "left_anti") for jumps in levels]
+
+    hung = links.join(knots, "node").selectExpr("above AS node", "node AS knot")
+    totals = _add_counters(union_all([_own_counters(entities), hung]), "node", "knot")
+    for jumps in levels:
+        handed_up = totals.join(jumps, "node", "left")
+        handed_up = handed_up.withColumn("node", F.expr("explode(array(node, above))"))
+        totals = _add_counters(handed_up.dropna(subset="node"), "node", "knot")
+    totals = materialize(totals)
+    trees = totals.where("knot IS NULL").drop("knot")
+    hanging = totals.select("node", "knot").dropna()
+
+    between = hanging.join(knots, "node").selectExpr("node AS top", "knot AS bottom", "1 AS length")
+    onward = _closure(between.union(knots.selectExpr("node", "node", "0"))).toDF("knot", "bottom")
+    reached = balanced_join(hanging, onward, ["knot"]).select("node", "bottom").distinct()
+    beyond = balanced_join(reached, trees.withColumnRenamed("node", "bottom"), ["bottom"])
+    # A folder that leads back to the knot at its own root is counted with that knot's whole tree.
+    circular = _roots(knots, levels).join(reached, ["node", "bottom"], "left_semi")
+    counted = union_all([trees.join(circular, "node", "left_anti"), beyond.drop("bottom")])
     return (
-        _folders_below(folders)
-        .join(held, "bottom", "left")
-        .groupBy(F.col("top").alias("folder_id"))
-        .agg(
-            F.expr("bool_or(top = bottom) AS is_folder"),
-            F.expr("count_if(top != bottom) AS folders"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in held.columns[1:]),
-        )
-        .where("is_folder")
-        .drop("is_folder")
+        _add_counters(counted, "node")
+        .join(folders.selectExpr("id AS node"), "node", "left_semi")
+        .selectExpr("node AS folder_id", "folders - 1 AS folders", *_COUNTERS[1:])
     )

@@ -2,53 +2,46 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID, SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.components import connected_components
-from crowdgauge.operators.skew import balanced_join, hot_keys
+from crowdgauge.operators.frames import shuffle_partitions
+from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 
 # No row expands to more than the square of this many pairs.
 TILE = 32
 
-_MOST_HUBS = 16
+# Equally frequent members are put in this many ranks by hash; that bounds a segment's histogram.
+_RANKS_PER_FREQUENCY = 256
 
 
-def _count_shared(
-    members: DataFrame,
-    item: str,
-    key: str,
-    comparable: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
-) -> DataFrame:
-    """Per parent and pair `a` <= `b` of `item` values that share a member, the members `shared`.
+def _count_shared(members: DataFrame, key: str) -> DataFrame:
+    """Per parent and pair `a` <= `b` of segments that share a member, the members `shared`.
 
     Pairs are not made per person. People who are in the same segments are counted first, and each
     distinct combination is expanded once, with that count as its weight. A long combination is cut
     into tiles beforehand, so that an id found in every segment is spread over many tasks.
-
-    Pairs that are not `comparable` are skipped; it must stay false as `a` falls or `b` rises.
     """
     tiles = f"transform(sequence(1, size(items), {TILE}), start -> slice(items, start, {TILE}))"
     return (
         members.where(F.col(key).isNotNull())
         .groupBy("ps_name", key)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .agg(F.sort_array(F.collect_set("segment_id")).alias("items"))
         .selectExpr("ps_name", f"{tiles} AS tiles")
         .selectExpr("*", "posexplode_outer(tiles) AS (place, lower)")
         .selectExpr("ps_name", "lower", "explode(slice(tiles, place + 1, size(tiles))) AS upper")
-        .where(comparable(F.element_at("lower", -1), F.element_at("upper", 1)))
         .groupBy("ps_name", "lower", "upper")
         .agg(F.count("*").alias("people"))
+        .repartition(shuffle_partitions(members))
         .selectExpr("ps_name", "people", "upper", "explode(lower) AS a")
         .selectExpr("ps_name", "people", "a", "explode(upper) AS b")
-        .where(F.expr("a <= b") & comparable(F.col("a"), F.col("b")))
+        .where("a <= b")
         .groupBy("ps_name", "a", "b")
         .agg(F.sum("people").alias("shared"))
     )
@@ -56,7 +49,7 @@ def _count_shared(
 
 def segment_overlap(membership: DataFrame, key: str = PROFILE_ID) -> DataFrame:
     """Sizes, shared members and Jaccard similarity of a parent's overlapping segments."""
-    counts = materialize(_count_shared(membership, "segment_id", key))
+    counts = materialize(_count_shared(membership, key))
     sizes = counts.where("a = b")
     return (
         counts.where("a < b")
@@ -74,46 +67,76 @@ def segment_overlap(membership: DataFrame, key: str = PROFILE_ID) -> DataFrame:
     )
 
 
-def _hub_bit(members: DataFrame, key: str, threshold: Fraction) -> Column:
-    """A bit of its own for each of the few most frequent ids, and 0 for all others.
+def _fingerprinted(members: DataFrame, key: str) -> DataFrame:
+    """Each segment's `size`, and the `original`: the smallest id with the same members.
 
-    Such hubs would pair up every segment they are in. Two different segments that reach the
-    threshold share more members than there are hubs, so they are found through the others.
+    Member lists are compared by their size and 128 bits of hashes.
     """
-    least_shared = math.ceil(threshold / (1 - threshold)) if threshold < 1 else math.inf
-    hubs = list(hot_keys(members, [key]))[: min(least_shared - 1, _MOST_HUBS)]
-    bits = (F.when(F.xxhash64(key) == hub, 1 << place) for place, hub in enumerate(hubs))
-    return F.coalesce(*bits, F.lit(0))
-
-
-def _fingerprinted(members: DataFrame, key: str) -> DataFrame:
-    """Each segment with `content`: its size, its hubs and 128 bits that stand for its members."""
     content = F.struct(
         F.count("*").alias("size"),
-        F.bit_or("hub").alias("hubs"),
         F.bit_xor(F.xxhash64(F.lit(1), key)).alias("high"),
         F.bit_xor(F.xxhash64(F.lit(2), key)).alias("low"),
     )
-    return members.distinct().groupBy(*SEGMENT).agg(content.alias("content"))
+    segments = materialize(members.distinct().groupBy(*SEGMENT).agg(content.alias("content")))
+    originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("original"))
+    named = balanced_join(segments, originals, ["ps_name", "content"])
+    return named.select(*SEGMENT, "content.size", "original")
 
 
-def _node(content: str) -> Column:
-    return F.struct("ps_name", F.col(content).alias("content"))
+def _node(segment_id: str) -> Column:
+    return F.struct("ps_name", F.col(segment_id).alias("segment_id"))
 
 
-def _links(members: DataFrame, segments: DataFrame, key: str, threshold: Fraction) -> DataFrame:
-    """The nodes `a` and `b` of every two contents of a parent that reach the threshold."""
+def _rarest_members(members: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """The members at which the overlap of two similar segments can begin, from rare to common.
+
+    Each has the number of its segment's members that are `left`, counting from its own rank.
+    """
+    rank = F.count("*") * _RANKS_PER_FREQUENCY + F.pmod(F.xxhash64(key), _RANKS_PER_FREQUENCY)
+    ranks = members.groupBy("ps_name", key).agg(rank.alias("rank"))
+    shared = ranks.where(F.col("rank") >= 2 * _RANKS_PER_FREQUENCY)
+    ranked = materialize(balanced_join(members, shared, ["ps_name", key]))
+    from_here = Window.partitionBy(*SEGMENT).orderBy(F.desc("rank"))
+    histogram = ranked.groupBy(*SEGMENT, "size", "rank").count()
+    early = histogram.withColumn("left", F.sum("count").over(from_here)).drop("count")
+    early = early.where(f"left * {threshold.denominator} >= size * {threshold.numerator}")
+    return ranked.join(early, [*SEGMENT, "size", "rank"]).drop("rank")
+
+
+def _reaches(overlap: str, sizes: str, threshold: Fraction) -> str:
+    """Whether an overlap is enough for two sets whose sizes add up to `sizes`."""
+    part, whole = threshold.as_integer_ratio()
+    return f"{overlap} * {part + whole} >= ({sizes}) * {part}"
+
+
+def _candidates(members: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """Pairs of a segment and an `other` one, no larger, among which are all the similar ones."""
+    rarest = materialize(_rarest_members(members, key, threshold))
+    smaller = rarest.where(_reaches("left", "2 * size", threshold)).selectExpr(
+        "ps_name", key, "segment_id AS other", "size AS other_size", "left AS other_left"
+    )
+    return (
+        balanced_join(rarest, smaller, ["ps_name", key], fan_out=TILE)
+        .where("other_size < size OR other_size = size AND other < segment_id")
+        .where(_reaches("least(left, other_left)", "size + other_size", threshold))
+        .selectExpr(*SEGMENT, "other", "size + other_size AS sizes")
+        .distinct()
+    )
 
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
 
-    originals = segments.groupBy("ps_name", "content").agg(F.min("segment_id").alias("segment_id"))
-    ordinary = balanced_join(members.where("hub = 0"), originals, SEGMENT)
+def _links(members: DataFrame, segments: DataFrame, key: str, threshold: Fraction) -> DataFrame:
+    """The nodes `a` and `b` of every two original segments of a parent that reach the threshold."""
+    originals = segments.where("segment_id = original").select(*SEGMENT, "size")
+    members = materialize(balanced_join(members, originals, SEGMENT).distinct())
+    pairs = materialize(_candidates(members, key, threshold))
+    of_other = members.selectExpr("ps_name", "segment_id AS other", key)
     return (
-        _count_shared(ordinary, "content", key, lambda a, b: reaches(a["size"], b["size"]))
-        .withColumn("shared", F.expr("shared + bit_count(a.hubs & b.hubs)"))
-        .where(reaches(F.col("shared"), F.expr("a.size + b.size - shared")))
-        .select(_node("a").alias("a"), _node("b").alias("b"))
+        balanced_join(of_other, pairs, ["ps_name", "other"], fan_out=TILE)
+        .join(members, [*SEGMENT, key], "left_semi")
+        .groupBy(*pairs.columns)
+        .count()
+        .where(_reaches("count", "sizes", threshold))
+        .select(_node("segment_id").alias("a"), _node("other").alias("b"))
     )
 
 
@@ -122,19 +145,18 @@ def duplicate_segment_groups(
 ) -> DataFrame:
     """Group the segments of a parent that are connected by a Jaccard similarity of `threshold`.
 
-    Exact copies are compared as one segment, however many there are, and segments whose sizes
-    alone rule the threshold out are not compared at all.
+    Exact copies are compared as one segment, however many there are. Others are compared only if
+    they share one of their rarest members, so an id that is in every segment pairs up none.
     """
     if not 0 < threshold <= 1:
         raise SettingsError("the similarity threshold must be above 0 and at most 1")
     members = membership.select(*SEGMENT, key).dropna(subset=key)
-    members = members.withColumn("hub", _hub_bit(members, key, threshold))
     segments = materialize(_fingerprinted(members, key))
     labels = connected_components(_links(members, segments, key, threshold))
     grouped = materialize(
-        segments.withColumn("node", _node("content"))
+        segments.withColumn("node", _node("original"))
         .join(labels, "node", "left")
-        .select(*SEGMENT, F.coalesce("label.content", "content").alias("group"))
+        .select(*SEGMENT, F.coalesce("label.segment_id", "original").alias("group"))
     )
     totals = grouped.groupBy("ps_name", "group").agg(
         F.min("segment_id").alias("group_id"), F.count("*").alias("group_size")

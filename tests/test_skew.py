@@ -1,12 +1,14 @@
 """Operators on inputs in which one key, name or group of copies holds a large share of the rows."""
 
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from crowdgauge.operators import folders, overlap
 from crowdgauge.operators.campaigns import attribute_purchases
 from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.identity import link_identities, linked_identity_counts
@@ -122,6 +124,46 @@ def test_ids_in_every_segment_count_towards_similarity_without_making_pairs(at_s
     assert dict(rows_of(groups, "segment_id", "group_id")) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 1, 6: 1}
 
 
+def test_one_id_in_thousands_of_segments_is_expanded_on_many_tasks_and_pairs_up_none():
+    members = member_list({n: ["all", f"a{n}", f"b{n // 2}"] for n in range(3_000)})
+    plan = physical_plan(overlap._count_shared(members, "profile_id"))
+    assert "RoundRobinPartitioning(8), REPARTITION_BY_NUM" in plan
+    sized = members.withColumn("size", F.lit(3))
+    assert overlap._candidates(sized, "profile_id", Fraction(4, 5)).count() == 0
+    assert overlap._candidates(sized, "profile_id", Fraction(1, 2)).count() == 1_500
+
+
+def entities(folder_rows, segment_rows):
+    schema = "id long, type string, parent_folder_id long, attributes struct<population: long>"
+    segments = ((n, "segment-batch", parent, {"population": 5}) for n, parent in segment_rows)
+    return table(schema, *folder_rows, *segments)
+
+
+def test_a_deep_chain_of_folders_is_added_up_without_listing_its_pairs(monkeypatch):
+    stored, store = [], folders.materialize
+    monkeypatch.setattr(
+        folders, "materialize", lambda rows: stored.append(store(rows)) or stored[-1]
+    )
+    chain = entities([(n, "folder", n - 1) for n in range(2_000)], [(-5, 1_999)])
+    assert_rows(folders.folder_rollup(chain), [(n, 1_999 - n, 1, 0, 5) for n in range(2_000)])
+    assert sum(rows.count() for rows in stored) < 30_000
+
+
+def test_folders_on_cycles_or_with_several_parents_count_once():
+    random = Random(6)
+    rows = [(n, "folder", random.randrange(-3, 90)) for n in range(90)]
+    rows += [(random.randrange(90), "journey", random.randrange(90)) for _ in range(8)]
+    rows += [(90, "folder", 90), (91, "folder", 92), (92, "folder", 91), (93, "folder", 92)]
+    rows += [(94, "folder", 95), (95, "folder", 94), (94, "journey", 0), (96, "folder", None)]
+    expected = []
+    for top in range(97):
+        below = {top}
+        while more := {n for n, _, parent in rows if parent in below} - below:
+            below |= more
+        expected.append((top, len(below) - 1, len(below), 0, 5 * len(below)))
+    assert_rows(folders.folder_rollup(entities(rows, [(n, n) for n in range(97)])), expected)
+
+
 def test_a_long_series_is_ordered_in_blocks(at_scale):
     series = {"a": range(3), "hot": range(0, 1500, 3), "z": range(40)}
     rows = table("name string, n int", *((name, n) for name in series for n in series[name]))
