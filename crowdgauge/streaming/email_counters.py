@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.tables import Warehouse
-from crowdgauge.streaming.runner import run_available
+from crowdgauge.streaming.runner import each_batch, run_available
 from crowdgauge.streaming.sinks import UpsertTable
 
 COUNTERS = {"send": "email_sends", "open": "email_opens", "click": "email_clicks"}
 
+_LANES = 64
+
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+    """Each distinct row of a stream, in the batch that first brings it.
 
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so one event that is
+    Copies are first dropped within lanes that follow the input partitions, so one event that is
     sent again and again does not all go to one task.
     """
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    in_lanes = events.withColumn("lane", F.spark_partition_id() % _LANES).dropDuplicates()
+    return in_lanes.drop("lane").dropDuplicates()
 
 
 def _per_profile(counters: DataFrame) -> DataFrame:
@@ -68,6 +65,5 @@ def stream_email_counters(
         table.upsert(changed, batch)
         table.compact()
 
-    writer = increments.writeStream.outputMode("update").foreachBatch(store)
-    run_available(warehouse, {name: writer})
+    run_available(warehouse, {name: each_batch(increments, store)})
     return table

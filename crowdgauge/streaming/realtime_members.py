@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from crowdgauge.columns import PROFILE_ID
 from crowdgauge.operators.audiences import Audiences, event_counts
-from crowdgauge.sources.files import materialize
+from crowdgauge.sources.files import Scratch, materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import Warehouse
 from crowdgauge.specs import RuleFields
-from crowdgauge.streaming.runner import run_available
+from crowdgauge.streaming.runner import each_batch, run_available
 from crowdgauge.streaming.sinks import UpsertTable
 
 VERDICTS = "segment_id bigint, profile_id string, ps_id bigint, is_member boolean"
@@ -31,28 +31,34 @@ def stream_realtime_members(
 
     The table starts with everybody who meets a rule without having any event. The stream keeps
     each profile's event counts, and a batch tests only the profiles whose counts changed, against
-    only the rules that use counts. Segments and profiles are taken to be fixed; after they change,
-    start again under another name.
+    only the rules that use counts, and stores only who joins or leaves. Segments and profiles are
+    taken to be fixed; after they change, start again under another name.
     """
     segments = v4_segments.where("realtime").selectExpr("id AS segment_id", "ps_id", "rule")
-    audiences = Audiences(segments, fields)
-    people = profiles.dropna(subset=PROFILE_ID)
-    table = UpsertTable(warehouse.spark, warehouse.path(name), VERDICTS, ["segment_id", PROFILE_ID])
+    people, member = profiles.dropna(subset=PROFILE_ID), ["segment_id", PROFILE_ID]
+    table = UpsertTable(warehouse.spark, warehouse.path(name), VERDICTS, member)
 
     def verdicts(changed: DataFrame | None) -> DataFrame:
         per_person = (
-            audiences.verdicts(people, changed, [PROFILE_ID], changes_only=changed is not None)
-            .groupBy("audience_id", PROFILE_ID)
+            audiences.verdicts(people, changed, [PROFILE_ID, "ps_id"], changed is not None)
+            .groupBy("audience_id", PROFILE_ID, "ps_id")
             .agg(F.bool_or("is_member").alias("is_member"))
         )
-        return audiences.per_segment(per_person, ["segment_id", "ps_id"])
+        return audiences.per_segment(per_person, ["segment_id", "ps_id"], people)
 
     def update(changed: DataFrame, batch: int) -> None:
-        table.upsert(verdicts(materialize(changed)), batch)
+        changed = materialize(changed)
+        before = table.read(before=batch).join(changed, PROFILE_ID, "left_semi")
+        before = before.selectExpr(*member, "is_member AS was_member")
+        compared = verdicts(changed).join(before, member, "left")
+        moves = compared.where("is_member != coalesce(was_member, false)")
+        table.upsert(moves.drop("was_member"), batch)
         table.compact(keep="is_member")
 
-    if table.is_new():
-        table.upsert(verdicts(None).where("is_member"), _BEFORE_ANY_EVENT)
     counts = event_counts({count: streams[s] for count, s in fields.counts.items()}, PROFILE_ID)
-    run_available(warehouse, {name: counts.writeStream.outputMode("update").foreachBatch(update)})
+    with Scratch(warehouse.spark):
+        audiences = Audiences(segments, fields)
+        if table.is_new():
+            table.upsert(verdicts(None).where("is_member"), _BEFORE_ANY_EVENT)
+        run_available(warehouse, {name: each_batch(counts, update).outputMode("update")})
     return table.read().where("is_member").drop("is_member")

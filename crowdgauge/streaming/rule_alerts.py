@@ -9,7 +9,7 @@ from crowdgauge.operators.frames import first_per_key
 from crowdgauge.operators.rule_changes import rule_alerts, rule_texts
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.tables import Warehouse
-from crowdgauge.streaming.runner import run_available
+from crowdgauge.streaming.runner import each_batch, run_available
 from crowdgauge.streaming.sinks import BatchLog, UpsertTable
 
 ALERTS = (
@@ -43,5 +43,5 @@ def stream_rule_alerts(
         last_seen.upsert(first_per_key(sightings, ["request_id"], newest_first), batch)
         last_seen.compact()
 
-    run_available(warehouse, {name: texts.writeStream.foreachBatch(compare)})
+    run_available(warehouse, {name: each_batch(texts, compare)})
     return alerts

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crowdgauge.errors import blame
+from crowdgauge.sources.files import Scratch
 from crowdgauge.sources.tables import Warehouse
 
 
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `handle` on every batch, and then removes that batch's working tables."""
+
+    def handle_and_clear(rows: DataFrame, batch: int) -> None:
+        with Scratch(rows.sparkSession):
+            handle(rows, batch)
+
+    return stream.writeStream.foreachBatch(handle_and_clear)
+
+
 def run_available(
     warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]
 ) -> list[StreamingQuery]:

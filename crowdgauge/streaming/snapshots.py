@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from crowdgauge.plans.history import append_snapshots
 from crowdgauge.sources.inputs import empty_frame
 from crowdgauge.sources.tables import Warehouse
-from crowdgauge.streaming.runner import run_available
+from crowdgauge.streaming.runner import each_batch, run_available
 
 
 def stream_snapshots(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
@@ -20,6 +20,6 @@ def stream_snapshots(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     def store(batch_runs: DataFrame, _batch: int) -> None:
         append_snapshots(warehouse.history, batch_runs)
 
-    run_available(warehouse, {"history": runs.writeStream.foreachBatch(store)})
+    run_available(warehouse, {"history": each_batch(runs, store)})
     flagged = f"{runs.schema.toDDL()}, query_change int, date_unixtime double"
     return warehouse.history.read_like(empty_frame(warehouse.spark, flagged))

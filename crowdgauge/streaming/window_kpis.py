@@ -7,16 +7,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from crowdgauge.columns import SEGMENT
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.behavior import event_seconds, profile_metric
-from crowdgauge.operators.kpis import join_member_series, kpi_aggregates, metric_rows
-from crowdgauge.sources.tables import Warehouse
+from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.kpis import ROWS_PER_SERIES, metric_rows
+from crowdgauge.operators.ledger import add_up, kpis_from_figures, signed_figures
+from crowdgauge.operators.skew import hot_keys, salted_join
+from crowdgauge.parallel import side_by_side
+from crowdgauge.sources.files import materialize
+from crowdgauge.sources.inputs import empty_frame
+from crowdgauge.sources.tables import Table, Warehouse
 from crowdgauge.specs import Metric
-from crowdgauge.streaming.runner import run_available
-from crowdgauge.streaming.sinks import UpsertTable
+from crowdgauge.streaming.runner import each_batch, run_available
+from crowdgauge.streaming.sinks import BatchLog, UpsertTable
 from crowdgauge.windows import DAY
 
 RESULTS = (
@@ -25,47 +30,49 @@ RESULTS = (
 )
 
 _FIRST_MONDAY = 4 * DAY
-
-
-class OutOfOrderError(RuntimeError):
-    """Rows that were on time came in files delivered after their windows had closed."""
+_EARLIEST = -(2**63)
+_SUM_KEYS = ["start", *SEGMENT, "edition"]
 
 
 @dataclass(frozen=True)
 class Windowing:
     """Windows of `length` seconds that start every `slide`, counted from a Monday 00:00 UTC.
 
-    An event is *on time* if it was loaded from 0 to `delay` seconds after it happened.
+    An event is *on time* if it was loaded from 0 to `delay` seconds after it happened. Its file may
+    come up to `disorder` seconds behind the files that were loaded after it.
     """
 
     length: int = DAY
     slide: int = DAY
     delay: int = 3 * DAY
+    disorder: int = 30 * DAY
 
     def __post_init__(self) -> None:
-        if not 0 < self.slide <= self.length or self.delay < 0:
-            raise SettingsError("windows need 0 < slide <= length and a delay of at least 0")
+        if not 0 < self.slide <= self.length or min(self.delay, self.disorder) < 0:
+            raise SettingsError("windows need 0 < slide <= length, and no negative allowance")
+
+    def counts(self, events: DataFrame, time_col: str, latest_start: int | None) -> Column:
+        """Whether an event is on time, and its windows are still open given the latest one seen.
 
-    def on_time(self, events: DataFrame, time_col: str) -> Column:
+        Only such events open windows, so a wrong clock cannot close others early.
+        """
         happened = event_seconds(events, time_col)
         wait = F.try_subtract(F.unix_micros("loaded_at"), F.try_multiply(happened, F.lit(10**6)))
-        return F.coalesce(wait.between(0, self.delay * 10**6), F.lit(False))
+        is_open = happened >= self.oldest_open(latest_start) + self.length
+        return F.coalesce(wait.between(0, self.delay * 10**6) & is_open, F.lit(False))
 
-    def assign(self, events: DataFrame, time_col: str) -> DataFrame:
-        """Each event that is on time, once for every `window` that holds it.
+    def oldest_open(self, latest_start: int | None) -> int:
+        """The watermark: no window that starts before this can change any more."""
+        if latest_start is None:
+            return _EARLIEST
+        return latest_start - self.delay - self.disorder - self.length
 
-        Only such events move the watermark, so a wrong clock cannot close windows early. As long
-        as files come in the order of loading, the watermark never passes one of them.
-        """
-        on_time = self.on_time(events, time_col)
-        happened = F.when(on_time, F.timestamp_seconds(event_seconds(events, time_col)))
+    def assign(self, events: DataFrame, time_col: str) -> DataFrame:
+        """Each event once for every window that holds it, with its `start` in epoch seconds."""
+        happened = F.timestamp_seconds(event_seconds(events, time_col))
         spans = (f"{n} seconds" for n in (self.length, self.slide, _FIRST_MONDAY % self.slide))
-        return (
-            events.where(on_time)
-            .withColumn("happened", happened)
-            .withWatermark("happened", f"{self.delay} seconds")
-            .withColumn("window", F.window("happened", *spans))
-        )
+        windowed = events.withColumn("window", F.window(happened, *spans))
+        return windowed.withColumn("start", F.unix_seconds("window.start"))
 
 
 def window_table(warehouse: Warehouse, name: str) -> UpsertTable:
@@ -74,13 +81,93 @@ def window_table(warehouse: Warehouse, name: str) -> UpsertTable:
     return UpsertTable(warehouse.spark, warehouse.path(name), RESULTS, key)
 
 
-def _dropped_rows(queries: Sequence[StreamingQuery]) -> int:
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+def _merged(metric: Metric) -> list[Column]:
+    """The aggregates that make one value of a profile from those of several batches."""
+    if metric.agg == "count":
+        return [F.sum(metric.amount.exact).alias(metric.name)]
+    if metric.agg not in ("sum", "min", "max"):
+        raise SettingsError(f"metric {metric.name}: a stream keeps only count, sum, min and max")
+    whole = f"double({metric.amount.exact}) + coalesce({metric.amount.rest}, 0D)"
+    template = "sum({})" if metric.agg == "sum" else f"{metric.agg}_by({{}}, {whole})"
+    active = F.bool_or(metric.active_column).alias(metric.active_column)
+    return [*metric.amount.apply(template).columns(metric.name), active]
+
+
+def _edition_of(members: DataFrame, record: Table) -> int:
+    """A number that rises whenever the member list is not the one of the call before."""
+    digest = members.selectExpr("xxhash64(sum(CAST(xxhash64(*) AS decimal(20, 0))))").first()[0]
+    last_digest, edition = record.read().first() if record.exists() else (None, 0)
+    if digest != last_digest:
+        edition += 1
+        record.replace(record.spark.sql(f"SELECT {digest}L AS digest, {edition} AS number"))
+    return edition
+
+
+class _WindowState:
+    """The stored values per profile and open window, and their sums per segment and window.
+
+    Sums carry the `edition` of the member list from which they were made. After that list has
+    changed, a window is added up afresh the next time a batch touches it.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        membership: DataFrame,
+        metrics: Sequence[Metric],
+        no_values: DataFrame,
+    ) -> None:
+        def table(part: str, like: DataFrame, *keys: str) -> UpsertTable:
+            path = warehouse.path(f"{name}_{part}")
+            return UpsertTable(warehouse.spark, path, like.schema.toDDL(), keys)
+
+        self._metrics, self._key = metrics, metrics[0].key
+        members = membership.dropna(subset=self._key).select(*SEGMENT, self._key)
+        self._members = members.distinct()
+        self._hot = hot_keys(members, [self._key], ROWS_PER_SERIES)
+        self._edition = F.lit(_edition_of(members, warehouse.table(f"{name}_members")))
+        values = self._merge([no_values])
+        self._values = table("values", values, "start", self._key)
+        self._sums = table("sums", self._per_segment(values, values), *_SUM_KEYS)
+
+    def latest_start(self, batch: int) -> int | None:
+        """The start of the latest window that a batch before this one has touched."""
+        return self._sums.read(before=batch).agg(F.max("start")).first()[0]
+
+    def advance(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """Take in a batch's values, and return the sums of the windows and segments they change."""
+        if self._values.is_new(before=batch):
+            new = self._values.upsert(self._merge([fresh]), batch)
+            return self._sums.upsert(self._per_segment(new, new.limit(0)), batch)
+        fresh, profile = materialize(fresh), ["start", self._key]
+        touched = F.col("start").between(*fresh.selectExpr("min(start)", "max(start)").first())
+        values = self._values.read(before=batch).where(touched)
+        old = materialize(values.join(fresh, profile, "left_semi"))
+        new = self._values.upsert(self._merge([old, fresh]), batch)
+
+        sums = self._sums.read(before=batch).where(touched & (F.col("edition") == self._edition))
+        # One value per open window.
+        summed = F.col("start").isin(sums.agg(F.collect_set("start")).first()[0])
+        unsummed = values.where(~summed).join(fresh, profile, "left_anti")
+        changes = materialize(self._per_segment(union_all([new, unsummed]), old.where(summed)))
+        sums = union_all([sums.join(changes, _SUM_KEYS, "left_semi"), changes])
+        return self._sums.upsert(add_up(sums, _SUM_KEYS, self._metrics), batch)
+
+    def forget(self, oldest_open: int) -> None:
+        is_open = F.col("start") >= oldest_open
+        self._values.compact(keep=is_open)
+        self._sums.compact(keep=is_open & (F.col("edition") == self._edition))
+
+    def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
+        merged = (column for metric in self._metrics for column in _merged(metric))
+        return union_all(parts).groupBy("start", self._key).agg(*merged)
+
+    def _per_segment(self, added: DataFrame, removed: DataFrame) -> DataFrame:
+        signed = [added.withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))]
+        entries = union_all(signed).selectExpr("start", self._key, *signed_figures(self._metrics))
+        joined = salted_join(self._members, entries, [self._key], self._hot)
+        return add_up(joined.withColumn("edition", self._edition), _SUM_KEYS, self._metrics)
 
 
 def stream_segment_kpis(
@@ -93,45 +180,41 @@ def stream_segment_kpis(
 ) -> UpsertTable:
     """Keep the table `name`: one row of exact KPIs per `window_start`, segment and active metric.
 
-    The stream keeps one value per profile and open window, and drops it when the window closes.
-    Each batch stores the values that changed and adds the windows they lie in up again, so open
-    windows are in the table too. Rows that are not on time go to `<name>_set_aside`.
+    A batch is read once. It takes the old values of the profiles that it changes out of their
+    segments' sums and puts the new ones in, so open windows are in the table too. Every row is
+    either counted or, in the same batch, written to `<name>_set_aside`. That is why the watermark
+    is kept here: Spark's own would drop late rows without showing them.
+
+    The metrics must be counts, sums, minima or maxima.
     """
     warehouse.require_unreserved([name])
-    spark, key, time_col = warehouse.spark, metrics[0].key, metrics[0].time_col
-    per_profile = (
-        profile_metric(windowing.assign(events, time_col), metrics, by=["window"])
-        .withColumn("start", F.unix_seconds("window.start"))
-        .drop("window")
-    )
-    profiles = UpsertTable(
-        spark, warehouse.path(f"{name}_profiles"), per_profile.schema.toDDL(), ["start", key]
-    )
-    results = window_table(warehouse, name)
+    spark, time_col, columns = warehouse.spark, metrics[0].time_col, events.schema.toDDL()
+
+    def per_profile(rows: DataFrame) -> DataFrame:
+        return profile_metric(windowing.assign(rows, time_col), metrics, by=["start"])
 
-    def publish(changed: DataFrame, batch: int) -> None:
-        earliest = profiles.upsert(changed, batch).select(F.min("start")).first()[0]
-        if earliest is None:
-            return
-        touched = profiles.read().where(F.col("start") >= earliest)
-        kpis = (
-            join_member_series(membership, touched, key)
-            .groupBy(F.timestamp_seconds("start").alias("window_start"), *SEGMENT)
-            .agg(*kpi_aggregates(metrics))
-            .select("window_start", *SEGMENT, metric_rows(metric.name for metric in metrics))
+    no_values = per_profile(empty_frame(spark, columns))
+    state = _WindowState(warehouse, name, membership, metrics, no_values)
+    results = window_table(warehouse, name)
+    set_aside = BatchLog(spark, warehouse.path(f"{name}_set_aside"), columns)
+
+    def publish(arrived: DataFrame, batch: int) -> None:
+        arrived = materialize(arrived)
+        latest = state.latest_start(batch)
+        counts = windowing.counts(arrived, time_col, latest)
+        sums, _ = side_by_side(
+            spark,
+            lambda: state.advance(per_profile(arrived.where(counts)), batch),
+            lambda: set_aside.write(arrived.where(~counts), batch),
         )
+        kpis = sums.select(
+            F.timestamp_seconds("start").alias("window_start"),
+            *SEGMENT,
+            *(kpi for metric in metrics for kpi in kpis_from_figures(metric)),
+        ).select("window_start", *SEGMENT, metric_rows(metric.name for metric in metrics))
         results.upsert(kpis.dropna(subset="uniques"), batch)
         results.compact()
-        profiles.compact(keep=F.col("start") >= earliest - windowing.length - windowing.delay)
-
-    set_aside = events.where(~windowing.on_time(events, time_col)).writeStream.format("parquet")
-    queries = run_available(
-        warehouse,
-        {
-            name: per_profile.writeStream.outputMode("update").foreachBatch(publish),
-            f"{name}_set_aside": set_aside.option("path", warehouse.path(f"{name}_set_aside")),
-        },
-    )
-    if _dropped_rows(queries):
-        raise OutOfOrderError(f"{name} lacks rows that did not arrive in the order of loading")
+        state.forget(windowing.oldest_open(latest))
+
+    run_available(warehouse, {name: each_batch(events, publish)})
     return results

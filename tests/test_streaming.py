@@ -11,15 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from crowdgauge import Inputs, RuleFields, SettingsError
+from crowdgauge import Inputs, Metric, RuleFields, SettingsError
 from crowdgauge.presets import kpi_ad_clicks, kpi_pageviews, kpi_spend
+from crowdgauge.sources.files import glob, shared_folder
 from crowdgauge.sources.schemas import STREAM_SCHEMAS
 from crowdgauge.streaming import sinks
 from crowdgauge.streaming.email_counters import stream_email_counters
 from crowdgauge.streaming.realtime_members import stream_realtime_members
 from crowdgauge.streaming.rule_alerts import stream_rule_alerts
 from crowdgauge.streaming.snapshots import stream_snapshots
-from crowdgauge.streaming.window_kpis import OutOfOrderError, Windowing, stream_segment_kpis
+from crowdgauge.streaming.window_kpis import Windowing, stream_segment_kpis
 from crowdgauge.windows import DAY, WEEK
 from tests.support import arrow_table, assert_matches_sql, assert_rows, member_list, rows_of, table
 
@@ -99,7 +100,7 @@ def test_daily_windows(in_stages, inbox, warehouse, small, small_dir, spark):
     assert_matches_sql(in_stages(job, pageviews="loaded_at"), "stream_segment_kpis", small_dir)
     wait = "unix_micros(loaded_at) - time * 1000000"
     not_on_time = small["pageviews"].where(f"time IS NULL OR {wait} NOT BETWEEN 0 AND 259200000000")
-    set_aside = spark.read.parquet(warehouse.path("window_kpis_set_aside"))
+    set_aside = spark.read.parquet(warehouse.path("window_kpis_set_aside")).drop("batch")
     assert rows_of(set_aside) == rows_of(not_on_time) != []
 
 
@@ -149,11 +150,14 @@ def test_a_second_view_moves_a_person_between_realtime_segments(inbox, warehouse
     )
     profiles = table("profile_id string, ps_id bigint", ("a", 1), ("idle", 1))
     fields = RuleFields(counts={"views": "pageviews"})
-    for segment_of_a in (1, 2):
+    for segment_of_a in (1, 2, 2):
         inbox.deliver("pageviews", view_on(1))
         streams = {"pageviews": inbox.stream("pageviews")}
         members = stream_realtime_members(warehouse, segments, profiles, streams, fields)
         assert_rows(members, [(segment_of_a, "a", 1), (1, "idle", 1)])
+    stored = warehouse.spark.read.parquet(f"{warehouse.path('realtime_members')}/changes")
+    moves = stored.where("batch >= 0").select("batch", "segment_id", "is_member")
+    assert_rows(moves, [(1, 1, False), (1, 2, True)])
 
 
 def test_rule_alerts(in_stages, inbox, warehouse, small_dir):
@@ -165,10 +169,11 @@ def test_rule_alerts(in_stages, inbox, warehouse, small_dir):
     assert not alerts.isEmpty()
 
 
-def test_a_view_at_the_end_of_its_delay_counts_and_disorder_is_reported(inbox, warehouse):
+def test_a_view_at_the_end_of_its_delay_counts_and_none_out_of_order_is_lost(inbox, warehouse):
     def job():
-        views = inbox.stream("pageviews")
-        return stream_segment_kpis(warehouse, views, member_list({1: "a"}), [kpi_pageviews()])
+        views, members = inbox.stream("pageviews"), member_list({1: "a"})
+        windowing = Windowing(disorder=2 * WEEK)
+        return stream_segment_kpis(warehouse, views, members, [kpi_pageviews()], windowing)
 
     inbox.deliver("pageviews", view_on(13))
     job()
@@ -177,8 +182,29 @@ def test_a_view_at_the_end_of_its_delay_counts_and_disorder_is_reported(inbox, w
     assert rows_of(job().read(), "window_start") == days
 
     inbox.deliver("pageviews", view_on(1))
-    with pytest.raises(OutOfOrderError):
-        job()
+    assert set(rows_of(job().read(), "window_start")) == {(datetime(2025, 3, 1),), *days}
+
+    inbox.deliver("pageviews", view_on(31))
+    inbox.deliver("pageviews", view_on(2))
+    assert job().read().count() == 4
+    set_aside = warehouse.spark.read.parquet(warehouse.path("window_kpis_set_aside"))
+    assert rows_of(set_aside, "time") == [(view_on(2)["time"][0].as_py(),)]
+
+
+def test_a_window_follows_a_changed_member_list_and_takes_any_amount(inbox, warehouse):
+    def buy(members, person, amount):
+        row = {"profile_id": person, "time": 0, "loaded_at": 0, "order_value": amount}
+        inbox.deliver("purchases", arrow_table(STREAM_SCHEMAS["purchases"], [row]))
+        metrics = [kpi_spend(), Metric("largest", "purchases", "max", "order_value")]
+        kpis = stream_segment_kpis(warehouse, inbox.stream("purchases"), members, metrics)
+        return rows_of(kpis.read(), "metric", "uniques", "total")
+
+    buy(member_list({1: "a"}), "b", "1e00002")
+    both = member_list({1: "ab"})
+    assert buy(both, "a", "0.0049999999999996") == [("largest", 2, 100.0), ("spend", 2, 100.0)]
+    folders = glob(warehouse.spark, f"{shared_folder(warehouse.spark)}/*")
+    assert buy(both, "a", "1e18") == [("largest", 2, 1e18 + 100), ("spend", 2, 1e18 + 100)]
+    assert glob(warehouse.spark, f"{shared_folder(warehouse.spark)}/*") == folders
 
 
 @pytest.mark.parametrize("spans", [(DAY, WEEK, 0), (DAY, 0, 0), (DAY, DAY, -1)])
