@@ -8,6 +8,7 @@ trend. What is left is the campaign's effect if both groups would otherwise have
 
 Non-recipients are never listed per campaign. Their figures are those of all similar members less
 those of the recipients, so the work grows with the events and not with members times campaigns.
+How much they vary is therefore measured between *panels*, random parts of the members.
 """
 
 from __future__ import annotations
@@ -35,7 +36,13 @@ OUTCOMES = ("views", "revenue")
 SIMILAR_ATTRIBUTES = ("lower(trim(tier))", "score div 26")
 ACTIVITY_LOOKBACK = "-6M"
 
-_CELL = [*SEGMENT, "stratum"]
+PANELS = 64
+
+# A send that was loaded before it happened, or more days than this after, has a wrong clock.
+_LONGEST_WAIT_DAYS = 30
+
+_STRATUM = [*SEGMENT, "stratum"]
+_CELL = [*_STRATUM, "panel"]
 _CAMPAIGN = ["campaign", "first_day", "days"]
 
 
@@ -44,28 +51,35 @@ def _dated(events: DataFrame, window: TimeWindow) -> DataFrame:
     return in_window.withColumn("day", utc_day(event_seconds(events)))
 
 
-def _campaign_periods(sends: DataFrame, last_day: date, follow_up_days: int) -> DataFrame:
-    """When each campaign ran, by the middle 90% of its sends, since some clocks are wrong."""
-    middle = F.percentile(F.unix_date("day"), [0.05, 0.95])
-    whole_days = F.transform(middle, lambda day: F.round(day, 3).cast("int"))
-    ends = sends.groupBy("campaign").agg(whole_days.alias("ends"))
-    first = F.date_from_unix_date(F.col("ends")[0])
-    last = F.least(F.date_from_unix_date(F.col("ends")[1] + follow_up_days), F.lit(last_day))
-    return ends.select(
-        "campaign", first.alias("first_day"), (F.datediff(last, first) + 1).alias("days")
+def _sends(emails: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Who was sent which campaign on which `day`; with a wrong clock, the day it was loaded."""
+    sent, loaded = (utc_day(event_seconds(emails, column)) for column in ("time", "loaded_at"))
+    wrong_clock = sent.isNull() | ~F.datediff(loaded, sent).between(0, _LONGEST_WAIT_DAYS)
+    return (
+        emails.where("event_type = 'send'")
+        .select(PROFILE_ID, "campaign", F.when(wrong_clock, loaded).otherwise(sent).alias("day"))
+        .dropna()
+        .where(F.col("day").between(first_day, last_day))
     )
 
 
+def _campaign_periods(sends: DataFrame, last_day: date, follow_up_days: int) -> DataFrame:
+    """When each campaign ran: from its first send until the follow-up of its last has ended."""
+    last = F.least(F.date_add(F.max("day"), follow_up_days), F.lit(last_day))
+    days = F.datediff(last, F.min("day")) + 1
+    return sends.groupBy("campaign").agg(F.min("day").alias("first_day"), days.alias("days"))
+
+
 def _daily_outcomes(sources: Sources, window: TimeWindow) -> DataFrame:
     views = _dated(sources["pageviews"], window).selectExpr(PROFILE_ID, "day", "1D AS views")
     revenue = _dated(sources["purchases"], window).select(
-        PROFILE_ID, "day", read_amount("order_value").cast("double").alias("revenue")
+        PROFILE_ID, "day", read_amount("order_value").alias("revenue")
     )
     return union_all([views, revenue]).groupBy(PROFILE_ID, "day").agg(*_sums())
 
 
 def _stratified_members(membership: DataFrame, sources: Sources, first_day: date) -> DataFrame:
-    """The distinct members, each with a `stratum` that similar people share."""
+    """The distinct members, each with a `stratum` that similar people share, and a `panel`."""
     kind = F.min(F.struct(*map(F.expr, SIMILAR_ATTRIBUTES))).alias("kind")
     views = filter_lookback(sources["pageviews"], "time", ACTIVITY_LOOKBACK, first_day)
     magnitude = F.expr("floor(log(5, coalesce(count, 1) + 0.5))")
@@ -74,6 +88,7 @@ def _stratified_members(membership: DataFrame, sources: Sources, first_day: date
         .join(sources["profiles"].groupBy(PROFILE_ID).agg(kind), PROFILE_ID, "left")
         .join(views.groupBy(PROFILE_ID).count(), PROFILE_ID, "left")
         .select(*SEGMENT, PROFILE_ID, F.xxhash64(F.to_json("kind"), magnitude).alias("stratum"))
+        .withColumn("panel", F.pmod(F.xxhash64(PROFILE_ID), PANELS))
     )
 
 
@@ -93,19 +108,39 @@ def _changes(units: DataFrame, daily: DataFrame, keys: list[str], prefix: str =
     return units.join(days, condition, "left").groupBy(*units.columns).agg(*changes)
 
 
+def _per_stratum(name: str) -> list[Column]:
+    """From a stratum's panels, the sum of each group's changes and their squared deviations."""
+    unsent = f"all_{name} - sent_{name}"
+    between_panels = f"sum(try_divide(pow({unsent}, 2), controls))"
+    figures = {
+        "sent": f"sum(sent_{name})",
+        "unsent": f"sum({unsent})",
+        "sent_spread": f"sum(squared_{name}) - pow(sum(sent_{name}), 2) / sum(recipients)",
+        "unsent_spread": f"{between_panels} - try_divide(pow(sum({unsent}), 2), sum(controls))",
+    }
+    return [F.expr(f"{sql} AS {figure}_{name}") for figure, sql in figures.items()]
+
+
 def _estimates(name: str) -> list[Column]:
     """The total effect on the matched recipients of a segment, and its standard error.
 
-    Non-recipients are taken to vary as much as the recipients do. If those do not vary at all,
-    the error is unknown.
+    Each group has its own variance in each stratum. Where it is too small to show one, that of the
+    whole segment stands in. If nobody varies at all, the error is unknown.
     """
-    control_mean = f"try_divide(all_{name} - sent_{name}, controls)"
-    spread = f"sum(squared_{name}) - pow(sum(sent_{name}), 2) / sum(recipients)"
-    variance = f"try_divide(IF({spread} > 1e-9, {spread}, NULL), sum(recipients) - 1)"
-    weight = "sum(recipients + recipients * try_divide(recipients, controls))"
+    groups = (
+        (f"sent_spread_{name}", "recipients - 1", "IF(controls > 0, recipients, NULL)"),
+        (f"unsent_spread_{name}", "spare_panels", "try_divide(pow(recipients, 2), controls)"),
+    )
+    spreads, freedoms, _ = (" + ".join(f"sum({sql})" for sql in both) for both in zip(*groups))
+    variance = " + ".join(
+        f"sum({weight} * coalesce(try_divide({spread}, {freedom}), 0)) "
+        f"+ sum({weight} * int({freedom} = 0)) * try_divide({spreads}, {freedoms})"
+        for spread, freedom, weight in groups
+    )
+    effect = f"sum(sent_{name} - recipients * try_divide(unsent_{name}, controls))"
     return [
-        F.expr(f"sum(sent_{name} - recipients * {control_mean}) AS extra_{name}"),
-        F.expr(f"sqrt({variance} * {weight}) AS extra_{name}_std_error"),
+        F.expr(f"{effect} AS extra_{name}"),
+        F.expr(f"IF({variance} > 1e-9, sqrt({variance}), NULL) AS extra_{name}_std_error"),
     ]
 
 
@@ -122,11 +157,7 @@ def campaign_uplift(
     and are null if there are none. `controls` counts those non-recipients.
     """
     end = last_day + timedelta(1)
-    sends = (
-        _dated(sources["email_activity"], TimeWindow.between(first_day, end))
-        .where("event_type = 'send' AND campaign IS NOT NULL")
-        .select(PROFILE_ID, "campaign", "day")
-    )
+    sends = _sends(sources["email_activity"], first_day, last_day)
     periods = materialize(_campaign_periods(sends, last_day, follow_up_days))
     earliest = periods.selectExpr("min(date_sub(first_day, days))").first()[0]
     daily = materialize(_daily_outcomes(sources, TimeWindow.between(earliest or first_day, end)))
@@ -145,11 +176,22 @@ def campaign_uplift(
             *(F.expr(f"sum({name} * {name}) AS squared_{name}") for name in OUTCOMES),
         )
     )
+    sent = materialize(sent)
+    panels = members.groupBy(*_CELL).count()
+    compared = sent.select(*_STRATUM, *_CAMPAIGN).distinct().join(panels, _STRATUM)
     everybody = per_member(daily).groupBy(*_CELL, "day").agg(*_sums())
     return (
-        _changes(sent, everybody, _CELL, prefix="all_")
-        .join(members.groupBy(*_CELL).count(), _CELL)
+        _changes(compared, everybody, _CELL, prefix="all_")
+        .join(sent, [*_CELL, *_CAMPAIGN], "left")
+        .fillna(0)
         .withColumn("controls", F.expr("count - recipients"))
+        .groupBy(*_STRATUM, *_CAMPAIGN)
+        .agg(
+            F.expr("sum(recipients) AS recipients"),
+            F.expr("sum(controls) AS controls"),
+            F.expr("greatest(count_if(controls > 0) - 1, 0) AS spare_panels"),
+            *(figure for name in OUTCOMES for figure in _per_stratum(name)),
+        )
         .groupBy(*SEGMENT, *_CAMPAIGN)
         .agg(
             F.expr("sum(recipients) AS recipients"),

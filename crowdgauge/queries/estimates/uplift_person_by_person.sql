@@ -1,13 +1,16 @@
 -- The uplift estimates, from listing every member's change for every campaign.
-WITH sends AS (
-    SELECT profile_id, campaign, time // 86400 AS day
+WITH dated AS (
+    SELECT *, floor(time / 86400) AS sent_on, floor(epoch(loaded_at) / 86400) AS loaded_on,
+        if(loaded_on - sent_on BETWEEN 0 AND 30, sent_on, loaded_on) AS day
     FROM email_activity
+), sends AS (
+    SELECT profile_id, campaign, day
+    FROM dated
     WHERE event_type = 'send' AND campaign IS NOT NULL AND profile_id IS NOT NULL
-        AND time >= epoch(DATE '2023-08-01') AND time < epoch(DATE '2025-04-01')
+        AND day * 86400 >= epoch(DATE '2023-08-01') AND day * 86400 < epoch(DATE '2025-04-01')
 ), periods AS (
-    SELECT campaign, floor(round(quantile_cont(day, 0.05), 3)) AS first_day,
-        least(floor(round(quantile_cont(day, 0.95), 3)) + 7, DATE '2025-03-31' - DATE '1970-01-01')
-            - first_day + 1 AS days
+    SELECT campaign, min(day) AS first_day,
+        least(max(day) + 7, DATE '2025-03-31' - DATE '1970-01-01') - first_day + 1 AS days
     FROM sends
     GROUP BY campaign
 ), outcomes AS (

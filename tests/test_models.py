@@ -1,6 +1,7 @@
 """The propensity model on a held-out quarter, and uplift on a campaign whose effect is known."""
 
 from datetime import date
+from itertools import product
 from random import Random
 from statistics import fmean
 
@@ -112,3 +113,33 @@ def test_uplift_by_subtraction_equals_listing_every_member(spark, data_dir):
         *SEGMENT, "campaign", "recipients", "matched_recipients", "extra_views", "extra_revenue"
     )
     assert_matches_sql(found, "uplift_person_by_person", data_dir)
+
+
+def test_uplift_over_a_hundred_days_of_sends_and_its_false_alarms():
+    """One campaign adds three views; 60 add none. Those who get no mail vary far more."""
+    random, launch = Random(5), to_epoch("2024-10-01")
+    views, emails = [], []
+    for person in map(str, range(2_000)):
+        is_mailed = int(person) < 1_000
+        for _ in range(2):
+            moment = launch + random.randrange(-100, 100) * DAY
+            views += [(person, moment)] * random.randint(0, 2 if is_mailed else 8)
+        if is_mailed:
+            sent = launch + random.randrange(100) * DAY
+            views += [(person, sent + DAY)] * 3
+            emails.append((person, sent, "send", "real"))
+    for number, person in product(range(60), map(str, range(2_000))):
+        if random.random() < 0.5:
+            emails.append((person, launch + random.randrange(100) * DAY, "send", f"idle {number}"))
+    rows = {"pageviews": views, "purchases": [], "email_activity": emails}
+    sources = {name: table(STREAM_SCHEMAS[name], *rows[name]) for name in rows}
+    sources["profiles"] = table(PROFILES)
+    members = member_list({1: map(str, range(2_000))})
+
+    result = campaign_uplift(members, sources, date(2024, 6, 1), date(2025, 3, 1)).collect()
+    found = {row.campaign: (row.extra_views, row.extra_views_std_error) for row in result}
+    effect, error = found.pop("real")
+    # A person's change has a variance of 10 / 3 among recipients and of 136 / 3 among the others.
+    assert error == pytest.approx((1_000 * 146 / 3) ** 0.5, rel=0.25)
+    assert abs(effect - 3_000) < 2.5 * error
+    assert sum(abs(effect) > 1.96 * error for effect, error in found.values()) <= 8
