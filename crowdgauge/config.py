@@ -75,7 +75,7 @@ class WindowSetting:
 
 @dataclass(frozen=True)
 class ReportingModel:
-    """The output tables to publish, their column types, and how they relate to each other."""
+    """The tables to publish, outputs or inputs, their column types, and how they relate."""
 
     tables: Sequence[str] = ("history", "catalog")
     types: ColumnTypes = ColumnTypes()
@@ -93,6 +93,8 @@ class RunSettings:
         data: Folder of the input tables, each as `<name>.parquet`.
         inputs: Inputs that live elsewhere or in another format.
         catalog_from: `exports` (five tables) or `responses` (the service's raw answers).
+        response_files: If set, the service's answers are read from this folder, as
+            `<kind>/<request id>.json`, and not from the input `api_responses`.
         members_from: `rules` (in the catalog) or `sql` (what the service wrote for each rule).
         folder_depth: How many levels of v5 folders to follow.
         identity_keys: The two id columns of profiles; behaviour rules count by the first.
@@ -100,8 +102,9 @@ class RunSettings:
         rule_fields: What their rules may test.
         window: Which events count.
         metrics: What to measure.
+        metric_tables: Whether each metric's KPIs are also stored in a table of its name.
         reporting: If set, the reporting tables are refreshed at the end of the run.
-        drop_intermediate: Whether to remove the run's working tables when it has succeeded.
+        drop_intermediate: Whether the selected segments and wide KPI rows go when the run ends.
     """
 
     output: str
@@ -110,6 +113,7 @@ class RunSettings:
     data: str | None = None
     inputs: Mapping[str, Location] = field(default_factory=dict)
     catalog_from: str = "exports"
+    response_files: str | None = None
     members_from: str = "rules"
     folder_depth: int = DEFAULT_DEPTH
     identity_keys: Sequence[str] = IDENTITY_KEYS
@@ -117,6 +121,7 @@ class RunSettings:
     rule_fields: RuleFields = field(default_factory=RuleFields)
     window: WindowSetting = WindowSetting()
     metrics: Sequence[Metric] = DEFAULT_METRICS
+    metric_tables: bool = False
     reporting: ReportingModel | None = None
     drop_intermediate: bool = True
 

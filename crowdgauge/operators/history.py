@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import SEGMENT
@@ -107,3 +107,18 @@ def history_gaps(history: DataFrame) -> DataFrame:
         .where("days > 0")
         .selectExpr("* EXCEPT (runs_missed)", "days - runs_missed AS days_without_run")
     )
+
+
+def mark_lasting(history: DataFrame, full_from: date) -> DataFrame:
+    """The distinct rows, each with its number of `copies` and whether it `lasts` a thinning.
+
+    A row lasts if it is dated `full_from` or later, is its segment's last of a week, or is the
+    first or last of a stretch of rows with one rule.
+    """
+    in_order = Window.partitionBy(*SEGMENT).orderBy("time")
+    rule, week = F.col("segment_query"), F.trunc("event_date", "week")
+    ends_week = F.lead("time").over(Window.partitionBy(*SEGMENT, week).orderBy("time")).isNull()
+    before, after = (rule.eqNullSafe(step(rule).over(in_order)) for step in (F.lag, F.lead))
+    rows = history.repartition(*SEGMENT).groupBy(*history.columns).agg(F.count("*").alias("copies"))
+    is_recent = F.col("event_date") >= full_from
+    return rows.withColumn("lasts", is_recent | ends_week | ~(before & after))

@@ -10,19 +10,28 @@ from pyspark.sql import types as T
 
 from crowdgauge.errors import SettingsError, require_columns
 from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds, utc_timestamp
+from crowdgauge.functions.numbers import read_amount
 from crowdgauge.functions.text import quoted
+from crowdgauge.operators.frames import union_all
 from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.specs import ColumnTypes, Relation
 
+_YEARS_1_TO_9999 = -62_135_596_800, 253_402_300_799
+_TYPE_NAMES = {"string": "text", "double": "float"}
+
 
 def _reporting_column(field: T.StructField, target: str | None) -> Column:
     column, data_type = F.col(quoted(field.name)), field.dataType
     if isinstance(data_type, T.ArrayType | T.MapType | T.StructType):
         column, data_type = F.to_json(column), T.StringType()
-    if target == "timestamp":
+    if target == "timestamp" and isinstance(data_type, T.NumericType):
+        column = F.timestamp_seconds(F.when(column.between(*_YEARS_1_TO_9999), column))
+    elif target == "timestamp":
         column = utc_timestamp(column, data_type)
     elif target in ("double", "bigint") and isinstance(data_type, TIME_TYPES):
         column = epoch_seconds(column, data_type).cast(target)
+    elif target == "double" and isinstance(field.dataType, T.StringType):
+        column = read_amount(field.name)
     elif target:
         column = column.try_cast(target)
     return column.alias(field.name)
@@ -31,14 +40,39 @@ def _reporting_column(field: T.StructField, target: str | None) -> Column:
 def cast_for_reporting(table: DataFrame, types: ColumnTypes = ColumnTypes()) -> DataFrame:
     """Give columns the types named for them, and turn nested values into JSON text.
 
-    A date becomes its midnight in UTC, or as a number its epoch seconds. A value that does not fit
-    its new type becomes null.
+    A date becomes its midnight in UTC, or as a number its epoch seconds, and text is read as an
+    amount. A value that does not fit its new type becomes null.
     """
     return table.select(
         *(_reporting_column(field, types.spark_type(field.name)) for field in table.schema)
     )
 
 
+def describe_columns(name: str, source: DataFrame, published: DataFrame) -> DataFrame:
+    """Per published column its `reporting_type`, rows, nulls, and values lost in conversion."""
+    filled = f"array({', '.join(f'count({quoted(column)})' for column in published.columns)})"
+    sides = [
+        table.selectExpr(f"{is_published} AS is_published", "count(*) AS rows", f"{filled} filled")
+        for table, is_published in ((source, False), (published, True))
+    ]
+    place = F.col("place")
+    types = [_TYPE_NAMES.get(kind, kind) for _, kind in published.dtypes]
+    return (
+        union_all(sides)
+        .selectExpr("is_published", "rows", "posexplode(filled) AS (place, filled)")
+        .groupBy(
+            F.lit(name).alias("table_name"),
+            F.get(F.lit(published.columns), place).alias("column_name"),
+            F.get(F.lit(types), place).alias("reporting_type"),
+        )
+        .agg(
+            F.expr("sum(IF(is_published, rows, 0)) AS row_count"),
+            F.expr("sum(IF(is_published, rows - filled, 0)) AS null_count"),
+            F.expr("sum(IF(is_published, -filled, filled)) AS lost_count"),
+        )
+    )
+
+
 def join_relations(tables: Sources, base: str, relations: Sequence[Relation]) -> DataFrame:
     """The table `base`, left joined along each relation in turn.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 
 from pyspark.sql import DataFrame
 
-from crowdgauge.columns import CATALOG_COLUMNS, SEGMENT_ATTRIBUTES
+from crowdgauge.columns import CATALOG_COLUMNS, SEGMENT, SEGMENT_ATTRIBUTES
 from crowdgauge.config import RunSettings
-from crowdgauge.errors import SettingsError, require_columns
+from crowdgauge.errors import SettingsError, blame, require_columns
 from crowdgauge.functions.text import require_pattern
 from crowdgauge.operators.kpis import check_metrics, segment_metrics, widen_metrics
 from crowdgauge.operators.selection import segment_dimension
@@ -19,11 +20,13 @@ from crowdgauge.plans.membership import (
     store_membership,
     with_service_sql,
 )
+from crowdgauge.plans.metrics import split_metric_tables
 from crowdgauge.plans.reporting import refresh_reporting, report_name, reporting_tables
 from crowdgauge.sources.files import Scratch
 from crowdgauge.sources.inputs import Sources, empty_frame, named_table
+from crowdgauge.sources.responses import read_exported_responses
 from crowdgauge.sources.schemas import CATALOG_EXPORTS
-from crowdgauge.sources.tables import DAILY_TABLES, Warehouse
+from crowdgauge.sources.tables import Warehouse
 from crowdgauge.windows import Moment, to_utc
 
 log = logging.getLogger(__name__)
@@ -32,13 +35,23 @@ log = logging.getLogger(__name__)
 def _output_columns(settings: RunSettings) -> dict[str, list[str]]:
     kpis = [name for metric in settings.metrics for name in metric.kpi_columns]
     stamps = ["event_date", "time", "query_change", "date_unixtime"]
+    own_tables = settings.metrics if settings.metric_tables else ()
     return {
+        **{metric.name: [*SEGMENT, *metric.kpi_columns] for metric in own_tables},
         "catalog": list(CATALOG_COLUMNS),
         "membership": [*settings.identity_keys, *SEGMENT_ATTRIBUTES],
         "history": [*stamps, *SEGMENT_ATTRIBUTES, "segment_query", *kpis],
     }
 
 
+def service_responses(sources: Sources, settings: RunSettings) -> DataFrame:
+    """The service's raw answers, from exported files or from the input table."""
+    if settings.response_files is None:
+        return named_table(sources, "api_responses")
+    with blame("response_files"):
+        return read_exported_responses(sources["profiles"].sparkSession, settings.response_files)
+
+
 def _check_inputs(sources: Sources, settings: RunSettings) -> None:
     fields, keys = settings.rule_fields, settings.identity_keys
     attributes = [*fields.texts, *fields.lists, *fields.numbers]
@@ -49,7 +62,7 @@ def _check_inputs(sources: Sources, settings: RunSettings) -> None:
         for name in CATALOG_EXPORTS:
             require_columns(named_table(sources, name), ["id"], name)
     if settings.catalog_from == "responses" or settings.members_from == "sql":
-        require_columns(named_table(sources, "api_responses"), ["kind", "body"], "api_responses")
+        require_columns(service_responses(sources, settings), ["kind", "body"], "api_responses")
 
 
 def check_settings(sources: Sources, settings: RunSettings, as_of: Moment) -> None:
@@ -62,37 +75,30 @@ def check_settings(sources: Sources, settings: RunSettings, as_of: Moment) -> No
         require_pattern(spark, pattern)
     window = settings.window.at(to_utc(as_of))
     check_metrics(sources, settings.metrics, window, settings.identity_keys)
+    if settings.metric_tables:
+        Warehouse.require_unreserved(metric.name for metric in settings.metrics)
     if settings.reporting:
         outlines = {
             table: empty_frame(spark, ", ".join(f"{name} string" for name in columns))
             for table, columns in _output_columns(settings).items()
         }
-        reporting_tables(outlines, settings.reporting)
-
-
-def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> DataFrame:
-    """Run the whole job as of a moment, and return the rows stored in the history for its date.
+        reporting_tables(ChainMap(outlines, sources), settings.reporting)
 
-    Every stage replaces its table whole, and the next stage reads that table. A stopped run is
-    restarted by running it again, and the history changes only once the KPIs are complete.
-    """
-    check_settings(sources, settings, as_of)
-    spark = sources["profiles"].sparkSession
-    outputs = Warehouse(spark, settings.output, settings.prefix)
-    scratch = Scratch(spark)
-    working = Warehouse(spark, scratch.path, settings.prefix)
 
+def _run_stages(
+    sources: Sources, settings: RunSettings, as_of: Moment, outputs: Warehouse, working: Warehouse
+) -> DataFrame:
     log.info("Building the catalog from %s", settings.catalog_from)
     if settings.catalog_from == "exports":
         catalog = store_catalog(outputs, sources, settings.folder_depth)
     else:
-        catalog = scan_catalog(outputs, sources["api_responses"], settings.folder_depth)
+        catalog = scan_catalog(outputs, service_responses(sources, settings), settings.folder_depth)
 
     log.info("Finding the members of the tracked segments by their %s", settings.members_from)
     selected = store_selection(working, catalog, settings.selection)
     store_members = store_membership
     if settings.members_from == "sql":
-        with_sql = with_service_sql(selected, sources["api_responses"])
+        with_sql = with_service_sql(selected, service_responses(sources, settings))
         selected = working.table("segment_sql").replace(with_sql)
         store_members = store_imported_membership
     keys = settings.identity_keys
@@ -106,15 +112,31 @@ def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> Data
     log.info("Storing the snapshot in %s", outputs.history.path)
     snapshot = append_snapshot(outputs.history, wide, as_of)
 
-    published = list(DAILY_TABLES)
+    tables = {"catalog": catalog, "membership": membership}
+    if settings.metric_tables:
+        tables |= split_metric_tables(outputs, wide, settings.metrics)
+    published = [*tables, "history"]
     if settings.reporting:
         log.info("Refreshing the reporting tables")
-        tables = {"catalog": catalog, "membership": membership, "history": outputs.history.read()}
+        tables = ChainMap(tables, {"history": outputs.history.read()}, sources)
         published += map(report_name, refresh_reporting(outputs, tables, settings.reporting))
     if settings.database:
         outputs.register(settings.database, published)
-    if settings.drop_intermediate:
-        scratch.discard()
-    else:
-        log.info("The working tables remain in %s", scratch.path)
     return snapshot
+
+
+def run_snapshot(sources: Sources, settings: RunSettings, as_of: Moment) -> DataFrame:
+    """Run the whole job as of a moment, and return the rows stored in the history for its date.
+
+    Every stage replaces its table whole, and the next stage reads that table. A stopped run is
+    restarted by running it again, and the history changes only once the KPIs are complete.
+    Whether or not it succeeds, a run leaves no working table behind unless it is asked to.
+    """
+    check_settings(sources, settings, as_of)
+    spark = sources["profiles"].sparkSession
+    outputs = Warehouse(spark, settings.output, settings.prefix)
+    with Scratch(spark) as scratch:
+        folder = scratch if settings.drop_intermediate else Scratch(spark)
+        log.info("Working in %s", folder.path)
+        working = Warehouse(spark, folder.path, settings.prefix)
+        return _run_stages(sources, settings, as_of, outputs, working)

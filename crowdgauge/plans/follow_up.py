@@ -10,6 +10,7 @@ from crowdgauge.config import RunSettings
 from crowdgauge.errors import SettingsError
 from crowdgauge.operators.kpis import require_identity_keys
 from crowdgauge.operators.selection import filter_segments, segment_dimension
+from crowdgauge.plans.daily import service_responses
 from crowdgauge.plans.history import backfill_history
 from crowdgauge.plans.incremental import update_kpis
 from crowdgauge.plans.membership import with_service_sql
@@ -39,7 +40,7 @@ def backfill_snapshots(
     outputs, membership = _last_run(inputs, settings)
     selected = filter_segments(outputs.table("catalog").read(), settings.selection)
     if settings.members_from == "sql":
-        selected = with_service_sql(selected, inputs["api_responses"])
+        selected = with_service_sql(selected, service_responses(inputs, settings))
     return backfill_history(
         outputs.history,
         membership,

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.columns import SEGMENT
-from crowdgauge.operators.history import last_run_per_date, stamp_snapshot
+from crowdgauge.errors import SettingsError
+from crowdgauge.operators.history import last_run_per_date, mark_lasting, stamp_snapshot
+from crowdgauge.operators.kpis import segment_metrics
 from crowdgauge.operators.ledger import backfill_kpis
 from crowdgauge.operators.rule_changes import flag_rule_change, previous_rules
+from crowdgauge.parallel import side_by_side
+from crowdgauge.sources.files import Scratch, materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import DatedTable
 from crowdgauge.specs import Metric
-from crowdgauge.windows import Moment, Schedule, days_from, to_utc
+from crowdgauge.windows import Moment, Schedule, TimeWindow, days_from, to_utc
 
 
 def append_snapshot(history: DatedTable, wide: DataFrame, as_of: Moment) -> DataFrame:
@@ -26,10 +31,54 @@ def append_snapshot(history: DatedTable, wide: DataFrame, as_of: Moment) -> Data
     """
     day = to_utc(as_of).date()
     snapshot = stamp_snapshot(wide, as_of)
-    earlier = history.read_like(snapshot).where(F.col("event_date") < day)
-    baseline = previous_rules(earlier).withColumn("event_date", F.date_sub(F.lit(day), 1))
-    flagged = flag_rule_change(snapshot, baseline)
-    return history.replace_date(day, flagged)
+    earlier = (history.read([prior]) for prior in reversed(history.dates()) if prior < day)
+    baseline = next((rows for rows in earlier if not rows.isEmpty()), None)
+    if baseline is not None:
+        baseline = previous_rules(baseline).withColumn("event_date", F.date_sub(F.lit(day), 1))
+    return history.replace_date(day, flag_rule_change(snapshot, baseline))
+
+
+def add_run(
+    history: DatedTable,
+    membership: DataFrame,
+    sources: Sources,
+    metrics: Sequence[Metric],
+    window: TimeWindow,
+    as_of: Moment,
+) -> DataFrame:
+    """Store the KPIs of a member list as the run of `as_of`, and return the whole history.
+
+    The metrics need not be those of other dates, which are left as they are: a metric is null on
+    the dates that lack it.
+    """
+    run = stamp_snapshot(segment_metrics(membership, sources, metrics, window), as_of)
+    history.replace_date(to_utc(as_of).date(), run)
+    return history.read()
+
+
+def thin_history(history: DatedTable, as_of: date, full_days: int = 28) -> DataFrame:
+    """Delete the repeated rows and the older ones that `mark_lasting` lets go; return the rest.
+
+    Only dates that lose a row are rewritten. No row that lasts depends on one that goes, so a
+    stopped job is finished by running it again.
+    """
+    if full_days < 0:
+        raise SettingsError("the days kept in full must not be negative")
+    rows = history.read()
+    with Scratch(history.spark):
+        marked = materialize(mark_lasting(rows, as_of - timedelta(full_days)))
+        # One row per calendar day, however many segments there are.
+        shrinking = (
+            marked.groupBy("event_date")
+            .agg(F.count_if("lasts").alias("left"), F.sum("copies").alias("stored"))
+            .where("left < stored")
+            .collect()
+        )
+        in_shrinking = F.col("event_date").isin([day for day, _, _ in shrinking])
+        history.replace_dates(marked.where(in_shrinking & F.col("lasts")).select(*rows.columns))
+        emptied = (day for day, left, _ in shrinking if not left)
+        side_by_side(history.spark, *(partial(history.empty_date, day, rows) for day in emptied))
+    return history.read_like(rows)
 
 
 def _store_flagged(history: DatedTable, snapshots: DataFrame, dates: Collection[date]) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdgauge.columns import IDENTITY_KEYS, PROFILE_ID, SEGMENT_ATTRIBUTES
+from crowdgauge.columns import IDENTITY_KEYS, PROFILE_ID, SEGMENT, SEGMENT_ATTRIBUTES
 from crowdgauge.functions.text import rule_text
 from crowdgauge.operators.audiences import Audiences
+from crowdgauge.operators.frames import union_all
 from crowdgauge.operators.imported_sql import imported_sql_members, latest_statements
 from crowdgauge.operators.membership import (
     build_membership,
@@ -19,9 +21,11 @@ from crowdgauge.operators.membership import (
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import Sources
-from crowdgauge.sources.tables import Warehouse
+from crowdgauge.sources.tables import BucketedTable, Table, Warehouse, write_table
 from crowdgauge.specs import RuleFields
 
+MEMBER_BUCKETS = 64
+
 
 def store_membership(
     warehouse: Warehouse,
@@ -63,19 +67,51 @@ def store_imported_membership(
     return warehouse.replace_all(tables)["membership"]
 
 
+def member_list(warehouse: Warehouse, buckets: int = MEMBER_BUCKETS) -> BucketedTable:
+    """The table that `refresh_membership` keeps, with each segment in one bucket."""
+    return BucketedTable(warehouse.spark, warehouse.path("member_list"), SEGMENT, buckets)
+
+
 def refresh_membership(
-    warehouse: Warehouse, current: DataFrame, key: str = PROFILE_ID
+    warehouse: Warehouse,
+    current: DataFrame,
+    run_date: date,
+    key: str = PROFILE_ID,
+    buckets: int = MEMBER_BUCKETS,
 ) -> DataFrame:
-    """Make the table `membership` equal `current`, and return each segment's turnover.
+    """Merge `current` into the `member_list`, and return each segment's turnover.
 
-    Who joined and departed goes to `membership_changes` before the list is touched, so a stop in
-    between loses nothing. A list that is already up to date is not written at all.
+    Only the buckets of segments that changed are rewritten. Who joined and departed is first added
+    to the partition `run_date` of `membership_changes`, so a retry at any point loses nothing.
     """
-    stored = warehouse.table("membership")
-    current = materialize(current)
+    stored, log = member_list(warehouse, buckets), warehouse.dated("membership_changes", "run_date")
     before = stored.read() if stored.exists() else current.limit(0)
     changes = materialize(compare_membership(before, current, key))
-    warehouse.table("membership_changes").replace(changes.dropna(subset=key).drop("members"))
-    if not stored.exists() or not changes.where("change != 'unchanged'").isEmpty():
-        stored.replace(current)
+    moves = changes.dropna(subset=key).drop("members")
+    if run_date in log.dates():
+        moves = moves.unionByName(log.read([run_date]).drop("run_date")).distinct()
+    log.replace_date(run_date, moves)
+    changed = changes.where("change != 'unchanged'").agg(F.collect_set(stored.bucket)).first()[0]
+    if changed:
+        stored.replace_buckets(current, changed)
     return membership_turnover(changes)
+
+
+def write_in_steps(
+    target: Table, writes: Sequence[tuple[str, DataFrame]], segments: DataFrame
+) -> DataFrame:
+    """Apply each (mode, rows) of `writes` to a member list, and count what it holds afterwards.
+
+    Gives a row per `step` and segment of `segments`, with its `stored_rows` and distinct `members`.
+    """
+    listed, reports = materialize(segments.select(*SEGMENT).distinct()), []
+    for step, (mode, rows) in enumerate(writes, start=1):
+        counts = (
+            write_table(rows, target, mode)
+            .groupBy(*SEGMENT)
+            .agg(F.count("*").alias("stored_rows"), F.count_distinct(PROFILE_ID).alias("members"))
+        )
+        report = listed.join(counts, list(SEGMENT), "left").fillna(0, ["stored_rows", "members"])
+        # The next write takes away the files that these counts come from.
+        reports.append(materialize(report.selectExpr(f"{step} AS step", f"'{mode}' AS mode", "*")))
+    return union_all(reports)

@@ -12,7 +12,7 @@ from crowdgauge.operators.audiences import Audiences
 from crowdgauge.operators.kpis import segment_metrics
 from crowdgauge.operators.segment_kpis import segment_kpis
 from crowdgauge.operators.sketches import daily_summaries
-from crowdgauge.sources.files import materialize
+from crowdgauge.sources.files import Scratch, materialize
 from crowdgauge.sources.inputs import Sources
 from crowdgauge.sources.tables import Warehouse
 from crowdgauge.specs import Metric
@@ -44,10 +44,16 @@ def store_metric_tables(
 
     All metrics are computed together, and only the finished rows are split up.
     """
+    wide = segment_metrics(membership, sources, metrics, window, identity_keys=identity_keys)
+    with Scratch(warehouse.spark):
+        return split_metric_tables(warehouse, materialize(wide), metrics)
+
+
+def split_metric_tables(
+    warehouse: Warehouse, wide: DataFrame, metrics: Sequence[Metric]
+) -> dict[str, DataFrame]:
+    """`store_metric_tables` from stored rows that have the KPIs of all metrics."""
     warehouse.require_unreserved(metric.name for metric in metrics)
-    wide = materialize(
-        segment_metrics(membership, sources, metrics, window, identity_keys=identity_keys)
-    )
     return warehouse.replace_all(
         {
             metric.name: wide.select(*SEGMENT, *metric.kpi_columns).dropna(

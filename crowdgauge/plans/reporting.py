@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from crowdgauge.config import ReportingModel
-from crowdgauge.operators.reporting import cast_for_reporting, join_relations
+from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.reporting import cast_for_reporting, describe_columns, join_relations
 from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.sources.tables import Warehouse
 
 
 def report_name(name: str) -> str:
     """The name under which the reporting copy of a table is stored."""
-    return f"report_{name}"
+    return f"report_{name.replace('.', '_')}"
 
 
 def reporting_tables(tables: Sources, model: ReportingModel) -> dict[str, DataFrame]:
@@ -32,3 +33,10 @@ def refresh_reporting(
     typed = reporting_tables(tables, model)
     stored = warehouse.replace_all({report_name(name): rows for name, rows in typed.items()})
     return {name: stored[report_name(name)] for name in typed}
+
+
+def publish_with_schema(warehouse: Warehouse, tables: Sources, model: ReportingModel) -> DataFrame:
+    """`refresh_reporting`, and then store and return the description of every listed table."""
+    published = refresh_reporting(warehouse, tables, model)
+    columns = (describe_columns(name, tables[name], published[name]) for name in model.tables)
+    return warehouse.table("reporting_schema").replace(union_all(columns))

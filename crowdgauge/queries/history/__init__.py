@@ -6,13 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge.columns import SEGMENT
 from crowdgauge.config import ReportingModel
 from crowdgauge.operators import experiments, history, reporting, rule_changes, trends
 from crowdgauge.operators.catalog import build_catalog
 from crowdgauge.plans import history as history_jobs
-from crowdgauge.plans.reporting import refresh_reporting
-from crowdgauge.presets import DEFAULT_METRICS
-from crowdgauge.queries.defaults import fresh_warehouse
+from crowdgauge.plans.reporting import publish_with_schema, refresh_reporting
+from crowdgauge.presets import (
+    DEFAULT_METRICS,
+    kpi_email_clicks,
+    kpi_items_purchased,
+    kpi_pageviews,
+    kpi_spend,
+)
+from crowdgauge.queries.defaults import AS_OF, RUN_DATE, WINDOW, fresh_warehouse
 from crowdgauge.sources.inputs import Inputs
 from crowdgauge.specs import ColumnTypes, Relation
 
@@ -27,6 +34,15 @@ DASHBOARD = ReportingModel(
         bigint=("v5_flag",),
     ),
 )
+SOURCE_TABLES = ReportingModel(
+    tables=("profiles", "purchases", "memberships", "v4_segments"),
+    types=ColumnTypes(
+        date=("time", "event_date"),
+        text=("segment_id",),
+        float=("order_value", "segment_id"),
+        bigint=("v5_flag",),
+    ),
+)
 CURRENT_CATALOG = (
     Relation("kpi_history", "segment_id", "v4_segments", "id"),
     Relation("v4_segments", "segment_folder_id", "v4_folders", "id"),
@@ -58,6 +74,29 @@ def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_jobs.append_snapshots(fresh_warehouse(spark).history, _runs(spark, data_dir))
 
 
+def extend_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after a run that keeps spend, adds two metrics and retires the other eight."""
+    inputs, stored = Inputs(spark, data_dir), fresh_warehouse(spark).history
+    stored.replace_dates(inputs["kpi_history"].distinct())
+    metrics = [kpi_spend(), kpi_email_clicks(), kpi_items_purchased()]
+    rows = history_jobs.add_run(stored, inputs["memberships"], inputs, metrics, WINDOW, AS_OF)
+    rows = rows.unionByName(inputs["kpi_history"].limit(0), allowMissingColumns=True)
+    shown = (name for metric in [kpi_pageviews(), *metrics] for name in metric.kpi_columns)
+    return rows.select("event_date", "time", *SEGMENT, *shown)
+
+
+def thin_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history thinned to 28 days in full, and before them week ends and changes of rule."""
+    runs, stored = _runs(spark, data_dir), fresh_warehouse(spark).history
+    stored.replace_dates(runs)
+    return history_jobs.thin_history(stored, RUN_DATE, full_days=28) if stored.dates() else runs
+
+
+def reporting_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of four published tables, with their types and the values lost in conversion."""
+    return publish_with_schema(fresh_warehouse(spark), Inputs(spark, data_dir), SOURCE_TABLES)
+
+
 def reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as published for the dashboard, beside the catalog, with reporting types."""
     inputs = Inputs(spark, data_dir)

@@ -9,7 +9,7 @@ from crowdgauge.operators import identity, imported_sql, membership, overlap, re
 from crowdgauge.operators.audiences import Audiences
 from crowdgauge.plans import membership as membership_jobs
 from crowdgauge.queries.catalog import tracked_segments
-from crowdgauge.queries.defaults import AS_OF, fresh_warehouse
+from crowdgauge.queries.defaults import AS_OF, RUN_DATE, fresh_warehouse
 from crowdgauge.sources.inputs import Inputs
 from crowdgauge.specs import Metric
 from crowdgauge.windows import TimeWindow
@@ -47,9 +47,18 @@ def build_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members stay, join and depart when last week's member list is brought up to date."""
     inputs, warehouse = Inputs(spark, data_dir), fresh_warehouse(spark)
-    warehouse.table("membership").replace(inputs["memberships"])
+    every_bucket = range(membership_jobs.MEMBER_BUCKETS)
+    membership_jobs.member_list(warehouse).replace_buckets(inputs["memberships"], every_bucket)
     current = membership.build_membership(Audiences(tracked_segments(inputs)), inputs)
-    return membership_jobs.refresh_membership(warehouse, current)
+    return membership_jobs.refresh_membership(warehouse, current, RUN_DATE)
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a member list holds per segment as it is replaced, emptied and refilled in two steps."""
+    rows = Inputs(spark, data_dir)["memberships"]
+    v4, v5 = rows.where("v5_flag = 0"), rows.where("v5_flag != 0")
+    writes = [("replace", rows), ("empty", rows), ("append", v4), ("append", v5)]
+    return membership_jobs.write_in_steps(fresh_warehouse(spark).table("membership"), writes, rows)
 
 
 def rule_members(spark: SparkSession, data_dir: str) -> DataFrame:

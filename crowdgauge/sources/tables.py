@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdgauge.errors import SettingsError
@@ -26,6 +26,10 @@ def _swap_partitions(rows: DataFrame, path: str, column: str) -> None:
     writer.partitionBy(column).parquet(path)
 
 
+def _empty_partition(like: DataFrame, path: str, column: str, value: object) -> None:
+    like.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def _swap_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
     """Replace the one partition to which all of `rows` belong, even if there are no rows."""
     folder = f"{path}/{column}={value}"
@@ -33,7 +37,7 @@ def _swap_partition(rows: DataFrame, path: str, column: str, value: object) -> N
     _swap_partitions(rows.withColumn(column, F.lit(value)), path, column)
     # Without rows Spark exchanges nothing. Looking at the files first spares evaluating them again.
     if files.first_file(rows.sparkSession, folder) == before and rows.isEmpty():
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+        _empty_partition(rows, path, column, value)
 
 
 class Table:
@@ -109,12 +113,45 @@ class DatedTable:
         reader = self.spark.read.option("basePath", self.path).schema(stored.schema)
         return reader.parquet(f"{self.path}/{self.column}={day}").select(*stored.columns)
 
+    def empty_date(self, day: date, like: DataFrame) -> None:
+        """Leave one date with the columns of `like` and no rows."""
+        _empty_partition(like, self.path, self.column, day)
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows` and touch no other."""
         # Rebalancing gives a small date one file and still splits a large date among tasks.
         _swap_partitions(rows.hint("rebalance", self.column), self.path, self.column)
 
 
+class BucketedTable:
+    """A table partitioned by a hash of some columns, so that a change rewrites only its buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> None:
+        self.spark = spark
+        # Rows of another number of buckets would lie in the wrong ones, so it is part of the name.
+        self.path = f"{path}_{buckets}"
+        self.bucket: Column = F.pmod(F.xxhash64(*keys), buckets)
+
+    def exists(self) -> bool:
+        return bool(files.glob(self.spark, f"{self.path}/bucket=*"))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("bucket")
+
+    def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make these buckets hold their share of `rows`, even if that is none; touch no other."""
+
+        def first_files() -> list[str | None]:
+            return [files.first_file(self.spark, f"{self.path}/bucket={n}") for n in buckets]
+
+        rows = rows.withColumn("bucket", self.bucket).where(F.col("bucket").isin(list(buckets)))
+        before = first_files()
+        _swap_partitions(rows.hint("rebalance", "bucket"), self.path, "bucket")
+        unwritten = (n for n, old, new in zip(buckets, before, first_files()) if old and old == new)
+        empty = partial(_empty_partition, rows, self.path, "bucket")
+        side_by_side(self.spark, *(partial(empty, number) for number in unwritten))
+
+
 class Warehouse:
     """A folder of output tables whose names share a prefix."""
 

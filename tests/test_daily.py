@@ -27,7 +27,7 @@ from crowdgauge.plans import daily
 from crowdgauge.presets import DEFAULT_METRICS, kpi_spend
 from crowdgauge.queries import kpis, members
 from crowdgauge.queries.defaults import AS_OF, WINDOW
-from crowdgauge.sources.files import Scratch, exists
+from crowdgauge.sources.files import exists, glob, shared_folder
 from crowdgauge.sources.schemas import API_RESPONSES, STREAM_SCHEMAS
 from crowdgauge.streaming.window_kpis import window_table
 from crowdgauge.windows import DAY
@@ -51,7 +51,9 @@ def settings(warehouse):
         ({"metrics": [Metric("m", "missing")]}, "input missing"),
         ({"metrics": [Metric("m", "purchases", "sum", "price")]}, "price"),
         ({"window": WindowSetting("range", start="2025-02-01", end="2025-01-01")}, "start before"),
-        ({"reporting": ReportingModel(tables=["sales"])}, "no table named sales"),
+        ({"reporting": ReportingModel(tables=["sales"])}, "input sales"),
+        ({"catalog_from": "responses", "response_files": "/no/such/folder"}, "response_files"),
+        ({"metric_tables": True, "metrics": [Metric("history", "purchases")]}, "taken"),
         (
             {"reporting": ReportingModel(relations=[Relation("history", "x", "catalog", "ps_id")])},
             "no column x",
@@ -67,18 +69,15 @@ def test_faulty_settings_stop_the_run_before_it_writes(small, settings, fault, m
 def test_a_stopped_run_is_restarted_by_running_it_again(
     spark, small, settings, warehouse, monkeypatch
 ):
-    scratches = []
-
-    def watched_scratch(session):
-        scratches.append(Scratch(session))
-        return scratches[-1]
+    def working_folders():
+        return set(glob(spark, f"{shared_folder(spark)}/*"))
 
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(daily, "Scratch", watched_scratch)
+    before = working_folders()
     yesterday = rows_of(run_snapshot(small, settings, "2025-03-31T07:00"))
-    assert not exists(spark, scratches[-1].path)
+    assert working_folders() == before
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
         broken.setattr(daily, "append_snapshot", stop)
@@ -86,13 +85,44 @@ def test_a_stopped_run_is_restarted_by_running_it_again(
     assert warehouse.history.dates() == [date(2025, 3, 31)]
 
     today = run_snapshot(small, replace(settings, drop_intermediate=False), AS_OF)
-    assert exists(spark, f"{scratches[-1].path}/audience_selected_segments")
+    (kept,) = working_folders() - before
+    assert exists(spark, f"{kept}/audience_selected_segments")
     assert rows_of(today, "query_change") == [(0,)] * len(yesterday)
     assert rows_of(warehouse.history.read([date(2025, 3, 31)])) == yesterday
     listed = warehouse.table("membership").read()
     assert listed.count() == listed.distinct().count() > 0
 
 
+def test_a_run_from_exported_files_with_metric_tables_and_any_report(
+    small, settings, warehouse, tmp_path
+):
+    rule = {"type": "And", "conditions": [{"field": "orders", "op": ">=", "value": 1}]}
+    parent = str(small["profiles"].first().ps_id)
+    # Made-up answers of the catalog service.
+    answers = {
+        "v4_parents/1": [{"id": parent, "name": "test", "population": 9, "rootFolderId": "1"}],
+        f"v4_folders/{parent}": [{"id": "2", "name": "test"}],
+        f"v4_segments/{parent}": [
+            {"id": "3", "name": "Buyers", "segmentFolderId": "2", "population": 5, "rule": rule}
+        ],
+    }
+    for name, body in answers.items():
+        path = tmp_path / "answers" / f"{name}.json"
+        path.parent.mkdir(parents=True)
+        path.write_text(json.dumps(body))
+    settings = replace(
+        settings,
+        catalog_from="responses",
+        response_files=str(tmp_path / "answers"),
+        metric_tables=True,
+        reporting=ReportingModel(tables=["spend", "v4_folders"]),
+    )
+    snapshot, spend = run_snapshot(small, settings, AS_OF), warehouse.table("spend").read()
+    assert rows_of(spend) == rows_of(snapshot, *spend.columns) and spend.first().segment_id == 3
+    assert rows_of(warehouse.table("report_spend").read()) == rows_of(spend)
+    assert rows_of(warehouse.table("report_v4_folders").read()) == rows_of(small["v4_folders"])
+
+
 def test_a_run_from_raw_answers_uses_the_members_and_text_of_the_sql(spark, small, small_dir):
     snapshot = kpis.run_snapshot(spark, small_dir)
     by_sql = members.imported_sql_members(spark, small_dir)

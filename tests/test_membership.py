@@ -1,5 +1,6 @@
 import json
 import operator
+from datetime import date
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge import RuleFields, SettingsError, segment_members
 from crowdgauge.operators.audiences import Audiences
-from crowdgauge.plans.membership import refresh_membership, store_membership
+from crowdgauge.plans.membership import member_list, refresh_membership, store_membership
 from tests import awkward
 from tests.support import MEMBERSHIPS, PROFILES, assert_rows, physical_plan, rows_of, table
 
@@ -125,20 +126,32 @@ def test_refresh_adds_updates_and_deletes_and_is_idle_the_second_time(warehouse)
     def listed(*members):
         return table(MEMBERSHIPS, *((p, alt, "P", 1, 0, "F", s, "S", 1) for p, alt, s in members))
 
-    stored, changes = warehouse.table("membership"), warehouse.table("membership_changes")
+    def refresh(rows, day):
+        return refresh_membership(warehouse, rows, date(2025, 4, day))
+
+    def changes(day):
+        log = warehouse.dated("membership_changes", "run_date")
+        return log.read([date(2025, 4, day)]).drop("run_date")
+
+    def files_of(segment_id):
+        rows = stored.read().where(F.col("segment_id") == segment_id)
+        return set(rows_of(rows.select(F.input_file_name())))
+
+    stored = member_list(warehouse)
     old = [("a", "1", 1), ("a", "1", 1), ("b", "2", 1), ("c", "3", 2), (None, "4", 3)]
-    stored.replace(listed(*old))
-    current = listed(("a", "1", 1), ("b", "9", 1), ("d", "5", 1))
+    refresh(listed(*old, ("e", "6", 4)), 1)
+    current, quiet = listed(("a", "1", 1), ("b", "9", 1), ("d", "5", 1), ("e", "6", 4)), files_of(4)
 
-    assert_rows(refresh_membership(warehouse, current), [("P", 1, 2, 1, 0), ("P", 2, 0, 0, 1)])
-    assert rows_of(stored.read()) == rows_of(current)
-    assert_rows(changes.read(), [("P", 1, "d", "joined"), ("P", 2, "c", "departed")])
+    moves = [("P", 1, "d", "joined"), ("P", 2, "c", "departed")]
+    assert_rows(refresh(current, 2), [("P", 1, 2, 1, 0), ("P", 2, 0, 0, 1), ("P", 4, 1, 0, 0)])
+    assert rows_of(stored.read()) == rows_of(current) and files_of(4) == quiet
+    assert_rows(changes(2), moves)
 
     files = stored.read().inputFiles()
-    assert_rows(refresh_membership(warehouse, current), [("P", 1, 3, 0, 0)])
+    assert_rows(refresh(current, 2), [("P", 1, 3, 0, 0), ("P", 4, 1, 0, 0)])
     assert stored.read().inputFiles() == files
-    assert changes.read().isEmpty()
+    assert_rows(changes(2), moves)
 
     renamed = current.withColumn("segment_name", F.lit("T"))
-    refresh_membership(warehouse, renamed)
-    assert rows_of(stored.read()) == rows_of(renamed)
+    refresh(renamed, 3)
+    assert rows_of(stored.read()) == rows_of(renamed) and changes(3).isEmpty()
