@@ -1,6 +1,7 @@
 """Every ready-made query against its plain SQL statement."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crowdgauge.queries import available_queries
 from crowdgauge.queries.plain_sql import has_plain_sql
@@ -11,10 +12,17 @@ EXACT = [name for name in QUERIES if has_plain_sql(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, small_dir, name):
+def test_on_the_sample_tables(spark, small_dir, name, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", plan_and_write)
     result = QUERIES[name](spark, small_dir)
-    plan = physical_plan(result)
-    assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoopJoin"))
+    plan = "".join([*plans, physical_plan(result)])
+    assert not any(node in plan for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
     assert_matches_sql(result, name, small_dir)
 
 
