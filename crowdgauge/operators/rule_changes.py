@@ -58,6 +58,18 @@ def flag_rule_change(snapshots: DataFrame, earlier: DataFrame | None = None) ->
     return flagged.withColumn("date_unixtime", F.col("time").cast("double"))
 
 
+def flag_against_last_run(snapshot: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """`flag_rule_change` for one snapshot, against the most recent run of `earlier` if any."""
+    if earlier is None:
+        flagged = snapshot.withColumn("query_change", F.lit(0))
+    else:
+        seen = previous_rules(earlier).selectExpr(*SEGMENT_RULE, "true AS _seen")
+        flagged = snapshot.join(seen, list(SEGMENT_RULE), "left").selectExpr(
+            *snapshot.columns, "int(_seen IS NULL) AS query_change"
+        )
+    return flagged.withColumn("date_unixtime", F.col("time").cast("double"))
+
+
 def flag_unseen_rule(history: DataFrame) -> DataFrame:
     """In every run but the first, flag the rules that no segment had in the run before."""
     times = history.selectExpr("time", "0 AS series").distinct()

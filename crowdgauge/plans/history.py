@@ -15,7 +15,7 @@ from crowdgauge.errors import SettingsError
 from crowdgauge.operators.history import last_run_per_date, mark_lasting, stamp_snapshot
 from crowdgauge.operators.kpis import segment_metrics
 from crowdgauge.operators.ledger import backfill_kpis
-from crowdgauge.operators.rule_changes import flag_rule_change, previous_rules
+from crowdgauge.operators.rule_changes import flag_against_last_run, flag_rule_change
 from crowdgauge.parallel import side_by_side
 from crowdgauge.sources.files import Scratch, materialize
 from crowdgauge.sources.inputs import Sources
@@ -33,9 +33,7 @@ def append_snapshot(history: DatedTable, wide: DataFrame, as_of: Moment) -> Data
     snapshot = stamp_snapshot(wide, as_of)
     earlier = (history.read([prior]) for prior in reversed(history.dates()) if prior < day)
     baseline = next((rows for rows in earlier if not rows.isEmpty()), None)
-    if baseline is not None:
-        baseline = previous_rules(baseline).withColumn("event_date", F.date_sub(F.lit(day), 1))
-    return history.replace_date(day, flag_rule_change(snapshot, baseline))
+    return history.replace_date(day, flag_against_last_run(snapshot, baseline))
 
 
 def add_run(

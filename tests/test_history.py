@@ -137,3 +137,12 @@ def test_published_relations_are_joined(warehouse, related):
 def test_faulty_relations_are_rejected(related, relation, message):
     with pytest.raises(SettingsError, match=message):
         join_relations(related, "facts", [relation])
+
+
+def test_a_snapshot_is_compared_with_one_earlier_date_only(warehouse, monkeypatch):
+    history, read = warehouse.history, []
+    history.replace_dates(table(RUNS, *(run_row(day, 1, f"rule {day}") for day in (1, 2, 3, 9))))
+    monkeypatch.setattr(history, "replace_date", lambda _, rows: read.extend(rows.inputFiles()))
+    wide = table(RUNS, run_row(5, 1, "rule 3")).drop("event_date", "time")
+    append_snapshot(history, wide, "2025-03-05T07:00")
+    assert read and all("event_date=2025-03-03" in path for path in read)

@@ -13,8 +13,8 @@ from crowdgauge.plans.history import backfill_history
 from crowdgauge.plans.incremental import update_kpis
 from crowdgauge.presets import kpi_ad_clicks, kpi_spend
 from crowdgauge.sources.files import materialize
-from crowdgauge.windows import days_from
-from tests.support import rows_of
+from crowdgauge.windows import days_from, to_epoch
+from tests.support import member_list, rows_of, table
 
 LONGEST_VIEW = Metric("longest_view", "pageviews", "max", "seconds_on_page")
 
@@ -76,3 +76,16 @@ def test_other_settings_start_another_ledger(small, warehouse):
 def test_only_counts_and_sums_can_be_kept_incrementally(small, warehouse):
     with pytest.raises(SettingsError, match="no count or sum"):
         update_kpis(warehouse, small["memberships"], small, [LONGEST_VIEW], date(2025, 3, 1))
+
+
+def test_a_huge_amount_counts_and_leaves_no_trace_when_it_expires(warehouse):
+    orders = [("2025-03-01", "3e40"), ("2025-03-02", "1e00002"), ("2025-03-02", "0.005")]
+    purchases = table(
+        "profile_id string, time bigint, loaded_at bigint, order_value string",
+        *(("a", to_epoch(day), 0, amount) for day, amount in orders),
+    )
+    members, sources = member_list({1: "a"}), {"purchases": purchases}
+    for day, total in ((3, 3e40), (4, 100.01)):
+        run = date(2025, 3, day)
+        kpis = update_kpis(warehouse, members, sources, [kpi_spend()], run, Schedule("-2d"))
+        assert rows_of(kpis, "spend_total") == [(total,)]

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from crowdgauge import RuleFields, SettingsError, segment_members
 from crowdgauge.operators.audiences import Audiences
+from crowdgauge.operators.membership import build_membership
 from crowdgauge.plans.membership import member_list, refresh_membership, store_membership
+from crowdgauge.session import spark_settings
 from tests import awkward
 from tests.support import MEMBERSHIPS, PROFILES, assert_rows, physical_plan, rows_of, table
 
@@ -155,3 +157,14 @@ def test_refresh_adds_updates_and_deletes_and_is_idle_the_second_time(warehouse)
     renamed = current.withColumn("segment_name", F.lit("T"))
     refresh(renamed, 3)
     assert rows_of(stored.read()) == rows_of(renamed) and changes(3).isEmpty()
+
+
+def test_a_large_catalog_is_joined_in_generated_code_and_not_stored_twice(spark, small, at_scale):
+    lists = ({"field": "interests", "op": "in", "values": [name]} for name in ("pets", "garden"))
+    audiences = Audiences(table(SELECTED, (1, "P", 1, rule("And", *lists))))
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        members = build_membership(audiences, small)
+        steps = physical_plan(members).split("\n\n")
+    testing = [step for step in steps if "arrays_overlap" in step]
+    assert testing and all("codegen id" in step for step in testing)
+    assert set(small["profiles"].inputFiles()) <= set(members.inputFiles())
