@@ -7,7 +7,7 @@ from tests.llm.support import groups_of
 from tests.support import rows_of, table
 
 
-def test_a_chain_a_star_and_scattered_links_in_many_parts(scattered, monkeypatch):
+def test_a_chain_a_star_and_scattered_links_in_many_parts(monkeypatch):
     monkeypatch.setattr(linking, "_LINKS_PER_TASK", 150)
     random = Random(1)
     nodes = random.sample(range(10**12), 900)

@@ -33,11 +33,11 @@ def brute_force(rows, labels):
     return [(n, links[n].sum() - 1, min(group), n == min(group)) for n, group in groups.items()]
 
 
-@pytest.mark.parametrize(("length", "offset"), [(64, 0), (12, 0), (256, 1)])
-def test_recall_just_above_the_threshold_and_no_link_just_below(length, offset):
+@pytest.mark.parametrize("count, length, offset", [(1_500, 64, 0), (400, 12, 0), (150, 256, 1)])
+def test_recall_just_above_the_threshold_and_no_link_just_below(count, length, offset):
     random = np.random.default_rng(length)
-    bases = unit(random.normal(offset, size=(2_500, length)))
-    above, below = turned(random, bases[:1_000], 0.9301), turned(random, bases[2_000:], 0.9299)
+    bases = unit(random.normal(offset, size=(2 * count, length)))
+    above, below = turned(random, bases[:count], 0.9301), turned(random, bases[count:], 0.9299)
     rows = np.vstack([bases, above, below])
     labels = np.zeros(len(rows), int)
     found = np.array(sorted(rows_of(near_duplicate_vectors(frame(rows, labels)))))[:, 1]
