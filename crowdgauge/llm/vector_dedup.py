@@ -56,10 +56,6 @@ class PivotIndex:
     min_shared: int = 7
     block_size: int = 512
 
-    def __post_init__(self) -> None:
-        if not 2 <= self.indexed <= self.described <= self.max_pivots <= 1 << 16:
-            raise SettingsError("an index needs 2 <= indexed <= described <= max_pivots <= 65536")
-
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to norm 1 without overflow or underflow."""
@@ -220,6 +216,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise SettingsError("the cosine threshold must be above 0 and at most 1")
+    if not 2 <= index.indexed <= index.described <= index.max_pivots <= 1 << 16:
+        raise SettingsError("an index needs 2 <= indexed <= described <= max_pivots <= 65536")
     rows = embeddings.select(id_col, vector_col, label_col or F.lit(0))
     rows = rows.toDF("id", "vector", "label")
     usable = (
