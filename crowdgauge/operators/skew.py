@@ -56,12 +56,13 @@ def hot_keys(
     if weight is None and is_small(frame, max(fan_out, _COMPRESSION_MARGIN)):
         return {}
     rows_per_task = int(frame.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-    least, parts = max(1, rows_per_task // fan_out), _PARTS_PER_TASK * shuffle_partitions(frame)
     size = (F.sum(weight) if weight else F.count("*")).alias("rows")
-    counts = frame.groupBy(F.xxhash64(*keys)).agg(size).where(F.col("rows") > least)
-    largest = counts.orderBy(F.desc("rows")).take(parts)
-    part = max(least, frame.agg(size).first()[0] // parts) if largest else least
-    return {key: math.ceil(rows / part) for key, rows in largest if rows > part}
+    total = frame.agg(size).first()[0] or 0
+    part = max(1, rows_per_task // fan_out, total // (_PARTS_PER_TASK * shuffle_partitions(frame)))
+    if total <= part:
+        return {}
+    hot = frame.groupBy(F.xxhash64(*keys)).agg(size).where(F.col("rows") > part)
+    return {key: math.ceil(rows / part) for key, rows in hot.collect()}
 
 
 def with_parts(frame: DataFrame, key_hash: Column, hot: dict[int, int]) -> DataFrame:
