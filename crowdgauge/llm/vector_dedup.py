@@ -76,7 +76,8 @@ def _choose_pivots(vectors: DataFrame, threshold: float, count: int) -> dict[int
     Pivots that crowd together, as those drawn from a group of near copies would, are ordered by
     noise and give linked vectors different descriptions.
     """
-    sample = vectors.orderBy("digest").limit(count).toArrow()["vector"].combine_chunks()
+    drawn = vectors.where(F.pmod("digest.low", F.lit(vectors.count() + 1)) < 2 * count)
+    sample = drawn.orderBy("digest").limit(count).toArrow()["vector"].combine_chunks()
     closest = math.cos(min(3 * math.acos(threshold), math.pi))
     pivots = {}
     for length, rows in _by_length(sample):
