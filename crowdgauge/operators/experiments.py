@@ -44,7 +44,7 @@ def ab_test_spend(membership: DataFrame, purchases: DataFrame, window: TimeWindo
     Unlike in the spend KPI, members who bought nothing count, with 0.
     """
     arms = materialize(_arms(membership).select(*SEGMENT, "test", "arm").distinct())
-    spend = F.coalesce(F.col("spend").cast("double"), F.when(F.col(PROFILE_ID).isNotNull(), 0.0))
+    spend = F.coalesce("spend", F.when(F.col(PROFILE_ID).isNotNull(), 0.0))
     sides = (
         balanced_join(membership.select(*SEGMENT, PROFILE_ID), arms, SEGMENT, "left_semi")
         .distinct()

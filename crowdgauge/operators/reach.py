@@ -106,6 +106,6 @@ def kpi_rollup(membership: DataFrame, sources: Sources, window: TimeWindow) -> D
             F.count(views.name).alias("viewers"),
             F.coalesce(F.sum(views.name), F.lit(0)).alias("views"),
             F.count_if(spend.active_column).alias("buyers"),
-            F.round(F.sum(spend.name), 2).cast("double").alias("spend"),
+            spend.amount.apply("sum({})").to_cents().alias("spend"),
         )
     )

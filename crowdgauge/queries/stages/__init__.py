@@ -70,11 +70,8 @@ def join_member_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active members behind each segment's KPIs, with their own nine values."""
     inputs = Inputs(spark, data_dir)
     values = behavior.profile_metrics(inputs, DEFAULT_METRICS, WINDOW)
-    return (
-        kpis.join_member_metrics(inputs["memberships"], values)
-        .withColumn("spend", F.col("spend").cast("double"))
-        .select(*SEGMENT, PROFILE_ID, *(metric.name for metric in DEFAULT_METRICS))
-    )
+    joined = kpis.join_member_metrics(inputs["memberships"], values)
+    return joined.select(*SEGMENT, PROFILE_ID, *(metric.name for metric in DEFAULT_METRICS))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
