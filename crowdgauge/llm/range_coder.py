@@ -13,7 +13,8 @@ A block is cut into *lanes* of consecutive ids. Each lane has its own coder, all
 and NumPy advances all of them by one id at a time. Coder and model work in whole numbers, so every
 machine decodes alike. A block is laid out as follows, all little-endian:
 
-    magic "CGT1" | ids u32 | lanes u32 | alphabet u32 | CRC-32 of the ids as u32 |
+    magic "CGT1" | ids u32 | lanes u32 | bytes of the alphabet u32 | CRC-32 of the ids as u32 |
+    the alphabet, a deflated bitmap of the ids that occur, by whose ranks the model knows them |
     number of digits of each lane, u16 | the lanes' digits, u16 | CRC-32 of all bytes before
 """
 
@@ -24,7 +25,7 @@ import zlib
 
 import numpy as np
 
-from crowdgauge.llm.arrays import offsets_of, owners, ranges
+from crowdgauge.llm.arrays import offsets_of
 
 MAX_BLOCK_IDS = 1 << 24
 MAX_ALPHABET = 1 << 19
@@ -33,90 +34,110 @@ _MAGIC = b"CGT1"
 _HEADER = "<4sIIII"
 _IDS_PER_LANE = 512
 
-# Order-0 frequencies add up to 2^20 at most, and the three mixing weights to 2^10.
-_FREQUENCY_BITS = 20
-_WEIGHT_BITS = 10
-_TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
+# A probability has 30 bits: up to 20 of an order-0 frequency, and the rest of a mixing weight.
+_TOTAL_BITS = 30
+_MOST_FREQUENCY_BITS = 20
 
 # A lane's range stays between 2^36 and 2^52, where dividing as doubles still rounds down rightly.
 _DIGIT_BITS = 16
 _LEAST_RANGE = 1 << 36
+_FIRST_DIGITS = 2
 
-_CONTEXT_BITS = 18
+_CONTEXT_BITS = 17
 # A context's entry is an id followed by two bits of confidence: empty, seen once, twice, more.
-_SURE = 3
+# These are the confidences that follow them, two bits each: after a hit, then after a miss.
+_NEXT_CONFIDENCE = sum(after << 2 * place for place, after in enumerate([1, 2, 3, 3, 1, 1, 1, 2]))
 _STATES = 32
+_MOST_STEPS_PER_REFRESH = 24
 
 
 class CorruptBlock(ValueError):
     """A block is cut off, altered or no block at all."""
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up along the last axis. Clipping costs half of what checking the bounds does."""
+    return table.take(places, axis=-1, mode="clip")
+
+
 class _Model:
-    """The shared model. For each step, `predict` comes first and `learn` last."""
+    """The shared model. Each step calls `predict`, `find` if it decodes, `interval` and `learn`.
+
+    Conditions are masks of 0 or -1, got from a sign by `>> 31`; NumPy is slow at choosing.
+    """
 
     def __init__(self, lanes: int, alphabet: int) -> None:
+        self._frequency_bits = min(max(alphabet.bit_length() + 5, 16), _MOST_FREQUENCY_BITS)
         self._counts = np.zeros(alphabet, np.int64)
         self._followers = np.zeros(alphabet + (1 << _CONTEXT_BITS), np.int32)
-        self._outcomes = np.tile(np.array([8, 1, 1, 0]), (_STATES, 1))
+        # Per state, how often both guesses, only the second, only the first and neither were right.
+        self._outcomes = np.tile(np.array([0, 1, 1, 8]), (_STATES, 1))
         self._contexts = np.zeros((2, lanes), np.int64) + [[0], [alphabet]]
+        self._earlier = np.zeros(lanes, np.uint32)
         self._recent: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._refresh()
 
     def _refresh(self) -> None:
         """Turn the counts into order-0 frequencies and mixing weights."""
-        spare = (1 << _FREQUENCY_BITS) - len(self._counts)
-        smoothed = 64 * self._counts + 1
-        self._frequency = 1 + smoothed * spare // smoothed.sum()
-        self._below = offsets_of(self._frequency)
+        spare = (1 << self._frequency_bits) - len(self._counts)
+        smoothed = 4 * self._counts + 1
+        self._frequency = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
+        self._below = offsets_of(self._frequency).astype(np.int32)
         self._id_at = None
-        _, first, second, both = self._outcomes.T
-        hits = np.stack([first, second + both]) * ((1 << _WEIGHT_BITS) - 1)
-        self._weight_table = hits // self._outcomes.sum(axis=1)
+        both, second, first, _ = self._outcomes.T
+        hits = np.stack([first, second + both]) * ((1 << _TOTAL_BITS - self._frequency_bits) - 1)
+        weights = hits // self._outcomes.sum(axis=1)
+        self._mass_table = (weights << self._frequency_bits).astype(np.int32)
 
     def predict(self) -> None:
-        entries = self._followers.take(self._contexts).astype(np.int64)
+        entries = _at(self._followers, self._contexts)
         self._guesses, self._confidence = entries >> 2, entries & 3
-        agree = self._guesses[0] == self._guesses[1]
-        self._state = (self._confidence[0] * 4 + self._confidence[1]) * 2 + agree
-        weights = self._weight_table.take(self._state, axis=1)
-        self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
-        self._masses = weights << _FREQUENCY_BITS
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed probability of all smaller ids, and of each id itself, out of 2^30."""
-        below, own = self._masses * (self._guesses < ids), self._masses * (self._guesses == ids)
-        start = self._base_weight * self._below.take(ids) + below[0] + below[1]
-        return start, self._base_weight * self._frequency.take(ids) + own[0] + own[1]
+        self._state = self._confidence[0] << 3 | self._confidence[1] << 1
+        self._state += self._guesses[0] == self._guesses[1]
+        self._masses = _at(self._mass_table, self._state)
+        left_over = (1 << _TOTAL_BITS) - self._masses[0] - self._masses[1]
+        self._base_weight = left_over >> self._frequency_bits
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
         if self._id_at is None:
-            self._id_at = owners(self._frequency).astype(np.int32)
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_at = ids.repeat(self._frequency)
         # Shrink the two guesses' masses to nothing, which leaves a point on the order-0 scale.
-        begins = self._base_weight * self._below.take(self._guesses)
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        begins[0] += self._masses[1] * second_is_lower
-        begins[1] += self._masses[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(targets - begins, 0), self._masses)
+        beyond = targets - self._base_weight * _at(self._below, self._guesses)
+        second_is_lower = (self._guesses[1] - self._guesses[0]) >> 31
+        beyond[0] -= self._masses[1] & second_is_lower
+        beyond[1] -= self._masses[0] & ~second_is_lower
+        passed = np.minimum(beyond & ~(beyond >> 31), self._masses)
         slots = ((targets - passed[0] - passed[1]) / self._base_weight).astype(np.int64)
-        return self._id_at.take(slots, mode="clip").astype(np.int64)
+        return _at(self._id_at, slots).astype(np.int32)
 
-    def learn(self, ids: np.ndarray) -> None:
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed probability of all smaller ids, and of each id itself, out of 2^30."""
+        self._ids, self._errors = ids.astype(np.int64), self._guesses - ids
+        too_low = self._errors >> 31
+        self._missed = too_low | -self._errors >> 31
+        below, own = self._masses & too_low, self._masses & ~self._missed
+        start = self._base_weight * _at(self._below, self._ids) + below[0] + below[1]
+        return start, self._base_weight * _at(self._frequency, self._ids) + own[0] + own[1]
+
+    def learn(self) -> None:
         """A hit raises a context's confidence; a miss lowers it, and in the end replaces the id."""
-        hit = self._guesses == ids
-        confidence = np.minimum(self._confidence + 2 * hit - 1, _SURE)
-        entries = np.where(confidence > 0, self._guesses << 2 | confidence, ids << 2 | 1)
+        replaced = (self._confidence - 2) >> 31 & self._missed
+        entries = (self._guesses - (self._errors & replaced)) << 2
+        entries |= _NEXT_CONFIDENCE >> (self._confidence << 1 | self._missed & 8) & 3
         # Where several lanes are in one context, the last of them prevails.
         self._followers[self._contexts.ravel()] = entries.ravel()
-        pair = (self._contexts[0] * MAX_ALPHABET + ids) * 0x2545F4914F6CDD1D
-        slots = (pair.view(np.uint64) >> (64 - _CONTEXT_BITS)).view(np.int64)
-        self._contexts[0], self._contexts[1] = ids, slots + len(self._counts)
+        latest = self._ids.astype(np.uint32) * np.uint32(0x9E3779B1)
+        slots = (self._earlier * np.uint32(0x85EBCA6B) ^ latest) >> (32 - _CONTEXT_BITS)
+        self._contexts[0], self._contexts[1] = self._ids, slots + len(self._counts)
+        self._earlier = latest
 
-        self._recent.append((ids, self._state * 4 + hit[0] + 2 * hit[1]))
+        outcome = self._state << 2 | self._missed[0] & 1 | self._missed[1] & 2
+        self._recent.append((self._ids, outcome))
         self._steps += 1
-        if 3 * len(self._recent) >= self._steps:
+        if len(self._recent) >= min(self._steps / 3, _MOST_STEPS_PER_REFRESH):
             seen, outcomes = map(np.concatenate, zip(*self._recent))
             self._counts += np.bincount(seen, minlength=len(self._counts))
             self._outcomes -= self._outcomes // 2
@@ -125,6 +146,12 @@ class _Model:
             self._refresh()
 
 
+def _digits_to_widen(width: np.ndarray) -> np.ndarray:
+    """How many digits, two at most, take each range to its least size again."""
+    first, second = width < _LEAST_RANGE, width < _LEAST_RANGE >> _DIGIT_BITS
+    return (first.view(np.int8) + second.view(np.int8)).astype(np.int64)
+
+
 def ids_checksum(ids: np.ndarray) -> int:
     """The CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
@@ -133,50 +160,49 @@ def ids_checksum(ids: np.ndarray) -> int:
 def _encode_lanes(grid: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     """From one row of ids per step, the number of digits of each lane and all their digits."""
     steps, lanes = grid.shape
-    model, room = _Model(lanes, alphabet), 2 * steps + 4
+    model = _Model(lanes, alphabet)
     # A digit takes all that was added at its scale; carries are passed up at the very end.
-    digits, begin = np.zeros(lanes * room, np.int64), np.arange(lanes) * room
-    cursor, low, width = begin.copy(), np.zeros(lanes, np.int64), np.ones(lanes, np.int64)
+    digits = np.zeros((_FIRST_DIGITS + 2 * steps, lanes), np.int64)
+    cursor, low = np.arange(lanes) + (_FIRST_DIGITS - 1) * lanes, np.zeros(lanes, np.int64)
+    width = np.full(lanes, 1 << _FIRST_DIGITS * _DIGIT_BITS)
     for ids in grid:
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
-        while len(narrow):
-            place, widened = cursor[narrow], width[narrow] << _DIGIT_BITS
-            digits[place] = low[narrow]
-            cursor[narrow], width[narrow], low[narrow] = place + 1, widened, 0
-            narrow = narrow[widened < _LEAST_RANGE]
-        ids = ids.astype(np.int64)
+        new_digits = _digits_to_widen(width)
+        cursor += new_digits * lanes
+        low &= (new_digits - 1) >> 63
+        unit = width << new_digits * _DIGIT_BITS >> _TOTAL_BITS
         model.predict()
         start, size = model.interval(ids)
-        unit = width >> _TOTAL_BITS
         low += unit * start
+        digits.ravel()[cursor] = low
         width = unit * size
-        model.learn(ids)
-    digits[cursor] = low
-    digits = digits[ranges(begin + 1, cursor - begin)]
-    while (carries := digits >> _DIGIT_BITS).any():
-        digits &= (1 << _DIGIT_BITS) - 1
-        digits[:-1] += carries[1:]
-    return cursor - begin, digits
+        model.learn()
+    counts = cursor // lanes + 1
+    for place in range(counts.max() - 1, 0, -1):
+        digits[place - 1] += digits[place] >> _DIGIT_BITS
+    by_lane = digits[: counts.max()].astype("<u2").T
+    return counts, by_lane[np.arange(counts.max()) < counts[:, None]]
 
 
 def _decode_lanes(counts: np.ndarray, digits: np.ndarray, steps: int, alphabet: int) -> np.ndarray:
     lanes = len(counts)
     model, grid = _Model(lanes, alphabet), np.empty((steps, lanes), np.int32)
-    cursor, code, width = offsets_of(counts), np.zeros(lanes, np.int64), np.ones(lanes, np.int64)
+    two_digits = digits.astype(np.uint32) << _DIGIT_BITS
+    two_digits[:-1] |= digits[1:]
+    cursor = offsets_of(counts)[:-1] + _FIRST_DIGITS
+    code = two_digits[cursor - _FIRST_DIGITS].astype(np.int64)
+    width = np.full(lanes, 1 << _FIRST_DIGITS * _DIGIT_BITS)
     for step in range(steps):
-        narrow = np.flatnonzero(width < _LEAST_RANGE)
-        while len(narrow):
-            place, widened = cursor[narrow], width[narrow] << _DIGIT_BITS
-            code[narrow] = code[narrow] << _DIGIT_BITS | digits.take(place, mode="clip")
-            cursor[narrow], width[narrow] = place + 1, widened
-            narrow = narrow[widened < _LEAST_RANGE]
+        new_digits = _digits_to_widen(width)
+        shift = new_digits * _DIGIT_BITS
+        code = code << shift | _at(two_digits, cursor) >> (2 * _DIGIT_BITS - shift)
+        cursor += new_digits
+        unit = width << shift >> _TOTAL_BITS
         model.predict()
-        unit = width >> _TOTAL_BITS
-        grid[step] = ids = model.find((code / unit).astype(np.int64))
+        grid[step] = ids = model.find((code / unit).astype(np.int32))
         start, size = model.interval(ids)
         code -= unit * start
         width = unit * size
-        model.learn(ids)
+        model.learn()
     return grid
 
 
@@ -184,24 +210,30 @@ def encode_block(ids: np.ndarray) -> bytes:
     """Compress between 1 and `MAX_BLOCK_IDS` ids, each below `MAX_ALPHABET`."""
     if not 0 < len(ids) <= MAX_BLOCK_IDS or ids.min() < 0 or ids.max() >= MAX_ALPHABET:
         raise ValueError(f"a block takes 1 to {MAX_BLOCK_IDS} ids from 0 to {MAX_ALPHABET - 1}")
-    lanes, alphabet = -(-len(ids) // _IDS_PER_LANE), int(ids.max()) + 1
-    grid = np.pad(ids, (0, -len(ids) % lanes), "edge").reshape(lanes, -1).T
-    counts, digits = _encode_lanes(np.ascontiguousarray(grid), alphabet)
-    header = struct.pack(_HEADER, _MAGIC, len(ids), lanes, alphabet, ids_checksum(ids))
-    body = header + counts.astype("<u2").tobytes() + digits.astype("<u2").tobytes()
+    # An odd number of lanes keeps the rows of the grid from competing for the same cache lines.
+    lanes, occurs = len(ids) // _IDS_PER_LANE | 1, np.bincount(ids) > 0
+    ranks = _at(np.cumsum(occurs, dtype=np.int32) - 1, ids)
+    grid = np.pad(ranks, (0, -len(ids) % lanes), "edge").reshape(lanes, -1).T
+    counts, digits = _encode_lanes(np.ascontiguousarray(grid), int(occurs.sum()))
+    alphabet = zlib.compress(np.packbits(occurs).tobytes())
+    header = struct.pack(_HEADER, _MAGIC, len(ids), lanes, len(alphabet), ids_checksum(ids))
+    body = header + alphabet + counts.astype("<u2").tobytes() + digits.tobytes()
     return body + struct.pack("<I", zlib.crc32(body))
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Raises `CorruptBlock` unless both of its checksums hold."""
-    body, header_size = block[:-4], struct.calcsize(_HEADER)
-    is_whole = len(body) > header_size and block[-4:] == struct.pack("<I", zlib.crc32(body))
+    body, at = block[:-4], struct.calcsize(_HEADER)
+    is_whole = len(body) > at and block[-4:] == struct.pack("<I", zlib.crc32(body))
     if not is_whole or not body.startswith(_MAGIC):
         raise CorruptBlock("the bytes of a token block do not match their checksum")
-    _, n_ids, lanes, alphabet, checksum = struct.unpack_from(_HEADER, body)
-    words = np.frombuffer(body, "<u2", offset=header_size)
-    grid = _decode_lanes(words[:lanes], words[lanes:], -(-n_ids // lanes), alphabet)
-    ids = grid.T.ravel()[:n_ids]
+    _, n_ids, lanes, alphabet_bytes, checksum = struct.unpack_from(_HEADER, body)
+    bitmap = np.frombuffer(zlib.decompress(body[at : at + alphabet_bytes]), np.uint8)
+    alphabet = np.flatnonzero(np.unpackbits(bitmap)).astype(np.int32)
+    words = np.frombuffer(body[at + alphabet_bytes :], "<u2")
+    with np.errstate(invalid="ignore"):
+        grid = _decode_lanes(words[:lanes], words[lanes:], -(-n_ids // lanes), len(alphabet))
+    ids = alphabet[grid.T.ravel()[:n_ids]]
     if ids_checksum(ids) != checksum:
         raise CorruptBlock("the ids decoded from a token block do not match their checksum")
     return ids

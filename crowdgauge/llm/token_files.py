@@ -105,7 +105,7 @@ def write_tokens(
     """Write each whole text's ids, followed by `end_id`, to a new token store at `path`.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, and is read only where this
-    function is called. Set `by_word` for a tokenizer that drops white space (see `BatchEncoder`).
+    function is called. Set `by_word` for a tokenizer that allows it (see `BatchEncoder`).
     There is a shard for each shuffle partition, and a block holds up to `block_ids` tokens.
 
     A null or empty text is just `end_id`, and a text of any length spans as many blocks as it
@@ -115,8 +115,8 @@ def write_tokens(
     if not 0 < block_ids <= MAX_BLOCK_IDS:
         raise SettingsError(f"block_ids must be between 1 and {MAX_BLOCK_IDS}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not BatchEncoder(definition, by_word).drops_white_space():
-        raise SettingsError(f"{tokenizer_file} encodes white space, so it cannot be run by word")
+    if by_word and not BatchEncoder(definition, by_word).can_go_by_word():
+        raise SettingsError(f"{tokenizer_file} minds white space or case, so it cannot go by word")
     spark = docs.sparkSession
     rows = docs.select(id_col, whole_text(text_col), F.xxhash64(whole_text(text_col)))
     # The input partition comes last, so that even a flood of equal rows is cut into shards.

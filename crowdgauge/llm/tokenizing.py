@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crowdgauge.llm.arrays import offsets_of, ranges, text_runs
+from crowdgauge.llm.arrays import offsets_of, pack, ranges, text_runs, unpack
 
 # The remembered words and their ids take no more memory than this.
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -20,7 +21,8 @@ class BatchEncoder:
     """Encodes whole texts without special tokens.
 
     With `by_word`, each distinct word goes through the tokenizer once and is remembered. That is
-    many times faster, and gives the same ids if the tokenizer splits at white space and drops it.
+    many times faster. It gives the same ids if the tokenizer drops white space, ignores case, cuts
+    between letters and punctuation, and marks the last token of each piece.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -28,29 +30,50 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab().items()
+        self._ends_word = np.zeros(max(number for _, number in vocabulary) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary if suffix and token.endswith(suffix)]] = True
         self._words = pa.array([], pa.large_string())
         self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def drops_white_space(self) -> bool:
+    def can_go_by_word(self) -> bool:
         """Whether a sample is encoded alike as a whole and word by word."""
-        sample = "It's  two o'clock,\tand 3.5 km\r\n\nof\v\fcafés lie ahead . "
-        whole, apart = (self._encode_whole(texts)[0] for texts in ([sample], sample.split()))
-        return np.array_equal(whole, apart)
+        sample = ["It's  two o'clock,\tand 3.5 km\r\n\nof\v\fCafés, BARS lie ahead. So . "]
+        whole, apart = self._encode_whole(sample), self._encode_by_word(pa.array(sample))
+        return np.array_equal(whole[0], apart[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after the other, and how many each has."""
-        if not self._by_word:
-            parts = [self._encode_whole(texts[run].to_pylist()) for run in text_runs(texts)]
-            return tuple(map(np.concatenate, zip(*parts)))
+        if self._by_word:
+            return self._encode_by_word(texts)
+        parts = [self._encode_whole(texts[run].to_pylist()) for run in text_runs(texts)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        known = self._recall(coded.dictionary.cast(pa.large_string()))
+        known = self._recall_pieces(coded.dictionary)
         sizes = self._bounds[known + 1] - self._bounds[known]
         ids = self._ids[ranges(self._bounds[known], sizes)]
-        spelt = pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(coded.indices)
+        spelt = pa.LargeListArray.from_arrays(offsets_of(sizes)[::2], ids).take(coded.indices)
         text_bounds = spelt.offsets.to_numpy()[offsets_of(words.value_lengths().to_numpy())]
         return spelt.values.to_numpy(), np.diff(text_bounds)
 
+    def _recall_pieces(self, words: pa.Array) -> np.ndarray:
+        """For one word after the other, where it and its closing punctuation are remembered."""
+        bare = pc.ascii_rtrim(words, punctuation)
+        data, offsets = unpack(words)
+        cut = offsets[:-1] + pc.binary_length(bare).to_numpy()
+        is_plain = np.array(pc.utf8_is_alpha(bare), bool)
+        # Some letters outside ASCII normalise to a letter and a mark, which joins the punctuation.
+        is_plain[is_plain] = data[cut[is_plain] - 1] < 0x80
+        bounds = offsets.repeat(2)[1:]
+        bounds[1::2][is_plain] = cut[is_plain]
+        is_upper = (data >= ord("A")) & (data <= ord("Z")) & is_plain.repeat(np.diff(offsets))
+        pieces = pack(data | is_upper * np.uint8(0x20), bounds).dictionary_encode()
+        return self._recall(pieces.dictionary.cast(pa.large_string()))[pieces.indices.to_numpy()]
+
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
@@ -66,16 +89,27 @@ class BatchEncoder:
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
+        new = new[np.argsort(pc.utf8_is_alpha(words.take(new)), kind="stable")]
         places[new] = len(self._words) + np.arange(len(new))
         self._remember(words.take(new))
         return places
 
     def _remember(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [np.diff(self._bounds)]
+        parts = [(self._ids, np.diff(self._bounds))]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+            parts.append(self._encode_words(words[start : start + _WORDS_PER_CALL]))
+        self._ids, sizes = map(np.concatenate, zip(*parts))
+        self._words, self._bounds = pa.concat_arrays([self._words, words]), offsets_of(sizes)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of one piece each can be told apart by their end marks, and so share a call."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            line = self._tokenizer.encode_batch_fast([" ".join(listed)], add_special_tokens=False)
+            ids = np.array(line[0].ids, np.int32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(listed):
+                return ids, np.diff(ends, prepend=-1)
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(listed))
+        return np.array(encoded.ids, np.int32), sizes

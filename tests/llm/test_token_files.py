@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -56,7 +56,7 @@ def test_each_order_of_context_shortens_the_code():
 def test_damage_is_noticed():
     block = encode_block(np.arange(2_000) ** 2 % 977)
     # Made-up damage: a flipped bit, with and without a byte checksum to match, and cut-off blocks.
-    flipped = block[:90] + bytes([block[90] ^ 1]) + block[91:]
+    flipped = block[:-90] + bytes([block[-90] ^ 1]) + block[-89:]
     resealed = flipped[:-4] + struct.pack("<I", zlib.crc32(flipped[:-4]))
     for damaged in (flipped, resealed, block[:-2], block[:10], b""):
         with pytest.raises(CorruptBlock):
@@ -68,11 +68,13 @@ def test_damage_is_noticed():
     st.lists(
         st.lists(
             st.sampled_from([" ", "\n", "\x1c", "\x85", "́", "'s", "Σ", "İ", "<|endoftext|>"])
+            | st.text("aB'.,!<|>", max_size=4)
             | st.text(max_size=4)
         ).map("".join),
         min_size=1,
     )
 )
+@example(texts=["İ< \u0958. Word, word <|ENDOFTEXT|>"])
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokenizing, "_MEMORY_BYTES", 2_000)
