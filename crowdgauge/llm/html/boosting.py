@@ -57,7 +57,7 @@ def _grow(
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, seed: int = 0
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 120, depth: int = 6, seed: int = 0
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps. `features` has a column for each example.
 

@@ -17,7 +17,7 @@ from crowdgauge.llm.html.boosting import BoostedTrees, fit_trees
 from crowdgauge.llm.html.features import Forest
 from crowdgauge.llm.html.layouts import marked_pages
 
-_DEFAULT_TRAINING_PAGES = 1_500
+_DEFAULT_TRAINING_PAGES = 2_000
 _PAGES_AT_ONCE = 100
 
 

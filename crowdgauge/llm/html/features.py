@@ -18,7 +18,8 @@ _TAG_GROUPS = (
     "ul ol dl li dt dd",
     "table tr td th caption",
     "blockquote pre figure figcaption",
-    "div section",
+    "div",
+    "section",
     "article",
     "main",
 )
@@ -26,16 +27,19 @@ _GROUP_OF = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tag
 _MARGINAL_HINTS = ~(CONTENT_HINTS | HINT_BITS["header"])
 
 
+def _share_of_title(run: Node, title: str) -> float:
+    return len(run.text) / len(title) if run.text and run.text in title else 0.0
+
+
 def _headline(nodes: list[Node], title: str) -> int:
     """The place of the run of text that most looks like the article's heading, or 0."""
 
     def likeness(place: int) -> float:
         run = nodes[place]
-        in_title = len(run.text) / len(title) if run.text in title else 0
         in_article = bool(run.hints_above & CONTENT_HINTS)
         in_margin = bool(nodes[run.noise].hints & _MARGINAL_HINTS) or run.noise > 0 == run.content
         doubts = 2 * in_margin + bool(run.link_chars)
-        return 4 * in_title + 2 * (run.tag == "h1") + in_article - doubts
+        return 4 * _share_of_title(run, title) + 2 * (run.tag == "h1") + in_article - doubts
 
     headings = (at for at, node in enumerate(nodes) if node.text and node.tag in ("h1", "h2"))
     return max(headings, key=likeness, default=0)
@@ -54,6 +58,9 @@ class Forest:
             self._root + self._field(name) for name in ("parent", "end", "noise", "content")
         )
         self._headline = self._root + np.array([_headline(*page) for page in parsed])[self.page]
+        headlines = (self.nodes[place] for place in self._headline[self.roots])
+        shares = [_share_of_title(run, title) for run, (_, title) in zip(headlines, parsed)]
+        self._title_share = np.array(shares)[self.page]
         self._chars = np.array([len(node.text) for node in self.nodes])
         self._link_chars = self._field("link_chars")
         self._text = self._below(self._chars)
@@ -65,8 +72,8 @@ class Forest:
     def features(self) -> np.ndarray:
         """One row per feature, with a column for each node."""
         own = [*self._density(), *self._siblings()]
-        of_parent = [values[self.parent] for values in own]
-        return np.array([*own, *of_parent, *self._naming(), *self._position()], np.float32)
+        above = [values[up] for up in (self.parent, self.parent[self.parent]) for values in own]
+        return np.array([*own, *above, *self._naming(), *self._position()], np.float32)
 
     def _field(self, name: str) -> np.ndarray:
         return np.fromiter(map(attrgetter(name), self.nodes), np.int64, len(self.nodes))
@@ -95,7 +102,7 @@ class Forest:
         ]
 
     def _siblings(self) -> list[np.ndarray]:
-        """Comments and teasers come as rows of elements with one tag, class and size of subtree."""
+        """Comments, teasers and sections come as rows of elements of one tag and class."""
         kinds: dict[tuple, int] = {}
         kind = np.array(
             [
@@ -111,7 +118,10 @@ class Forest:
         running = offsets_of(self._chars)
         before = (running[:-1] - running[self.parent]) / (self._text[self.parent] + 1)
         repeats = alike * (size > 3)
-        return [family, alike / family, repeats, self._text / longest[self.parent], before]
+        text_of_kind = np.bincount(kind, self._text)[kind] / (self._text[self._root] + 1)
+        near_headline = np.bincount(kind, self._holds(self._place, self._headline))[kind]
+        of_longest = self._text / longest[self.parent]
+        return [family, alike / family, repeats, text_of_kind, near_headline, of_longest, before]
 
     def _naming(self) -> list[np.ndarray]:
         group = np.array([_GROUP_OF.get(node.tag, -1) for node in self.nodes])
@@ -152,7 +162,9 @@ class Forest:
         depth = self._field("depth")
         return [
             *position,
+            self._title_share,
             self._holds(section, densest),
+            self._holds(self.parent[self.parent], densest),
             self._below(self._chars > 0)[section],
             depth - depth[heading],
             depth - depth[densest],

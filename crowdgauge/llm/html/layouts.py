@@ -6,6 +6,7 @@ the same gibberish inside and outside the article, so the trees can learn only f
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 # For each part of a page, its semantic tag and the class names that sites commonly give it.
@@ -36,6 +37,8 @@ class _PageMaker:
         self._clutter = random.choice([0.15, 0.5, 1, 1.5])
         self._paragraph_words = random.choice([4, 12, 30, 60, 120])
         self._paragraph_tag = random.choice(["p"] * 6 + ["div"])
+        self._paragraph_wrappers = random.choice([0] * 10 + [1, 2])
+        self._paragraph_links = random.choice([0] * 8 + [0.15, 0.3])
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -123,7 +126,8 @@ class _PageMaker:
         return self._noise("related", self._maybe(0.7, self._caption) + inside)
 
     def _sidebar(self) -> str:
-        makers = [self._blurb, self._related, self._advert, self._form, lambda: self._blurb(50)]
+        makers = [self._blurb, self._related, self._advert, self._form]
+        makers += [partial(self._blurb, 50), partial(self._links, 6)]
         boxes = self._several(1, 3, lambda: self._random.choice(makers)())
         return self._noise("sidebar", self._maybe(0.6, self._caption) + boxes)
 
@@ -143,7 +147,7 @@ class _PageMaker:
 
     def _header(self) -> str:
         brand = self._random.choice([self._link(), self._phrase(3)])
-        brand = self._wrap(self._random.choice(["h1", "div", "div", "p"]), brand)
+        brand = self._wrap(self._random.choice(["h1", "h1", "div", "p"]), brand)
         extras = (self._maybe(0.4, make) for make in (self._blurb, self._menu, self._form))
         return self._noise("header", brand + "".join(extras))
 
@@ -151,7 +155,12 @@ class _PageMaker:
         return self._noise("footer", self._maybe(0.4, self._links) + self._blurb())
 
     def _paragraph(self) -> str:
-        return self._wrap(self._paragraph_tag, self._prose(self._paragraph_words))
+        text = self._prose(self._paragraph_words)
+        n_links = sum(self._chance(self._paragraph_links) for _ in text.split())
+        paragraph = self._wrap(self._paragraph_tag, text + f" {self._link()}" * n_links)
+        for _ in range(self._paragraph_wrappers):
+            paragraph = self._wrap('div class="block"', paragraph)
+        return paragraph
 
     def _inset(self) -> str:
         """Something other than a paragraph that belongs to the article."""
@@ -184,25 +193,36 @@ class _PageMaker:
         shape = self._random.random()
         if shape < 0.15:
             opening = self._random.choice(["section", "div", 'div class="part"'])
-            return self._several(
-                2, 4, lambda: self._wrap(opening, self._maybe(1, self._caption) + self._passage(4))
-            )
+            caption = partial(self._maybe, 0.6, self._caption)
+            return self._several(1, 5, lambda: self._wrap(opening, caption() + self._passage(4)))
         if shape < 0.2:
             return self._several(1, 5, lambda: self._prose(self._paragraph_words) + "<br><br>")
         passage = self._passage(self._random.choice([1, 3, 8, 8, 30]))
         return self._wrap(self._opening("body"), passage) if shape < 0.5 else passage
 
     def _main(self, headline: str) -> str:
-        heading = self._wrap(self._random.choice(["h1"] * 5 + ["h2"]), headline, is_main=True)
-        heading = "" if self._chance(0.1) else heading + self._maybe(0.3, self._byline)
+        heading = self._wrap(self._random.choice(["h1"] * 5 + ["h2"]), headline)
+        heading = "" if self._chance(0.22) else heading + self._maybe(0.3, self._byline)
         if heading and self._chance(0.2):
-            heading = self._wrap(self._opening("title"), heading)
+            heading = self._wrap(self._random.choice([self._opening("title"), "section"]), heading)
         above, inside = (heading, "") if self._chance(0.12) else ("", heading)
         closers = (self._byline, self._related, self._comments, self._comments, self._menu)
         closing = "".join(self._maybe(0.25, make) for make in closers)
         within, after = (closing, "") if self._chance(0.3) else ("", closing)
         article = inside + self._body() + within
-        return above + self._wrap(self._opening("article"), article, is_main=True) + after
+        if self._chance(0.85):
+            article = self._wrap(self._opening("article"), article)
+        return above + article + after
+
+    def _grid(self, middle: str) -> str:
+        """A layout table, whose other cells hold their noise without any element of its own."""
+
+        def cell() -> str:
+            inside = self._random.choice([self._blurb, self._links, self._sidebar])()
+            return self._wrap("td", inside, is_main=False) if self._chance(0.6) else ""
+
+        rows = (cell(), f"{cell()}<td>{middle}</td>{cell()}", cell())
+        return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows if row)}</table>"
 
     def page(self) -> str:
         headline = self._phrase(11)
@@ -216,9 +236,8 @@ class _PageMaker:
         if self._chance(0.4):
             middle = self._wrap(self._opening("main"), self._maybe(0.2, self._menu) + middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.5, self._sidebar)]
-        if self._chance(0.08):
-            cells = "".join(f"<td>{column}</td>" for column in columns)
-            middle = f"<table><tr>{cells}</tr></table>"
+        if self._chance(0.1):
+            middle = self._grid(middle)
         else:
             middle = self._wrap("div", "".join(columns)) if self._chance(0.3) else "".join(columns)
         top = [self._maybe(0.3, self._notice), self._maybe(0.8, self._header)]
@@ -230,7 +249,7 @@ class _PageMaker:
             body = self._wrap("form" if self._chance(0.05) else self._opening("page"), body)
         titles = [headline, f"{headline} | {self._phrase(2)}", self._phrase(4), ""]
         title = self._random.choice(titles)
-        return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
+        return f"<html><head><title>{title}</title></head>{self._wrap('body', body, True)}</html>"
 
 
 def marked_pages(count: int, seed: int = 0) -> list[str]:
