@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowdgauge.columns import CATALOG_COLUMNS, PROFILE_ID, SEGMENT
 from crowdgauge.operators import behavior, catalog, kpis, rule_changes, selection
