@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from crowdgauge.errors import SettingsError
 from crowdgauge.llm.arrays import offsets_of, pack, run_heads, tally, unpack
 from crowdgauge.llm.copies import distinct_texts, join_copies, text_digest, with_component_ids
+from crowdgauge.llm.linking import link_components
 from crowdgauge.llm.shingles import BITMAP_WORDS, parity_bitmap, prefix_signatures, shingle_sets
 from crowdgauge.llm.workspace import working_space
-from crowdgauge.operators.components import connected_components
 from crowdgauge.operators.frames import first_per_key, shuffle_partitions, union_all
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
@@ -224,7 +224,7 @@ def _connect(index: DataFrame, percent: int) -> DataFrame:
             candidates = entries.where("label != other.label").where(_may_link(percent))
         links.append(_verify(candidates, index, percent))
         if not links[-1].isEmpty():
-            labels = materialize(connected_components(union_all(links)))
+            labels = materialize(link_components(union_all(links)))
         if is_last:
             return labels
         entries = entries.where("n > 2").select("node", "size", "signature", "depth")
