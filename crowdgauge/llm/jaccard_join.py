@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdgauge.errors import SettingsError
+from crowdgauge.functions.documents import once
 from crowdgauge.llm.arrays import offsets_of, pack, run_heads, tally, unpack
 from crowdgauge.llm.copies import distinct_texts, join_copies, text_digest, with_component_ids
 from crowdgauge.llm.linking import link_components
@@ -123,6 +124,8 @@ def _index_chunk(
 
 
 def _build_index(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    if width < 1 or not 0 < percent <= 100:
+        raise SettingsError("width must be positive, and percent between 1 and 100")
     n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(n_bytes + 64L), 1)").first()
     buckets = max(math.ceil(n_bytes / _BUCKET_BYTES), shuffle_partitions(texts))
     # Texts lie in the order of their digests, so chunks of equally many are about equally long.
@@ -190,14 +193,20 @@ def _remaining_pairs(entries: DataFrame, index: DataFrame, percent: int) -> Data
 
 
 def _verify(candidates: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The links (`a`, `b`) among the candidates. Unshared tokens cannot add to an overlap."""
-    pairs = candidates.selectExpr("node AS a", "other.node AS b", "size + other.size AS sizes")
-    pairs = materialize(pairs.distinct())
+    """The links (`a`, `b`, `jaccard`) among the candidates, from the tokens that texts share."""
+    ends = "least(node, other.node) AS a", "greatest(node, other.node) AS b"
+    pairs = materialize(candidates.selectExpr(*ends, "size + other.size AS sizes").distinct())
     sets = index.select("node", "shared")
     both = balanced_join(pairs, sets.toDF("a", "left"), ["a"])
     both = balanced_join(both, sets.toDF("b", "right"), ["b"])
-    similar = f"(100L + {percent}) * size(array_intersect(left, right)) >= {percent} * sizes"
-    return materialize(both.where(similar).select("a", "b"))
+    overlap = once(F.size(F.array_intersect("left", "right")))
+    similar = both.withColumn("n", overlap).where(f"100L * n >= {percent} * (sizes - n)")
+    return materialize(similar.selectExpr("a", "b", "n / (sizes - n) AS jaccard"))
+
+
+def _entries(index: DataFrame) -> DataFrame:
+    """One row per text and signature, each text still being a component with its own `label`."""
+    return index.selectExpr("node", "size", "inline(arrays_zip(signature, depth))", "node AS label")
 
 
 def _connect(index: DataFrame, percent: int) -> DataFrame:
@@ -206,7 +215,7 @@ def _connect(index: DataFrame, percent: int) -> DataFrame:
     Each attempt compares the leader of every list with the rest and then retires it. That joins
     most near copies. When few unconnected pairs are left, or leaders stop helping, all are tried.
     """
-    entries = index.selectExpr("node", "size", "inline(arrays_zip(signature, depth))", "node label")
+    entries = _entries(index)
     n_entries = index.selectExpr("sum(size(signature))").first()[0]
     links, labels, before = [], empty_frame(index.sparkSession, "node long, label long"), math.inf
     for attempt in count():
@@ -237,8 +246,6 @@ def _with_groups(
     docs: DataFrame, width: int, percent: int, id_col: str, text_col: str
 ) -> DataFrame:
     """Each input `row` with its `id`, the `size` of its set, and its `component_id`."""
-    if width < 1 or not 0 < percent <= 100:
-        raise SettingsError("width must be positive, and percent between 1 and 100")
     with working_space(docs.sparkSession) as scratch:
         texts = distinct_texts(docs, id_col, text_col)
         index = _build_index(texts, width, percent)
@@ -285,3 +292,28 @@ def drop_near_duplicates(
     rows = _with_groups(docs, width, percent, id_col, text_col).where("id <=> component_id")
     tie_break = ["digest", F.xxhash64(F.col("row").cast("string"))]
     return first_per_key(rows, ["label", "id"], tie_break).select("row.*")
+
+
+def similar_texts(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every link between two different texts, once: `id_a`, `id_b` and their `jaccard` similarity.
+
+    A text goes by the smallest id of its copies. Links and odd rows are as in
+    `near_duplicate_groups`, which is the one to use if groups are large: these rows grow with the
+    square of a group's size.
+    """
+    with working_space(docs.sparkSession) as scratch:
+        texts = distinct_texts(docs, id_col, text_col)
+        index = _build_index(texts, width, percent).where("shared IS NOT NULL")
+        entries = balanced_join(_entries(index), _open_lists(_entries(index), 0), ["signature"])
+        links = _verify(_remaining_pairs(entries, index, percent), index, percent)
+        for end in "ab":
+            ids = texts.select("node", "first_id").toDF(end, f"id_{end}")
+            links = balanced_join(links, ids, [end])
+        ends = links.selectExpr("array_sort(array(id_a, id_b)) AS ids", "jaccard")
+        return scratch.hand_out(ends.selectExpr("ids[0] AS id_a", "ids[1] AS id_b", "jaccard"))

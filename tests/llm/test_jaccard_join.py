@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from crowdgauge.llm import jaccard_join
 from crowdgauge.llm.arrays import scramble
-from crowdgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from crowdgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_texts
 from crowdgauge.llm.shingles import prefix_signatures
 from tests.llm.support import documents, groups_of, prose, smallest, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
@@ -83,6 +83,19 @@ def test_groups_on_the_edge_of_the_threshold(scattered, width, percent):
     assert_rows(found, brute_force(rows, width, percent))
 
 
+def test_every_link_between_different_texts_can_be_listed():
+    random = Random(3)
+    bases = [words(random, length) for length in (40, 90)]
+    texts = sorted({edited(random, random.choice(bases), random.randrange(3)) for _ in range(80)})
+    expected = [
+        (a, b, len(left & right) / len(left | right))
+        for (a, left), (b, right) in combinations(enumerate(shingles(text, 5) for text in texts), 2)
+        if 5 * len(left & right) >= 4 * len(left | right)
+    ]
+    assert len(expected) > 50
+    assert_rows(similar_texts(documents(enumerate([*texts, *texts, None]))), expected)
+
+
 def test_a_large_group_takes_few_comparisons(monkeypatch):
     random, verify, compared = Random(4), jaccard_join._verify, []
     base = words(random, 200)
