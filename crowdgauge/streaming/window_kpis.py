@@ -155,9 +155,8 @@ class _WindowState:
         return self._sums.upsert(add_up(sums, _SUM_KEYS, self._metrics), batch)
 
     def forget(self, oldest_open: int) -> None:
-        is_open = F.col("start") >= oldest_open
-        self._values.compact(keep=is_open)
-        self._sums.compact(keep=is_open & (F.col("edition") == self._edition))
+        for table in (self._values, self._sums):
+            table.compact(keep=F.col("start") >= oldest_open)
 
     def _merge(self, parts: Sequence[DataFrame]) -> DataFrame:
         merged = (column for metric in self._metrics for column in _merged(metric))
