@@ -39,7 +39,7 @@ _SCORES_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The defaults find about 98% of the pairs at a cosine of just 0.93.
+    """The shape of the index. The defaults find about 99% of the pairs at a cosine of just 0.93.
 
     Attributes:
         max_pivots: Pivots are chosen from a sample of this many vectors. Lists get shorter with
