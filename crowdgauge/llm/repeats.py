@@ -73,15 +73,16 @@ def _find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> _Anc
     A window's first anchor is less than `width` bytes into it, and choosing an anchor looks at
     `sight` bytes. So the window alone decides all anchors up to `reach` bytes past its first.
     """
-    width = 1 << ((min_bytes // 5).bit_length() - 1)
+    width = min_bytes // 4
     gram = min(8, width)
     sight = width + gram - 1
     reach = min_bytes - sight - (width - 1)
 
     lowest = scramble(eight_byte_words(data) << (64 - 8 * gram)) << 32
     lowest |= np.arange(len(data), dtype=np.uint64)
-    for doubling in range(width.bit_length() - 1):
-        lowest = np.minimum(lowest[: -(1 << doubling)], lowest[1 << doubling :])
+    for doubling in range((width - 1).bit_length()):
+        step = min(1 << doubling, width - (1 << doubling))
+        lowest = np.minimum(lowest[:-step], lowest[step:])
     chosen = np.full(len(data), -1, np.int64)
     chosen[: len(lowest)] = lowest & 0xFFFFFFFF
     chosen[(offsets[1:, None] - np.arange(1, sight)).ravel()] = -1
@@ -183,7 +184,8 @@ def _shared_cores(texts: DataFrame, min_bytes: int) -> DataFrame:
         # The last step is shortened, so that a rank never looks past the core.
         growing = growing.withColumn("step", F.expr(f"least({covered}, core_phrases - {covered})"))
         growing = growing.withColumn("ahead", F.expr("anchor + step"))
-        ahead = ranks.selectExpr("node", "anchor AS ahead", "rank AS next_rank")
+        ahead = ranks.where(f"core_phrases >= {covered}")
+        ahead = ahead.selectExpr("node", "anchor AS ahead", "rank AS next_rank")
         ranks = _rerank(growing.join(ahead, ["node", "ahead"]), ["rank", "next_rank", "step"])
 
 
