@@ -42,9 +42,12 @@ def distinct_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def join_copies(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Left join on `digest`, salted where the column `copies` of `results` shows a hot one."""
+    """Left join on `digest`, salted where the column `copies` of `results` shows a hot one.
+
+    The results grow with the corpus, so they are never broadcast.
+    """
     hot = hot_keys(results, ["digest"], weight="copies")
-    return salted_join(rows, results, ["digest"], hot, "left")
+    return salted_join(rows, results, ["digest"], hot, "left", strategy="merge")
 
 
 def with_component_ids(nodes: DataFrame, labels: DataFrame) -> DataFrame:

@@ -255,7 +255,8 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _repeated_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per `node`, runs from `first` to `last` of the places where a repeated window starts."""
     cores = F.expr("collect_list(struct(anchor, core)) AS cores")
-    listed = texts.join(_shared_cores(texts, min_bytes).groupBy("node").agg(cores), "node")
+    per_text = _shared_cores(texts, min_bytes).groupBy("node").agg(cores)
+    listed = texts.join(per_text.hint("merge"), "node")
     schema = "core long, node long, start int, n_windows int, before int, flanks binary"
     flanks = materialize(listed.mapInArrow(partial(_cut_flanks, min_bytes), schema))
     ordered = flanks.repartitionByRange("core", "node", "start").sortWithinPartitions("core")
