@@ -54,6 +54,8 @@ SPANS = "array<struct<start: int, stop: int>>"
 # A rank is the number of its sorted partition, followed by this many bits for its place in there.
 _PLACE_BITS = 36
 
+_ANCHORS_AT_ONCE = 10_000
+
 
 class _Anchors(NamedTuple):
     """The anchors of some texts, in order. Positions count from the start of the first text."""
@@ -194,26 +196,27 @@ def _cut_flanks(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in text_slices(batches):
         data, offsets = unpack(batch["text"])
         anchors = _find_anchors(data, offsets, min_bytes)
-        listed = batch["cores"].flatten()
-        row = owners(batch["cores"].value_lengths().to_numpy())
-        index = np.searchsorted(anchors.row, row) + listed.field("anchor").to_numpy()
-        has_windows = anchors.n_windows[index] > 0
-        row, index = row[has_windows], index[has_windows]
-        first, n_windows = anchors.first_window[index], anchors.n_windows[index]
-        before = anchors.position[index] - first
-        after = first + n_windows - 1 + min_bytes - anchors.core_end[index]
-        starts = np.column_stack([first, anchors.core_end[index]]).ravel()
-        flanks = data[ranges(starts, np.column_stack([before, after]).ravel())]
-        yield pa.record_batch(
-            {
-                "core": listed.field("core").filter(has_windows),
-                "node": batch["node"].take(row),
-                "start": (first - offsets[row]).astype(np.int32),
-                "n_windows": n_windows.astype(np.int32),
-                "before": before.astype(np.int32),
-                "flanks": pack(flanks, offsets_of(before + after)),
-            }
-        )
+        numbers, cores = (field.to_numpy() for field in batch["cores"].flatten().flatten())
+        text_of = owners(batch["cores"].value_lengths().to_numpy())
+        listed = np.searchsorted(anchors.row, text_of) + numbers
+        with_windows = np.flatnonzero(anchors.n_windows[listed] > 0)
+        # Monotonous text has an anchor at nearly every byte, and flanks many times its own size.
+        for some in np.array_split(with_windows, 1 + len(with_windows) // _ANCHORS_AT_ONCE):
+            own = _Anchors(*(field[listed[some]] for field in anchors))
+            before = own.position - own.first_window
+            after = own.first_window + own.n_windows - 1 + min_bytes - own.core_end
+            starts = np.column_stack([own.first_window, own.core_end]).ravel()
+            flanks = data[ranges(starts, np.column_stack([before, after]).ravel())]
+            yield pa.record_batch(
+                {
+                    "core": cores[some],
+                    "node": batch["node"].take(own.row),
+                    "start": (own.first_window - offsets[own.row]).astype(np.int32),
+                    "n_windows": own.n_windows.astype(np.int32),
+                    "before": before.astype(np.int32),
+                    "flanks": pack(flanks, offsets_of(before + after)),
+                }
+            )
 
 
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

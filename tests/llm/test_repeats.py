@@ -60,6 +60,7 @@ def test_odd_rows():
     twice, long, split = prose(random, 90), prose(random, 60_000), prose(random, 100)
     rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, long), (4, long[5_000:5_600])]
     rows += [(4, "short"), (5, "short"), (6, split[:300]), (7, split[300:]), (8, split)]
+    rows.append((9, "on and on " * 15_000 + "until the end"))
     found = remove_repeats(with_clashing_columns(documents(rows)))
     assert_rows(found, brute_force(rows, 400))
 
