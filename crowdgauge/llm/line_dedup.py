@@ -78,7 +78,9 @@ def apply_bitmaps(
 ) -> DataFrame:
     """Per input row the id, `n_lines` before, `n_dropped`, and the `text` that its bitmap keeps."""
     rows = docs.select(row_key(id_col, text_col), whole_text(text_col).alias("text"))
-    rows = rows.join(bitmaps, "row_key", "left").withColumn("lines", _lines(F.col("text")))
+    # Bitmaps grow with the corpus and take far more memory than their files, so never broadcast.
+    rows = rows.join(bitmaps.hint("shuffle_hash"), "row_key", "left")
+    rows = rows.withColumn("lines", _lines(F.col("text")))
     words = "transform(sequence(0, shiftright(size(lines), 6)), word -> coalesce(keep[word], -1L))"
     kept_in_word = "filter(slice(lines, 64 * word + 1, 64), (line, bit) -> getbit(bits, bit) = 1)"
     kept = F.expr(f"flatten(transform({words}, (bits, word) -> {kept_in_word}))")
