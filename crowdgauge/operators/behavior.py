@@ -14,6 +14,8 @@ from crowdgauge.functions.dates import TIME_TYPES, epoch_seconds, window_sql
 from crowdgauge.functions.numbers import Amount, null_on_error, register_read_amount
 from crowdgauge.functions.text import quoted
 from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.running import median_per_key
+from crowdgauge.operators.skew import hot_keys
 from crowdgauge.sources.inputs import Sources, named_table
 from crowdgauge.specs import Metric, require_distinct_names
 from crowdgauge.windows import ALL_TIME, Moment, TimeWindow
@@ -114,16 +116,33 @@ def _input_amount(name: str, types: dict[str, str]) -> Amount:
     return Amount.of_number(value)
 
 
+def _input_number(name: str, types: dict[str, str]) -> str:
+    """`_input_amount` as a single SQL expression."""
+    amount = _input_amount(name, types)
+    return f"double({amount.exact}) + coalesce({amount.rest}, 0D)" if amount.rest else amount.exact
+
+
+def _with_sorted_medians(
+    measured: DataFrame, metrics: Sequence[Metric], grouping: Sequence[str]
+) -> DataFrame:
+    """If some group is too large for one task, add rows that hold each `<metric>__median`."""
+    names = [metric.name for metric in metrics if metric.agg == "median"]
+    if not names or measured.isStreaming or not hot_keys(measured, grouping):
+        return measured
+    values = {name: F.expr(_input_number(name, dict(measured.dtypes))) for name in names}
+    medians = (median_per_key(measured, grouping, values[n], f"{n}__median") for n in names)
+    return union_all([measured, *medians])
+
+
 def _aggregates(metric: Metric, types: dict[str, str]) -> list[Column]:
     """A profile's value and, unless that is a count, its `amount` and its flag."""
-    value, amount = quoted(metric.name), _input_amount(metric.name, types)
+    value, amount = _input_number(metric.name, types), _input_amount(metric.name, types)
     if metric.agg == "count" and metric.value == "1":
         return [F.sum(value).alias(metric.name)]
     active = F.count_if(metric.active_column) > 0
-    if amount.rest:
-        value = f"double({amount.exact}) + coalesce({amount.rest}, 0D)"
     opening = "count(DISTINCT " if metric.agg == "count_distinct" else f"{metric.agg}("
-    call = f"{opening}{value})"
+    sorted_median = f"{metric.name}__median"
+    call = f"max({sorted_median})" if sorted_median in types else f"{opening}{value})"
     if metric.is_count:
         return [F.when(active, F.expr(call)).alias(metric.name)]
     if metric.agg in _LINEAR and amount.rest:
@@ -147,7 +166,8 @@ def profile_metric(
 
     Gives one row per non-null key and `by` columns. Each metric has its value, null for a profile
     without a matching event, and whatever its `amount` and `active_sql` need. Partial aggregation
-    shrinks even the busiest profile to one row per task before the shuffle.
+    shrinks even the busiest profile to one row per task before the shuffle. A median cannot be
+    shrunk like that, so with a hot profile it takes a second pass, which sorts across tasks.
     """
     keys = {metric.key for metric in metrics}
     if len(keys) != 1:
@@ -156,6 +176,7 @@ def profile_metric(
     with blame(f"metric {', '.join(metric.name for metric in metrics)}"):
         keyed = events.where(F.col(grouping[0]).isNotNull())
         measured = _measured(keyed, metrics, window, grouping)
+        measured = _with_sorted_medians(measured, metrics, grouping)
         types = dict(measured.dtypes)
         aggregates = [column for metric in metrics for column in _aggregates(metric, types)]
         return measured.groupBy(*grouping).agg(*aggregates)
