@@ -18,6 +18,7 @@ from crowdgauge.errors import SettingsError
 from crowdgauge.llm.text import word_count
 from crowdgauge.llm.workspace import working_space
 from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.running import with_running_totals
 from crowdgauge.operators.skew import balanced_join
 from crowdgauge.sources.files import materialize
 
@@ -33,8 +34,9 @@ def _source_key(source_col: str) -> Column:
 def cycle_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
     """A `weight` for each `source`: the values of `cycle` in turn, by code point and null last."""
     sources = docs.select(F.col(source_col).alias("source")).distinct()
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), turn))
+    numbered = with_running_totals(sources, {"place": F.lit(1)}, [F.asc_nulls_last("source")])
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -43,16 +45,14 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     Sources reach their caps in the order of size by weight. Supposing that all before one of them
     have done so gives a level that is never too high, and is right for the first uncapped one.
     """
-    ranked = sources.withColumn("fullness", F.expr("try_divide(source_size, weight)"))
-    so_far = Window.orderBy(F.asc_nulls_last("fullness"), "source_key")
-    from_here = Window.orderBy(F.desc_nulls_first("fullness"), F.desc("source_key"))
-    budget = share * F.sum("source_size").over(Window.partitionBy())
-    capped = max_epochs * (F.sum("source_size").over(so_far) - F.col("source_size"))
-    level = F.try_divide(budget - capped, F.sum("weight").over(from_here))
-    levels = ranked.withColumn("level", level)
-    wanted = F.col("weight") * F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    target = F.least(wanted, F.col("source_size") * float(max_epochs))
-    return levels.select("source_key", "source_size", target.alias("target"))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    last_capped_first = F.expr("try_divide(source_size, weight)").desc_nulls_first(), "source_key"
+    uncapped = {"free_size": "source_size", "free_weight": "weight"}
+    ranked = with_running_totals(sources, uncapped, last_capped_first)
+    left = float(share) * total - max_epochs * (total - F.col("free_size"))
+    level = ranked.agg(F.max(F.try_divide(left, "free_weight"))).first()[0] or 0.0
+    target = F.least(F.col("weight") * level, F.col("source_size") * float(max_epochs))
+    return sources.select("source_key", "source_size", target.alias("target"))
 
 
 def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -130,8 +130,8 @@ def plan_mix(
 
     No source gives more than `max_epochs` times its own size; what it cannot give is shared among
     the others by weight. Each source ends within half a document of its target. `size` counts the
-    tokens of a row, by default its words. The result depends on the rows and `seed` alone. Only
-    the table of sources, one row each, is ever handled by a single task.
+    tokens of a row, by default its words. The result depends on the rows and `seed` alone. There
+    may be any number of sources, such as one per web site: no task handles them all.
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty
     text has size 0 and is taken or left by its hash like the rest. Rows equal in id and text are
@@ -149,7 +149,7 @@ def plan_mix(
         sized = scratch.hand_out(docs.select(*keys, F.col(id_col).alias("id"), size.alias("size")))
         sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
         sources = sources.join(weights, "source_key", "left")
-        sources = sources.withColumn("weight", F.expr("greatest(double(weight), 0D)"))
+        sources = materialize(sources.withColumn("weight", F.expr("greatest(double(weight), 0D)")))
         epochs = F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
         sources = materialize(_targets(sources, share, max_epochs).withColumn("epochs", epochs))
         budgets = sources.selectExpr("source_key", "target - epochs * source_size AS wanted")

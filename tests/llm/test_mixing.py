@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowdgauge.llm.mixing import cycle_weights, plan_mix
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, physical_plan, rows_of, table
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -42,6 +42,25 @@ def test_excess_is_reshared_and_each_source_stops_nearest_its_target(scattered):
         assert miss == min(abs(size - target) for size in reachable)
 
 
+def test_many_sources_get_the_targets_of_repeated_resharing(scattered):
+    random = Random(2)
+    sizes = {f"site{n:03}": random.randint(1, 60) for n in range(400)}
+    weights = {source: [3, 1, 2][n % 3] for n, source in enumerate(sizes)}
+    free, left = set(sizes), 1.5 * sum(sizes.values())
+    while True:
+        level = left / sum(weights[source] for source in free)
+        full = {source for source in free if level * weights[source] > 2 * sizes[source]}
+        if not full:
+            break
+        free, left = free - full, left - 2 * sum(sizes[source] for source in full)
+
+    docs = table(DOCS, *((1, "w " * size, source) for source, size in sizes.items()))
+    cycled = cycle_weights(docs, [3, 1, 2])
+    assert "SinglePartition" not in physical_plan(cycled)
+    expected = [(source, min(level * weights[source], 2.0 * sizes[source])) for source in sizes]
+    assert_rows(plan_mix(docs, cycled, 1.5, 2).report().select("source", "target"), expected)
+
+
 def test_a_smaller_mix_is_part_of_a_larger_one_however_rows_are_partitioned(small):
     docs = small["documents"]
     weights = table("source string, weight int", ("src0", 1), ("src1", 1))
