@@ -1,12 +1,12 @@
 """Find and drop the documents that quote a benchmark, exactly or with small edits.
 
 The corpus is never shuffled for the search. Each task scans its texts against a broadcast q-gram
-index (see `qgrams`). A benchmark too large for one index is cut into several, with a scan for each.
+index (see `qgrams`). An index holds a fixed number of passages, however long the items are. A
+benchmark with more passages is dealt over several indexes, with a scan for each.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from crowdgauge.errors import SettingsError
 from crowdgauge.llm.arrays import run_heads, text_slices
 from crowdgauge.llm.copies import row_key, whole_text
-from crowdgauge.llm.qgrams import PassageIndex, find_passages, index_passages
+from crowdgauge.llm.qgrams import PassageIndex, cut_passages, find_passages, index_passages
 from crowdgauge.llm.workspace import working_space
 from crowdgauge.operators.frames import union_all
+from crowdgauge.operators.running import with_running_totals
+from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import empty_frame
 
 
@@ -51,24 +53,50 @@ class LeakRule:
         if not 3 <= self.q <= self.min_chars <= self.passage_chars or self.error_rate < 0:
             raise SettingsError("a leak rule needs 3 <= q <= min_chars <= passage_chars")
 
+    @property
+    def stride(self) -> int:
+        """How far apart the passages of an item start."""
+        return max(self.passage_chars // 4, 1)
+
+
+def _cut_items(
+    shape: tuple[int, int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, 1 << 20):
+        passages = cut_passages(_decoded(batch), *shape)
+        lists = pa.array(list(passages), pa.list_(pa.string()))
+        yield batch.drop_columns("text").append_column("passages", lists)
+
+
+def _decoded(batch: pa.RecordBatch) -> list[str]:
+    return [text.decode(errors="replace") for text in batch["text"].to_pylist()]
+
+
+def _sharded_passages(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each `passage` with its `shard`, and its item's `item_id`, hash `item` and `n_passages`."""
+    items = benchmark.select("item_id", whole_text("text").cast("binary").alias("text"))
+    items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
+    schema = f"item_id {dict(items.dtypes)['item_id']}, item long, passages array<string>"
+    shape = rule.passage_chars, rule.stride, rule.min_chars
+    passages = materialize(items.mapInArrow(partial(_cut_items, shape), schema)).selectExpr(
+        "item_id", "item", "size(passages) n_passages", "posexplode(passages) AS (place, passage)"
+    )
+    numbered = with_running_totals(passages, {"number": F.lit(1)}, ["item", "place"])
+    per_shard = max(rule.index_chars // rule.stride, 1)
+    return materialize(numbered.withColumn("shard", F.expr(f"(number - 1) DIV {per_shard}")))
+
 
 def _scan(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, fields = shard.value
-    index = PassageIndex(*fields)
-    passages_of = np.bincount(index.item)
+    items, fields = shard.value
+    index, item_of = PassageIndex(*fields), items["item"].to_numpy()
     for batch in text_slices(batches, 1 << 20):
-        texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
-        found = find_passages(index, texts)
-        order = np.lexsort((found.passage, found.row))
-        row, passage, edits, start, stop = (field[order] for field in found)
-        heads = np.flatnonzero(run_heads(row) | run_heads(index.item[passage]))
-        item = index.item[passage[heads]]
-        n_passages = np.add.reduceat(run_heads(row) | run_heads(passage), heads, dtype=np.int64)
+        row, passage, edits, start, stop = find_passages(index, _decoded(batch))
+        heads = np.flatnonzero(run_heads(row) | run_heads(item_of[passage]))
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(row[heads]),
-                "item_id": item_ids.take(item),
-                "coverage": n_passages / passages_of[item],
+                **{name: column.take(passage[heads]) for name, column in items.items()},
+                "n_found": np.diff(heads, append=len(row)),
                 "edits": np.minimum.reduceat(edits, heads),
                 "start": np.minimum.reduceat(start, heads),
                 "stop": np.maximum.reduceat(stop, heads),
@@ -76,6 +104,14 @@ def _scan(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
+def _broadcast_index(passages: DataFrame, rule: LeakRule) -> Broadcast:
+    """The index of one shard, and what each of its passages says about its item."""
+    rows = passages.toArrow().sort_by("number")
+    index = index_passages(rows["passage"].to_pylist(), rule.error_rate, rule.q)
+    items = {name: rows[name].combine_chunks() for name in ("item_id", "item", "n_passages")}
+    return passages.sparkSession.sparkContext.broadcast((items, tuple(index)))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,31 +124,34 @@ def find_leaks(
     It has the document's `row_key`, the `item_id`, the share of the item's passages found as
     `coverage`, the fewest `edits` of any, and the code points `start` to `stop` that hold them.
 
-    Texts are read whole. A null or empty text, on either side, matches nothing. Ids may be null
-    or repeated; repeated rows give one leak. Other columns are ignored, and if either table is
-    empty, so is the result.
+    Texts and items of any length are read whole. A null or empty text, on either side, matches
+    nothing. Ids may be null or repeated; repeated rows give one leak. Other columns are ignored,
+    and if either table is empty, so is the result.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
-    shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / rule.index_chars)
     as_bytes = whole_text(text_col).cast("binary").alias("text")
     texts = docs.select(row_key(id_col, text_col), as_bytes)
     schema = (
-        f"row_key {dict(texts.dtypes)['row_key']}, item_id {dict(items.dtypes)['item_id']}, "
-        "coverage double, edits long, start long, stop long"
+        f"row_key {dict(texts.dtypes)['row_key']}, item_id {dict(benchmark.dtypes)['item_id']}, "
+        "item long, n_passages int, n_found long, edits long, start long, stop long"
     )
-    leaks = [empty_frame(spark, schema)]
+    parts = [empty_frame(spark, schema)]
     with working_space(spark) as scratch:
-        for number in range(shards):
-            some = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == number).toArrow()
-            if not len(some):
-                continue
-            shape = rule.passage_chars, rule.error_rate, rule.q, rule.min_chars
-            index = index_passages(some["text"].to_pylist(), *shape)
-            shard = spark.sparkContext.broadcast((some["item_id"].combine_chunks(), tuple(index)))
-            leaks.append(scratch.hand_out(texts.mapInArrow(partial(_scan, shard), schema)))
+        passages = _sharded_passages(benchmark, rule)
+        for number in range(passages.selectExpr("coalesce(max(shard) + 1, 0)").first()[0]):
+            shard = _broadcast_index(passages.where(F.col("shard") == number), rule)
+            found = scratch.hand_out(texts.mapInArrow(partial(_scan, shard), schema))
+            parts.append(found.withColumn("shard", F.lit(number)))
             shard.destroy()
-    return union_all(leaks).distinct()
+    # The passages of one item may lie in several shards.
+    merged = (
+        "sum(n_found) / max(n_passages) AS coverage",
+        "min(edits) AS edits",
+        "min(start) AS start",
+        "max(stop) AS stop",
+    )
+    leaks = union_all(parts).distinct().groupBy("row_key", "item_id", "item")
+    return leaks.agg(*map(F.expr, merged)).drop("item")
 
 
 def flag_contaminated(

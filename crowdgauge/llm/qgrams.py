@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from crowdgauge.llm.arrays import bounded_runs, offsets_of, owners, ranges, tally
+from crowdgauge.llm.arrays import bounded_runs, offsets_of, owners, ranges, run_heads, tally
 
 # A lone surrogate, which no decoded text holds, keeps neighbouring texts apart.
 _SEPARATOR = "\ud800"
@@ -24,13 +25,12 @@ _BANDS_AT_ONCE = 1 << 12
 
 
 class PassageIndex(NamedTuple):
-    """The overlapping passages of some benchmark items, and where each of their q-grams is."""
+    """Some benchmark passages, and where each of their q-grams is."""
 
     q: int
     fold: np.ndarray
     characters: np.ndarray
     # One element per passage.
-    item: np.ndarray
     start: np.ndarray
     length: np.ndarray
     budget: np.ndarray
@@ -48,7 +48,10 @@ class PassageIndex(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """Passages found in texts. `start` and `stop` count code points, `start` within the edits."""
+    """Passages found in texts, ordered by `row` and `passage`.
+
+    `start` and `stop` count code points; `start` is right to within the edits.
+    """
 
     row: np.ndarray
     passage: np.ndarray
@@ -88,27 +91,32 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
-def index_passages(
-    items: list[str], passage_chars: int, error_rate: float, q: int, min_chars: int
-) -> PassageIndex:
-    """Cut each item into passages that start a quarter of their length apart, and index them."""
+def cut_passages(
+    items: Iterable[str], passage_chars: int, stride: int, min_chars: int
+) -> Iterator[list[str]]:
+    """Each item's folded text as passages that start `stride` apart, the last at its end."""
     fold = _folding_table()
-    texts = [_normalize(item, fold)[0] for item in items]
-    characters, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
-    stride, spare = max(passage_chars // 4, 1), np.maximum(sizes - passage_chars, 0)
-    per_item = np.where(sizes >= min_chars, -(-spare // stride) + 1, 0)
-    item = owners(per_item)
-    start = offsets_of(sizes)[item] + np.minimum(ranges(0, per_item) * stride, spare[item])
-    length = np.minimum(sizes, passage_chars)[item]
+    for item in items:
+        text = _normalize(item, fold)[0].tobytes().decode("utf-32-le")
+        last = max(len(text) - passage_chars, 0)
+        starts = [*range(0, last, stride), last] if len(text) >= min_chars else []
+        yield [text[start : start + passage_chars] for start in starts]
+
+
+def index_passages(passages: list[str], error_rate: float, q: int) -> PassageIndex:
+    """Index the q-grams of passages from `cut_passages`."""
+    characters = np.frombuffer("".join(passages).encode("utf-32-le"), np.uint32)
+    length = np.array([len(passage) for passage in passages])
+    start = offsets_of(length)[:-1]
     # With more edits than the second figure, no q-gram need survive.
     budget = np.minimum((length * error_rate + 1e-9).astype(np.int64), length // q - 1)
 
     passage, offset = owners(length - q + 1), ranges(0, length - q + 1)
-    slot_bits = min((16 * len(characters) + 1).bit_length(), 23)
+    slot_bits = min((8 * len(passage)).bit_length(), 23)
     slots = _gram_hashes(characters, q)[start[passage] + offset] >> (32 - slot_bits)
     order, filled = np.argsort(slots), np.bincount(slots, minlength=1 << slot_bits)
     return PassageIndex(
-        *(q, fold, characters, item, start, length, budget),
+        *(q, _folding_table(), characters, start, length, budget),
         slot_shift=32 - slot_bits,
         slot_used=filled > 0,
         slot_begin=offsets_of(filled).astype(np.int32),
@@ -159,7 +167,10 @@ def _align(
 
 
 def find_passages(index: PassageIndex, texts: list[str]) -> Matches:
-    """Every passage that occurs in one of the texts within its edit budget, at least once."""
+    """For each text and each passage that it holds within the edit budget, the best occurrence.
+
+    That is the first of those with the fewest edits, whatever other texts are searched with it.
+    """
     gap = _SEPARATOR * (4 * index.bin_width)
     text, origin = _normalize(gap.join(["", *texts, ""]), index.fold)
     text_start = offsets_of(np.array([len(gap) + len(one) for one in texts])) + len(gap)
@@ -177,4 +188,6 @@ def find_passages(index: PassageIndex, texts: list[str]) -> Matches:
     size = np.diff(text_start)[row] - len(gap)
     start, stop = origin[stop - length], origin[stop - 1] + 1
     start, stop = ((bound - text_start[row]).clip(0, size) for bound in (start, stop))
-    return Matches(row, passage, edits, start, stop)
+    order = np.lexsort((start, stop, edits, passage, row))
+    best = order[run_heads(row[order]) | run_heads(passage[order])]
+    return Matches(*(field[best] for field in (row, passage, edits, start, stop)))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crowdgauge.llm import qgrams
+from crowdgauge.llm import decontamination, qgrams
 from crowdgauge.llm.decontamination import LeakRule, drop_contaminated, flag_contaminated
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
@@ -46,13 +46,12 @@ def test_the_filter_loses_no_match(seed, q, letters):
         for _ in range(12)
     ]
     texts += ["", items[0][:15], items[0][15:]]
-    index = qgrams.index_passages(items, 64, 0.1, q, 20)
+    index = qgrams.index_passages(items, 0.1, q)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(qgrams, "_HITS_AT_ONCE", 300)
         matches = qgrams.find_passages(index, texts)
-    found = {}
-    for row, passage, edits in zip(matches.row, matches.passage, matches.edits):
-        found[row, passage] = min(edits, found.get((row, passage), edits))
+    found = dict(zip(zip(matches.row, matches.passage), matches.edits))
+    assert len(found) == len(matches.row)
     assert found == {
         (row, n): edits
         for row, text in enumerate(texts)
@@ -61,6 +60,16 @@ def test_the_filter_loses_no_match(seed, q, letters):
     }
 
 
+def test_a_match_does_not_depend_on_the_texts_before_it():
+    random = Random(3)
+    item = prose(random, 60)
+    index = qgrams.index_passages(*qgrams.cut_passages([item], 64, 16, 20), 0.1, 8)
+    for _ in range(20):
+        text = mistyped(random, item, 25)
+        alone, *shifted = (qgrams.find_passages(index, ["y" * n, text]) for n in range(8))
+        assert len(alone.row) and all(np.array_equal(alone, other) for other in shifted)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_chars=400)])
 def test_quotations_are_caught_and_clean_and_odd_rows_stay(rule):
     random = Random(1)
@@ -86,6 +95,23 @@ def test_quotations_are_caught_and_clean_and_odd_rows_stay(rule):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_item_longer_than_an_index_is_dealt_over_several_and_found_whole(monkeypatch, scattered):
+    random, sizes = Random(2), []
+    item = " ".join(prose(random, 1)[:2] + "x" for _ in range(256))
+
+    def measured_index(passages, *shape):
+        sizes.append(len(passages))
+        return qgrams.index_passages(passages, *shape)
+
+    monkeypatch.setattr(decontamination, "index_passages", measured_index)
+    docs = documents([(1, item), (1, item), (2, item[384:480] + "x"), (3, prose(random, 99))])
+    flags = flag_contaminated(docs, table(BENCHMARK, (5, item)), LeakRule(index_chars=400))
+    # The 1,023 characters make 61 passages. Document 2 has the 25th to the 27th.
+    assert sizes == [25, 25, 11]
+    expected = [(1, 1, 1.0), (1, 1, 1.0), (2, 1, 3 / 61), (3, 0, None)]
+    assert_rows(flags.select("doc_id", "n_items", "coverage"), expected)
+
+
 def test_empty_tables():
     item = (1, "a question that is long enough to count")
     assert flag_contaminated(documents([]), table(BENCHMARK, item)).count() == 0
