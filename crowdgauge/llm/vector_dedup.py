@@ -9,6 +9,10 @@ Candidates must meet under two pivots, so each pivot's list is split by the seco
 lists short. A long list is cut into tiles of bounded size. A tile reports how many links each
 vector has and which vectors hang together, never the pairs themselves. Lists carry descriptions
 only; a vector is sent just to the tiles in which it has a candidate.
+
+The vectors within half a link angle of a pivot are its *core*. By the triangle inequality they all
+link with each other, and with none of another core, so they are counted instead of compared. As
+pivots are drawn from the data, a large group of near copies is a core, and its cost is linear.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ from crowdgauge.sources.files import materialize
 
 _SCORES_AT_ONCE = 1 << 21
 
+# In link angles. It is a little under a half, so that rounding cannot make a false link.
+_CORE_RADIUS = 0.49
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -89,10 +96,22 @@ def _choose_pivots(vectors: DataFrame, threshold: float, count: int) -> dict[int
     return pivots
 
 
+def _cores(
+    units: np.ndarray, points: np.ndarray, nearest: np.ndarray, threshold: float
+) -> pa.Array:
+    """The `nearest` of the pivots `points` for each vector that is in its core, else null."""
+    if not len(points):
+        return pa.nulls(len(units), pa.int64())
+    centres = points[nearest].astype(np.float64)
+    cosines = (units * centres).sum(axis=1) / np.linalg.norm(centres, axis=1)
+    least = math.cos(_CORE_RADIUS * math.acos(threshold)) + 1e-12
+    return pa.array(nearest, pa.int64(), mask=cosines < least)
+
+
 def _describe(
-    pivots: Broadcast, index: PivotIndex, batches: Iterator[pa.RecordBatch]
+    pivots: Broadcast, index: PivotIndex, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each vector's description `pivots`, and its `lists` as two pivot numbers of 16 bits."""
+    """Each vector's `core`, its description `pivots`, and its `lists` of two 16-bit pivots."""
     lower, higher = np.triu_indices(index.indexed, 1)
     for batch in batches:
         for length, rows in _by_length(batch["vector"]):
@@ -101,7 +120,8 @@ def _describe(
             stand_ins = 2 + np.arange(max(index.described - len(points), 0), dtype=np.float32)
             for some in np.array_split(rows, 1 + len(rows) * len(points) // _SCORES_AT_ONCE):
                 part = batch.take(some)
-                distance = -_unit_rows(part["vector"]).astype(np.float32) @ points.T
+                units = _unit_rows(part["vector"])
+                distance = -units.astype(np.float32) @ points.T
                 distance = np.hstack([distance, np.tile(stand_ins, (len(some), 1))])
                 near = np.argpartition(distance, index.described - 1)[:, : index.described]
                 near = np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(), 1)
@@ -111,6 +131,8 @@ def _describe(
                     {
                         "node": part["node"],
                         "scope": part["scope"],
+                        "copies": part["copies"],
+                        "core": _cores(units, points, near[:, 0], threshold),
                         "pivots": pack(near.astype(np.uint16).ravel(), each * index.described),
                         "lists": pa.ListArray.from_arrays(each * len(lower), lists),
                     }
@@ -118,13 +140,22 @@ def _describe(
 
 
 def _tile_entries(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """An entry for each vector and each `tile`, a pair of blocks of a list, that holds it."""
-    postings = described.select("node", "scope", "pivots", F.explode("lists").alias("list"))
-    blocks = F.expr(f"ceil(count / {index.block_size}) AS blocks")
-    shared = postings.groupBy("scope", "list").count().where("count > 1")
-    shared = materialize(shared.select("scope", "list", blocks))
-    entries = balanced_join(postings, shared, ["scope", "list"]).selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS partner"
+    """An entry for each vector and each `tile`, a pair of blocks of a list, that holds it.
+
+    A list has blocks of `loose` vectors, then `tight` ones from cores, which never meet each other.
+    """
+    postings = described.select("node", "scope", "core", "pivots", F.explode("lists").alias("list"))
+    sizes = postings.groupBy("scope", "list").agg(F.expr("count(*) n"), F.expr("count(core) cored"))
+    shared = sizes.where("n > greatest(cored, 1)").selectExpr(
+        "scope",
+        "list",
+        f"ceil((n - cored) / {index.block_size}) AS loose",
+        f"ceil(cored / {index.block_size}) AS tight",
+    )
+    entries = balanced_join(postings, materialize(shared), ["scope", "list"]).selectExpr(
+        "*",
+        "IF(core IS NULL, pmod(xxhash64(node), loose), loose + pmod(xxhash64(node), tight)) AS own",
+        "explode(sequence(0, loose + IF(core IS NULL, tight, 0) - 1)) AS partner",
     )
     tile = "struct(scope, list, least(own, partner) AS low, greatest(own, partner) AS high) AS tile"
     return entries.selectExpr(tile, "int(sign(own - partner)) AS side", "node", "pivots")
@@ -182,18 +213,29 @@ def _verify(
         yield pa.record_batch({"node": node, "root": root, "n": n_links}).filter(n_links > 0)
 
 
+def _core_links(described: DataFrame) -> DataFrame:
+    """What `_verify` would give for the pairs inside each core."""
+    members = described.where("core IS NOT NULL").select("scope", "core", "node", "copies")
+    summary = "min(node) AS root", "sum(copies) AS size", "count(*) AS nodes"
+    cores = members.groupBy("scope", "core").agg(*map(F.expr, summary)).where("nodes > 1")
+    linked = balanced_join(members, materialize(cores), ["scope", "core"])
+    return linked.selectExpr("node", "root", "size - copies AS n")
+
+
 def _links(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     pivots = _choose_pivots(vectors, threshold, index.max_pivots)
     pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
-    schema = "node long, scope long, pivots binary, lists array<long>"
-    to_describe = vectors.select("node", "scope", "vector")
-    described = materialize(to_describe.mapInArrow(partial(_describe, pivots, index), schema))
+    schema = "node long, scope long, copies long, core long, pivots binary, lists array<long>"
+    to_describe = vectors.select("node", "scope", "copies", "vector")
+    describe = partial(_describe, pivots, index, threshold)
+    described = materialize(to_describe.mapInArrow(describe, schema))
     pivots.destroy()
     entries = _tile_entries(described, index)
     wanted = _gather_tiles(entries).mapInArrow(partial(_retrieve, index), entries.schema)
     loaded = materialize(wanted).join(vectors.select("node", "copies", "vector"), "node")
     verify = partial(_verify, index, threshold)
-    return materialize(_gather_tiles(loaded).mapInArrow(verify, "node long, root long, n long"))
+    verified = _gather_tiles(loaded).mapInArrow(verify, "node long, root long, n long")
+    return materialize(verified.unionByName(_core_links(described)))
 
 
 def near_duplicate_vectors(

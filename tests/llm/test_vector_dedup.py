@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from crowdgauge.llm import vector_dedup
 from crowdgauge.llm.vector_dedup import PivotIndex, near_duplicate_vectors
 from tests.llm.support import groups_of, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
@@ -45,7 +46,10 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(count, length, o
     assert (found <= exact).all() and found.sum() >= 0.95 * exact.sum()
 
 
-def test_a_large_group_is_counted_exactly_across_tiles(scattered):
+@pytest.mark.parametrize("with_cores", [True, False])
+def test_a_large_group_is_counted_exactly_across_tiles(scattered, monkeypatch, with_cores):
+    if not with_cores:
+        monkeypatch.setattr(vector_dedup, "_CORE_RADIUS", 0)
     random = np.random.default_rng(1)
     others = unit(random.normal(size=(300, 32)))
     group = turned(random, np.tile(others[0], (260, 1)), 0.998)
@@ -58,6 +62,24 @@ def test_a_large_group_is_counted_exactly_across_tiles(scattered):
     assert_rows(found, brute_force(rows, labels))
 
 
+def test_near_copies_are_not_paired_yet_meet_the_vectors_around_them(monkeypatch):
+    random, gathered, gather = np.random.default_rng(2), [], vector_dedup._gather_tiles
+    others = unit(random.normal(size=(200, 64)))
+    group = turned(random, np.tile(others[0], (900, 1)), 0.999)
+    around = [turned(random, others[:1], cosine) for cosine in (0.975, 0.97, 0.965, 0.85)]
+    rows = np.vstack([others, group, *around])
+    labels, index = np.zeros(len(rows), int), PivotIndex(block_size=30)
+
+    def counted(entries):
+        gathered.append(entries.count())
+        return gather(entries)
+
+    monkeypatch.setattr(vector_dedup, "_gather_tiles", counted)
+    assert_rows(near_duplicate_vectors(frame(rows, labels), index=index), brute_force(rows, labels))
+    # Pairing the group's 30 blocks would take 30 entries per vector and list.
+    assert max(gathered) < 2 * len(rows) * math.comb(index.indexed, 2)
+
+
 def test_odd_rows():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
