@@ -123,8 +123,9 @@ def _most_telling(
     rate, corpus_rate = (np.clip(share, 1e-12, 1 - 1e-12) for share in (seen / n_seen, corpus_rate))
     divergence = rate * np.log(rate / corpus_rate)
     divergence += (1 - rate) * np.log((1 - rate) / (1 - corpus_rate))
-    # By the Chernoff bound, less than one candidate is expected to pass this by chance.
-    telling = n_seen * divergence > np.log(len(seen) + 1)
+    # By the Chernoff bound, under the square root of the candidates pass this by chance. The fit
+    # gives those little weight, whereas a rare insult that is left out here is lost for good.
+    telling = n_seen * divergence > np.log(len(seen) + 1) / 2
     telling &= rate >= min(_LEAST_LIFT, prior**-0.5) * corpus_rate
     order = np.argsort(-divergence, kind="stable")
     return order[telling[order]][:_MAX_FEATURES]
