@@ -37,6 +37,8 @@ _OPAQUE = {
     for tag in "script style title textarea select noscript template iframe svg canvas video "
     "audio object".split()
 }
+# Elements that have no content and no end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # Elements that a start tag closes if their own end tag is missing.
 _CLOSED_BY = {
@@ -56,7 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass
@@ -88,14 +90,22 @@ class _TreeBuilder:
         self.nodes, self._open, self._open_tags = [Node("")], [0], Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars, self._inline_tags = False, 0, 0
+        self._hiding_tag, self._hiding_depth = "", 0
 
     def add_text(self, text: str) -> None:
+        if self._hiding_depth:
+            return
         self._pieces.append(unescape(text))
         if self._in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
-    def add_inline(self, tag: str, is_end: bool) -> None:
+    def add_inline(self, tag: str, is_end: bool, attributes: str) -> None:
         self._inline_tags += not is_end
+        if self._hiding_depth:
+            if tag == self._hiding_tag:
+                self._hiding_depth += -1 if is_end else 1
+        elif not is_end and _hides_content(tag, attributes):
+            self._hiding_tag, self._hiding_depth = tag, 1
         if tag == "a":
             self._in_link = not is_end
         elif tag == "br":
@@ -144,8 +154,8 @@ class _TreeBuilder:
         node = self.nodes[self._open.pop()]
         node.end = len(self.nodes)
         self._open_tags[node.tag] -= 1
-        # A link that was never closed would otherwise swallow the rest of the page.
-        self._in_link = False
+        # A link or hidden span that was never closed would otherwise swallow the rest of the page.
+        self._in_link, self._hiding_depth = False, 0
         return node.tag
 
     def _end_run(self) -> None:
@@ -156,14 +166,26 @@ class _TreeBuilder:
         self._pieces, self._link_chars, self._inline_tags = [], 0, 0
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_invisible(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
+def _hides_content(tag: str, attributes: str) -> bool:
+    has_content = tag not in _VOID and not attributes.endswith("/")
+    return has_content and bool(attributes) and _is_invisible(_values(attributes))
+
+
 def _read_attributes(node: Node, attributes: str) -> None:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     node.style = values.get("class", "")
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     for word in _NAME_WORD.findall(f"{names} {node.tag}" if "-" in node.tag else names):
         node.hints |= _HINT_OF.get(word.lower(), 0)
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if is_hidden or _HIDING_STYLE.search(values.get("style", "")):
+    if _is_invisible(values) or values.get("aria-hidden") == "true":
         node.hints |= HINT_BITS["hidden"]
     if "data-main" in values:
         node.is_main = values["data-main"] != "0"
@@ -190,7 +212,7 @@ def parse(html: str) -> tuple[list[Node], str]:
             if tag == "title" and closing and not title:
                 title = " ".join(unescape(html[position : closing.start()]).split())
             position = closing.end() if closing else len(html)
-        else:
-            tree.add_inline(tag, bool(slash))
+        elif tag != "html":
+            tree.add_inline(tag, bool(slash), attributes)
     tree.add_text(html[position:])
     return tree.finish(), title

@@ -38,6 +38,13 @@ def test_blocks_references_and_broken_markup():
     assert blocks(page) == ["One two three &lt; A 1 < 2", "Four", "Five", "Six", "Seven", "Eight"]
 
 
+def test_invisible_inline_text_is_left_out_without_splitting_its_block():
+    page = """<html style="visibility:hidden"><p>One <span hidden>no <span>no</span> no</span>two
+        <img hidden src=x>three <i title="hidden">four</i><p>Five<a STYLE="Display: none">no
+        <p>Six <span hidden />seven"""
+    assert blocks(page) == ["One two three four", "Five", "Six seven"]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sampled_from(PIECES)))
 def test_no_markup_fails(pieces):
