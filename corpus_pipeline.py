@@ -3,17 +3,23 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return documents with the columns they were given. What a stage does with
 nulls, repeated rows and empty tables is stated by the operator that it calls.
+
+As a job: `spark-submit corpus_pipeline.py INPUT_FOLDER TOKEN_FOLDER`.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdgauge.errors import SettingsError
 from crowdgauge.llm.decontamination import drop_contaminated
 from crowdgauge.llm.jaccard_join import drop_near_duplicates
 from crowdgauge.llm.queries import store_tokens, toxicity_model, training_mix
 from crowdgauge.llm.toxicity import drop_toxic
-from crowdgauge.sources.files import Scratch, materialize
+from crowdgauge.session import build_session
+from crowdgauge.sources.files import Scratch, exists, materialize
 from crowdgauge.sources.inputs import Inputs
 
 
@@ -37,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_mix(docs).documents()
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_path: str | None = None
+) -> DataFrame:
     """Write the tokens of every row, repeated ones included, and index them from the files."""
-    return store_tokens(docs)
+    return store_tokens(docs, token_path)
 
 
 STAGES = [
@@ -51,11 +59,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, with a Parquet table between any two."""
+def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, with a Parquet table between any two.
+
+    The token files stay in the new folder `token_path`; without one they go with the application.
+    """
+    if token_path and exists(spark, token_path):
+        raise SettingsError(f"{token_path} exists already; name a new folder for the token files")
     docs = Inputs(spark, sf_dir)["documents"]
     *selecting, (_, last_stage) = STAGES
     with Scratch(spark):
         for _, stage in selecting:
             docs = materialize(stage(spark, docs, sf_dir))
-        return last_stage(spark, docs, sf_dir)
+        return last_stage(spark, docs, sf_dir, token_path)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("tokens", help="new folder for the token files")
+    folders = parser.parse_args(arguments)
+    index = run(build_session(), folders.input, folders.tokens)
+    n_documents, n_tokens = index.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"Wrote and verified {n_tokens} tokens of {n_documents} documents in {folders.tokens}")
+
+
+if __name__ == "__main__":
+    main()

@@ -49,15 +49,18 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycle_weights(docs, SOURCE_WEIGHTS), share=1.5, max_epochs=2)
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write `docs` to a token store that lasts as long as the application, and index it from there.
+def store_tokens(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write `docs` to a new token store at `path`, and index it from there.
 
-    `tokenizer_dir` holds `TOKENIZER_FILE`; by default the variable `TOKENIZER_DIR` names it.
+    Without a `path` the store lasts as long as the application. `tokenizer_dir` holds
+    `TOKENIZER_FILE`; by default the variable `TOKENIZER_DIR` names it.
     """
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise SettingsError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    path = Scratch(docs.sparkSession).discard_at_exit().path
+    path = path or Scratch(docs.sparkSession).discard_at_exit().path
     write_tokens(docs, path, os.path.join(tokenizer_dir, TOKENIZER_FILE), END_ID, by_word=True)
     return read_tokens(docs.sparkSession, path, with_ids=False)
 

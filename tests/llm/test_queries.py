@@ -6,8 +6,9 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from crowdgauge import Inputs
+from crowdgauge import Inputs, SettingsError
 from crowdgauge.llm import queries
+from crowdgauge.llm.token_files import read_tokens
 from crowdgauge.sources.files import materialize
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, open_database, rows_of, table
@@ -54,3 +55,16 @@ def test_the_whole_pipeline_gives_one_unbroken_stream(spark, small_dir):
     assert len(index) > 200 and index[0].start == 0
     for row, following in zip(index, index[1:]):
         assert following.start == row.start + row.n_tokens and following.doc_id >= row.doc_id
+
+
+def test_the_job_keeps_its_token_files_and_never_replaces_any(
+    spark, small_dir, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    path = str(tmp_path / "tokens")
+    corpus_pipeline.main([small_dir, path])
+    with pytest.raises(SettingsError, match="exists already"):
+        corpus_pipeline.run(spark, small_dir, path)
+    stored = [ids for (ids,) in read_tokens(spark, path).select("ids").collect()]
+    assert stored and all(ids[-1] == queries.END_ID for ids in stored)
+    assert f"{sum(map(len, stored))} tokens of {len(stored)} documents" in capsys.readouterr().out
