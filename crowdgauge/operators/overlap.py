@@ -17,10 +17,41 @@ from crowdgauge.sources.files import materialize
 # No row expands to more than the square of this many pairs.
 TILE = 32
 
+# An id with more member rows than this is a hub, whose segments are never gathered in one row.
+_HUB_ROWS = 1_024
+_PERSON = ("ps_name", "person")
+
 # Equally frequent members are put in this many ranks by hash; that bounds a segment's histogram.
 _RANKS_PER_FREQUENCY = 256
 
 
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """Each person's sorted segments, cut into tiles, as pairs of a `lower` and an `upper` tile."""
+    tiles = f"transform(sequence(1, size(items), {TILE}), start -> slice(items, start, {TILE}))"
+    return (
+        members.groupBy(*_PERSON)
+        .agg(F.sort_array(F.collect_set("segment_id")).alias("items"))
+        .selectExpr("ps_name", f"{tiles} AS tiles")
+        .selectExpr("*", "posexplode_outer(tiles) AS (place, lower)")
+        .selectExpr("ps_name", "lower", "explode(slice(tiles, place + 1, size(tiles))) AS upper")
+    )
+
+
+def _hub_tile_pairs(members: DataFrame) -> DataFrame:
+    """`_tile_pairs` by a join. These tiles are cut by hash, so they meet in both orders."""
+    members = materialize(members.distinct())
+    parts = materialize(members.groupBy(*_PERSON).agg(F.expr(f"ceil(count(*) / {TILE}) AS parts")))
+    tiles = materialize(
+        balanced_join(members, parts, _PERSON)
+        .groupBy(*_PERSON, "parts", F.expr("pmod(xxhash64(segment_id), parts) AS tile"))
+        .agg(F.sort_array(F.collect_list("segment_id")).alias("upper"))
+    )
+    lower = tiles.repartition(shuffle_partitions(tiles)).selectExpr(
+        *_PERSON, "upper AS lower", "explode(sequence(0, parts - 1)) AS tile"
+    )
+    return lower.join(tiles.hint("merge"), [*_PERSON, "tile"]).select("ps_name", "lower", "upper")
+
+
 def _count_shared(members: DataFrame, key: str) -> DataFrame:
     """Per parent and pair `a` <= `b` of segments that share a member, the members `shared`.
 
@@ -28,15 +59,14 @@ def _count_shared(members: DataFrame, key: str) -> DataFrame:
     distinct combination is expanded once, with that count as its weight. A long combination is cut
     into tiles beforehand, so that an id found in every segment is spread over many tasks.
     """
-    tiles = f"transform(sequence(1, size(items), {TILE}), start -> slice(items, start, {TILE}))"
+    rows = members.select("ps_name", F.col(key).alias("person"), "segment_id")
+    rows = rows.dropna(subset=_PERSON)
+    hubs = materialize(rows.groupBy(*_PERSON).count().where(F.col("count") > _HUB_ROWS))
+    pairs = _tile_pairs(balanced_join(rows, hubs, _PERSON, "left_anti"))
+    if not hubs.isEmpty():
+        pairs = pairs.unionByName(_hub_tile_pairs(balanced_join(rows, hubs, _PERSON, "left_semi")))
     return (
-        members.where(F.col(key).isNotNull())
-        .groupBy("ps_name", key)
-        .agg(F.sort_array(F.collect_set("segment_id")).alias("items"))
-        .selectExpr("ps_name", f"{tiles} AS tiles")
-        .selectExpr("*", "posexplode_outer(tiles) AS (place, lower)")
-        .selectExpr("ps_name", "lower", "explode(slice(tiles, place + 1, size(tiles))) AS upper")
-        .groupBy("ps_name", "lower", "upper")
+        pairs.groupBy("ps_name", "lower", "upper")
         .agg(F.count("*").alias("people"))
         .repartition(shuffle_partitions(members))
         .selectExpr("ps_name", "people", "upper", "explode(lower) AS a")

@@ -99,7 +99,9 @@ def test_identities_link_through_outsiders_but_not_through_blank_or_equal_text(a
     assert_rows(counts, [("P", 1, 5, 4, 2), ("P", 2, 150, 1, 150)])
 
 
-def test_overlap_with_an_id_that_is_in_every_segment():
+@pytest.mark.parametrize("hub_rows", [1_024, 28])
+def test_overlap_with_an_id_that_is_in_every_segment(monkeypatch, hub_rows):
+    monkeypatch.setattr(overlap, "_HUB_ROWS", hub_rows)
     random = Random(2)
     segments = {n: {"all", *map(str, random.sample(range(30), 12))} for n in range(2 * TILE + 5)}
     expected = [
