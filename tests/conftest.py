@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from crowdgauge import Inputs, Warehouse, build_session
+from crowdgauge.sources import files
 from tests.awkward import awkward_tables, write_tables
 from tests.support import AT_SCALE, spark_settings
 
@@ -65,6 +66,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def working_folders(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], set[str]]:
+    """Lists the scratch folders of this test alone, as other applications share their parent."""
+    own = files.Scratch(spark).discard_at_exit().path
+    monkeypatch.setattr(files, "shared_folder", lambda _: own)
+    return lambda: set(files.glob(spark, f"{own}/*"))
+
+
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: nothing is broadcast and keys are salted."""

@@ -27,7 +27,7 @@ from crowdgauge.plans import daily
 from crowdgauge.presets import DEFAULT_METRICS, kpi_spend
 from crowdgauge.queries import kpis, members
 from crowdgauge.queries.defaults import AS_OF, WINDOW
-from crowdgauge.sources.files import exists, glob, shared_folder
+from crowdgauge.sources.files import exists
 from crowdgauge.sources.schemas import API_RESPONSES, STREAM_SCHEMAS
 from crowdgauge.streaming.window_kpis import window_table
 from crowdgauge.windows import DAY
@@ -67,11 +67,8 @@ def test_faulty_settings_stop_the_run_before_it_writes(small, settings, fault, m
 
 
 def test_a_stopped_run_is_restarted_by_running_it_again(
-    spark, small, settings, warehouse, monkeypatch
+    spark, small, settings, warehouse, monkeypatch, working_folders
 ):
-    def working_folders():
-        return set(glob(spark, f"{shared_folder(spark)}/*"))
-
     def stop(*_):
         raise InterruptedError
 

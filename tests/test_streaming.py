@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from crowdgauge import Inputs, Metric, RuleFields, SettingsError
 from crowdgauge.presets import kpi_ad_clicks, kpi_pageviews, kpi_spend
-from crowdgauge.sources.files import glob, shared_folder
 from crowdgauge.sources.schemas import STREAM_SCHEMAS
 from crowdgauge.streaming import sinks
 from crowdgauge.streaming.email_counters import stream_email_counters
@@ -191,7 +190,9 @@ def test_a_view_at_the_end_of_its_delay_counts_and_none_out_of_order_is_lost(inb
     assert rows_of(set_aside, "time") == [(view_on(2)["time"][0].as_py(),)]
 
 
-def test_a_window_follows_a_changed_member_list_and_takes_any_amount(inbox, warehouse):
+def test_a_window_follows_a_changed_member_list_and_takes_any_amount(
+    inbox, warehouse, working_folders
+):
     def buy(members, person, amount):
         row = {"profile_id": person, "time": 0, "loaded_at": 0, "order_value": amount}
         inbox.deliver("purchases", arrow_table(STREAM_SCHEMAS["purchases"], [row]))
@@ -202,9 +203,9 @@ def test_a_window_follows_a_changed_member_list_and_takes_any_amount(inbox, ware
     buy(member_list({1: "a"}), "b", "1e00002")
     both = member_list({1: "ab"})
     assert buy(both, "a", "0.0049999999999996") == [("largest", 2, 100.0), ("spend", 2, 100.0)]
-    folders = glob(warehouse.spark, f"{shared_folder(warehouse.spark)}/*")
+    folders = working_folders()
     assert buy(both, "a", "1e18") == [("largest", 2, 1e18 + 100), ("spend", 2, 1e18 + 100)]
-    assert glob(warehouse.spark, f"{shared_folder(warehouse.spark)}/*") == folders
+    assert working_folders() == folders
 
 
 @pytest.mark.parametrize("spans", [(DAY, WEEK, 0), (DAY, 0, 0), (DAY, DAY, -1)])
