@@ -1,8 +1,8 @@
 """Score texts for toxicity, given some confirmed toxic documents and no confirmed clean ones.
 
 1. The words and word stems of the confirmed documents are the candidate features.
-2. Their document frequencies are counted over the whole corpus. Those that are significantly more
-   common in the confirmed documents stay.
+2. Their document frequencies are counted over all distinct texts of the corpus. Those that are
+   significantly more common in the confirmed documents stay.
 3. A linear model on these is fitted by non-negative positive-unlabelled learning (`pu_learning`).
 """
 
@@ -42,6 +42,8 @@ _MAX_FEATURES = 2_000
 # A feature must be this many times as common among the confirmed documents as in the corpus,
 # where the class prior leaves room for that.
 _LEAST_LIFT = 3.0
+# Hash buckets that tell which texts may have copies. Their number bounds a broadcast.
+_COPY_BUCKETS = 1 << 22
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +156,19 @@ def _training_rows(
         yield pa.record_batch({"is_positive": batch["is_positive"], "draw": batch["draw"], **lists})
 
 
+def _without_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each text once, and their number. Only the texts in a bucket with copies are shuffled."""
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    bucket = F.pmod("hash", F.lit(_COPY_BUCKETS)).alias("bucket")
+    copies = materialize(hashed.groupBy("hash").agg(F.count("*").alias("n")))
+    with_copies = F.broadcast(copies.where("n > 1").select(bucket).distinct())
+    single, others = (
+        hashed.select("text", bucket).join(with_copies, "bucket", how).select("text")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(others.distinct()), copies.count()
+
+
 def _sample_texts(texts: DataFrame, n_texts: int, limit: int) -> DataFrame:
     """Up to `limit` distinct texts, drawn by their hash so that every run takes the same."""
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
@@ -176,20 +191,22 @@ def train_toxicity(
     Frequencies are counted over the whole corpus. The weights are fitted on samples of at most
     `max_confirmed` and `max_unlabelled` texts, of which only the telling features are collected.
 
-    Only the texts are read: null counts as empty, and repeated ones enter a sample once. If either
-    table is empty or the prior is 0, the model calls nothing toxic.
+    Only the texts are read: null counts as empty, and repeated ones count once throughout, so
+    `prior` is a share of the distinct texts. If either table is empty or the prior is 0, the model
+    calls nothing toxic.
     """
     if not 0 <= prior < 1:
         raise SettingsError("the share of toxic documents must be at least 0 and below 1")
     text = whole_text(text_col).alias("text")
     confirmed, corpus = confirmed.select(text), corpus.select(text)
     with working_space(corpus.sparkSession):
-        n_corpus = corpus.count()
-        positives = _sample_texts(confirmed, confirmed.count(), max_confirmed)
+        distinct, n_corpus = _without_copies(corpus)
+        n_confirmed = confirmed.select(F.xxhash64("text")).distinct().count()
+        positives = _sample_texts(confirmed, n_confirmed, max_confirmed)
         unlabelled = _sample_texts(corpus, n_corpus, max_unlabelled)
         if prior == 0 or positives.isEmpty() or unlabelled.isEmpty():
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-        features = _choose_features(positives, corpus, n_corpus, prior)
+        features = _choose_features(positives, distinct, n_corpus, prior)
         examples = positives.withColumn("is_positive", F.lit(True)).unionByName(
             unlabelled.withColumn("is_positive", F.lit(False))
         )
@@ -212,17 +229,21 @@ def train_from_labels(
 ) -> ToxicityModel:
     """`train_toxicity` on `docs`, where `labels` marks a random part of them with 1 or 0.
 
-    At most `max_confirmed` documents marked 1 are the confirmed ones. The zeros serve only to
-    estimate the prior. Rows with a null id or label are ignored, and of several labels of one id
-    the highest holds.
+    At most `max_confirmed` distinct texts marked 1 are the confirmed ones. The zeros serve only to
+    estimate the prior, in which each text counts once. Labels that are null or name no document
+    are ignored, and of several labels of one id or one text the highest holds.
     """
     labels = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label").dropna()
-    labels = labels.groupBy("id").agg(F.expr("max(label) = 1 AS is_toxic"))
-    prior = labels.selectExpr("count_if(is_toxic) / (count(*) + 1)").first()[0]
-    chosen = labels.where("is_toxic").orderBy(F.xxhash64("id")).limit(max_confirmed)
-    texts = docs.select(id_col, text_col).toDF("id", "text")
-    confirmed = texts.join(F.broadcast(chosen), "id", "left_semi")
-    return train_toxicity(confirmed, texts, prior, max_confirmed)
+    labels = labels.groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.select(id_col, whole_text(text_col)).toDF("id", "text")
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    with working_space(docs.sparkSession):
+        marked = texts.select("id", "hash").join(labels, "id").groupBy("hash")
+        marked = materialize(marked.agg(F.expr("max(label) = 1 AS is_toxic")))
+        prior = marked.selectExpr("count_if(is_toxic) / (count(*) + 1)").first()[0]
+        chosen = marked.where("is_toxic").orderBy("hash").limit(max_confirmed)
+        confirmed = texts.join(F.broadcast(chosen), "hash", "left_semi").select("text")
+        return train_toxicity(materialize(confirmed.distinct()), texts, prior, max_confirmed)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -64,6 +64,24 @@ def test_odd_labels_and_partitioning_do_not_change_the_model(corpus):
     assert plain.weights.any() and np.array_equal(plain.weights, again.weights)
 
 
+@pytest.mark.parametrize("max_confirmed", [10_000, 40])
+def test_a_toxic_text_in_a_third_of_the_rows_does_not_change_the_model(corpus, max_confirmed):
+    insults = " ".join(stem + ending for stem in ("grumblx", "snarfq") for ending in "abc")
+    copied = f"{text(Random(3), False)} {insults}"
+
+    def trained(n_copies):
+        ids = range(2_000, 2_000 + n_copies)
+        labels = [*((n, int(n % 5 == 0)) for n in range(300)), *((n, 1) for n in ids[::5])]
+        docs = corpus.union(documents((n, copied) for n in ids))
+        return train_from_labels(docs, table(LABELS, *labels), max_confirmed)
+
+    once, often = trained(1), trained(751)
+    kept = {doc_id for (doc_id,) in rows_of(drop_toxic(corpus, often), "doc_id")}
+    assert len(kept) == 1_202 and kept == {n for n in range(-2, 1_500) if n % 5}
+    assert np.array_equal(once.features, often.features)
+    assert np.array_equal(once.weights, often.weights) and once.bias == often.bias
+
+
 @pytest.mark.parametrize(("n_docs", "labels"), [(0, [(0, 1)]), (9, []), (9, [(0, 1), (1, 0)])])
 def test_with_too_little_to_learn_from_nothing_is_toxic(n_docs, labels):
     docs = documents((n, f"word{n}") for n in range(n_docs))
