@@ -37,8 +37,6 @@ from crowdgauge.llm.workspace import working_space
 from crowdgauge.sources.files import materialize
 
 _STEM_BYTES = (4, 5, 6)
-_MAX_CANDIDATES = 1 << 18
-_MAX_FEATURES = 2_000
 # A feature must be this many times as common among the confirmed documents as in the corpus,
 # where the class prior leaves room for that.
 _LEAST_LIFT = 3.0
@@ -130,14 +128,14 @@ def _most_telling(
     telling = n_seen * divergence > np.log(len(seen) + 1) / 2
     telling &= rate >= min(_LEAST_LIFT, prior**-0.5) * corpus_rate
     order = np.argsort(-divergence, kind="stable")
-    return order[telling[order]][:_MAX_FEATURES]
+    return order[telling[order]]
 
 
 def _choose_features(
     positives: DataFrame, corpus: DataFrame, n_corpus: int, prior: float
 ) -> np.ndarray:
     candidates = _add_up(positives, _distinct_features).where("n > 1")
-    candidates = candidates.orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toArrow()
+    candidates = candidates.toArrow().sort_by([("n", "descending"), ("feature", "ascending")])
     features, seen = (column.to_numpy() for column in candidates.columns)
     totals = _add_up(corpus, partial(_document_frequencies, features)).toArrow().to_pandas()
     in_corpus = totals.set_index("feature")["n"].reindex(features, fill_value=0).to_numpy()

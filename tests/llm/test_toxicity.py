@@ -1,9 +1,11 @@
 """The toxicity model on held-out documents. The insults in the small corpus are made up."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crowdgauge.llm.pu_learning import risk_slopes
 from crowdgauge.llm.queries import toxicity_scores
@@ -82,6 +84,22 @@ def test_a_toxic_text_in_a_third_of_the_rows_does_not_change_the_model(corpus, m
     assert np.array_equal(once.weights, often.weights) and once.bias == often.bias
 
 
+@pytest.mark.parametrize(
+    ("n_words", "holders"),
+    [(700, range(10, 100)), (80_000, range(89, 120))],
+    ids=["other insults", "harmless words"],
+)
+def test_a_rare_insult_is_learnt_among_any_number_of_commoner_words(n_words, holders):
+    random = Random(4)
+    stock = " ".join("".join(random.choices(ascii_lowercase, k=7)) for _ in range(n_words))
+    docs = documents((n, f"{n} {'grumblx ' * 3 * (n < 10)}") for n in range(1_000))
+    holds_stock = F.col("doc_id").isin(*holders)
+    docs = docs.withColumn("text", F.concat("text", F.when(holds_stock, stock).otherwise("")))
+    model = train_toxicity(docs.where("doc_id < 100"), docs, prior=0.1)
+    unseen = documents([(1, "grumblx grumblx grumblx"), (2, "fine")])
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(2,)]
+
+
 @pytest.mark.parametrize(("n_docs", "labels"), [(0, [(0, 1)]), (9, []), (9, [(0, 1), (1, 0)])])
 def test_with_too_little_to_learn_from_nothing_is_toxic(n_docs, labels):
     docs = documents((n, f"word{n}") for n in range(n_docs))
