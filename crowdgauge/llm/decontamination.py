@@ -2,11 +2,14 @@
 
 The corpus is never shuffled for the search. Each task scans its texts against a broadcast q-gram
 index (see `qgrams`). An index holds a fixed number of passages, however long the items are. A
-benchmark with more passages is dealt over several indexes, with a scan for each.
+benchmark with more passages is dealt over several indexes, with a scan for each. Passages shorter
+than a q-gram are looked up whole, in an index for each of their lengths.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +30,13 @@ from crowdgauge.operators.running import with_running_totals
 from crowdgauge.sources.files import materialize
 from crowdgauge.sources.inputs import empty_frame
 
+log = logging.getLogger(__name__)
+
+# A term is a word, a number or a sign.
+_TERM = r"\w+(?:[.,]\d+)*|\S"
+_LEAST_TERMS = 4
+_ITEM_COLUMNS = ("item_id", "item", "n_passages")
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -39,7 +49,11 @@ class LeakRule:
             enough. Any quotation a quarter longer is sure to hold one. A shorter item is a passage.
         error_rate: The edits allowed per character of a passage, if one q-gram must survive them.
         q: The length of the q-grams.
-        min_chars: Shorter items, such as "yes", prove nothing and are not searched for.
+        min_chars: The least length for this search, with each character counted by its UTF-8
+            bytes, as dense scripts say more in fewer. A shorter item with a digit or question mark
+            and at least four words, numbers or signs, such as "17 * 23 = ?", is searched for
+            verbatim, signs included. The others, such as "yes", prove nothing and are not searched
+            for; a warning gives their number.
         index_chars: Characters of benchmark per index, each of which takes some 100 bytes.
     """
 
@@ -59,13 +73,28 @@ class LeakRule:
         return max(self.passage_chars // 4, 1)
 
 
+def _verbatim_pattern(item: str) -> str | None:
+    """What matches a short question or sum in any case and spacing; None for a stock answer."""
+    terms = re.findall(_TERM, item)
+    if len(terms) < _LEAST_TERMS or not re.search(r"[\d?？؟]", item):
+        return None
+    before = r"(?<![a-z\d])(?<!\d[.,])" if terms[0][0].isalnum() else ""
+    after = r"(?![a-z\d]|[.,]\d)" if terms[-1][-1].isalnum() else ""
+    return "(?i)" + before + r"\s*".join(map(re.escape, terms)) + after
+
+
 def _cut_items(
     shape: tuple[int, int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 1 << 20):
-        passages = cut_passages(_decoded(batch), *shape)
-        lists = pa.array(list(passages), pa.list_(pa.string()))
-        yield batch.drop_columns("text").append_column("passages", lists)
+        items = _decoded(batch)
+        passages = list(cut_passages(items, *shape))
+        patterns = [None if cut else _verbatim_pattern(item) for item, cut in zip(items, passages)]
+        short = [n for n, pattern in enumerate(patterns) if pattern]
+        for n, whole in zip(short, cut_passages((items[n] for n in short), *shape[:2], 1)):
+            passages[n] = whole
+        cut = batch.drop_columns("text").append_column("pattern", pa.array(patterns, pa.string()))
+        yield cut.append_column("passages", pa.array(passages, pa.list_(pa.string())))
 
 
 def _decoded(batch: pa.RecordBatch) -> list[str]:
@@ -73,15 +102,23 @@ def _decoded(batch: pa.RecordBatch) -> list[str]:
 
 
 def _sharded_passages(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each `passage` with its `shard`, and its item's `item_id`, hash `item` and `n_passages`."""
+    """Each `passage` with the `q` and `shard` of its index.
+
+    Of its item it has the `item_id`, the hash `item`, `n_passages`, and any verbatim `pattern`.
+    """
     items = benchmark.select("item_id", whole_text("text").cast("binary").alias("text"))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    schema = f"item_id {dict(items.dtypes)['item_id']}, item long, passages array<string>"
+    id_type = dict(items.dtypes)["item_id"]
+    schema = f"item_id {id_type}, item long, pattern string, passages array<string>"
     shape = rule.passage_chars, rule.stride, rule.min_chars
-    passages = materialize(items.mapInArrow(partial(_cut_items, shape), schema)).selectExpr(
-        "item_id", "item", "size(passages) n_passages", "posexplode(passages) AS (place, passage)"
-    )
-    numbered = with_running_totals(passages, {"number": F.lit(1)}, ["item", "place"])
+    items = materialize(items.mapInArrow(partial(_cut_items, shape), schema))
+    if n_skipped := items.where("size(passages) = 0").count():
+        log.warning("benchmark items too short to be searched for: %d", n_skipped)
+    passages = items.selectExpr(
+        "*", "size(passages) n_passages", "posexplode(passages) AS (place, passage)"
+    ).drop("passages")
+    passages = passages.withColumn("q", F.least(F.length("passage"), F.lit(rule.q)))
+    numbered = with_running_totals(passages, {"number": F.lit(1)}, ["q", "item", "place"])
     per_shard = max(rule.index_chars // rule.stride, 1)
     return materialize(numbered.withColumn("shard", F.expr(f"(number - 1) DIV {per_shard}")))
 
@@ -89,13 +126,20 @@ def _sharded_passages(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _scan(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     items, fields = shard.value
     index, item_of = PassageIndex(*fields), items["item"].to_numpy()
+    is_verbatim = items["pattern"].is_valid().to_numpy(zero_copy_only=False)
     for batch in text_slices(batches, 1 << 20):
-        row, passage, edits, start, stop = find_passages(index, _decoded(batch))
+        texts = _decoded(batch)
+        row, passage, edits, start, stop = matches = find_passages(index, texts)
+        holds = ~is_verbatim[passage]
+        for n in np.flatnonzero(~holds):
+            if quoted := re.search(items["pattern"][passage[n]].as_py(), texts[row[n]]):
+                holds[n], edits[n], (start[n], stop[n]) = True, 0, quoted.span()
+        row, passage, edits, start, stop = (field[holds] for field in matches)
         heads = np.flatnonzero(run_heads(row) | run_heads(item_of[passage]))
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(row[heads]),
-                **{name: column.take(passage[heads]) for name, column in items.items()},
+                **{name: items[name].take(passage[heads]) for name in _ITEM_COLUMNS},
                 "n_found": np.diff(heads, append=len(row)),
                 "edits": np.minimum.reduceat(edits, heads),
                 "start": np.minimum.reduceat(start, heads),
@@ -104,11 +148,11 @@ def _scan(shard: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _broadcast_index(passages: DataFrame, rule: LeakRule) -> Broadcast:
+def _broadcast_index(passages: DataFrame, error_rate: float, q: int) -> Broadcast:
     """The index of one shard, and what each of its passages says about its item."""
     rows = passages.toArrow().sort_by("number")
-    index = index_passages(rows["passage"].to_pylist(), rule.error_rate, rule.q)
-    items = {name: rows[name].combine_chunks() for name in ("item_id", "item", "n_passages")}
+    index = index_passages(rows["passage"].to_pylist(), error_rate, q)
+    items = {name: rows[name].combine_chunks() for name in (*_ITEM_COLUMNS, "pattern")}
     return passages.sparkSession.sparkContext.broadcast((items, tuple(index)))
 
 
@@ -138,8 +182,9 @@ def find_leaks(
     parts = [empty_frame(spark, schema)]
     with working_space(spark) as scratch:
         passages = _sharded_passages(benchmark, rule)
-        for number in range(passages.selectExpr("coalesce(max(shard) + 1, 0)").first()[0]):
-            shard = _broadcast_index(passages.where(F.col("shard") == number), rule)
+        for q, number in sorted(passages.select("q", "shard").distinct().collect()):
+            in_shard = passages.where((F.col("q") == q) & (F.col("shard") == number))
+            shard = _broadcast_index(in_shard, rule.error_rate, q)
             found = scratch.hand_out(texts.mapInArrow(partial(_scan, shard), schema))
             parts.append(found.withColumn("shard", F.lit(number)))
             shard.destroy()

@@ -94,12 +94,15 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
 def cut_passages(
     items: Iterable[str], passage_chars: int, stride: int, min_chars: int
 ) -> Iterator[list[str]]:
-    """Each item's folded text as passages that start `stride` apart, the last at its end."""
+    """Each item's folded text as passages that start `stride` apart, the last at its end.
+
+    A text shorter than `min_chars`, with each character counted by its UTF-8 bytes, has none.
+    """
     fold = _folding_table()
     for item in items:
         text = _normalize(item, fold)[0].tobytes().decode("utf-32-le")
         last = max(len(text) - passage_chars, 0)
-        starts = [*range(0, last, stride), last] if len(text) >= min_chars else []
+        starts = [*range(0, last, stride), last] if len(text.encode()) >= min_chars else []
         yield [text[start : start + passage_chars] for start in starts]
 
 

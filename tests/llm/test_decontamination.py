@@ -112,6 +112,26 @@ def test_an_item_longer_than_an_index_is_dealt_over_several_and_found_whole(monk
     assert_rows(flags.select("doc_id", "n_items", "coverage"), expected)
 
 
+def test_short_items_in_dense_scripts_are_found_even_below_one_q_gram():
+    items = ["世界上最高的山峰叫什么名字？", "日本の首都は何？", "𠮷𠮟𠀋𡈽𡌛"]
+    quoting = [(n, f"问题{item}请回答") for n, item in enumerate(items)]
+    docs = documents([*quoting, (3, "日本の首都は東京"), (4, items[1])])
+    flags = flag_contaminated(docs, table(BENCHMARK, *enumerate(items)))
+    expected = [(0, 0, 2, 15), (1, 1, 2, 9), (2, 2, 2, 7), (3, None, None, None), (4, 1, 0, 7)]
+    assert_rows(flags.select("doc_id", "item_id", "start", "stop"), expected)
+
+
+def test_short_sums_and_questions_are_found_verbatim_and_stock_answers_are_counted(caplog):
+    items = ["What is 17 * 23?", "2+2=4", "Who wrote Zorb?", "yes", "3.14", "none of the above"]
+    dirty = ["So WHAT is 17*23? 391", "In 2.2.4, 2 + 2 = 4.", "who wrote\nZorb?"]
+    clean = ["What is 17 + 23?", "version 2.2.4", "12+2=4 2+2=45", "yes, 3.14, none of the above"]
+    docs = documents(enumerate(dirty + clean))
+    flags = flag_contaminated(docs, table(BENCHMARK, *enumerate(items))).where("contaminated")
+    expected = [(0, 0, 3, 17), (1, 1, 10, 19), (2, 2, 0, 15)]
+    assert_rows(flags.select("doc_id", "item_id", "start", "stop"), expected)
+    assert "benchmark items too short to be searched for: 3" in caplog.messages
+
+
 def test_empty_tables():
     item = (1, "a question that is long enough to count")
     assert flag_contaminated(documents([]), table(BENCHMARK, item)).count() == 0
