@@ -1,6 +1,7 @@
 """The ready-made corpus queries against their plain SQL, and the pipeline from end to end."""
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -25,6 +26,31 @@ def test_a_query_equals_its_plain_sql(spark, medium_dir, query):
         assert_rows(found, expected.fetchall())
 
 
+def test_repeated_passages_flags_exactly_the_documents_that_lose_bytes(spark, tmp_path):
+    random = Random(2)
+    passage, too_short, refrain = (random.randbytes(n).hex()[:n] for n in (400, 399, 450))
+    long = prose(random, 2_000)
+    cases = [
+        (f"é<{passage}>", 404, 400, 1, "é<>", True),
+        (f"({passage})", 402, 400, 1, "()", True),
+        (f"{refrain}|{refrain}", 901, 900, 2, "|", True),
+        (f"<{too_short}>", 401, 0, 0, f"<{too_short}>", False),
+        (f"({too_short})", 401, 0, 0, f"({too_short})", False),
+        (long, len(long.encode()), 0, 0, long, False),
+        ("", 0, 0, 0, "", False),
+        (None, 0, 0, 0, "", False),
+    ]
+    docs = table(DOCUMENTS, *((n, text) for n, (text, *_) in enumerate(cases)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats".split()
+    expected = [
+        (n, *counts, sha256(kept.encode()).hexdigest(), flagged)
+        for n, (_, *counts, kept, flagged) in enumerate(cases)
+    ]
+    assert_rows(found, expected)
+
+
 def test_each_stage_removes_its_planted_case_and_nothing_else(spark, medium_dir):
     random, tables = Random(1), Inputs(spark, medium_dir)
     text, item = prose(random, 200), tables["benchmark"].first().text
